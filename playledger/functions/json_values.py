@@ -7,12 +7,16 @@ are parsed once into a variant and every read checks the type that it finds.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _END_MARK = "playledger: end of body"
+# Any object converts to this type and nothing else does. Values that are only tested or counted
+# are read as it, because that neither copies them nor runs a cast that can fail slowly.
+_ANY_OBJECT = "struct<unused: binary>"
 
 
 @dataclass(frozen=True, eq=False)
@@ -38,24 +42,27 @@ class Json:
         return F.is_variant_null(self._read("variant"))
 
     def is_object(self) -> Column:
-        """Whether an object is here. Only objects convert to a struct, whatever their keys."""
-        return self._read("struct<unused: boolean>").isNotNull()
+        """Whether an object is here."""
+        return self._read(_ANY_OBJECT).isNotNull()
 
     def key_count(self) -> Column:
         """The number of keys of an object."""
-        return F.array_size(F.map_keys(self._read("map<string, boolean>")))
+        return F.array_size(F.map_keys(self._read(f"map<string, {_ANY_OBJECT}>")))
 
     def length(self) -> Column:
-        """The number of elements of an array. Reading them as flags avoids copying them."""
-        return F.array_size(self._read("array<boolean>"))
+        """The number of elements of an array."""
+        return F.array_size(self._read(f"array<{_ANY_OBJECT}>"))
 
-    def elements(self) -> Column:
-        """The elements of an array, each of them a document."""
-        return self._read("array<variant>")
+    def records(self, keys: Iterable[str]) -> Column:
+        """The elements of an array as structs that hold each of the `keys` as a document.
+
+        For long arrays this is about twice as fast as following a path into every element.
+        """
+        return self._read(f"array<struct<{', '.join(f'{key}: variant' for key in keys)}>>")
 
     def text(self) -> Column:
-        """A string, unescaped."""
-        return F.when(self._type() == "STRING", self._read("string"))
+        """A string, unescaped. Every value converts to a string, but only a string to bytes."""
+        return self._read("binary").cast("string")
 
     def integer(self, kind: str = "bigint") -> Column:
         """An integer literal that fits `kind`."""
@@ -69,6 +76,8 @@ class Json:
         return F.schema_of_variant(self._read("variant"))
 
     def _read(self, kind: str) -> Column:
+        if (self.path, kind) == ("$", "variant"):
+            return self.document
         return F.try_variant_get(self.document, self.path, kind)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playledger.functions.measures import or_zero
 from playledger.operators.cooccurrence import top_partners
 from playledger.operators.ordering import number_rows, top_rows
 from playledger.scratch import materialize
@@ -16,6 +17,8 @@ NEIGHBOURS = 40
 SHRINKAGE = 20
 # Libraries from this size on have their newest game hidden for evaluation.
 HOLD_OUT_FROM = 5
+# Votes are whole points out of this many, so their sum does not depend on the order of adding.
+_POINTS = 1_000_000
 
 
 def newest_games(ownership: DataFrame, min_games: int = HOLD_OUT_FROM) -> DataFrame:
@@ -43,7 +46,7 @@ def recommend(ownership: DataFrame, limit: int = 10, neighbours: int = NEIGHBOUR
     that the votes leave open go to the most owned games, with a score of 0.
     """
     owners = ownership.groupBy("game_id").agg(F.count("*").alias("owners"))
-    share = F.col("shared_owners") / (F.col("owners") + SHRINKAGE)
+    share = F.ceil(_POINTS * F.col("shared_owners") / (F.col("owners") + SHRINKAGE))
     votes = (
         top_partners(ownership, neighbours)
         .join(owners, "game_id")
@@ -72,8 +75,7 @@ def recommend(ownership: DataFrame, limit: int = 10, neighbours: int = NEIGHBOUR
         .unionByName(popular, allowMissingColumns=True)
         .groupBy("profile_id", F.col("candidate").alias("game_id"))
         .agg(
-            # Rounded, the sum does not depend on the order in which the votes arrive.
-            F.round(F.coalesce(F.sum("vote"), F.lit(0.0)), 9).alias("score"),
+            (or_zero(F.sum("vote")) / _POINTS).alias("score"),
             F.min("chart_place").alias("chart_place"),
             F.count("own").alias("own"),
         )

@@ -57,8 +57,9 @@ def _centres(rows: DataFrame, point: list[Column], segments: int) -> list[list[f
             F.array(*map(F.avg, point)).alias("middle"), F.count("*").alias("weight")
         )
     )
-    if cells.isEmpty():
-        return [[0.0] * len(point)]
+    some = cells.take(segments + 1)
+    if len(some) <= segments:
+        return [cell.middle for cell in some] or [[0.0] * len(point)]
     training = cells.select(array_to_vector(F.col("middle")).alias("features"), "weight")
     starts = [KMeans(k=segments, weightCol="weight", tol=0.01, seed=seed) for seed in _SEEDS]
     models = run_together(rows.sparkSession, *(partial(start.fit, training) for start in starts))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -19,20 +19,22 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 # The task functions travel with the job, so executors do not need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A larger library is shared among several tasks, each of which counts for about this many games.
 GAMES_PER_PART = 256
-# How many ownership rows a task combines at once, and how many counts it sends at once.
+# How many ownership rows a task combines at once, and how many games it hands over at once.
 _ROWS_PER_CHUNK = 4_000_000
-_COUNTS_PER_BATCH = 1_000_000
+_GAMES_PER_BATCH = 64
 
-_STRIPES = "game_id bigint, others array<bigint>, counts array<int>"
-_PARTNERS = "game_id bigint, others array<bigint>, counts array<bigint>"
-
-Stripe = tuple[int, np.ndarray, np.ndarray]
+# A stripe travels as the bytes of two arrays, which Spark moves without looking at the elements.
+_STRIPE = pa.schema({"game_id": pa.int64(), "others": pa.binary(), "counts": pa.binary()})
+_PARTNERS = pa.schema(
+    {"game_id": pa.int64(), "others": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())}
+)
 
 
 def top_partners(ownership: DataFrame, limit: int, games_per_part: int = GAMES_PER_PART):
@@ -47,12 +49,12 @@ def top_partners(ownership: DataFrame, limit: int, games_per_part: int = GAMES_P
         .select("profile_id", "part", "game_id", "counted")
         .repartition("profile_id", "part")
         .sortWithinPartitions("profile_id", "part")
-        .mapInArrow(_count_stripes, _STRIPES)
+        .mapInArrow(_count_stripes, from_arrow_schema(_STRIPE))
     )
     best = (
         stripes.repartition("game_id")
         .sortWithinPartitions("game_id")
-        .mapInArrow(partial(_merge_stripes, limit=limit), _PARTNERS)
+        .mapInArrow(partial(_merge_stripes, limit=limit), from_arrow_schema(_PARTNERS))
     )
     return best.select("game_id", F.posexplode(F.arrays_zip("others", "counts"))).select(
         "game_id",
@@ -77,7 +79,7 @@ def games_owned_together(ownership: DataFrame, limit: int = 10) -> DataFrame:
 
 def _count_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     stripes = (stripe for chunk in _whole_libraries(batches) for stripe in _stripes_of(chunk))
-    return _as_batches(stripes, pa.int32())
+    return _as_batches(stripes, _STRIPE)
 
 
 def _whole_libraries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -97,13 +99,10 @@ def _whole_libraries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _library_bounds(chunk: pa.Table) -> np.ndarray:
-    """The row at which each library starts, followed by the number of rows."""
-    profile, part = chunk["profile_id"].to_numpy(), chunk["part"].to_numpy()
-    changes = (profile[1:] != profile[:-1]) | (part[1:] != part[:-1])
-    return np.flatnonzero(np.r_[True, changes, True])
+    return _run_bounds(chunk["profile_id"].to_numpy(), chunk["part"].to_numpy())
 
 
-def _stripes_of(chunk: pa.Table) -> Iterator[Stripe]:
+def _stripes_of(chunk: pa.Table) -> Iterator[dict]:
     games = chunk["game_id"].to_numpy()
     bounds = _library_bounds(chunk)
     rows = np.flatnonzero(chunk["counted"].to_numpy())
@@ -115,49 +114,36 @@ def _stripes_of(chunk: pa.Table) -> Iterator[Stripe]:
         # The row numbers of all those libraries, laid end to end.
         together = np.arange(sizes.sum()) + np.repeat(bounds[holders + 1] - sizes.cumsum(), sizes)
         others, counts = np.unique(games[together], return_counts=True)
-        yield game, others[others != game], counts[others != game]
+        counts = counts.astype(np.int32)
+        yield {"game_id": game, "others": others.tobytes(), "counts": counts.tobytes()}
 
 
 def _merge_stripes(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    def best_of(game: int, stripes: Iterator[Stripe]) -> Stripe:
-        _, others, counts = next(stripes)
-        for _, more_others, more_counts in stripes:
-            others, slots = np.unique(np.r_[others, more_others], return_inverse=True)
-            counts = np.bincount(slots, np.r_[counts, more_counts])
-        top = np.argsort(-counts, kind="stable")[:limit]
-        return game, others[top], counts[top].astype(np.int64)
-
-    by_game = groupby(_as_stripes(batches), key=itemgetter(0))
-    return _as_batches((best_of(game, stripes) for game, stripes in by_game), pa.int64())
+    stripes = (stripe for batch in batches for stripe in batch.to_pylist())
+    by_game = groupby(stripes, key=itemgetter("game_id"))
+    return _as_batches((_best_of(game, own, limit) for game, own in by_game), _PARTNERS)
 
 
-def _as_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[Stripe]:
-    for batch in batches:
-        ends = batch["others"].value_lengths().to_numpy().cumsum()
-        others = np.split(batch["others"].flatten().to_numpy(), ends)
-        counts = np.split(batch["counts"].flatten().to_numpy(), ends)
-        yield from zip(batch["game_id"].to_pylist(), others, counts)
-
-
-def _as_batches(stripes: Iterable[Stripe], count_type: pa.DataType) -> Iterator[pa.RecordBatch]:
-    def pack(held: list[Stripe]) -> pa.RecordBatch:
-        games, others, counts = zip(*held)
-        offsets = pa.array(np.cumsum([0, *map(len, others)]), pa.int32())
-        counts = pa.array(np.concatenate(counts), count_type)
-        return pa.record_batch(
-            {
-                "game_id": pa.array(games, pa.int64()),
-                "others": pa.ListArray.from_arrays(offsets, np.concatenate(others)),
-                "counts": pa.ListArray.from_arrays(offsets, counts),
-            }
-        )
-
-    held, size = [], 0
+def _best_of(game: int, stripes: Iterable[dict], limit: int) -> dict:
+    """Add up a game's stripes one at a time, so that memory holds no more than the catalogue."""
+    others, counts = np.empty(0, np.int64), np.empty(0, np.int64)
     for stripe in stripes:
-        held.append(stripe)
-        size += len(stripe[1])
-        if size >= _COUNTS_PER_BATCH:
-            yield pack(held)
-            held, size = [], 0
-    if held:
-        yield pack(held)
+        others = np.concatenate([others, np.frombuffer(stripe["others"], np.int64)])
+        counts = np.concatenate([counts, np.frombuffer(stripe["counts"], np.int32)])
+        order = np.argsort(others, kind="stable")
+        starts = _run_bounds(others[order])[:-1]
+        others, counts = others[order[starts]], np.add.reduceat(counts[order], starts)
+    others, counts = others[others != game], counts[others != game]
+    top = np.argsort(-counts, kind="stable")[:limit]
+    return {"game_id": game, "others": others[top], "counts": counts[top]}
+
+
+def _run_bounds(*columns: np.ndarray) -> np.ndarray:
+    """The row at which each run of equal rows starts, followed by the number of rows."""
+    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    return np.flatnonzero(np.concatenate([[True], changes, [True]]))
+
+
+def _as_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    while some := list(islice(rows, _GAMES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(some, schema)

@@ -31,6 +31,13 @@ PLACEHOLDER_NICKNAME_DIGITS = 8
 PLACEHOLDER_COUNTRY = "Unknown"
 
 _PLAYER_FIELDS = ["nickname", "country", "avatar_url", "profile_url"]
+# The JSON key behind each column of a listed game.
+_GAME_KEYS = {
+    "app_id": "appid",
+    "game_name": "name",
+    "playtime_forever": "playtime_forever",
+    "playtime_2weeks": "playtime_2weeks",
+}
 
 
 def classify_accounts(inputs: DataFrame) -> DataFrame:
@@ -126,35 +133,34 @@ def latest_games_answers(responses: DataFrame) -> DataFrame:
     return latest_rows(answers, INPUT_KEY, ["fetched_at"])
 
 
-def listed_games(answers: DataFrame, playtime_type: str = "int") -> DataFrame:
-    """One row per element of the game list in each `body`, numbered by `entry_no` from 1.
+def listed_games(answers: DataFrame, **fields: str) -> DataFrame:
+    """One row per element of the game list in each `body`, with its `entry_no` and `app_id`.
 
-    The other columns of `answers` are kept. A field of the wrong type is null.
+    `fields` asks for further columns by type, like `game_name="string"` or `playtime_forever="int"`;
+    a value that is not of that type is null. The other columns of `answers` are kept.
     """
+    fields = {"app_id": "bigint", **fields}
     kept = [name for name in answers.columns if name != "body"]
     parsed, body = parse_bodies(answers)
-    elements = F.posexplode(body["response"]["games"].elements()).alias("_index", "_game")
-    game = Json(F.col("_game"))
-    return parsed.select(*kept, elements).select(
-        *kept,
-        (F.col("_index") + 1).alias("entry_no"),
-        game["appid"].integer().alias("app_id"),
-        game["name"].text().alias("game_name"),
-        game["playtime_forever"].integer(playtime_type).alias("playtime_forever"),
-        game["playtime_2weeks"].integer(playtime_type).alias("playtime_2weeks"),
+    games = body["response"]["games"].records(_GAME_KEYS[name] for name in fields)
+
+    def read(name: str, kind: str) -> Column:
+        value = Json(F.col("_game")[_GAME_KEYS[name]])
+        return (value.text() if kind == "string" else value.integer(kind)).alias(name)
+
+    return parsed.select(*kept, F.posexplode(games).alias("_index", "_game")).select(
+        *kept, (F.col("_index") + 1).alias("entry_no"), *(read(*field) for field in fields.items())
     )
 
 
-def games_of_accounts(
-    inputs: DataFrame, responses: DataFrame, playtime_type: str = "int"
-) -> DataFrame:
+def games_of_accounts(inputs: DataFrame, responses: DataFrame, **fields: str) -> DataFrame:
     """The `listed_games` that have an `app_id`, with the `account_id` of their input.
 
     The account is joined to whole answers, before they fan out into games.
     """
     owners = resolve_accounts(inputs, responses).select(*INPUT_KEY, "account_id").dropna()
     answers = latest_games_answers(responses).join(owners, INPUT_KEY)
-    return listed_games(answers, playtime_type).where(F.col("app_id").isNotNull())
+    return listed_games(answers, **fields).where(F.col("app_id").isNotNull())
 
 
 def _answered(inputs: DataFrame, responses: DataFrame, *endpoints: str) -> DataFrame:

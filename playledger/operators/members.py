@@ -7,35 +7,29 @@ from pyspark.sql import functions as F
 
 from playledger.functions.formats import country_label, money_text, none_if_empty
 from playledger.functions.measures import ANY_MEASURE, total_value
+from playledger.operators.merges import profile_keys
 from playledger.operators.ordering import number_rows
 from playledger.schemas import PROFILES
 
 _KEY = ["session_id", "profile_id"]
+_CHARTED = ["library_value", "inventory_value", "games_count"]
 
 
 def session_members(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
     """Each snapshot whose profile is stored, with all current columns of that profile."""
-    current = PROFILES.conform(profiles).withColumnRenamed("id", "profile_id")
-    measured = snapshots.select(
-        *_KEY,
-        F.col("account_level").alias("snapshot_level"),
-        "games_count",
-        "library_value",
-        "inventory_value",
-        total_value().alias("total_value"),
-        "parsed_at",
-        F.col("status").alias("snapshot_status"),
-        "error_message",
-    )
-    details = [name for name in current.columns + measured.columns if name not in _KEY]
-    return measured.join(current, "profile_id").select(*_KEY, *details)
+    return _with_profile(_measured(snapshots), profiles)
 
 
-def rank_members(members: DataFrame) -> DataFrame:
-    """Add each account's `position` in its run: by total value descending, unknown values first."""
+def ranked_members(snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The `session_members` with their `position` in their run: most valuable first, after nulls.
+
+    Only the tie-breaking account id goes through the sort; the long texts are joined afterwards.
+    """
+    measured = _measured(snapshots).join(profile_keys(profiles), "profile_id")
     order = [F.desc_nulls_first("total_value"), "account_id"]
-    ranked = number_rows(members, ["session_id"], order, "position")
-    return ranked.select(*_KEY, "position", *members.drop(*_KEY).columns)
+    ranked = number_rows(measured, ["session_id"], order, "position").drop("account_id")
+    members = _with_profile(ranked, profiles)
+    return members.select(*_KEY, "position", *members.drop(*_KEY, "position").columns)
 
 
 def country_distribution(members: DataFrame) -> DataFrame:
@@ -47,10 +41,14 @@ def country_distribution(members: DataFrame) -> DataFrame:
     return counts.withColumn("share", F.col("accounts") / in_session)
 
 
+def account_series(members: DataFrame) -> DataFrame:
+    """The bars of a run's charts: library value, inventory value and game count by nickname."""
+    return members.select(*_KEY, "nickname", *_CHARTED)
+
+
 def account_metrics(members: DataFrame) -> DataFrame:
-    """Library value, inventory value and game count of each account, one `metric` per row."""
-    metrics = ["library_value", "inventory_value", "games_count"]
-    values = [F.col(name).cast(ANY_MEASURE).alias(name) for name in metrics]
+    """The `account_series` in long form, one `metric` per row."""
+    values = [F.col(name).cast(ANY_MEASURE).alias(name) for name in _CHARTED]
     long_form = members.unpivot([*_KEY, "nickname"], values, "metric", "value")
     return long_form.select(*_KEY, "metric", "nickname", "value")
 
@@ -70,3 +68,23 @@ def account_cards(members: DataFrame) -> DataFrame:
         money_text("inventory_value").alias("inventory_text"),
         money_text("total_value").alias("total_text"),
     )
+
+
+def _measured(snapshots: DataFrame) -> DataFrame:
+    return snapshots.select(
+        *_KEY,
+        F.col("account_level").alias("snapshot_level"),
+        "games_count",
+        "library_value",
+        "inventory_value",
+        total_value().alias("total_value"),
+        "parsed_at",
+        F.col("status").alias("snapshot_status"),
+        "error_message",
+    )
+
+
+def _with_profile(measured: DataFrame, profiles: DataFrame) -> DataFrame:
+    current = PROFILES.conform(profiles).withColumnRenamed("id", "profile_id")
+    details = [name for name in current.columns + measured.columns if name not in _KEY]
+    return measured.join(current, "profile_id").select(*_KEY, *details)

@@ -60,7 +60,7 @@ def number_rows(
         .select(*keys, SLICE, (earlier_rows + 1 - F.col("_first")).alias("_shift"))
     )
     place = F.col("_serial") + F.col("_shift")
-    return sliced.join(shifts, [*keys, SLICE]).select(*rows.columns, place.alias(name))
+    return sliced.join(shifts, [*keys, SLICE], "left").select(*rows.columns, place.alias(name))
 
 
 def number_inputs(rows: DataFrame, name: str, *sections: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """Ready-made jobs, one package per area.
 
 A job is a function of `(spark, tables_dir)` that returns a DataFrame. One that writes takes an
-`output` folder too, by default a fresh one under `spark.checkpoint.dir`; none changes
-`tables_dir`. Beside most jobs lies a `.sql` file that states the same result in plain DuckDB SQL,
-with no thought for scale, and the tests hold the job to it.
+`output` folder too, by default a fresh one under `spark.checkpoint.dir`. Beside most jobs lies a
+`.sql` file that states the same result in plain DuckDB SQL, with no thought for scale, and the
+tests hold the job to it.
 """

@@ -71,7 +71,8 @@ def session_profiles(
     spark: SparkSession, tables_dir: str, session_id: int | None = None
 ) -> DataFrame:
     """Rank the accounts of every run, or of one, by total value, with their current attributes."""
-    return members.rank_members(_members(Tables(spark, tables_dir), session_id))
+    tables = Tables(spark, tables_dir)
+    return members.ranked_members(_snapshots_of(tables, session_id), tables.profiles)
 
 
 def country_distribution(
@@ -153,7 +154,7 @@ def publish_session_pages(
     cards, *_ = run_together(
         spark,
         partial(publish_by_session, members.account_cards(accounts), folder, "session_cards"),
-        partial(publish_by_session, members.account_metrics(accounts), folder, "session_series"),
+        partial(publish_by_session, members.account_series(accounts), folder, "session_series"),
         partial(publish, members.country_distribution(accounts), folder, "session_countries"),
         partial(publish, headers, folder, "session_headers"),
     )
@@ -199,8 +200,11 @@ def _newest_totals(tables: Tables, limit: int) -> DataFrame:
     return summaries.session_totals(sessions, snapshots)
 
 
+def _snapshots_of(tables: Tables, session_id: int | None) -> DataFrame:
+    if session_id is None:
+        return tables.snapshots
+    return tables.snapshots.where(F.col("session_id") == session_id)
+
+
 def _members(tables: Tables, session_id: int | None) -> DataFrame:
-    snapshots = tables.snapshots
-    if session_id is not None:
-        snapshots = snapshots.where(F.col("session_id") == session_id)
-    return members.session_members(snapshots, tables.profiles)
+    return members.session_members(_snapshots_of(tables, session_id), tables.profiles)

@@ -34,7 +34,9 @@ def decode_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def decode_owned_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack the latest owned-games answer of each input into one typed row per listed game."""
     answers = decoding.latest_games_answers(Tables(spark, tables_dir).responses)
-    return decoding.listed_games(answers.drop("fetched_at"))
+    return decoding.listed_games(
+        answers.drop("fetched_at"), game_name="string", playtime_forever="int", playtime_2weeks="int"
+    )
 
 
 def value_libraries(spark: SparkSession, tables_dir: str) -> DataFrame:

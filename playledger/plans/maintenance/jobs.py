@@ -1,12 +1,13 @@
 """One change to the stored tables at a time.
 
 Each job writes the next state of the tables that it changes into a store at `output`, and returns
-rows read back from there. Merged tables keep a column that says what happened to each row.
+rows read back from there. Merged tables keep a column that says what happened to each row. To
+change a store in place, pass it as both `tables_dir` and `output`; only erasures need a new one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Callable, Collection
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,14 +118,11 @@ def upsert_snapshots(spark: SparkSession, tables_dir: str, output: str | None =
     Snapshots whose profile is missing are written too, but have no account to be returned under.
     """
     tables, store = Tables(spark, tables_dir), _store(spark, output)
-    _, highest_id = run_together(
-        spark, partial(_merge_profiles, tables, store), partial(tables.highest_id, SNAPSHOTS)
-    )
+    _merge_profiles(tables, store)
     updates = quality.storable(tables.observations)
-    merged = merges.upsert_snapshots(tables.snapshots, updates, store.profiles, highest_id)
-    store.write(SNAPSHOTS, merged, "action")
+    merge = partial(merges.upsert_snapshots, profiles=store.profiles)
     return (
-        store.read(SNAPSHOTS, "action string")
+        _merge_snapshots(tables, store, updates, merge)
         .join(merges.profile_keys(store.profiles), "profile_id")
         .select("session_id", "account_id", "id", *MEASURES, *_SNAPSHOT_STATE, "action")
     )
@@ -138,14 +136,8 @@ def import_snapshots(spark: SparkSession, tables_dir: str, output: str | None =
     tables, store = Tables(spark, tables_dir), _store(spark, output)
     lines = materialize(quality.check_imports(tables.imports, tables.sessions, tables.profiles))
     valid = F.array_size("reasons") == 0
-    _, highest_id = run_together(
-        spark,
-        partial(publish, lines.where(~valid), store.location, "rejected_imports"),
-        partial(tables.highest_id, SNAPSHOTS),
-    )
-    merged = merges.import_snapshots(tables.snapshots, lines.where(valid), highest_id)
-    store.write(SNAPSHOTS, merged, "action")
-    return store.read(SNAPSHOTS, "action string").select(
+    publish(lines.where(~valid), store.location, "rejected_imports")
+    return _merge_snapshots(tables, store, lines.where(valid), merges.import_snapshots).select(
         "session_id", "profile_id", *MEASURES, "total_value", *_SNAPSHOT_STATE, "action"
     )
 
@@ -155,10 +147,10 @@ def upsert_game_catalog(
 ) -> DataFrame:
     """Keep the catalogue current from the owned-games answers: add new games, take new names."""
     tables, store = Tables(spark, tables_dir), _store(spark, output)
-    listed = decoding.listed_games(decoding.latest_games_answers(tables.responses))
-    names = materialize(merges.newest_game_names(listed))
-    merged = merges.upsert_game_catalog(tables.games, names, tables.highest_id(GAMES))
-    store.write(GAMES, merged, "action")
+    answers = decoding.latest_games_answers(tables.responses)
+    names = materialize(merges.newest_game_names(decoding.listed_games(answers, game_name="string")))
+    new_ids = partial(store.reserve_ids, GAMES, source=tables)
+    store.write(GAMES, merges.upsert_game_catalog(tables.games, names, new_ids), "action")
     games = store.read(GAMES, "action string")
     return games.select("app_id", "id", "game_name", "created_at", "action")
 
@@ -171,16 +163,18 @@ def upsert_profile_games(
     Unknown accounts and games get bare parent rows first, so that no new row is an orphan.
     """
     tables, store = Tables(spark, tables_dir), _store(spark, output)
-    owned = decoding.games_of_accounts(tables.inputs, tables.responses)
+    owned = decoding.games_of_accounts(
+        tables.inputs, tables.responses, playtime_forever="int", playtime_2weeks="int"
+    )
     playtimes = materialize(merges.newest_playtimes(owned))
 
     def add_owners() -> None:
-        highest_id = tables.highest_id(PROFILES)
-        store.write(PROFILES, merges.add_owners(tables.profiles, playtimes, highest_id))
+        new_ids = partial(store.reserve_ids, PROFILES, source=tables)
+        store.write(PROFILES, merges.add_owners(tables.profiles, playtimes, new_ids))
 
     def add_games() -> None:
-        highest_id = tables.highest_id(GAMES)
-        store.write(GAMES, merges.add_owned_games(tables.games, playtimes, highest_id))
+        new_ids = partial(store.reserve_ids, GAMES, source=tables)
+        store.write(GAMES, merges.add_owned_games(tables.games, playtimes, new_ids))
 
     run_together(spark, add_owners, add_games)
     profiles, games = store.profiles, store.games
@@ -246,14 +240,28 @@ def _store(spark: SparkSession, output: str | None) -> Store:
 def _merge_profiles(tables: Tables, store: Store) -> None:
     def merge() -> None:
         updates = quality.storable(tables.observations)
-        merged = merges.upsert_profiles(tables.profiles, updates, tables.highest_id(PROFILES))
-        store.write(PROFILES, merged, "action")
+        new_ids = partial(store.reserve_ids, PROFILES, source=tables)
+        store.write(PROFILES, merges.upsert_profiles(tables.profiles, updates, new_ids), "action")
 
     refused = quality.unstorable(tables.observations)
     set_aside = partial(publish, refused, store.location, "unstorable_observations")
     run_together(tables.spark, merge, set_aside)
 
 
+def _merge_snapshots(
+    tables: Tables, store: Store, updates: DataFrame, merge: Callable[..., DataFrame]
+) -> DataFrame:
+    """Merge `updates` into the runs that they touch; other runs are copied only to a new store."""
+    touched = runs.in_sessions(runs.session_ids(updates))
+    new_ids = partial(store.reserve_ids, SNAPSHOTS, source=tables)
+    merged = merge(tables.snapshots.where(touched), updates, new_ids=new_ids)
+    if not (store.location == tables.location and store.has(SNAPSHOTS)):
+        merged = merged.unionByName(tables.snapshots.where(~touched), allowMissingColumns=True)
+    store.write(SNAPSHOTS, merged, "action")
+    action = F.when(touched, F.col("action")).otherwise("kept")
+    return store.read(SNAPSHOTS, "action string").withColumn("action", action)
+
+
 def _erase(tables: Tables, output: str | None, parents: Collection[Table]) -> Store:
     """Write the surviving rows to a location without older versions that would keep the rest."""
     store = _store(tables.spark, output)
@@ -263,6 +271,8 @@ def _erase(tables: Tables, output: str | None, parents: Collection[Table]) -> St
 
     def write(table: Table) -> None:
         rows = erasure.survivors(table, tables.read(table), tables.delete_requests, parents)
+        if "id" in table.columns:
+            store.reserve_ids(table, 0, source=tables)
         store.write(table, rows)
 
     run_together(tables.spark, *(partial(write, table) for table in affected))

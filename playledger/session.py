@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -28,18 +28,20 @@ def cluster_session() -> SparkSession:
     return SparkSession.builder.appName("playledger").config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
-def local_session(cores: int | str = "*", memory: str = "8g") -> SparkSession:
+def local_session(cores: int | str = "*", overrides: Mapping[str, str] | None = None) -> SparkSession:
     """A session for one machine and small tables."""
     settings = {
         **RECOMMENDED_SETTINGS,
-        "spark.driver.memory": memory,
+        "spark.driver.memory": "8g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.codegen.cache.maxEntries": "2000",
         # Keep all cores busy on small shuffles, and list local folders without a Spark job.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        **(overrides or {}),
     }
     builder = SparkSession.builder.appName("playledger").master(f"local[{cores}]")
     return builder.config(map=settings).getOrCreate()

@@ -60,6 +60,10 @@ class Database:
 
 
 def copy_database(database: Database, store: Store, tables: Iterable[Table] = CORE_TABLES) -> None:
-    """Copy whole tables into the store, one after another so as to keep to `connections`."""
+    """Copy the tables that the store lacks, one after another so as to keep to `connections`.
+
+    An interrupted copy therefore carries on where it stopped.
+    """
     for table in tables:
-        store.write(table, database.read(table))
+        if not store.has(table):
+            store.write(table, database.read(table))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -33,8 +34,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def mark_complete(spark: SparkSession, folder: str) -> None:
     """Leave the marker of a finished write, which not every output committer does by itself."""
-    files, marker = _locate(spark, f"{folder}/_SUCCESS")
-    files.createNewFile(marker)
+    touch(spark, f"{folder}/_SUCCESS")
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file at `path`, unless there is a file already."""
+    files, place = _locate(spark, path)
+    files.createNewFile(place)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
@@ -50,15 +56,14 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
-def session_writer(rows: DataFrame, *subfolders: str) -> DataFrameWriter:
-    """A writer that gives each session its own folder.
+def session_writer(rows: DataFrame, folders: Sequence[str] = ("session_id",)) -> DataFrameWriter:
+    """A writer that gives each session its own folder, named after the columns `folders`.
 
     Rebalancing packs small sessions into shared tasks and splits a large one over many. Rows are
     sorted by profile where they have one, so that a lookup skips most of each file.
     """
-    folders = ["session_id", *subfolders]
     order = [*folders, "profile_id"] if "profile_id" in rows.columns else folders
-    return rows.hint("rebalance", *folders).sortWithinPartitions(order).write.partitionBy(folders)
+    return rows.hint("rebalance", *folders).sortWithinPartitions(*order).write.partitionBy(*folders)
 
 
 def replacing_sessions(writer: DataFrameWriter) -> DataFrameWriter:
@@ -87,14 +92,18 @@ class VersionedTable:
                 found[int(match[1])] = f"{self.path}/{name}"
         return found
 
-    def read(self, schema: StructType | str, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest one below `before`; empty if there is none."""
+    def read(self, schema: StructType | None = None, before: int | None = None) -> DataFrame:
+        """The newest version, or the newest one below `before`.
+
+        Given a `schema`, a table without such a version reads as empty.
+        """
         versions = self.versions()
         numbers = [number for number in versions if before is None or number < before]
-        empty = no_rows(self.spark, schema)
-        if not numbers:
-            return empty
-        return self.spark.read.schema(schema).parquet(versions[max(numbers)]).select(empty.columns)
+        if numbers:
+            return self._read_folder(versions[max(numbers)], schema)
+        if schema is None:
+            raise FileNotFoundError(f"no complete version in {self.path}")
+        return no_rows(self.spark, schema)
 
     def write(
         self, rows: DataFrame, *, version: int | None = None, by_session: bool = False
@@ -111,7 +120,12 @@ class VersionedTable:
             writer = session_writer(rows) if by_session else rows.write
             writer.parquet(folder)
             mark_complete(self.spark, folder)
-        return self.spark.read.schema(rows.schema).parquet(folder).select(rows.columns)
+        return self._read_folder(folder, rows.schema)
+
+    def _read_folder(self, folder: str, schema: StructType | None) -> DataFrame:
+        if schema is None:
+            return self.spark.read.parquet(folder)
+        return self.spark.read.schema(schema).parquet(folder).selectExpr(*schema.names)
 
 
 def publish(rows: DataFrame, folder: str, name: str, *, by_session: bool = False) -> DataFrame:

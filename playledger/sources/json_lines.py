@@ -56,7 +56,7 @@ class Landing:
         endpoint = F.col("endpoint")
         group = F.when(endpoint.isin(ENDPOINTS), endpoint).otherwise(OTHER_ENDPOINTS)
         grouped = RESPONSES.conform(responses).withColumn("endpoint_group", group)
-        writer = folders.session_writer(grouped, "endpoint_group")
+        writer = folders.session_writer(grouped, ["session_id", "endpoint_group"])
         writer.mode("append").options(**_WRITE_OPTIONS).json(self.answers_path)
 
     def lists(self) -> DataFrame:
@@ -84,8 +84,13 @@ class Landing:
 
 
 def export_by_session(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write `rows` as the export `name` in `folder`, in place of the last one, and read it back."""
+    """Write `rows` as the export `name` in `folder`, in place of the last one, and read it back.
+
+    Spark leaves a folder's column out of the lines. The folders are therefore named after a copy,
+    `session=<id>`, and each line stays complete for tools that know nothing of folders.
+    """
     path = f"{folder}/{name}.jsonl"
-    folders.session_writer(rows).mode("overwrite").options(**_WRITE_OPTIONS).json(path)
+    writer = folders.session_writer(rows.withColumn("session", F.col("session_id")), ["session"])
+    writer.options(**_WRITE_OPTIONS, partitionOverwriteMode="static").json(path, mode="overwrite")
     reader = rows.sparkSession.read.schema(rows.schema).options(**_READ_OPTIONS)
     return reader.json(path).select(rows.columns)

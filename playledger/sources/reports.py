@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.formats import fill_template
-from playledger.sources.folders import replacing_sessions
+from playledger.sources.folders import child_names, no_rows, replacing_sessions
 
 ACCOUNTS_PER_PART = 50_000
 
@@ -77,7 +77,11 @@ def write_reports(
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of every report as `field` and `value`, with its `line_no` within the report."""
-    lines = spark.read.schema("line string, session_id bigint").text(_reports_path(folder))
+    path, schema = _reports_path(folder), "line string, session_id bigint"
+    if any(name.startswith("session_id=") for name in child_names(spark, path)):
+        lines = spark.read.schema(schema).text(path)
+    else:
+        lines = no_rows(spark, schema)
     caption = F.substring_index("line", ": ", 1)
     number = F.substring_index(F.ltrim(caption), " ", 1)
     entries = lines.where(F.col("line").startswith(_INDENT)).select(

@@ -43,14 +43,16 @@ class Tables:
 
     def has(self, table: Table) -> bool:
         """Whether the folder holds the table."""
-        return self._is_plain(table) or Store(self.spark, self.location).has(table)
+        stored = Store(self.spark, self.location).has(table)
+        return stored or folders.exists(self.spark, self._plain_path(table))
 
     def read(self, table: Table) -> DataFrame:
         """Scan the table with its fixed schema."""
-        if self._is_plain(table):
-            rows = self.spark.read.schema(table.ddl).parquet(self._plain_path(table))
+        store = Store(self.spark, self.location)
+        if store.has(table):
+            rows = store.read(table)
         else:
-            rows = Store(self.spark, self.location).read(table)
+            rows = self.spark.read.schema(table.ddl).parquet(self._plain_path(table))
         return rows.selectExpr(*table.columns)
 
     def stream(self, table: Table) -> DataFrame:
@@ -62,33 +64,26 @@ class Tables:
         return self.spark.readStream.schema(table.ddl).parquet(path)
 
     def highest_id(self, table: Table) -> int:
-        """The highest id of the table that any row uses, or 0.
+        """The highest id of the table that has been handed out or that any row uses, or 0.
 
-        Rows that point at a lost parent count too, or a new parent would adopt them. Each scan
-        asks only for ids above the highest so far, which Parquet statistics mostly rule out.
+        Rows that point at a lost parent count too, or a new parent would adopt them. Once a store
+        has handed out ids it knows the answer without a scan.
         """
-        rows = self.read(table)
-        users = [(rows, "id")]
-        if table is SNAPSHOTS and self.has(SESSIONS):
-            closed = self.sessions.where(F.col("status") == "success")
-            newest = closed.agg(F.max("id")).first()[0]
-            users.insert(0, (rows.where(F.col("session_id") == newest), "id"))
-        users += [
-            (self.read(child), column)
-            for child in STORED_TABLES
-            for column, parent in child.foreign_keys.items()
-            if parent is table and self.has(child)
-        ]
-        highest = 0
-        for user, column in users:
-            highest = user.where(F.col(column) > highest).agg(F.max(column)).first()[0] or highest
-        return highest
+        marks = folders.child_names(self.spark, self._marks_path(table))
+        if marks:
+            return max(map(int, marks))
+        ids = self.read(table).select("id")
+        for child in STORED_TABLES:
+            for column, parent in child.foreign_keys.items():
+                if parent is table and self.has(child):
+                    ids = ids.union(self.read(child).select(column))
+        return ids.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
     def _plain_path(self, table: Table) -> str:
         return f"{self.location}/{table.name}.parquet"
 
-    def _is_plain(self, table: Table) -> bool:
-        return folders.exists(self.spark, self._plain_path(table))
+    def _marks_path(self, table: Table) -> str:
+        return f"{self.location}/_highest_ids/{table.name}"
 
 
 class Store(Tables):
@@ -104,18 +99,25 @@ class Store(Tables):
             return folders.is_complete(self.spark, self.path(table))
         return bool(self._versioned(table).versions())
 
-    def read(self, table: Table, *extra: str) -> DataFrame:
+    def read(self, table: Table, *extra: str, sessions: Iterable[int] | None = None) -> DataFrame:
         """Scan the table with its fixed schema, derived columns included.
 
-        `extra` declares further columns that were written with it, like `"action string"`.
+        `extra` declares further columns that were written with it, like `"action string"`. Of a
+        table kept by session, `sessions` picks some without even listing the files of the others.
         """
         if not self.has(table):
             raise FileNotFoundError(f"no table {table.name} in {self.location}")
-        fields = _derive(table, folders.no_rows(self.spark, ", ".join([table.ddl, *extra])))
+        empty = _derive(table, folders.no_rows(self.spark, ", ".join([table.ddl, *extra])))
         if table not in _BY_SESSION:
-            return self._versioned(table).read(fields.schema)
-        rows = self.spark.read.schema(fields.schema).parquet(self.path(table))
-        return rows.select(fields.columns)
+            return self._versioned(table).read(empty.schema)
+        root = self.path(table)
+        paths = [root]
+        if sessions is not None:
+            wanted = {f"session_id={session}" for session in sessions}
+            names = wanted.intersection(folders.child_names(self.spark, root))
+            paths = [f"{root}/{name}" for name in sorted(names)]
+        reader = self.spark.read.schema(empty.schema).option("basePath", root)
+        return reader.parquet(*paths).select(empty.columns) if paths else empty
 
     def write(self, table: Table, rows: DataFrame, *extra: str) -> None:
         """Make `rows` the state of the table, or of their sessions, keeping the `extra` columns."""
@@ -126,6 +128,17 @@ class Store(Tables):
         else:
             self._versioned(table).write(stored)
 
+    def reserve_ids(self, table: Table, count: int, source: Tables | None = None) -> int:
+        """Set aside `count` consecutive ids of the table for good, and return the first.
+
+        They lie above all ids of this store or, if its rows come from there, of `source`. As with
+        a database sequence, a failed job leaves a gap and an erased row's id is never used again.
+        """
+        marks = folders.child_names(self.spark, self._marks_path(table))
+        highest = max([(source or self).highest_id(table), *map(int, marks)])
+        folders.touch(self.spark, f"{self._marks_path(table)}/{highest + count}")
+        return highest + 1
+
     def create_missing(self, tables: Iterable[Table]) -> None:
         """Create those of the tables that do not exist yet, empty."""
         for table in tables:
