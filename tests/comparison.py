@@ -16,6 +16,13 @@ def data_dir(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file below `folder` with the time at which it was written."""
+    files = {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+    assert files, f"nothing was written to {folder}"
+    return files
+
+
 def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
     """A connection in which each table of the folder is a view."""
     connection = duckdb.connect()
@@ -28,20 +35,24 @@ def duckdb_over(tables_dir: str) -> duckdb.DuckDBPyConnection:
 
 def rows_of(frame: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls last, with times in UTC."""
-    table = frame if isinstance(frame, pa.Table) else frame.toArrow()
+    table = _collected(frame)
     values = [table[name].to_pylist() for name in columns or table.column_names]
     return sorted(zip(*values), key=lambda row: [(value is None, value) for value in row])
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, tables_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame | pa.Table, sql: str, tables_dir: str) -> None:
     """The frame has the columns, types and rows of the query, up to the last digits of doubles."""
-    actual, expected = frame.toArrow(), duckdb_over(tables_dir).sql(sql).to_arrow_table()
+    actual, expected = _collected(frame), duckdb_over(tables_dir).sql(sql).to_arrow_table()
     assert _columns(actual) == _columns(expected)
     assert len(actual) == len(expected)
     for row, wanted in zip(rows_of(actual), rows_of(expected)):
         assert row == wanted or all(map(_close, row, wanted)), f"{row} != {wanted}"
 
 
+def _collected(frame: DataFrame | pa.Table) -> pa.Table:
+    return frame if isinstance(frame, pa.Table) else frame.toArrow()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).replace("Etc/", "")) for field in table.schema]
 
