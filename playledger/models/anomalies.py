@@ -1,11 +1,11 @@
 """Accounts whose history does not look like that of the others.
 
 Levels and libraries normally only grow, and slowly. A hijacked account loses its inventory, a sold
-one is stripped or changes hands, and a farmed one grows in bursts. Each history is reduced to the
-strength of its worst step on six such signals. The model is the distribution of every signal over
-all accounts, and an account scores the sum of -ln(share of accounts at least as extreme), as in
-Li et al., "ECOD: Unsupervised Outlier Detection Using Empirical Cumulative Distribution
-Functions" (2022). It needs no labels and no thresholds, and outliers do not distort it.
+one is stripped, and a farmed one grows in bursts. Every step between two snapshots is graded on six
+such signals, and the model is the distribution of each grade over all steps of all accounts. An
+account scores the sum over the signals of -ln(chance that a normal history of its length holds a
+step as extreme as its worst), after Li et al., "ECOD: Unsupervised Outlier Detection Using
+Empirical Cumulative Distribution Functions" (2022). That needs no labels and no thresholds.
 """
 
 from __future__ import annotations
@@ -31,43 +31,54 @@ SUSPICIONS = {
 }
 # Added to both sides of a step, so that going from one item to two is not a doubling.
 _DAMPING = {"level": 5, "games": 5, "inventory": 25}
-# Strengths are logarithms of at most 22, so this resolution bounds the model at 1,100 rows a signal.
+# A step is a logarithm of at most 22, so a signal has no more than 1,100 different grades.
 _GRADES_PER_UNIT = 50
 
 
 def unusual_histories(snapshots: DataFrame, sessions: DataFrame, profiles: DataFrame) -> DataFrame:
     """Every stored profile with two or more real snapshots, ranked from most to least unusual."""
-    strengths = materialize(_signal_strengths(snapshots, sessions))
-    grades = strengths.unpivot(["profile_id", "snapshots"], list(SUSPICIONS), "signal", "grade")
+    signals = list(SUSPICIONS)
+    steps = materialize(_graded_steps(snapshots, sessions))
 
     population = Window.partitionBy("signal")
     as_extreme = F.sum("count").over(population.orderBy(F.desc("grade")))
-    surprise = F.log(F.sum("count").over(population) / as_extreme)
-    model = grades.groupBy("signal", "grade").count().withColumn("surprise", surprise)
+    model = materialize(
+        steps.unpivot([], signals, "signal", "grade")
+        .groupBy("signal", "grade")
+        .count()
+        .withColumn("share", as_extreme / F.sum("count").over(population))
+    )
 
-    strongest = F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "signal")))["signal"]
+    worst = steps.groupBy("profile_id").agg(
+        F.count("*").alias("steps"), *(F.max(signal).alias(signal) for signal in signals)
+    )
+    chance = 1 - (1 - F.col("share")) ** F.col("steps")
+    strongest = F.max(F.when(F.col("grade") > 0, F.struct("surprise", "signal")))["signal"]
     names = profiles.select(F.col("id").alias("profile_id"), "account_id", "nickname")
     scores = (
-        grades.join(materialize(model), ["signal", "grade"])
-        .groupBy("profile_id", "snapshots")
+        worst.unpivot(["profile_id", "steps"], signals, "signal", "grade")
+        .join(model, ["signal", "grade"])
+        .withColumn("surprise", -F.log(chance))
+        .groupBy("profile_id", "steps")
         .agg(F.round(F.sum("surprise"), 9).alias("score"), strongest.alias("signal"))
         .join(names, "profile_id")
     )
-    suspicions = F.map_from_arrays(F.lit(list(SUSPICIONS)), F.lit(list(SUSPICIONS.values())))
+    suspicions = F.map_from_arrays(F.lit(signals), F.lit(list(SUSPICIONS.values())))
     return number_rows(scores, [], [F.desc("score"), "profile_id"], "position").select(
         "position",
         *names.columns,
-        "snapshots",
+        "steps",
         "score",
         "signal",
         suspicions[F.col("signal")].alias("suspicion"),
     )
 
 
-def _signal_strengths(snapshots: DataFrame, sessions: DataFrame) -> DataFrame:
-    """Per profile, its largest relative loss and its fastest relative growth of each measure.
+def _graded_steps(snapshots: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each snapshot after a profile's first, with the relative loss and growth of each measure.
 
-    A failed call stores level 10 or a count of 0, so those readings are stepped over.
+    A failed call stores level 10 or a count of 0, so those readings are stepped over. Growth
+    counts for less the longer it took.
     """
     level, games, inventory = map(F.col, ["account_level", "games_count", "inventory_value"])
     readings = {
@@ -75,24 +86,21 @@ def _signal_strengths(snapshots: DataFrame, sessions: DataFrame) -> DataFrame:
         "games": F.when(games > 0, games),
         "inventory": F.when(inventory > 0, inventory),
     }
-    signals: dict[str, Column] = {}
     earlier = along_history().rowsBetween(Window.unboundedPreceding, -1)
     day = F.unix_micros("parse_time") / MICROS_PER_DAY
+    grades = []
     for name, reading in readings.items():
         size = F.log(reading.cast("double") + _DAMPING[name])
         growth = size - F.last(size, ignorenulls=True).over(earlier)
         days = day - F.max(F.when(reading.isNotNull(), day)).over(earlier)
-        signals[f"{name}_loss"] = -growth
-        signals[f"{name}_burst"] = growth / F.sqrt(F.greatest(days, F.lit(1.0)))
-
-    def worst(name: str) -> Column:
-        return F.floor(F.greatest(F.max(name), F.lit(0.0)) * _GRADES_PER_UNIT).alias(name)
+        pace = growth / F.sqrt(F.greatest(days, F.lit(1.0)))
+        grades += [_grade(-growth).alias(f"{name}_loss"), _grade(pace).alias(f"{name}_burst")]
 
     real = snapshots.where((F.col("status") == "success") & ~is_placeholder())
-    return (
-        timed_snapshots(real, sessions)
-        .withColumns(signals)
-        .groupBy("profile_id")
-        .agg(F.count("*").alias("snapshots"), *map(worst, signals))
-        .where(F.col("snapshots") > 1)
-    )
+    visit = F.row_number().over(along_history()).alias("visit")
+    graded = timed_snapshots(real, sessions).select("profile_id", visit, *grades)
+    return graded.where(F.col("visit") > 1).drop("visit")
+
+
+def _grade(strength: Column) -> Column:
+    return F.floor(F.greatest(strength, F.lit(0.0)) * _GRADES_PER_UNIT)

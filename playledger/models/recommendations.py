@@ -61,7 +61,7 @@ def recommend(ownership: DataFrame, limit: int = 10, neighbours: int = NEIGHBOUR
     # Partitioned by profile up front, the votes are added up where they are cast.
     libraries = ownership.select("profile_id", "game_id").repartition("profile_id")
     voted = libraries.join(model, "game_id").select("profile_id", "candidate", "vote")
-    owned = libraries.select("profile_id", F.col("game_id").alias("candidate"), F.lit(1).alias("own"))
+    owned = libraries.withColumnRenamed("game_id", "candidate").withColumn("own", F.lit(True))
     # Of the n + limit most owned games, a library of n lacks at least `limit`.
     enough_places = F.explode(F.sequence(F.lit(1), F.col("count") + limit))
     popular = (

@@ -37,7 +37,9 @@ _PARTNERS = pa.schema(
 )
 
 
-def top_partners(ownership: DataFrame, limit: int, games_per_part: int = GAMES_PER_PART):
+def top_partners(
+    ownership: DataFrame, limit: int, games_per_part: int = GAMES_PER_PART
+) -> DataFrame:
     """For each game, the `limit` others with the most `shared_owners`, ties by lowest id."""
     part_count = F.ceil(F.col("count") / games_per_part).cast("int")
     large = ownership.groupBy("profile_id").count().where(F.col("count") > games_per_part)

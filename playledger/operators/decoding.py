@@ -136,8 +136,8 @@ def latest_games_answers(responses: DataFrame) -> DataFrame:
 def listed_games(answers: DataFrame, **fields: str) -> DataFrame:
     """One row per element of the game list in each `body`, with its `entry_no` and `app_id`.
 
-    `fields` asks for further columns by type, like `game_name="string"` or `playtime_forever="int"`;
-    a value that is not of that type is null. The other columns of `answers` are kept.
+    `fields` asks for further columns by type, like `playtime_forever="int"`; a value that is not
+    of that type is null. The other columns of `answers` are kept.
     """
     fields = {"app_id": "bigint", **fields}
     kept = [name for name in answers.columns if name != "body"]

@@ -151,31 +151,32 @@ def forecast_values(
 ) -> DataFrame:
     """The least-squares trend of each profile's value, and where it leads after its last visit.
 
-    Times are measured from that visit and values from its value. Both differences are exact, and
-    they keep the fit accurate for runs that lie minutes apart.
+    It takes three different times to make a trend. Everything comes from one aggregate, with time
+    counted in microseconds since the first run, which a double holds exactly.
     """
-    newest_first = Window.partitionBy("profile_id").orderBy(F.desc("run_no"))
-    last_time = F.first("parse_time").over(newest_first)
-    last_value = F.first("total_value").over(newest_first)
-    same_time = F.lag("parse_time").over(newest_first).eqNullSafe(F.col("parse_time"))
-    points = runs.valued_snapshots(snapshots.where(~is_placeholder()), sessions).select(
-        "profile_id",
+    by_time = Window.orderBy("parse_time")
+    times = runs.timeline(sessions).select(
+        "session_id",
         "parse_time",
-        same_time.alias("same_time"),
-        last_value.alias("last_value"),
-        (micros_between(last_time, "parse_time") / MICROS_PER_DAY).alias("days"),
-        (F.col("total_value") - last_value).cast("double").alias("change"),
+        F.dense_rank().over(by_time).cast("bigint").alias("tick"),
+        micros_between(F.min("parse_time").over(by_time), "parse_time").alias("micros"),
     )
-    slope = F.regr_slope("change", "days")
-    forecast = F.max("last_value") + F.regr_intercept("change", "days") + slope * days_ahead
+    valued = snapshots.where(~is_placeholder() & total_value().isNotNull())
+    points = valued.join(times, "session_id")
+
+    tick, first, last = F.col("tick"), F.min("tick"), F.max("tick")
+    # The sum of (tick - first) * (last - tick) is positive exactly if a third time lies between.
+    spread = (first + last) * F.sum(tick) - F.sum(tick * tick) - F.count("*") * first * last
+    slope = F.regr_slope(total_value(), "micros")
+    beyond_mean = F.max("micros") + days_ahead * MICROS_PER_DAY - F.avg("micros")
     lines = points.groupBy("profile_id").agg(
         F.count("*").alias("snapshots"),
         F.max("parse_time").alias("last_time"),
-        slope.alias("slope_per_day"),
-        forecast.alias("forecast_value"),
-        F.count_if(~F.col("same_time")).alias("times"),
+        (slope * MICROS_PER_DAY).alias("slope_per_day"),
+        (F.avg(total_value().cast("double")) + slope * beyond_mean).alias("forecast_value"),
+        spread.alias("spread"),
     )
-    return lines.where(F.col("times") >= 3).drop("times")
+    return lines.where(F.col("spread") > 0).drop("spread")
 
 
 def attribute_versions(observations: DataFrame) -> DataFrame:

@@ -37,7 +37,9 @@ def failing_inputs(observations: DataFrame, min_streak: int = 2) -> DataFrame:
         F.max("parsed_at").alias("ended"),
         F.max_by("error_code", "input_pos").alias("error_code"),
     )
-    newest_first = Window.partitionBy("account_input").orderBy(F.desc("ended"), F.desc("session_id"))
+    newest_first = Window.partitionBy("account_input").orderBy(
+        F.desc("ended"), F.desc("session_id")
+    )
     runs_since_success = F.min(F.when(F.col("succeeded"), F.col("later_runs")))
     return (
         per_run.withColumn("later_runs", F.row_number().over(newest_first) - 1)

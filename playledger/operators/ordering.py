@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from playledger.functions.measures import or_zero
@@ -22,7 +22,9 @@ _SLICE_BITS = 14
 _SALTS = 1024
 
 
-def latest_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column):
+def latest_rows(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], *also: Column
+) -> DataFrame:
     """The row with the greatest `order` of each group, nulls and all, plus the aggregates `also`.
 
     This is an aggregate, so a hot group shrinks to one row per task before the shuffle.
@@ -37,7 +39,9 @@ def slice_by_number(number: Column | str) -> Column:
     return F.shiftright(number, _SLICE_BITS)
 
 
-def slice_by_range(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]):
+def slice_by_range(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
     """Add a `SLICE` column for any order, by cutting the sorted table into even ranges.
 
     The borders come from a sample, so the result is written down to keep them fixed. `_serial`
@@ -146,5 +150,5 @@ def top_rows(
     return rows.withColumn("position", position).where(F.col("position") <= limit)
 
 
-def _preceding(keys: Sequence[str], order: Sequence[Column | str]):
+def _preceding(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.measures import total_value
 from playledger.functions.times import compact_time, display_time
-from playledger.schemas import FAILURES, INPUT_KEY, SESSIONS
+from playledger.schemas import FAILURES, SESSIONS
 
 COUNTERS = ["total_profiles", "successful_profiles", "failed_profiles"]
 
@@ -77,9 +77,10 @@ def session_ids(rows: DataFrame, column: str = "session_id") -> list[int]:
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
-def in_sessions(ids: Collection[int]) -> Column:
+def in_sessions(ids: Collection[int], column: str = "session_id") -> Column:
     """A filter that reaches the scan, where it skips the folders and row groups of other runs."""
-    return F.expr(f"session_id IN ({', '.join(f'{id:d}L' for id in ids)})" if ids else "false")
+    literals = ", ".join(f"{number:d}L" for number in ids)
+    return F.expr(f"{column} IN ({literals})") if ids else F.lit(False)
 
 
 def newest_first() -> list[Column]:

@@ -1,15 +1,16 @@
 """Pairs of profiles that own nearly the same games.
 
 Identical libraries are folded into one first, so a farm of cloned accounts is compared once.
-MinHash bands then propose pairs of libraries that are likely to be similar, and every proposal is
-checked exactly. Two libraries never meet merely because both hold a popular game.
+Two libraries then meet only if they agree on a MinHash band and also share one of their rarest
+games, and every such pair is checked exactly. Neither test is enough alone: a popular bundle makes
+many libraries agree on a band, and even a rare game gains owners as the accounts grow.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playledger.scratch import materialize
@@ -35,9 +36,10 @@ def similar_libraries(
     libraries = members.groupBy("library", "games").agg(
         F.min("profile_id").alias("profile_id"), F.count("*").alias("holders")
     )
+    page = F.shiftright("game_id", _PAGE_BITS).alias("page")
     pages = materialize(
         ownership.join(libraries, "profile_id")
-        .groupBy("profile_id", "library", "games", F.shiftright("game_id", _PAGE_BITS).alias("page"))
+        .groupBy("profile_id", "library", "games", page)
         .agg(F.collect_list("game_id").alias("owned"))
     )
     near = _verified(_candidates(pages, threshold, tile_size), pages, threshold)
@@ -79,20 +81,41 @@ def _fingerprints(ownership: DataFrame) -> DataFrame:
     )
 
 
-def _candidates(pages: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """The pairs of libraries that agree on a band and are close enough in size."""
+def _shared_bands(games: DataFrame, threshold: float) -> DataFrame:
+    """The digest of each MinHash band of each library, where another library has the same."""
 
     def lowest_hash(number: int) -> Column:
-        seed = F.col("band") * HASHES_PER_BAND + number
-        return F.min(F.xxhash64(seed, "game_id"))
+        return F.min(F.xxhash64(F.col("band") * HASHES_PER_BAND + number, "game_id"))
 
-    buckets = materialize(
-        pages.select("profile_id", "games", F.explode("owned").alias("game_id"))
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(band_count(threshold)))))
-        .groupBy("profile_id", "games", "band")
-        .agg(F.xxhash64(*map(lowest_hash, range(HASHES_PER_BAND))).alias("bucket"))
+    bands = materialize(
+        games.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(band_count(threshold)))))
+        .groupBy("profile_id", "band")
+        .agg(F.xxhash64(*map(lowest_hash, range(HASHES_PER_BAND))).alias("digest"))
         .drop("band")
     )
+    return bands.join(bands.groupBy("digest").count().where("count > 1"), "digest", "semi")
+
+
+def _rarest_games(games: DataFrame, threshold: float) -> DataFrame:
+    """The rarest games of each library: one more than a similar library can lack.
+
+    Two libraries that reach the threshold always have one of these in common (the prefix filter
+    of Chaudhuri, Ganti and Kaushik, "A Primitive Operator for Similarity Joins", 2006).
+    """
+    rarest_first = Window.partitionBy("profile_id").orderBy("count", "game_id")
+    rest = (F.col("games") - F.row_number().over(rarest_first) + 1) / F.col("games")
+    ranked = games.join(games.groupBy("game_id").count(), "game_id").withColumn("rest", rest)
+    return ranked.where(F.col("rest") >= threshold)
+
+
+def _candidates(pages: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The pairs of libraries that share a band and a rare game and are close enough in size."""
+    games = pages.select("profile_id", "games", F.explode("owned").alias("game_id"))
+    buckets = materialize(
+        _shared_bands(games, threshold)
+        .join(_rarest_games(games, threshold), "profile_id")
+        .select("profile_id", "games", F.xxhash64("digest", "game_id").alias("bucket"))
+    )
     size_ratio = F.least("games", "other_games") / F.greatest("games", "other_games")
     return (
         _join_in_tiles(buckets, _as_other(buckets, shared="bucket"), "bucket", tile_size)

@@ -28,7 +28,9 @@ from playledger.scratch import materialize
 TOP_MOVERS = 20
 
 
-def compare_sessions(snapshots: DataFrame, before_id: int | None, after_id: int | None):
+def compare_sessions(
+    snapshots: DataFrame, before_id: int | None, after_id: int | None
+) -> DataFrame:
     """Per profile in either run: whether it was added, removed or kept, and what changed."""
 
     def side(session_id: int | None, name: str) -> DataFrame:
@@ -168,7 +170,7 @@ def country_month_rollup(
     """Snapshots, profiles, levels and values by month and country, by each alone, and in all.
 
     A profile is in one country, so marking its first month makes the distinct counts add up. The
-    snapshots are then shuffled once, by profile, and the cube only sees one row per cell.
+    cube then multiplies one row per month and country instead of every snapshot.
     """
     months = sessions.where(F.col("parse_time").isNotNull()).select(
         F.col("id").alias("session_id"), utc_month("parse_time").alias("month")
@@ -186,7 +188,6 @@ def country_month_rollup(
     cells = (
         snapshots.join(months, "session_id")
         .select("profile_id", "month", "account_level", total_value().alias("value"))
-        .repartition("profile_id")
         .groupBy("profile_id", "month")
         .agg(*(v.alias(name) for name, v in additive.items()), F.max("value").alias("top"))
         .withColumn("first_month", first_month)
@@ -225,9 +226,7 @@ def cohort_values(profiles: DataFrame, snapshots: DataFrame, sessions: DataFrame
     months_since = F.months_between("month", "cohort_month").cast("int")
     seen = (
         runs.valued_snapshots(snapshots, sessions)
-        .withColumn("month", utc_month("parse_time"))
-        .repartition("profile_id")
-        .groupBy("profile_id", "month")
+        .groupBy("profile_id", utc_month("parse_time").alias("month"))
         .agg(F.max_by("total_value", "run_no").alias("value"))
         .join(cohorts, "profile_id")
         .where(F.col("month") >= F.col("cohort_month"))

@@ -3,7 +3,8 @@ WITH texts AS (
         *,
         format(
             '✅ {}/{} | 💰 ',
-            coalesce(successful_profiles::VARCHAR, 'None'), coalesce(total_profiles::VARCHAR, 'None')
+            coalesce(successful_profiles::VARCHAR, 'None'),
+            coalesce(total_profiles::VARCHAR, 'None')
         ) AS counters,
         format('${:,}', round_even(grand_total_value::DOUBLE, 0)::BIGINT) AS dollars
     FROM {{displayed_sessions}}

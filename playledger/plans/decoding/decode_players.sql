@@ -1,5 +1,6 @@
 WITH answers AS (
-    SELECT session_id, input_pos, true AS usable, json_extract(doc, '$.response.players[0]') AS player
+    SELECT
+        session_id, input_pos, true AS usable, json_extract(doc, '$.response.players[0]') AS player
     FROM {{latest_answers}}
     WHERE endpoint = 'player' AND http_status = 200
         AND json_array_length(doc, '$.response.players') > 0

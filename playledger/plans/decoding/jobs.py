@@ -33,9 +33,9 @@ def decode_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_owned_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack the latest owned-games answer of each input into one typed row per listed game."""
-    answers = decoding.latest_games_answers(Tables(spark, tables_dir).responses)
+    answers = decoding.latest_games_answers(Tables(spark, tables_dir).responses).drop("fetched_at")
     return decoding.listed_games(
-        answers.drop("fetched_at"), game_name="string", playtime_forever="int", playtime_2weeks="int"
+        answers, game_name="string", playtime_forever="int", playtime_2weeks="int"
     )
 
 
@@ -52,7 +52,7 @@ def value_inventories(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def build_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge each list entry: all that is known about its account, or the code of its failure."""
+    """Give each list entry all that is known about its account, or the code of its failure."""
     tables = Tables(spark, tables_dir)
     return decoding.build_observations(tables.inputs, tables.responses).drop("account_input")
 

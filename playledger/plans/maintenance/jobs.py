@@ -148,7 +148,8 @@ def upsert_game_catalog(
     """Keep the catalogue current from the owned-games answers: add new games, take new names."""
     tables, store = Tables(spark, tables_dir), _store(spark, output)
     answers = decoding.latest_games_answers(tables.responses)
-    names = materialize(merges.newest_game_names(decoding.listed_games(answers, game_name="string")))
+    listed = decoding.listed_games(answers, game_name="string")
+    names = materialize(merges.newest_game_names(listed))
     new_ids = partial(store.reserve_ids, GAMES, source=tables)
     store.write(GAMES, merges.upsert_game_catalog(tables.games, names, new_ids), "action")
     games = store.read(GAMES, "action string")
@@ -189,7 +190,7 @@ def upsert_profile_games(
 
 
 def delete_sessions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write sessions and snapshots without the requested runs, and show what remains of each run."""
+    """Write sessions and snapshots without the requested runs, and show each run that remains."""
     store = _erase(Tables(spark, tables_dir), output, [SESSIONS])
     totals = store.snapshots.groupBy("session_id").agg(
         F.count("*").alias("snapshots"), money_sum("total_value").alias("total_value")

@@ -27,7 +27,8 @@ SELECT
     account_id,
     coalesce(
         stored_id,
-        (SELECT max(id) FROM used_ids) + row_number() OVER (PARTITION BY stored_id ORDER BY account_id)
+        (SELECT max(id) FROM used_ids)
+            + row_number() OVER (PARTITION BY stored_id ORDER BY account_id)
     ) AS id,
     nickname, country, avatar_url, account_level, profile_url,
     earliest AS first_seen, latest AS last_updated,

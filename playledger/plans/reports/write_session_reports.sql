@@ -21,8 +21,8 @@ WITH starts AS (
             'library_value', 'inventory_value', 'profile_url'
         ],
         [
-            nickname, account_id, country, account_level::VARCHAR, parsed_text, games_count::VARCHAR,
-            library_text, inventory_text, profile_url
+            nickname, account_id, country, account_level::VARCHAR, parsed_text,
+            games_count::VARCHAR, library_text, inventory_text, profile_url
         ]
     FROM {{report_details}}
 ), entries AS (

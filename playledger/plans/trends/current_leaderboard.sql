@@ -5,7 +5,9 @@ WITH standings AS (
     FROM {{timed_snapshots}}
     JOIN profiles ON profiles.id = profile_id
     WHERE value IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY profile_id ORDER BY parse_time DESC, session_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY profile_id ORDER BY parse_time DESC, session_id DESC
+    ) = 1
 )
 SELECT
     *,

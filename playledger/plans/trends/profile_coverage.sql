@@ -17,6 +17,7 @@ SELECT
     coalesce(max(gap), 0) AS longest_gap,
     max(parse_time) AS last_seen,
     (SELECT count(*) FROM runs) - max(run_no) AS missed_since,
-    coalesce(max(parse_time) + INTERVAL 720 HOURS < (SELECT max(parse_time) FROM runs), true) AS stale
+    coalesce(max(parse_time) + INTERVAL 720 HOURS < (SELECT max(parse_time) FROM runs), true)
+        AS stale
 FROM profiles LEFT JOIN streaks ON streaks.profile_id = id
 GROUP BY id

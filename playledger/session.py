@@ -28,11 +28,14 @@ def cluster_session() -> SparkSession:
     return SparkSession.builder.appName("playledger").config(map=RECOMMENDED_SETTINGS).getOrCreate()
 
 
-def local_session(cores: int | str = "*", overrides: Mapping[str, str] | None = None) -> SparkSession:
+def local_session(
+    cores: int | str = "*", overrides: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session for one machine and small tables."""
     settings = {
         **RECOMMENDED_SETTINGS,
         "spark.driver.memory": "8g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",

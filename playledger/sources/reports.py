@@ -95,7 +95,7 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     earlier = F.when(in_summary, 0).otherwise(
         len(_SUMMARY_FIELDS) + (block - 1) * len(_ACCOUNT_FIELDS)
     )
-    fields = F.when(in_summary, F.lit(list(_SUMMARY_FIELDS))).otherwise(F.lit(list(_ACCOUNT_FIELDS)))
+    fields = F.when(in_summary, F.lit([*_SUMMARY_FIELDS])).otherwise(F.lit([*_ACCOUNT_FIELDS]))
     return entries.select(
         "session_id",
         (earlier + item).alias("line_no"),

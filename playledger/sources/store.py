@@ -159,8 +159,8 @@ class Store(Tables):
         A run that is loaded again without a failure writes nothing over its earlier failures, so
         the session's counter decides whether its folder still counts.
         """
-        failing = self.sessions.where(F.col("failed_profiles") > 0)
-        return self.read(FAILURES).join(failing.selectExpr("id AS session_id"), "session_id", "semi")
+        failing = self.sessions.where(F.col("failed_profiles") > 0).selectExpr("id AS session_id")
+        return self.read(FAILURES).join(failing, "session_id", "semi")
 
     def path(self, table: Table) -> str:
         """The folder of the table."""

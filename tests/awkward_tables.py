@@ -267,5 +267,5 @@ class _Draw(random.Random):
         return {key: value for key, value in drawn.items() if value is not _ABSENT}
 
     def array(self, usual) -> list:
-        count = self.choice([0, 1, 2, 3, 6, 6])
-        return [self.choice(_ODD_JSON[1:]) if self.random() < 0.1 else usual() for _ in range(count)]
+        places = range(self.choice([0, 1, 2, 3, 6, 6]))
+        return [self.choice(_ODD_JSON[1:]) if self.random() < 0.1 else usual() for _ in places]

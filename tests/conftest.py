@@ -10,12 +10,7 @@ pytest.register_assert_rewrite("tests.comparison")
 @pytest.fixture(scope="session")
 def spark():
     """A session in a zone with daylight saving, since results must be in UTC regardless."""
-    settings = {
-        "spark.sql.session.timeZone": "America/New_York",
-        # The queries are so short that the JVM's optimizing compiler costs more than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    }
-    session = local_session(overrides=settings)
+    session = local_session(overrides={"spark.sql.session.timeZone": "America/New_York"})
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -102,7 +102,11 @@ def test_only_an_integer_or_a_json_null_replaces_the_fallback_level(check):
     def level(literal):
         return '{"response": {"player_level": %s}}' % literal
 
-    cases = [(200, level(0), 0, False), (500, level(7), 7, False), (200, level("null"), None, False)]
+    cases = [
+        (200, level(0), 0, False),
+        (500, level(7), 7, False),
+        (200, level("null"), None, False),
+    ]
     unusable = [level('"7"'), level("7.0"), level("7e0"), level(2**31), "{}", "<html>", "", None]
     damaged = [level(7)[:-1], level(7) + "}", level(7) + "]", level(7) + ",1", level(7) + " ok"]
     cases += [(200, body, 10, True) for body in unusable + damaged]
@@ -164,7 +168,8 @@ def test_observations_fail_with_the_first_error_that_applies(spark):
     observed = decoding.build_observations(
         entries(spark, [ID, VANITY_LINK, ID, ID, ID]), frame(spark, RESPONSES, responses)
     )
-    assert rows_of(observed, "input_pos", "error_code", "nickname", "account_level", "parsed_at") == [
+    columns = ["input_pos", "error_code", "nickname", "account_level", "parsed_at"]
+    assert rows_of(observed, *columns) == [
         (0, None, "User_00000004", 10, day(1)),
         (1, "unresolved_id", None, None, day(1, 1)),
         (2, "empty_player", None, None, day(1, 1)),
@@ -179,4 +184,8 @@ def test_listed_games_keep_their_places_and_null_what_has_the_wrong_type(spark):
     listed = decoding.listed_games(
         responses.select("body"), game_name="string", playtime_forever="int"
     )
-    assert rows_of(listed) == [(1, 2**40, 'a "é"', None), (2, None, None, None), (3, None, None, None)]
+    assert rows_of(listed) == [
+        (1, 2**40, 'a "é"', None),
+        (2, None, None, None),
+        (3, None, None, None),
+    ]

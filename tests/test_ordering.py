@@ -31,7 +31,8 @@ def skewed(spark):
 @pytest.mark.parametrize("keys", [["session_id"], []])
 def test_number_rows_equals_row_number(skewed, keys):
     order = [F.desc_nulls_first("value"), "input_pos"]
-    expected = skewed.withColumn("n", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    window = Window.partitionBy(*keys).orderBy(*order)
+    expected = skewed.withColumn("n", F.row_number().over(window))
     assert rows_of(ordering.number_rows(skewed, keys, order, "n")) == rows_of(expected)
 
 

@@ -72,7 +72,8 @@ def test_the_parts_of_a_large_report_join_up_in_name_order(spark, tmp_path, many
     large, small = (sorted(tmp_path.glob(f"reports/session_id={n}/*.txt")) for n in (1, 2))
     assert len(large) > 1 and len(small) == 1
     lines = "".join(path.read_text(encoding="utf-8") for path in large).splitlines()
-    assert lines[:4] == ["Account report for run 1", "", "Summary", "  0.1 Date: 01.01.2024 10:00:00"]
+    assert lines[:3] == ["Account report for run 1", "", "Summary"]
+    assert lines[3:5] == ["  0.1 Date: 01.01.2024 10:00:00", "  0.2 Accounts: 200"]
     assert lines[10::11] == [f"Account {n}" for n in range(1, 201)]
     assert lines[11::11] == [f"  {n}.1 Nickname: player {n}" for n in range(1, 201)]
 
