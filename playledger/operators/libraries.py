@@ -87,11 +87,11 @@ def playtime_gains(owned: DataFrame) -> DataFrame:
     earliest_then_highest = F.struct("fetched_at", *INPUT_KEY, F.bitwise_not(minutes))
     weeks = (
         owned.where(minutes.isNotNull())
-        .groupBy("account_id", "app_id", utc_week("fetched_at").alias("week_start"))
+        .groupBy("app_id", "account_id", utc_week("fetched_at").alias("week_start"))
         .agg(F.max(minutes).alias("peak"), F.min_by(minutes, earliest_then_highest).alias("first"))
     )
     earlier_weeks = (
-        Window.partitionBy("account_id", "app_id")
+        Window.partitionBy("app_id", "account_id")
         .orderBy("week_start")
         .rowsBetween(Window.unboundedPreceding, -1)
     )

@@ -11,6 +11,9 @@ from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+# By default a file stream skips files a week older than the newest, and takes a backlog at once.
+STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(2**40)}
+
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 

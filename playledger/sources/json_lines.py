@@ -66,7 +66,7 @@ class Landing:
     def stream_lists(self) -> DataFrame:
         """The list entries as a stream of the files that land."""
         reader = self.spark.readStream.schema(INPUTS.ddl).options(**_READ_OPTIONS)
-        return reader.json(self.lists_path).select(*INPUTS.columns)
+        return INPUTS.conform(reader.options(**folders.STREAM_OPTIONS).json(self.lists_path))
 
     def answers(self, *endpoint_groups: str) -> DataFrame:
         """All landed answers, or those in the folders of the given endpoints."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -13,7 +14,7 @@ from urllib.parse import quote
 from urllib.request import urlopen
 
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -65,8 +66,9 @@ def http_get(url: str, timeout: float) -> tuple[int, str]:
 class Platform:
     """How to reach the platform and how hard it may be pressed.
 
-    The rate is shared evenly among `connections` tasks, so it holds on a cluster of any size
-    without the tasks talking to each other. Speculative execution would exceed it; leave it off.
+    The clock is cut into slots of one call each, and `connections` tasks own them in turn. So the
+    rate holds on a cluster of any size without the tasks talking to each other. Speculative
+    execution would exceed it; leave it off.
     """
 
     api_key: str = field(default="", repr=False)
@@ -90,22 +92,19 @@ class Platform:
         lanes = calls.select(call_key).repartition(self.connections, *call_key)
         return lanes.mapInArrow(self._run_lane, from_arrow_schema(_ATTEMPT))
 
-    def attempts(self, calls: Iterable[dict]) -> Iterator[dict]:
-        """Make the calls one after another, as one connection's share of the rate allows.
+    def attempts(self, calls: Iterable[dict], lane: int = 0) -> Iterator[dict]:
+        """Make the calls one after another, in the time slots of the connection `lane`.
 
         Timeouts, rate limiting and server errors are tried again after a doubling pause. An
         attempt that got no answer has a null status and body.
         """
-        spacing = self.connections / self.calls_per_second
-        next_turn, last_stamp = time.monotonic() + spacing, 0
+        pause, last_stamp = 0.0, 0
         for call in calls:
             url = self.urls[call["endpoint"]].format(
                 key=quote(self.api_key, safe=""), subject=quote(call["subject"], safe="")
             )
             for attempt in range(self.max_attempts):
-                if (wait := next_turn - time.monotonic()) > 0:
-                    time.sleep(wait)
-                next_turn = time.monotonic() + spacing
+                self._await_slot(lane, pause)
                 try:
                     status, body = self.transport(url, TIMEOUTS[call["endpoint"]])
                 except (OSError, HTTPException):
@@ -114,10 +113,20 @@ class Platform:
                 last_stamp = max(time.time_ns() // 1000, last_stamp + 1)
                 yield {**call, "http_status": status, "body": body, "fetched_at": last_stamp}
                 if status is not None and status != 429 and status < 500:
+                    pause = 0.0
                     break
-                next_turn = max(next_turn, time.monotonic() + self.retry_pause * 2**attempt)
+                pause = self.retry_pause * 2**attempt
+
+    def _await_slot(self, lane: int, pause: float) -> None:
+        """Sleep for `pause` seconds and then until the lane's next slot begins."""
+        slot_length = math.ceil(1e9 / self.calls_per_second)
+        slot = (time.time_ns() + int(pause * 1e9)) // slot_length + 1
+        slot += (lane - slot) % self.connections
+        while (wait := slot * slot_length - time.time_ns()) > 0:
+            time.sleep(wait / 1e9)
 
     def _run_lane(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        attempts = self.attempts(call for batch in batches for call in batch.to_pylist())
+        calls = (call for batch in batches for call in batch.to_pylist())
+        attempts = self.attempts(calls, lane=TaskContext.get().partitionId())
         while made := list(islice(attempts, _ATTEMPTS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(made, _ATTEMPT)

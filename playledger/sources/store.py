@@ -61,7 +61,8 @@ class Tables:
         if not folders.is_folder(self.spark, path):
             # The file source takes a single file only in the form of a pattern.
             path = f"{self.location}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(table.ddl).parquet(path)
+        reader = self.spark.readStream.schema(table.ddl).options(**folders.STREAM_OPTIONS)
+        return reader.parquet(path)
 
     def highest_id(self, table: Table) -> int:
         """The highest id of the table that has been handed out or that any row uses, or 0.

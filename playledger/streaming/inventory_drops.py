@@ -5,25 +5,36 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playledger.operators.ordering import latest_rows
 from playledger.sources.folders import VersionedTable, no_rows
 from playledger.streaming.batches import Journal, catch_up, replace_keys
 
+_ORDER = ["parsed_at", "snapshot_id"]
+
 
 def track_inventory_drops(snapshots: DataFrame, folder: str) -> DataFrame:
     """Bring the alerts in `folder` up to date with the stream `snapshots`, and return them.
 
-    A late snapshot takes its place in its profile's history and can raise or withdraw an alert,
-    so the alerts of the profiles in a batch are worked out again from the journal.
+    Snapshots that arrive in order are compared with their profile's newest reading alone. A late
+    one takes its place in the history and can raise or withdraw an alert, so the alerts of its
+    profile, and only those, are worked out again from the journal.
     """
     spark = snapshots.sparkSession
     journal, alerts = Journal(spark, folder), VersionedTable(spark, f"{folder}/inventory_drops")
+    newest_readings = VersionedTable(spark, f"{folder}/newest_readings")
     readings = inventory_readings(snapshots)
 
     def update(batch: DataFrame, batch_id: int) -> None:
         fresh = journal.append(batch, batch_id)
-        touched = fresh.select("profile_id").distinct()
-        earlier = journal.before(batch_id, fresh.schema).join(touched, "profile_id", "semi")
-        replace_keys(alerts, touched, inventory_drops(fresh.unionByName(earlier)), batch_id)
+        newest = newest_readings.read(fresh.schema, before=batch_id)
+        late = _profiles_with_late_readings(fresh, newest)
+        context = fresh.unionByName(newest.join(late, "profile_id", "anti"))
+        if not late.isEmpty():
+            history = journal.before(batch_id, fresh.schema).join(late, "profile_id", "semi")
+            context = context.unionByName(history)
+        replace_keys(alerts, late, inventory_drops(context), batch_id)
+        newest = latest_rows(newest.unionByName(fresh), ["profile_id"], _ORDER)
+        newest_readings.write(newest, version=batch_id)
 
     catch_up(readings, folder, update)
     return alerts.read(inventory_drops(no_rows(spark, readings.schema)).schema)
@@ -39,7 +50,7 @@ def inventory_readings(snapshots: DataFrame) -> DataFrame:
 
 def inventory_drops(readings: DataFrame) -> DataFrame:
     """The readings worth at most half the one before. A profile has one reading per run at most."""
-    history = Window.partitionBy("profile_id").orderBy("parsed_at", "snapshot_id")
+    history = Window.partitionBy("profile_id").orderBy(*_ORDER)
     steps = readings.withColumns(
         {
             "previous_snapshot_id": F.lag("snapshot_id").over(history),
@@ -47,3 +58,9 @@ def inventory_drops(readings: DataFrame) -> DataFrame:
         }
     )
     return steps.where(2 * F.col("inventory_value") <= F.col("previous_value"))
+
+
+def _profiles_with_late_readings(fresh: DataFrame, newest: DataFrame) -> DataFrame:
+    marks = newest.select("profile_id", F.struct(*_ORDER).alias("newest"))
+    late = fresh.join(marks, "profile_id").where(F.struct(*_ORDER) < F.col("newest"))
+    return late.select("profile_id").distinct()

@@ -2,6 +2,7 @@
 
 import io
 import json
+import math
 from collections import Counter
 from urllib.error import HTTPError
 
@@ -20,16 +21,13 @@ from tests.comparison import rows_of
 class Clock:
     """Stands in for the `time` module; only sleeping moves it."""
 
-    now = 0.0
-
-    def monotonic(self):
-        return self.now
+    nanoseconds = 0
 
     def time_ns(self):
-        return int(self.now * 1e9)
+        return self.nanoseconds
 
     def sleep(self, seconds):
-        self.now += seconds
+        self.nanoseconds += math.ceil(seconds * 1e9)
 
 
 @pytest.fixture
@@ -41,10 +39,11 @@ def calls(*endpoints, subject="7"):
     return [{"session_id": 1, "subject": subject, "endpoint": endpoint} for endpoint in endpoints]
 
 
-def test_each_connection_keeps_to_its_share_of_the_rate(clock):
+@pytest.mark.parametrize("lane, seconds", [(0, [2, 4, 6]), (1, [0.5, 2.5, 4.5]), (2, [1, 3, 5])])
+def test_connections_take_turns_within_the_rate(clock, lane, seconds):
     paced = Platform(calls_per_second=2, connections=4, transport=lambda url, timeout: (200, "{}"))
-    times = [attempt["fetched_at"] / 1e6 for attempt in paced.attempts(calls(*["level"] * 3))]
-    assert times == [2, 4, 6]
+    attempts = paced.attempts(calls(*["level"] * 3), lane)
+    assert [attempt["fetched_at"] / 1e6 for attempt in attempts] == seconds
 
 
 def test_only_passing_failures_are_retried_and_the_pause_doubles(clock):
@@ -59,7 +58,8 @@ def test_only_passing_failures_are_retried_and_the_pause_doubles(clock):
     patient = Platform(calls_per_second=1, connections=1, retry_pause=10, transport=transport)
     attempts = list(patient.attempts(calls("player", "inventory", "games")))
     assert Counter(a["endpoint"] for a in attempts) == {"player": 3, "inventory": 1, "games": 3}
-    assert [attempt["fetched_at"] / 1e6 for attempt in attempts[:4]] == [1, 11, 31, 32]
+    # Each call takes the first slot after its pause of 0, 10, 20 and 0 seconds.
+    assert [attempt["fetched_at"] / 1e6 for attempt in attempts[:4]] == [1, 12, 33, 34]
     assert (attempts[0]["http_status"], attempts[0]["body"]) == (None, None)
 
 

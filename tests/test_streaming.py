@@ -1,5 +1,6 @@
 """Streams give the batch result, however their rows arrive and wherever they are stopped."""
 
+import os
 import random
 
 import pytest
@@ -22,7 +23,7 @@ STREAMS = [
     (jobs.stream_account_state, [OBSERVATIONS], 2),
     (jobs.stream_endpoint_errors, [RESPONSES], 2),
     (jobs.stream_incomplete_inputs, [INPUTS, RESPONSES], 2),
-    (jobs.stream_inventory_drops, [SNAPSHOTS], 2),
+    (jobs.stream_inventory_drops, [SNAPSHOTS], 3),
 ]
 
 
@@ -101,7 +102,7 @@ def test_of_two_runs_in_the_same_second_the_higher_wins_even_if_it_came_first(sp
     assert rows_of(profiles, "nickname", "snapshots") == [("winner", 2)]
 
 
-def test_a_late_snapshot_withdraws_an_alert(spark, tmp_path):
+def test_alerts_span_batches_and_a_late_snapshot_withdraws_one(spark, tmp_path):
     def arrive(*readings):
         rows = [
             {"id": n, "session_id": n, "parsed_at": day(n), "inventory_value": value}
@@ -113,4 +114,20 @@ def test_a_late_snapshot_withdraws_an_alert(spark, tmp_path):
         return rows_of(alerts, "snapshot_id", "previous_snapshot_id")
 
     assert arrive((1, 100), (3, 50)) == [(3, 1)]
-    assert arrive((2, 70)) == []
+    assert arrive((4, 20)) == [(3, 1), (4, 3)]
+    assert arrive((2, 70)) == [(4, 3)]
+    assert arrive((5, 15)) == [(4, 3)]
+
+
+def test_a_file_that_was_written_long_before_it_arrives_is_read(spark, tmp_path):
+    def arrive(position, written_at):
+        row = {"session_id": 1, "input_pos": position, "endpoint": "level", "fetched_at": day(1)}
+        known = set(tmp_path.rglob("*"))
+        source = add_files(tmp_path / "tables", {RESPONSES: [row]})
+        for path in set(tmp_path.rglob("*")) - known:
+            os.utime(path, (written_at.timestamp(),) * 2)
+        windows = jobs.stream_endpoint_errors(spark, source, str(tmp_path / "output"))
+        return rows_of(windows, "attempts")
+
+    assert arrive(1, written_at=day(90)) == [(1,)]
+    assert arrive(2, written_at=day(1)) == [(2,)]
