@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.functions.measures import or_zero
-from playledger.operators.cooccurrence import top_partners
+from playledger.operators.cooccurrence import large_libraries, top_partners
 from playledger.operators.ordering import number_rows, top_rows
 from playledger.scratch import materialize
 from playledger.session import run_together
@@ -52,14 +54,23 @@ def recommend(ownership: DataFrame, limit: int = 10, neighbours: int = NEIGHBOUR
         .join(owners, "game_id")
         .select("game_id", F.col("other_game_id").alias("candidate"), share.alias("vote"))
     )
-    model, charts = run_together(
+    large, model, charts = run_together(
         ownership.sparkSession,
+        lambda: materialize(large_libraries(ownership)),
         lambda: materialize(votes),
         lambda: number_rows(owners, [], [F.desc("owners"), "game_id"], "chart_place"),
     )
+    rows = ownership.select("profile_id", "game_id")
+    # An ordinary library stays in one task, so its votes are added up without a shuffle.
+    ordinary = rows.join(large, "profile_id", "anti").repartition("profile_id")
+    spread_out = rows.join(large, "profile_id", "semi").repartition("profile_id", "game_id")
+    best = partial(_best_candidates, model=model, charts=charts, limit=limit)
+    return best(ordinary).unionByName(best(spread_out))
+
 
-    # Partitioned by profile up front, the votes are added up where they are cast.
-    libraries = ownership.select("profile_id", "game_id").repartition("profile_id")
+def _best_candidates(
+    libraries: DataFrame, model: DataFrame, charts: DataFrame, limit: int
+) -> DataFrame:
     voted = libraries.join(model, "game_id").select("profile_id", "candidate", "vote")
     owned = libraries.withColumnRenamed("game_id", "candidate").withColumn("own", F.lit(True))
     # Of the n + limit most owned games, a library of n lacks at least `limit`.

@@ -1,64 +1,73 @@
 """Which games share the most owners, counted exactly without a row for each pair of games.
 
 A self-join on the profile would turn a library of n games into n * n rows. Instead each task adds
-up its libraries into one *stripe* per game, a sparse vector of shared-owner counts, and only the
-stripes are shuffled (Lin and Dyer, "Data-Intensive Text Processing with MapReduce", 2010). A stripe
-is no longer than the catalogue, and the most owned game has no more stripes than any other.
+up its libraries into one sparse vector per game, and only those `stripes` are shuffled.
+
+The few very largest libraries are not even counted that way. Each game carries a *mark* with one
+bit for each of those collectors who owns it, so the collectors that two games share are the bits
+that their marks share. Partners that only collectors bring tie within their mark, and ties go to
+the lowest id. So besides its stripe, a game need only consider the first few games of each mark.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import groupby, islice
-from operator import itemgetter
 
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-# The task functions travel with the job, so executors do not need the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from playledger.operators import stripes
+from playledger.operators.ordering import top_rows
+from playledger.scratch import materialize
 
 # A larger library is shared among several tasks, each of which counts for about this many games.
 GAMES_PER_PART = 256
-# How many ownership rows a task combines at once, and how many games it hands over at once.
-_ROWS_PER_CHUNK = 4_000_000
-_GAMES_PER_BATCH = 64
+# As many as a signed byte has bits for.
+COLLECTORS = 7
+
+
+def games_owned_together(ownership: DataFrame, limit: int = 10) -> DataFrame:
+    """The `top_partners` with their `lift`: shared owners over the number that chance predicts."""
+    owners = ownership.groupBy("game_id").count()
+    profiles = ownership.agg(F.count_distinct("profile_id")).scalar()
+    lift = F.col("shared_owners") / F.col("owners") * profiles / F.col("other_owners")
+    return (
+        top_partners(ownership, limit)
+        .join(owners.toDF("game_id", "owners"), "game_id")
+        .join(owners.toDF("other_game_id", "other_owners"), "other_game_id")
+        .select("game_id", "position", "other_game_id", "shared_owners", lift.alias("lift"))
+    )
+
 
-# A stripe travels as the bytes of two arrays, which Spark moves without looking at the elements.
-_STRIPE = pa.schema({"game_id": pa.int64(), "others": pa.binary(), "counts": pa.binary()})
-_PARTNERS = pa.schema(
-    {"game_id": pa.int64(), "others": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())}
-)
+def large_libraries(ownership: DataFrame, above: int = GAMES_PER_PART) -> DataFrame:
+    """The profiles that own more than `above` games, with their `count`."""
+    return ownership.groupBy("profile_id").count().where(F.col("count") > above)
 
 
 def top_partners(
     ownership: DataFrame, limit: int, games_per_part: int = GAMES_PER_PART
 ) -> DataFrame:
     """For each game, the `limit` others with the most `shared_owners`, ties by lowest id."""
-    part_count = F.ceil(F.col("count") / games_per_part).cast("int")
-    large = ownership.groupBy("profile_id").count().where(F.col("count") > games_per_part)
-    parts = F.coalesce("parts", F.lit(1))
-    stripes = (
-        ownership.join(large.select("profile_id", part_count.alias("parts")), "profile_id", "left")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), parts - 1)))
-        .withColumn("counted", F.pmod(F.hash("game_id"), parts) == F.col("part"))
-        .select("profile_id", "part", "game_id", "counted")
+    large = materialize(large_libraries(ownership, games_per_part))
+    largest = large.orderBy(F.desc("count"), "profile_id").take(COLLECTORS)
+    collectors = [row.profile_id for row in largest]
+    marks = materialize(_marks(ownership, collectors))
+    # At most 127 marks with limit + 1 games each; the extra game stands in when one meets itself.
+    leaders = top_rows(marks, ["mark"], ["game_id"], limit + 1).toArrow()
+
+    partners = (
+        _library_parts(ownership, large, collectors, games_per_part)
+        .join(marks, "game_id", "left")
+        .fillna(0, "mark")
         .repartition("profile_id", "part")
         .sortWithinPartitions("profile_id", "part")
-        .mapInArrow(_count_stripes, from_arrow_schema(_STRIPE))
-    )
-    best = (
-        stripes.repartition("game_id")
+        .mapInArrow(stripes.count, from_arrow_schema(stripes.STRIPE))
+        .repartition("game_id")
         .sortWithinPartitions("game_id")
-        .mapInArrow(partial(_merge_stripes, limit=limit), from_arrow_schema(_PARTNERS))
+        .mapInArrow(partial(stripes.merge, leaders, limit), from_arrow_schema(stripes.PARTNERS))
     )
-    return best.select("game_id", F.posexplode(F.arrays_zip("others", "counts"))).select(
+    return partners.select("game_id", F.posexplode(F.arrays_zip("others", "counts"))).select(
         "game_id",
         (F.col("pos") + 1).alias("position"),
         F.col("col.others").alias("other_game_id"),
@@ -66,86 +75,26 @@ def top_partners(
     )
 
 
-def games_owned_together(ownership: DataFrame, limit: int = 10) -> DataFrame:
-    """The `top_partners` with their `lift`: shared owners over the number that chance predicts."""
-    owners = ownership.groupBy("game_id").count()
-    profiles = ownership.agg(F.count_distinct("profile_id")).scalar()
-    lift = F.col("shared_owners") / F.col("owners") * profiles / F.col("other_owners")
-    return (
-        top_partners(ownership, limit)
-        .join(owners.toDF("game_id", "owners"), "game_id")
-        .join(owners.toDF("other_game_id", "other_owners"), "other_game_id")
-        .select("game_id", "position", "other_game_id", "shared_owners", lift.alias("lift"))
-    )
+def _marks(ownership: DataFrame, collectors: list[int]) -> DataFrame:
+    profile = F.col("profile_id")
+    bits = [(profile == owner).cast("int") * 2**place for place, owner in enumerate(collectors)]
+    mark = F.bit_or(sum(bits, F.lit(0))).cast("tinyint")
+    return ownership.where(profile.isin(collectors)).groupBy("game_id").agg(mark.alias("mark"))
 
 
-def _count_stripes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    stripes = (stripe for chunk in _whole_libraries(batches) for stripe in _stripes_of(chunk))
-    return _as_batches(stripes, _STRIPE)
-
-
-def _whole_libraries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Regroup sorted rows into chunks of bounded size that end where a library ends."""
-    held, rows = [], 0
-    for batch in batches:
-        held.append(batch)
-        rows += len(batch)
-        if rows >= _ROWS_PER_CHUNK:
-            chunk = pa.Table.from_batches(held)
-            last_start = _library_bounds(chunk)[-2]
-            if last_start:
-                yield chunk[:last_start]
-                held, rows = chunk[last_start:].to_batches(), rows - last_start
-    if rows:
-        yield pa.Table.from_batches(held)
-
-
-def _library_bounds(chunk: pa.Table) -> np.ndarray:
-    return _run_bounds(chunk["profile_id"].to_numpy(), chunk["part"].to_numpy())
-
-
-def _stripes_of(chunk: pa.Table) -> Iterator[dict]:
-    games = chunk["game_id"].to_numpy()
-    bounds = _library_bounds(chunk)
-    rows = np.flatnonzero(chunk["counted"].to_numpy())
-    rows = rows[np.argsort(games[rows])]
-    counted_games, first_rows = np.unique(games[rows], return_index=True)
-    libraries = np.searchsorted(bounds, rows, side="right") - 1
-    for game, holders in zip(counted_games, np.split(libraries, first_rows[1:])):
-        sizes = bounds[holders + 1] - bounds[holders]
-        # The row numbers of all those libraries, laid end to end.
-        together = np.arange(sizes.sum()) + np.repeat(bounds[holders + 1] - sizes.cumsum(), sizes)
-        others, counts = np.unique(games[together], return_counts=True)
-        counts = counts.astype(np.int32)
-        yield {"game_id": game, "others": others.tobytes(), "counts": counts.tobytes()}
-
-
-def _merge_stripes(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
-    stripes = (stripe for batch in batches for stripe in batch.to_pylist())
-    by_game = groupby(stripes, key=itemgetter("game_id"))
-    return _as_batches((_best_of(game, own, limit) for game, own in by_game), _PARTNERS)
-
-
-def _best_of(game: int, stripes: Iterable[dict], limit: int) -> dict:
-    """Add up a game's stripes one at a time, so that memory holds no more than the catalogue."""
-    others, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    for stripe in stripes:
-        others = np.concatenate([others, np.frombuffer(stripe["others"], np.int64)])
-        counts = np.concatenate([counts, np.frombuffer(stripe["counts"], np.int32)])
-        order = np.argsort(others, kind="stable")
-        starts = _run_bounds(others[order])[:-1]
-        others, counts = others[order[starts]], np.add.reduceat(counts[order], starts)
-    others, counts = others[others != game], counts[others != game]
-    top = np.argsort(-counts, kind="stable")[:limit]
-    return {"game_id": game, "others": others[top], "counts": counts[top]}
-
-
-def _run_bounds(*columns: np.ndarray) -> np.ndarray:
-    """The row at which each run of equal rows starts, followed by the number of rows."""
-    changes = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
-    return np.flatnonzero(np.concatenate([[True], changes, [True]]))
-
-
-def _as_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    while some := list(islice(rows, _GAMES_PER_BATCH)):
-        yield pa.RecordBatch.from_pylist(some, schema)
+def _library_parts(
+    ownership: DataFrame, large: DataFrame, collectors: list[int], games_per_part: int
+) -> DataFrame:
+    """A copy of each library for each of its parts, in which that part's games are `counted`.
+
+    A collector's games are each a part of their own, which gives them a stripe but pairs nothing.
+    """
+    collected = F.col("profile_id").isin(collectors)
+    parts = F.coalesce(F.ceil(F.col("count") / games_per_part), F.lit(1))
+    copies = F.when(collected, F.array("game_id")).otherwise(F.sequence(F.lit(0), parts - 1))
+    counted = collected | (F.pmod(F.hash("game_id"), parts) == F.col("part"))
+    return (
+        ownership.join(large, "profile_id", "left")
+        .withColumn("part", F.explode(copies))
+        .select("profile_id", "part", "game_id", counted.alias("counted"))
+    )

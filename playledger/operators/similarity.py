@@ -111,11 +111,10 @@ def _rarest_games(games: DataFrame, threshold: float) -> DataFrame:
 def _candidates(pages: DataFrame, threshold: float, tile_size: int) -> DataFrame:
     """The pairs of libraries that share a band and a rare game and are close enough in size."""
     games = pages.select("profile_id", "games", F.explode("owned").alias("game_id"))
-    buckets = materialize(
-        _shared_bands(games, threshold)
-        .join(_rarest_games(games, threshold), "profile_id")
-        .select("profile_id", "games", F.xxhash64("digest", "game_id").alias("bucket"))
-    )
+    bands = materialize(_shared_bands(games, threshold))
+    rarest = _rarest_games(games.join(bands, "profile_id", "semi"), threshold)
+    bucket = F.xxhash64("digest", "game_id").alias("bucket")
+    buckets = materialize(bands.join(rarest, "profile_id").select("profile_id", "games", bucket))
     size_ratio = F.least("games", "other_games") / F.greatest("games", "other_games")
     return (
         _join_in_tiles(buckets, _as_other(buckets, shared="bucket"), "bucket", tile_size)

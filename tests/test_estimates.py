@@ -153,7 +153,7 @@ def test_recommendations_find_hidden_games_more_often_than_the_charts(spark, sam
 
 
 def test_recommendations_run_out_only_with_the_catalogue(spark):
-    ownership = frame(spark, OWNERSHIP, libraries({1: range(20), 2: [0, 1], 3: [50]}))
+    ownership = frame(spark, OWNERSHIP, libraries({1: range(300), 2: [0, 1], 3: [500]}))
     counts = recommendations.recommend(ownership).groupBy("profile_id").count()
     assert rows_of(counts) == [(1, 1), (2, 10), (3, 10)]
 

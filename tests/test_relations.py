@@ -6,7 +6,7 @@ from itertools import combinations, permutations
 
 import pytest
 
-from playledger.operators import cooccurrence
+from playledger.operators import cooccurrence, stripes
 from playledger.operators.aliases import component_roots
 from playledger.operators.similarity import band_count, similar_libraries
 from playledger.schemas import OWNERSHIP
@@ -31,17 +31,21 @@ def test_components_of_a_long_chain_a_hub_and_a_cycle(spark, many_partitions):
 @pytest.fixture
 def tiny_chunks(spark, monkeypatch):
     """Make libraries straddle both Arrow batches and the chunks that a task combines."""
-    monkeypatch.setattr(cooccurrence, "_ROWS_PER_CHUNK", 30)
+    monkeypatch.setattr(stripes, "ROWS_PER_CHUNK", 30)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     yield
     spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
 
 
-def test_top_partners_are_exact_for_collectors_and_hit_games(spark, many_partitions, tiny_chunks):
+@pytest.mark.parametrize("large", [0, 1, 12])
+def test_top_partners_are_exact_with_a_hit_game_and_large_libraries(
+    spark, many_partitions, tiny_chunks, large
+):
     draw = random.Random(2)
     catalogue = [-(2**62), *range(1, 119), 2**62]
     owned = {profile: {0, *draw.sample(catalogue[:40], draw.randrange(6))} for profile in range(80)}
-    owned |= {100: set(catalogue), 101: set(catalogue[20:90]), 102: {999}}
+    owned |= {100 + n: set(draw.sample(catalogue, draw.randrange(20, 90))) for n in range(large)}
+    owned[99] = {999}
     shared = Counter(pair for games in owned.values() for pair in permutations(games, 2))
     expected = []
     for game in sorted({game for game, _ in shared}):
@@ -52,6 +56,20 @@ def test_top_partners_are_exact_for_collectors_and_hit_games(spark, many_partiti
     assert rows_of(cooccurrence.top_partners(ownership, 5, games_per_part=16)) == expected
 
 
+def test_a_library_far_too_large_to_pair_up_is_still_exact(spark):
+    everything = spark.range(30_000).selectExpr("0L AS profile_id", "id AS game_id")
+    one_more = spark.createDataFrame([(1, 500), (1, 29_999)], everything.schema)
+    partners = cooccurrence.top_partners(everything.union(one_more), 2)
+    assert rows_of(partners.where("game_id IN (0, 7, 500)")) == [
+        (0, 1, 1, 1),
+        (0, 2, 2, 1),
+        (7, 1, 0, 1),
+        (7, 2, 1, 1),
+        (500, 1, 29_999, 2),
+        (500, 2, 0, 1),
+    ]
+
+
 def test_similar_libraries_finds_farms_of_clones_and_of_near_copies(spark):
     draw = random.Random(3)
     catalogue = [game * 1000 for game in range(1, 300)]
