@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 
 from playledger import loading
 from playledger.plans.catalogue import all_jobs
+from playledger.scratch import tidy_scratch
 from playledger.session import cluster_session, local_session
 from playledger.sources.account_files import read_account_file
 from playledger.sources.database import Database, copy_database
@@ -31,35 +32,40 @@ PASSWORD_VARIABLE = "PLAYLEDGER_DB_PASSWORD"
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command that `arguments`, by default those of the process, name."""
     options = _parser().parse_args(arguments)
-    options.command(options)
+    if options.command is _list_jobs:
+        _list_jobs()
+        return
+    spark = local_session() if options.local else cluster_session()
+    with tidy_scratch(spark):
+        options.command(spark, options)
 
 
-def _list_jobs(options: argparse.Namespace) -> None:
+def _list_jobs() -> None:
     """List the jobs."""
     summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in all_jobs().items()}
     sys.stdout.write("".join(f"{name:30}{summary}\n" for name, summary in summaries.items()))
 
 
-def _run_job(options: argparse.Namespace) -> None:
+def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job over a store or a folder of tables."""
     job = all_jobs()[options.job]
     try:
         parameters = {name: json.loads(value) for name, value in options.set}
         if options.output:
             parameters["output"] = options.output
-        inspect.signature(job).bind(None, options.tables, **parameters)
+        inspect.signature(job).bind(spark, options.tables, **parameters)
     except (TypeError, ValueError) as error:
         raise SystemExit(f"{options.job}: {error}") from error
-    result = job(_spark(options), options.tables, **parameters)
+    result = job(spark, options.tables, **parameters)
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=60)
 
 
-def _fetch(options: argparse.Namespace) -> None:
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
     """Call the platform for every account in a text file, and land the run."""
-    spark, now = _spark(options), datetime.now(timezone.utc)
+    now = datetime.now(timezone.utc)
     session_id = int(now.timestamp()) if options.session_id is None else options.session_id
     platform = Platform(
         api_key=os.environ.get(API_KEY_VARIABLE, ""),
@@ -72,25 +78,22 @@ def _fetch(options: argparse.Namespace) -> None:
     print(f"landed run {session_id}")
 
 
-def _ingest(options: argparse.Namespace) -> None:
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the landed runs that the store lacks or has as pending."""
-    spark = _spark(options)
     landing = Landing(spark, options.landing)
     load = loading.load_runs if options.again else loading.load_unfinished_runs
     loaded = load(Store(spark, options.store), landing.lists(), landing.answers())
     print(f"loaded runs: {', '.join(map(str, loaded)) or 'none'}")
 
 
-def _catch_up(options: argparse.Namespace) -> None:
+def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the list files that have landed since the last start, as a stream."""
-    spark = _spark(options)
     landing = Landing(spark, options.landing)
     load_landed_runs(Store(spark, options.store), landing.stream_lists(), landing.answers)
 
 
-def _copy_database(options: argparse.Namespace) -> None:
+def _copy_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy sessions, profiles and snapshots from a relational database into a new store."""
-    spark = _spark(options)
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
     database = Database(
         spark,
@@ -102,10 +105,6 @@ def _copy_database(options: argparse.Namespace) -> None:
     copy_database(database, Store(spark, options.store))
 
 
-def _spark(options: argparse.Namespace) -> SparkSession:
-    return local_session() if options.local else cluster_session()
-
-
 def _assignment(text: str) -> tuple[str, str]:
     name, equals, value = text.partition("=")
     if not equals:
@@ -119,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     assignments = {"type": _assignment, "action": "append", "default": []}
 
-    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+    def add(name: str, command: Callable[..., None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         added.set_defaults(command=command)
         return added

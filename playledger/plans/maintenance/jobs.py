@@ -269,14 +269,8 @@ def _erase(tables: Tables, output: str | None, parents: Collection[Table]) -> St
     affected = [table for table in erasure.affected_tables(parents) if tables.has(table)]
     if any(store.has(table) for table in affected):
         raise FileExistsError(f"{store.location} holds earlier tables; erase into a new location")
-
-    def write(table: Table) -> None:
-        rows = erasure.survivors(table, tables.read(table), tables.delete_requests, parents)
-        if "id" in table.columns:
-            store.reserve_ids(table, 0, source=tables)
-        store.write(table, rows)
-
-    run_together(tables.spark, *(partial(write, table) for table in affected))
+    keep = partial(erasure.survivors, requests=tables.delete_requests, parents=parents)
+    store.copy_missing(tables, affected, keep)
     return store
 
 

@@ -4,9 +4,16 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playledger.sources.folders import locate
+
+# The folders that `materialize` has made in this process, oldest first.
+_materialized: list[str] = []
+
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path that no other run uses and that every executor can reach."""
@@ -23,9 +30,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "step")
     rows.write.parquet(path)
+    _materialized.append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def tidy_scratch(spark: SparkSession) -> Iterator[None]:
+    """Afterwards, remove what `materialize` writes meanwhile in any thread, and nothing else.
+
+    Results are lazy and may read those files, so save or show them before the block ends.
+    """
+    already_there = len(_materialized)
+    try:
+        yield
+    finally:
+        while len(_materialized) > already_there:
+            files, folder = locate(spark, _materialized.pop())
+            files.delete(folder, True)
+
+
 def _scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -19,13 +19,13 @@ _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is at `path`."""
-    files, place = _locate(spark, path)
+    files, place = locate(spark, path)
     return files.exists(place)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether `path`, which must exist, is a folder and not a file."""
-    files, place = _locate(spark, path)
+    files, place = locate(spark, path)
     if not files.exists(place):
         raise FileNotFoundError(path)
     return files.getFileStatus(place).isDirectory()
@@ -43,13 +43,13 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file at `path`, unless there is a file already."""
-    files, place = _locate(spark, path)
+    files, place = locate(spark, path)
     files.createNewFile(place)
 
 
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names of the entries of a folder; none if it does not exist."""
-    files, place = _locate(spark, path)
+    files, place = locate(spark, path)
     if not files.exists(place):
         return []
     return sorted(entry.getPath().getName() for entry in files.listStatus(place))
@@ -137,7 +137,7 @@ def publish(rows: DataFrame, folder: str, name: str, *, by_session: bool = False
     return VersionedTable(rows.sparkSession, f"{folder}/{name}").write(rows, by_session=by_session)
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """Hadoop's file system and path objects; PySpark has no public way to list a folder."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     return place.getFileSystem(spark._jsc.hadoopConfiguration()), place

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from playledger import schemas
 from playledger.functions.measures import total_value
 from playledger.functions.times import utc_date
-from playledger.schemas import FAILURES, SESSIONS, SNAPSHOTS, STORED_TABLES, Table
+from playledger.schemas import FAILURES, GAMES, PROFILES, SESSIONS, SNAPSHOTS, STORED_TABLES, Table
 from playledger.session import run_together
 from playledger.sources import folders
 
 # These grow with every run, so they are kept and replaced one session at a time.
 _BY_SESSION = (SNAPSHOTS, FAILURES)
+# The store hands out the ids of these; a run brings its own.
+_NUMBERED = (PROFILES, SNAPSHOTS, GAMES)
 
 
 def _rows_of(table: Table) -> property:
@@ -136,22 +138,33 @@ class Store(Tables):
         a database sequence, a failed job leaves a gap and an erased row's id is never used again.
         """
         marks = folders.child_names(self.spark, self._marks_path(table))
-        highest = max([(source or self).highest_id(table), *map(int, marks)])
+        source = source or Tables(self.spark, self.location)
+        highest = max([source.highest_id(table), *map(int, marks)])
         folders.touch(self.spark, f"{self._marks_path(table)}/{highest + count}")
         return highest + 1
 
-    def create_missing(self, tables: Iterable[Table]) -> None:
-        """Create those of the tables that do not exist yet, empty."""
+    def create_missing(self, tables: Sequence[Table]) -> None:
+        """Create the tables that do not exist yet: from a `<table>.parquet` here, or else empty."""
+        beside = Tables(self.spark, self.location)
+        self.copy_missing(beside, [table for table in tables if beside.has(table)])
         for table in tables:
             if not self.has(table):
                 self.write(table, folders.no_rows(self.spark, table.ddl))
 
-    def copy_missing(self, source: Tables, tables: Iterable[Table]) -> None:
-        """Copy from `source` those of the tables that do not exist here yet."""
+    def copy_missing(
+        self,
+        source: Tables,
+        tables: Sequence[Table],
+        keep: Callable[[Table, DataFrame], DataFrame] = lambda table, rows: rows,
+    ) -> None:
+        """Copy from `source` the tables that do not exist here yet, and carry on their ids.
+
+        `keep` chooses which rows of a table to copy.
+        """
         missing = [table for table in tables if not self.has(table)]
-        run_together(
-            self.spark, *(partial(self.write, table, source.read(table)) for table in missing)
-        )
+        writes = [partial(self.write, table, keep(table, source.read(table))) for table in missing]
+        marks = [partial(self.reserve_ids, t, 0, source) for t in missing if t in _NUMBERED]
+        run_together(self.spark, *writes, *marks)
 
     @property
     def failed_inputs(self) -> DataFrame:

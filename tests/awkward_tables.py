@@ -183,8 +183,8 @@ class _Draw(random.Random):
             self.row(
                 session_id=session,
                 input_pos=position,
-                account_input=_ENTRIES[-12:],
-                success=False if session == 17 else [True, True, False],
+                account_input=_ENTRIES,
+                success=False if session == 23 else [True, True, False],
                 error_code=[None, "unresolved_id", "bad_payload"],
                 account_id=[None, "z" * 51, *_ACCOUNTS, *[account(1)] * 8],
                 nickname=[*_NAMES, "я" * 256, *["ann"] * 10],

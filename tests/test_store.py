@@ -12,8 +12,8 @@ from playledger.functions.measures import total_value
 from playledger.plans.audits import jobs as audits
 from playledger.plans.maintenance import jobs as maintenance
 from playledger.schemas import OBSERVATIONS, PROFILES, SESSIONS, SNAPSHOTS, STORED_TABLES
-from playledger.scratch import materialize
-from playledger.sources.folders import VersionedTable
+from playledger.scratch import materialize, scratch_folder, tidy_scratch
+from playledger.sources.folders import VersionedTable, exists, publish
 from playledger.sources.store import Store, Tables
 from tests.awkward_tables import awkward_tables
 from tests.builders import add_files, day, frame
@@ -83,11 +83,30 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert root.removeprefix("file:") in path
 
 
+def test_tidying_removes_only_the_intermediate_results_of_its_block(spark):
+    earlier = materialize(spark.range(1))
+    with tidy_scratch(spark):
+        (step,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
+        published = publish(spark.range(2), scratch_folder(spark, "pages"), "numbers")
+    assert not exists(spark, step)
+    assert (earlier.count(), published.count()) == (1, 2)
+
+
+def test_a_store_takes_over_plain_tables_in_its_folder_instead_of_hiding_them(spark, tmp_path):
+    store = Store(spark, add_files(tmp_path, {PROFILES: [{"id": 4, "account_id": "a"}]}))
+    store.create_missing([PROFILES, SNAPSHOTS])
+    assert rows_of(store.profiles, "id", "account_id") == [(4, "a")]
+    assert store.snapshots.isEmpty()
+
+
 def test_new_ids_avoid_orphans_and_are_never_handed_out_twice(spark, tmp_path):
     store = Store(spark, tmp_path)
     store.write(PROFILES, frame(spark, PROFILES, [{"id": 1, "account_id": "a"}]))
     store.write(SNAPSHOTS, frame(spark, SNAPSHOTS, snapshots((1, 1, 7))))
     assert [store.reserve_ids(PROFILES, count) for count in (3, 0, 1)] == [8, 11, 11]
+    copy = Store(spark, tmp_path / "copy")
+    copy.copy_missing(store, [PROFILES])
+    assert copy.reserve_ids(PROFILES, 1) == 12
 
 
 def test_merging_in_place_rewrites_only_touched_runs_and_can_be_repeated(spark, tmp_path):
