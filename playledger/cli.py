@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import argparse
 import inspect
-import json
 import os
 import sys
 from collections.abc import Callable, Sequence
@@ -13,6 +12,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 from playledger import loading
+from playledger.operators.monitoring import endpoint_health
+from playledger.operators.runs import in_sessions
 from playledger.plans.catalogue import all_jobs
 from playledger.scratch import tidy_scratch
 from playledger.session import cluster_session, local_session
@@ -49,12 +50,12 @@ def _list_jobs() -> None:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job over a store or a folder of tables."""
     job = all_jobs()[options.job]
+    parameters = dict(options.set)
+    if options.output:
+        parameters["output"] = options.output
     try:
-        parameters = {name: json.loads(value) for name, value in options.set}
-        if options.output:
-            parameters["output"] = options.output
         inspect.signature(job).bind(spark, options.tables, **parameters)
-    except (TypeError, ValueError) as error:
+    except TypeError as error:
         raise SystemExit(f"{options.job}: {error}") from error
     result = job(spark, options.tables, **parameters)
     if options.save:
@@ -74,7 +75,10 @@ def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
         connections=options.connections,
     )
     inputs = read_account_file(spark, options.accounts, session_id, now)
-    fetch_and_land(inputs, platform, Landing(spark, options.landing))
+    landing = Landing(spark, options.landing)
+    fetch_and_land(inputs, platform, landing)
+    # Failed calls are loaded as placeholders, so this is the moment to notice them.
+    endpoint_health(landing.answers().where(in_sessions([session_id]))).orderBy("endpoint").show()
     print(f"landed run {session_id}")
 
 
@@ -112,11 +116,20 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _number_assignment(text: str) -> tuple[str, int | float]:
+    name, value = _assignment(text)
+    try:
+        return name, float(value) if "." in value else int(value)
+    except ValueError:
+        raise argparse.ArgumentTypeError(f"{name} must be a number, not {value!r}") from None
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playledger", description=__doc__)
     parser.add_argument("--local", action="store_true", help="use settings for one machine")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     assignments = {"type": _assignment, "action": "append", "default": []}
+    numbers = {**assignments, "type": _number_assignment}
 
     def add(name: str, command: Callable[..., None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -129,7 +142,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("tables", help="a store, or a folder of <table>.parquet")
     run.add_argument("--output", help="the folder for what the job writes")
-    run.add_argument("--set", **assignments, metavar="NAME=NUMBER", help="a job parameter")
+    run.add_argument("--set", **numbers, metavar="NAME=NUMBER", help="a job parameter")
     run.add_argument("--save", metavar="PATH", help="write the result as Parquet")
     run.add_argument("--rows", type=int, default=20, help="rows to show without --save")
 

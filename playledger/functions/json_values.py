@@ -3,17 +3,26 @@
 `from_json` cannot tell a missing key from a JSON null, and both it and `variant_get` convert
 between numbers and strings. The fallbacks of the decoders depend on those differences, so bodies
 are parsed once into a variant and every read checks the type that it finds.
+
+Each body is parsed as the first element of an array whose second is an end mark. That makes up for
+two flaws of Spark's variants:
+
+- The parser stops after the first value and overlooks what follows it. In such a body the mark is
+  not found in its place.
+- Strings are decoded in the JVM's default charset, which before Java 18 follows the locale. Where
+  the mark comes back garbled, text is read again from the body itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_MARK = "playledger: end of body"
+_END_WORDS = "playledger: end of body"
+_END_MARK = _END_WORDS + " ✓"
 # Any object converts to this type and nothing else does. Values that are only tested or counted
 # are read as it, because that neither copies them nor runs a cast that can fail slowly.
 _ANY_OBJECT = "struct<unused: binary>"
@@ -21,17 +30,20 @@ _ANY_OBJECT = "struct<unused: binary>"
 
 @dataclass(frozen=True, eq=False)
 class Json:
-    """A place in a parsed document, reached like `body["response"]["players"][0]`.
+    """A place in a parsed `document`, reached like `body["response"]["players"][0]`.
 
-    The conditions are never null. The reads are null unless the place holds their type.
+    The conditions are never null. The reads are null unless the place holds their type. `source`
+    is JSON text that holds the document at `origin`; it is null unless strings need reading again.
     """
 
     document: Column
-    path: str = "$"
+    source: Column
+    origin: str = "$"
+    steps: str = ""
 
     def __getitem__(self, step: str | int) -> Json:
         suffix = f"[{step}]" if isinstance(step, int) else f".{step}"
-        return Json(self.document, self.path + suffix)
+        return replace(self, steps=self.steps + suffix)
 
     def exists(self) -> Column:
         """Whether anything is here, a JSON null included."""
@@ -53,16 +65,10 @@ class Json:
         """The number of elements of an array."""
         return F.array_size(self._read(f"array<{_ANY_OBJECT}>"))
 
-    def records(self, keys: Iterable[str]) -> Column:
-        """The elements of an array as structs that hold each of the `keys` as a document.
-
-        For long arrays this is about twice as fast as following a path into every element.
-        """
-        return self._read(f"array<struct<{', '.join(f'{key}: variant' for key in keys)}>>")
-
     def text(self) -> Column:
         """A string, unescaped. Every value converts to a string, but only a string to bytes."""
-        return self._read("binary").cast("string")
+        value = self._read("binary").cast("string")
+        return F.when(self.source.isNull(), value).when(value.isNotNull(), self._read_source())
 
     def integer(self, kind: str = "bigint") -> Column:
         """An integer literal that fits `kind`."""
@@ -72,24 +78,42 @@ class Json:
         """A number in any notation."""
         return F.when(self._type().rlike("^(BIGINT|DECIMAL|DOUBLE)"), self._read("double"))
 
+    def explode(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, Json]]:
+        """Repeat `rows` for each element of the array here, with its `index` from 0.
+
+        Also returns the place of each of `keys` in the element. Picking them out of all elements
+        at once is about twice as fast as following a path into each.
+        """
+        records = self._read(f"array<struct<{', '.join(f'{key}: variant' for key in keys)}>>")
+        rows = rows.withColumn("_sources", F.from_json(self._read_source(), "array<string>"))
+        elements = rows.select("*", F.posexplode(records).alias("index", "_record"))
+        source = F.get("_sources", "index")
+        return elements, {key: Json(F.col("_record")[key], source, f"$.{key}") for key in keys}
+
     def _type(self) -> Column:
         return F.schema_of_variant(self._read("variant"))
 
     def _read(self, kind: str) -> Column:
-        if (self.path, kind) == ("$", "variant"):
+        if kind == "variant" and not self.steps:
             return self.document
-        return F.try_variant_get(self.document, self.path, kind)
+        return F.try_variant_get(self.document, "$" + self.steps, kind)
+
+    def _read_source(self) -> Column:
+        return F.get_json_object(self.source, self.origin + self.steps)
 
 
 def parse_bodies(answers: DataFrame) -> tuple[DataFrame, Json]:
     """Parse the `body` column once. Returns the extended rows and the root of their documents.
 
-    Nothing exists in a body that is not valid JSON. Spark's parser stops after the first value
-    and would overlook what follows it, so the body is parsed as the first element of an array
-    whose second element must be an end mark.
+    Nothing exists in a body that is not valid JSON.
     """
     enclosed = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
     document = F.col("_document")
-    whole = F.try_variant_get(document, "$[1]", "string") == _END_MARK
-    parsed = answers.withColumn("_document", F.try_parse_json(enclosed))
-    return parsed.withColumn("_document", F.when(whole, document)), Json(document)[0]
+    mark = F.try_variant_get(document, "$[1]", "string")
+    parsed = answers.withColumn("_document", F.try_parse_json(enclosed)).withColumns(
+        {
+            "_document": F.when(mark.startswith(_END_WORDS), document),
+            "_source": F.when(mark != _END_MARK, enclosed),
+        }
+    )
+    return parsed, Json(document, F.col("_source"))[0]

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playledger.functions import accounts, payloads
 from playledger.functions.constraints import first_broken_rule, observation_rules
 from playledger.functions.formats import none_if_empty
-from playledger.functions.json_values import Json, parse_bodies
+from playledger.functions.json_values import parse_bodies
 from playledger.functions.measures import FALLBACK_LEVEL, or_zero
 from playledger.functions.times import whole_seconds
 from playledger.operators.ordering import latest_rows
@@ -142,14 +142,14 @@ def listed_games(answers: DataFrame, **fields: str) -> DataFrame:
     fields = {"app_id": "bigint", **fields}
     kept = [name for name in answers.columns if name != "body"]
     parsed, body = parse_bodies(answers)
-    games = body["response"]["games"].records(_GAME_KEYS[name] for name in fields)
+    games, game = body["response"]["games"].explode(parsed, [_GAME_KEYS[name] for name in fields])
 
     def read(name: str, kind: str) -> Column:
-        value = Json(F.col("_game")[_GAME_KEYS[name]])
-        return (value.text() if kind == "string" else value.integer(kind)).alias(name)
+        place = game[_GAME_KEYS[name]]
+        return (place.text() if kind == "string" else place.integer(kind)).alias(name)
 
-    return parsed.select(*kept, F.posexplode(games).alias("_index", "_game")).select(
-        *kept, (F.col("_index") + 1).alias("entry_no"), *(read(*field) for field in fields.items())
+    return games.select(
+        *kept, (F.col("index") + 1).alias("entry_no"), *(read(*field) for field in fields.items())
     )
 
 

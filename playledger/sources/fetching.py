@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions import accounts
 from playledger.operators.decoding import resolve_accounts
+from playledger.operators.runs import session_ids
 from playledger.schemas import ENDPOINTS, INPUT_KEY, RESPONSES
 from playledger.scratch import materialize
 from playledger.sources.json_lines import Landing
@@ -32,8 +33,12 @@ def fetch_and_land(inputs: DataFrame, platform: Platform, landing: Landing) -> N
     """Fetch and land the answers, then the lists.
 
     A landed list tells the loaders that its run is complete; a run loaded before its answers
-    would be stored as placeholders.
+    would be stored as placeholders. A run that has landed already is refused, as the entries of
+    its two lists would be taken for copies of each other.
     """
+    taken = landing.listed_runs().intersection(session_ids(inputs))
+    if taken:
+        raise FileExistsError(f"runs {sorted(taken)} have landed in {landing.location} already")
     landing.land_answers(fetch_responses(inputs, platform))
     landing.land_lists(inputs)
 

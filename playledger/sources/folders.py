@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 # By default a file stream skips files a week older than the newest, and takes a backlog at once.
 STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(2**40)}
 
+_SESSION_NAME = re.compile(r"session_id=(-?\d+)")
 _VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
@@ -55,6 +56,12 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in files.listStatus(place))
 
 
+def session_folders(spark: SparkSession, path: str) -> dict[int, str]:
+    """The subfolders that `session_writer` has made, by their session."""
+    matches = filter(None, map(_SESSION_NAME.fullmatch, child_names(spark, path)))
+    return {int(match[1]): f"{path}/{match[0]}" for match in matches}
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it fall away."""
     return spark.createDataFrame([], schema).limit(0)
@@ -72,7 +79,7 @@ def session_writer(rows: DataFrame, folders: Sequence[str] = ("session_id",)) ->
 
 def replacing_sessions(writer: DataFrameWriter) -> DataFrameWriter:
     """Make `writer` replace the folders of the sessions that it writes and keep all others."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
 
 
 @dataclass(frozen=True)

@@ -59,6 +59,10 @@ class Landing:
         writer = folders.session_writer(grouped, ["session_id", "endpoint_group"])
         writer.mode("append").options(**_WRITE_OPTIONS).json(self.answers_path)
 
+    def listed_runs(self) -> set[int]:
+        """The runs whose list has landed."""
+        return set(folders.session_folders(self.spark, self.lists_path))
+
     def lists(self) -> DataFrame:
         """All landed list entries."""
         return self._read(self.lists_path, INPUTS.ddl).select(*INPUTS.columns)
@@ -91,6 +95,6 @@ def export_by_session(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """
     path = f"{folder}/{name}.jsonl"
     writer = folders.session_writer(rows.withColumn("session", F.col("session_id")), ["session"])
-    writer.options(**_WRITE_OPTIONS, partitionOverwriteMode="static").json(path, mode="overwrite")
+    writer.options(**_WRITE_OPTIONS, partitionOverwriteMode="STATIC").json(path, mode="overwrite")
     reader = rows.sparkSession.read.schema(rows.schema).options(**_READ_OPTIONS)
     return reader.json(path).select(rows.columns)

@@ -82,6 +82,10 @@ class Platform:
     def __post_init__(self):
         if min(self.calls_per_second, self.connections, self.max_attempts) <= 0:
             raise ValueError("calls_per_second, connections and max_attempts must be positive")
+        if set(self.urls) != set(ENDPOINT_URLS):
+            raise ValueError(f"urls must name {sorted(ENDPOINT_URLS)}, not {sorted(self.urls)}")
+        if not all("{subject}" in template for template in self.urls.values()):
+            raise ValueError("every address template needs a {subject}")
 
     def call(self, calls: DataFrame) -> DataFrame:
         """One row per attempt at each (`session_id`, `subject`, `endpoint`) of `calls`.

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.functions.formats import fill_template
-from playledger.sources.folders import child_names, no_rows, replacing_sessions
+from playledger.sources.folders import no_rows, replacing_sessions, session_folders
 
 ACCOUNTS_PER_PART = 50_000
 
@@ -78,7 +78,7 @@ def write_reports(
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of every report as `field` and `value`, with its `line_no` within the report."""
     path, schema = _reports_path(folder), "line string, session_id bigint"
-    if any(name.startswith("session_id=") for name in child_names(spark, path)):
+    if session_folders(spark, path):
         lines = spark.read.schema(schema).text(path)
     else:
         lines = no_rows(spark, schema)

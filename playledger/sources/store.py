@@ -116,9 +116,8 @@ class Store(Tables):
         root = self.path(table)
         paths = [root]
         if sessions is not None:
-            wanted = {f"session_id={session}" for session in sessions}
-            names = wanted.intersection(folders.child_names(self.spark, root))
-            paths = [f"{root}/{name}" for name in sorted(names)]
+            stored = folders.session_folders(self.spark, root)
+            paths = [stored[session] for session in sorted(stored.keys() & sessions)]
         reader = self.spark.read.schema(empty.schema).option("basePath", root)
         return reader.parquet(*paths).select(empty.columns) if paths else empty
 

@@ -72,6 +72,12 @@ def test_list_entries_cannot_alter_the_address_and_the_key_stays_out_of_logs(clo
     assert "made-up" not in repr(keyed)
 
 
+@pytest.mark.parametrize("mistake", [{"levle": "{subject}"}, {"level": "{account}"}])
+def test_a_mistyped_endpoint_or_template_is_refused(mistake):
+    with pytest.raises(ValueError):
+        Platform(urls=platform.ENDPOINT_URLS | mistake)
+
+
 def test_an_http_error_is_an_answer_with_a_body(monkeypatch):
     def refuse(url, timeout):
         raise HTTPError(url, 429, "Too Many Requests", {}, io.BytesIO("später".encode()))
@@ -106,3 +112,6 @@ def test_an_account_is_called_once_per_run_and_every_entry_gets_the_answers(spar
     observed = build_observations(landing.lists(), landing.answers())
     levels = rows_of(observed, "input_pos", "account_level")
     assert levels == [(0, 3), (1, 3), (2, None), (3, None), (4, 3)]
+
+    with pytest.raises(FileExistsError):
+        fetch_and_land(frame(spark, INPUTS, rows[:1]), fast, landing)
