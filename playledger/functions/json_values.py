@@ -57,6 +57,10 @@ class Json:
         """Whether an object is here."""
         return self._read(_ANY_OBJECT).isNotNull()
 
+    def is_text(self) -> Column:
+        """Whether a string is here. Any value converts to a string, but only a string to bytes."""
+        return self._read("binary").isNotNull()
+
     def key_count(self) -> Column:
         """The number of keys of an object."""
         return F.array_size(F.map_keys(self._read(f"map<string, {_ANY_OBJECT}>")))
@@ -66,9 +70,9 @@ class Json:
         return F.array_size(self._read(f"array<{_ANY_OBJECT}>"))
 
     def text(self) -> Column:
-        """A string, unescaped. Every value converts to a string, but only a string to bytes."""
+        """A string, unescaped."""
         value = self._read("binary").cast("string")
-        return F.when(self.source.isNull(), value).when(value.isNotNull(), self._read_source())
+        return F.when(self.source.isNull(), value).when(self.is_text(), self._read_source())
 
     def integer(self, kind: str = "bigint") -> Column:
         """An integer literal that fits `kind`."""

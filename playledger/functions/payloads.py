@@ -32,7 +32,7 @@ def player(body: Json) -> Column:
         _text_or(first["loccountrycode"], NOT_GIVEN).alias("country"),
         _text_or(first["avatarfull"], "").alias("avatar_url"),
         link.text().alias("profile_url"),
-        (link.text().isNotNull() | link.is_null()).alias("has_url"),
+        (link.is_text() | link.is_null()).alias("has_url"),
     )
     return F.when(_status_ok() & (players.length() > 0), attributes)
 
@@ -50,7 +50,7 @@ def games(body: Json) -> Column:
     count = response["game_count"]
     return F.struct(
         (~response.is_object() & response.exists()).alias("bad_payload"),
-        F.when(~count.is_null(), F.coalesce(count.integer("int"), F.lit(0))).alias("reported"),
+        F.coalesce(count.integer("int"), F.when(~count.is_null(), 0)).alias("reported"),
         response["games"].length().alias("listed"),
     )
 
@@ -75,4 +75,4 @@ def _status_ok() -> Column:
 
 def _text_or(place: Json, fallback: str) -> Column:
     """The string at `place`. A JSON null stays null; anything else gives `fallback`."""
-    return F.when(~place.is_null(), F.coalesce(place.text(), F.lit(fallback)))
+    return F.coalesce(place.text(), F.when(~place.is_null(), fallback))

@@ -36,6 +36,15 @@ def unstorable(observations: DataFrame) -> DataFrame:
     return refused.dropDuplicates(INPUT_KEY).withColumn("reasons", broken_rules(rules))
 
 
+def fail_unstorable(observations: DataFrame) -> DataFrame:
+    """The observations, where a success that does not fit the store fails as `invalid_value`."""
+    misfit = F.col("success") & first_broken_rule(observation_rules()).isNotNull()
+    error_code = F.when(misfit, "invalid_value").otherwise(F.col("error_code"))
+    return observations.withColumns(
+        {"success": F.col("success") & ~misfit, "error_code": error_code}
+    )
+
+
 def check_imports(imports: DataFrame, sessions: DataFrame, profiles: DataFrame) -> DataFrame:
     """The distinct lines of a dump with the store's defaults, and the `reasons` to refuse each.
 
@@ -116,28 +125,22 @@ def invalid_rows(table: Table, rows: DataFrame) -> DataFrame:
 
 
 def constraint_report(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """For every column rule, unique key and foreign key of the tables, the rows that break it."""
-    reports = []
+    """Each column rule, unique key and foreign key that is broken, and by how many rows."""
+
+    def tally(table: Table, rows: DataFrame, rule: Column, count: Column) -> DataFrame:
+        return rows.select(F.lit(table.name), rule, count).toDF("table_name", "rule", "count")
+
+    findings = []
     for table, rows in tables.items():
-        reasons = F.col("reasons")
-        tallies = [
-            invalid_rows(table, rows).agg(
-                *(F.count_if(F.array_contains(reasons, r)).alias(r) for r in column_rules(table))
-            )
-        ]
+        findings.append(tally(table, invalid_rows(table, rows), F.explode("reasons"), F.lit(1)))
         for key in table.unique_keys:
             repeats = rows.dropna(subset=list(key)).groupBy(*key).count().where("count > 1")
-            tallies.append(repeats.agg(or_zero(F.sum("count")).alias(f"unique_{'_'.join(key)}")))
+            findings.append(tally(table, repeats, F.lit(f"unique_{'_'.join(key)}"), F.col("count")))
         for column, parent in table.foreign_keys.items():
             orphans = missing_parents(rows, column, tables[parent])
-            tallies.append(orphans.agg(or_zero(F.sum("orphan_rows")).alias(f"known_{column}")))
-        reports += [
-            tally.withColumn("table_name", F.lit(table.name)).unpivot(
-                "table_name", None, "rule", "broken_rows"
-            )
-            for tally in tallies
-        ]
-    return reduce(DataFrame.unionByName, reports)
+            findings.append(tally(table, orphans, F.lit(f"known_{column}"), F.col("orphan_rows")))
+    by_rule = reduce(DataFrame.unionByName, findings).groupBy("table_name", "rule")
+    return by_rule.agg(F.sum("count").alias("broken_rows"))
 
 
 def audit_counters(sessions: DataFrame, snapshots: DataFrame) -> DataFrame:

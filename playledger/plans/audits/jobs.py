@@ -68,7 +68,7 @@ def orphan_rows(spark: SparkSession, tables_dir: str, output: str | None = None)
 
 
 def check_store_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Count the rows that break each column rule, unique key and foreign key of the store.
+    """List the column rules, unique keys and foreign keys that the store breaks, with row counts.
 
     Files enforce no constraints, so this is the check to run after a restore or a manual change.
     """

@@ -113,5 +113,8 @@ def _entries(block: Column, fields: Mapping[str, str]) -> Column:
     template, parts = "", []
     for item, (field, column) in enumerate(fields.items(), start=1):
         template += f"\n{_INDENT}{{}}.{item} {field.replace('_', ' ').capitalize()}: {{}}"
-        parts += [block, F.translate(F.col(column).cast("string"), "\r\n", "  ")]
+        value = F.col(column).cast("string")
+        for line_break in "\r\n":
+            value = F.replace(value, F.lit(line_break), F.lit(" "))
+        parts += [block, value]
     return fill_template(template, *parts)

@@ -1,5 +1,6 @@
 """Sketches within their error bounds, and models against held-out data or planted cases."""
 
+import math
 import random
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -14,7 +15,8 @@ from playledger.operators import sketches
 from playledger.plans.estimates import jobs
 from playledger.schemas import MEASURES, OWNERSHIP, PROFILES, SESSIONS, SNAPSHOTS
 from playledger.sources.store import Tables
-from tests.builders import day, frame, libraries
+from tests.awkward_tables import awkward_tables
+from tests.builders import add_files, day, frame, libraries
 from tests.comparison import data_dir, duckdb_over, rows_of
 
 
@@ -23,6 +25,44 @@ def sample(spark):
     return Tables(spark, data_dir("sf0.01"))
 
 
+@pytest.fixture(scope="module")
+def awkward(spark, tmp_path_factory):
+    return Tables(spark, add_files(tmp_path_factory.mktemp("awkward"), awkward_tables(seed=6)))
+
+
+def query(tables, sql):
+    return rows_of(duckdb_over(tables.location).sql(sql).to_arrow_table())
+
+
+def test_small_counts_of_tracked_profiles_are_exact_on_odd_rows(spark, awkward):
+    exact = """
+        WITH visits AS (SELECT parsed_at::DATE AS day, profile_id FROM profile_snapshots)
+        SELECT day, count(*), count(DISTINCT profile_id), (
+            SELECT count(DISTINCT profile_id) FROM visits AS other
+            WHERE visits.day - other.day BETWEEN 0 AND 29
+        )
+        FROM visits WHERE day IS NOT NULL GROUP BY day
+    """
+    assert rows_of(jobs.approx_tracked_profiles(spark, awkward.location)) == query(awkward, exact)
+
+
+@pytest.mark.parametrize(
+    "job, usable",
+    [
+        (jobs.segment_profiles, "account_level >= 0 AND games_count >= 0"),
+        (jobs.estimate_levels, "games_count > 0"),
+    ],
+)
+def test_models_describe_the_latest_usable_snapshot_of_odd_rows(spark, awkward, job, usable):
+    latest = f"""
+        SELECT profile_id, last(id ORDER BY parsed_at, id) FROM profile_snapshots
+        WHERE {usable} AND inventory_value >= 0 AND parsed_at IS NOT NULL GROUP BY profile_id
+    """
+    rows = rows_of(job(spark, awkward.location))
+    assert [row[:2] for row in rows] == query(awkward, latest)
+    assert all(0 <= row[-1] < math.inf for row in rows)
+
+
 def test_tracked_profiles_stay_within_five_percent(spark):
     visits = spark.range(300_000).select(
         F.timestamp_seconds(F.col("id") % 20 * 3 * 86_400).alias("parsed_at"),
@@ -39,11 +79,11 @@ def test_tracked_profiles_stay_within_five_percent(spark):
         assert in_month == pytest.approx(len(month), rel=0.05)
 
 
-def test_quantiles_are_values_of_nearly_the_right_rank(spark, sample):
+def test_quantiles_are_values_of_nearly_the_right_rank(spark, sample, awkward):
     large_run = spark.range(100_000).select(
         F.lit(-1).alias("session_id"), (F.xxhash64("id") % 10**9 / 100).alias("library_value")
     )
-    snapshots = sample.snapshots.unionByName(SNAPSHOTS.conform(large_run))
+    snapshots = sample.snapshots.union(awkward.snapshots).union(SNAPSHOTS.conform(large_run))
     values = defaultdict(list)
     totals = snapshots.selectExpr("session_id", "library_value + inventory_value AS value")
     for session, value in rows_of(totals.dropna()):
@@ -84,7 +124,7 @@ def test_frequent_games_count_every_attempt_in_the_sample(spark, sample):
         SELECT unnest(json_extract(body, '$.response.games[*].appid'))::BIGINT
         FROM api_responses WHERE endpoint = 'games' AND json_valid(body)
     """
-    counts = Counter(game for (game,) in duckdb_over(sample.location).sql(mentions).fetchall())
+    counts = Counter(game for (game,) in query(sample, mentions))
     assert_frequent(rows_of(jobs.approx_frequent_games(spark, sample.location)), counts)
 
 
@@ -101,6 +141,17 @@ def test_segments_explain_most_of_the_spread(spark, sample):
     assert within <= 0.3 * (points**2).sum()
 
 
+def test_six_planted_kinds_are_found_and_numbered_from_the_most_modest(spark):
+    draw = random.Random(1)
+    rows = [
+        {"id": profile, "profile_id": profile, "parsed_at": day(1)}
+        | {name: round(8 ** (profile % 6 + 1) * draw.uniform(0.8, 1.2)) for name in MEASURES}
+        for profile in range(120)
+    ]
+    segmented = segments.segment_profiles(frame(spark, SNAPSHOTS, rows))
+    assert rows_of(segmented) == [(profile, profile, profile % 6) for profile in range(120)]
+
+
 def test_identical_profiles_make_one_segment(spark):
     alike = dict.fromkeys(MEASURES, 3) | {"session_id": 1, "parsed_at": day(1)}
     rows = [{"id": number, "profile_id": number // 2, **alike} for number in range(6)]
@@ -122,6 +173,18 @@ def test_estimated_levels_beat_the_median_without_seeing_their_own(sample):
     assert rows_of(again.where(own), *columns) == [(profile, 1_000_000, pytest.approx(estimate))]
 
 
+def test_a_planted_rule_is_learned_and_fills_in_unknown_levels(spark):
+    unknown = {50: None, 100: 10, 150: -1}
+    rows = [
+        {"id": games, "profile_id": games, "parsed_at": day(1), "inventory_value": games % 3}
+        | {"games_count": games, "account_level": unknown.get(games, 3 * games)}
+        for games in range(5, 400)
+    ]
+    estimated = levels.estimate_levels(frame(spark, SNAPSHOTS, rows)).where("known_level IS NULL")
+    expected = [(games, pytest.approx(3 * games, rel=0.05)) for games in unknown]
+    assert rows_of(estimated, "profile_id", "estimated_level") == expected
+
+
 def test_with_nothing_to_learn_from_the_estimate_is_the_fallback(spark):
     lone = dict.fromkeys(MEASURES, 3) | {"id": 1, "profile_id": 1, "parsed_at": day(1)}
     estimated = levels.estimate_levels(frame(spark, SNAPSHOTS, [lone]))
@@ -152,6 +215,14 @@ def test_recommendations_find_hidden_games_more_often_than_the_charts(spark, sam
     assert hits >= 1.2 * chart_hits
 
 
+def test_recommendations_follow_planted_tastes(spark):
+    draw = random.Random(1)
+    owned = {n: draw.sample(range(n % 10 * 12, (n % 10 + 1) * 12), 6) for n in range(300)}
+    rows = [row | {"first_seen": draw.choice([None, day(1), day(2)])} for row in libraries(owned)]
+    suggested = recommendations.recommend_with_hold_out(frame(spark, OWNERSHIP, rows))
+    assert suggested.where("game_id = hidden_game_id").count() == len(owned)
+
+
 def test_recommendations_run_out_only_with_the_catalogue(spark):
     ownership = frame(spark, OWNERSHIP, libraries({1: range(300), 2: [0, 1], 3: [500]}))
     counts = recommendations.recommend(ownership).groupBy("profile_id").count()

@@ -176,7 +176,7 @@ def test_the_constraint_check_counts_each_kind_of_violation(spark, tmp_path):
         SNAPSHOTS: rows,
     }
     report = audits.check_store_constraints(spark, add_files(tmp_path, tables))
-    assert rows_of(report.where("broken_rows > 0")) == [
+    assert rows_of(report) == [
         ("parse_sessions", "bad_status", 1),
         ("profile_snapshots", "known_session_id", 1),
         ("profile_snapshots", "total_range", 1),
