@@ -141,8 +141,8 @@ def _verified(candidates: DataFrame, pages: DataFrame, threshold: float) -> Data
 def _join_in_tiles(rows: DataFrame, others: DataFrame, key: str, tile_size: int) -> DataFrame:
     """An inner join on `key` in which no task matches a row with many more than `tile_size` others.
 
-    A crowded key takes few bytes before the join and many after it, so adaptive execution, which
-    goes by input size, would leave it to one task.
+    A crowded key takes few bytes before the join and many after it. Spark sizes tasks by their
+    input and would leave it to one, so the tiles are spread over a stated number of partitions.
     """
     crowded = (
         others.groupBy(key)
@@ -155,7 +155,8 @@ def _join_in_tiles(rows: DataFrame, others: DataFrame, key: str, tile_size: int)
     own_tile = F.pmod(F.xxhash64("other_profile_id"), tiles)
     left = rows.join(crowded, key, "left").select(*rows.columns, every_tile.alias("tile"))
     right = others.join(crowded, key, "left").select(*others.columns, own_tile.alias("tile"))
-    return left.join(right, [key, "tile"]).drop("tile")
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return left.repartition(tasks, key, "tile").join(right, [key, "tile"]).drop("tile")
 
 
 def _as_other(rows: DataFrame, shared: str | None = None) -> DataFrame:

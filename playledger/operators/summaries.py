@@ -1,4 +1,4 @@
-"""One row of figures per run, and the lists and headers made from them."""
+"""Totals per run, per profile and overall, and the lists and headers made from them."""
 
 from __future__ import annotations
 
@@ -147,6 +147,24 @@ def global_stats(sessions: DataFrame, snapshots: DataFrame, profiles: DataFrame)
     )
 
 
+def profile_totals(sessions: DataFrame, snapshots: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Each profile with the count, value and last run of its snapshots, to reconcile a copy by."""
+    times = sessions.selectExpr("id AS session_id", "parse_time")
+    totals = (
+        snapshots.join(times, "session_id", "left")
+        .groupBy("profile_id")
+        .agg(
+            F.count("*").alias("snapshots"),
+            money_sum(total_value()).alias("total_value"),
+            F.max("parse_time").alias("last_parse"),
+        )
+    )
+    described = profiles.selectExpr(
+        "id AS profile_id", "account_id", "nickname", "country", "last_updated"
+    )
+    return described.join(totals, "profile_id", "left").fillna(0, ["snapshots", "total_value"])
+
+
 def refresh_summary(
     summary: DataFrame,
     sessions: DataFrame,

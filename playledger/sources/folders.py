@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 from py4j.java_gateway import JavaObject
@@ -94,24 +94,22 @@ class VersionedTable:
     spark: SparkSession
     path: str
 
-    def versions(self) -> dict[int, str]:
-        """The folder of each complete version, by its number."""
-        found = {}
-        for name in child_names(self.spark, self.path):
-            match = _VERSION_NAME.fullmatch(name)
-            if match and is_complete(self.spark, f"{self.path}/{name}"):
-                found[int(match[1])] = f"{self.path}/{name}"
-        return found
+    def versions(self, before: int | None = None) -> Iterator[tuple[int, str]]:
+        """The number and folder of each complete version, or each below `before`, newest first."""
+        matches = filter(None, map(_VERSION_NAME.fullmatch, child_names(self.spark, self.path)))
+        started = [(int(match[1]), f"{self.path}/{match[0]}") for match in matches]
+        for number, folder in sorted(started, reverse=True):
+            if (before is None or number < before) and is_complete(self.spark, folder):
+                yield number, folder
 
     def read(self, schema: StructType | None = None, before: int | None = None) -> DataFrame:
         """The newest version, or the newest one below `before`.
 
         Given a `schema`, a table without such a version reads as empty.
         """
-        versions = self.versions()
-        numbers = [number for number in versions if before is None or number < before]
-        if numbers:
-            return self._read_folder(versions[max(numbers)], schema)
+        _, folder = next(self.versions(before), (None, None))
+        if folder:
+            return self._read_folder(folder, schema)
         if schema is None:
             raise FileNotFoundError(f"no complete version in {self.path}")
         return no_rows(self.spark, schema)
@@ -121,12 +119,13 @@ class VersionedTable:
     ) -> DataFrame:
         """Write `rows` as the next version and return them read back.
 
-        A given `version` that is complete already is kept, which makes a replay harmless.
+        If the given `version` is the newest already, it is kept, which makes a replay harmless.
         """
-        versions = self.versions()
-        number = max(versions, default=-1) + 1 if version is None else version
-        folder = versions.get(number)
-        if folder is None:
+        newest, folder = next(self.versions(), (-1, None))
+        number = newest + 1 if version is None else version
+        if number < newest:
+            raise ValueError(f"{self.path} is at version {newest}, past {number}")
+        if number > newest:
             folder = f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:12]}"
             writer = session_writer(rows) if by_session else rows.write
             writer.parquet(folder)

@@ -100,7 +100,7 @@ class Store(Tables):
     def has(self, table: Table) -> bool:
         if table in _BY_SESSION:
             return folders.is_complete(self.spark, self.path(table))
-        return bool(self._versioned(table).versions())
+        return any(self._versioned(table).versions())
 
     def read(self, table: Table, *extra: str, sessions: Iterable[int] | None = None) -> DataFrame:
         """Scan the table with its fixed schema, derived columns included.

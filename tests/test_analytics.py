@@ -101,6 +101,16 @@ def test_coverage_counts_streaks_gaps_and_staleness(sessions, snapshots, profile
     ]
 
 
+def test_profile_totals_include_profiles_without_snapshots(sessions, snapshots, profiles):
+    totals = summaries.profile_totals(sessions, snapshots, profiles)
+    assert rows_of(totals, "profile_id", "snapshots", "total_value", "last_parse") == [
+        (1, 4, 80, day(5)),
+        (2, 2, 195, day(4)),
+        (3, 1, 50, day(5)),
+        (4, 0, 0, None),
+    ]
+
+
 def test_a_refresh_takes_untouched_runs_from_the_stored_summary(
     spark, sessions, snapshots, profiles
 ):

@@ -69,6 +69,13 @@ def test_late_rows_copies_and_crashes_do_not_change_the_result(
     assert_matches_sql(start(), specification(job), str(source))
 
 
+def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, tmp_path):
+    source = add_files(tmp_path / "tables", {RESPONSES: []})
+    (tmp_path / "output" / "endpoint_errors_stream" / "journal").mkdir(parents=True)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        jobs.stream_endpoint_errors(spark, source, str(tmp_path / "output"))
+
+
 def test_lists_that_arrive_in_pieces_are_stored_like_whole_ones(spark, tmp_path):
     source = tmp_path / "tables"
     streamed, whole = Store(spark, tmp_path / "streamed"), Store(spark, tmp_path / "whole")
