@@ -15,6 +15,7 @@ from playledger import loading
 from playledger.operators.monitoring import endpoint_health
 from playledger.operators.runs import in_sessions
 from playledger.plans.catalogue import all_jobs
+from playledger.schemas import INPUTS
 from playledger.scratch import tidy_scratch
 from playledger.session import cluster_session, local_session
 from playledger.sources.account_files import read_account_file
@@ -93,7 +94,7 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load the list files that have landed since the last start, as a stream."""
     landing = Landing(spark, options.landing)
-    load_landed_runs(Store(spark, options.store), landing.stream_lists(), landing.answers)
+    load_landed_runs(Store(spark, options.store), landing.stream(INPUTS), landing.answers)
 
 
 def _copy_database(spark: SparkSession, options: argparse.Namespace) -> None:

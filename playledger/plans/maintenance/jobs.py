@@ -151,7 +151,8 @@ def upsert_game_catalog(
     listed = decoding.listed_games(answers, game_name="string")
     names = materialize(merges.newest_game_names(listed))
     new_ids = partial(store.reserve_ids, GAMES, source=tables)
-    store.write(GAMES, merges.upsert_game_catalog(tables.games, names, new_ids), "action")
+    merged = merges.upsert_game_catalog(tables.read_if_any(GAMES), names, new_ids)
+    store.write(GAMES, merged, "action")
     games = store.read(GAMES, "action string")
     return games.select("app_id", "id", "game_name", "created_at", "action")
 
@@ -171,15 +172,16 @@ def upsert_profile_games(
 
     def add_owners() -> None:
         new_ids = partial(store.reserve_ids, PROFILES, source=tables)
-        store.write(PROFILES, merges.add_owners(tables.profiles, playtimes, new_ids))
+        store.write(PROFILES, merges.add_owners(tables.profiles, playtimes, new_ids), "action")
 
     def add_games() -> None:
         new_ids = partial(store.reserve_ids, GAMES, source=tables)
-        store.write(GAMES, merges.add_owned_games(tables.games, playtimes, new_ids))
+        catalogue = merges.add_owned_games(tables.read_if_any(GAMES), playtimes, new_ids)
+        store.write(GAMES, catalogue, "action")
 
     run_together(spark, add_owners, add_games)
     profiles, games = store.profiles, store.games
-    merged = merges.upsert_ownership(tables.ownership, playtimes, profiles, games)
+    merged = merges.upsert_ownership(tables.read_if_any(OWNERSHIP), playtimes, profiles, games)
     store.write(OWNERSHIP, merged, "action")
     ownership = store.read(OWNERSHIP, "action string")
     return (

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.schemas import ENDPOINTS, INPUTS, RESPONSES
+from playledger.schemas import ENDPOINTS, INPUTS, RESPONSES, Table
 from playledger.sources import folders
 
 _TIMES = {"timeZone": "UTC"}
@@ -21,6 +21,7 @@ _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
 }
 _READ_OPTIONS = {**_TIMES, "mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+_SCHEMAS = {INPUTS: INPUTS.ddl, RESPONSES: f"{RESPONSES.ddl}, endpoint_group string"}
 
 # Answers of unknown endpoints share this folder, so arbitrary text never becomes a path.
 OTHER_ENDPOINTS = "other"
@@ -30,26 +31,26 @@ OTHER_ENDPOINTS = "other"
 class Landing:
     """The folder in which collectors leave each run's answers and, last, its account list.
 
-    Files are only ever added. Landing the same rows twice is harmless, as copies count once.
+    Lists lie in `account_inputs/session_id=<id>` and answers in
+    `api_responses/session_id=<id>/endpoint_group=<name>`. Files are only ever added. Landing the
+    same rows twice is harmless, as copies count once.
     """
 
     spark: SparkSession
     location: str
 
-    @property
-    def lists_path(self) -> str:
-        """The folder of the account lists, with a subfolder `session_id=<id>` per run."""
-        return f"{self.location}/{INPUTS.name}"
+    def path(self, table: Table) -> str:
+        """The folder of the lists or of the answers."""
+        return f"{self.location}/{table.name}"
 
-    @property
-    def answers_path(self) -> str:
-        """The folder of the answers, with subfolders `session_id=<id>/endpoint_group=<name>`."""
-        return f"{self.location}/{RESPONSES.name}"
+    def has(self, table: Table) -> bool:
+        """Whether the table is one that is landed, and has been."""
+        return table in _SCHEMAS and folders.exists(self.spark, self.path(table))
 
     def land_lists(self, inputs: DataFrame) -> None:
         """Add account lists."""
         writer = folders.session_writer(INPUTS.conform(inputs))
-        writer.mode("append").options(**_WRITE_OPTIONS).json(self.lists_path)
+        writer.mode("append").options(**_WRITE_OPTIONS).json(self.path(INPUTS))
 
     def land_answers(self, responses: DataFrame) -> None:
         """Add answers, with their bodies as plain text."""
@@ -57,34 +58,36 @@ class Landing:
         group = F.when(endpoint.isin(ENDPOINTS), endpoint).otherwise(OTHER_ENDPOINTS)
         grouped = RESPONSES.conform(responses).withColumn("endpoint_group", group)
         writer = folders.session_writer(grouped, ["session_id", "endpoint_group"])
-        writer.mode("append").options(**_WRITE_OPTIONS).json(self.answers_path)
+        writer.mode("append").options(**_WRITE_OPTIONS).json(self.path(RESPONSES))
 
     def listed_runs(self) -> set[int]:
         """The runs whose list has landed."""
-        return set(folders.session_folders(self.spark, self.lists_path))
+        return set(folders.session_folders(self.spark, self.path(INPUTS)))
 
     def lists(self) -> DataFrame:
         """All landed list entries."""
-        return self._read(self.lists_path, INPUTS.ddl).select(*INPUTS.columns)
-
-    def stream_lists(self) -> DataFrame:
-        """The list entries as a stream of the files that land."""
-        reader = self.spark.readStream.schema(INPUTS.ddl).options(**_READ_OPTIONS)
-        return INPUTS.conform(reader.options(**folders.STREAM_OPTIONS).json(self.lists_path))
+        return INPUTS.conform(self.read(INPUTS))
 
     def answers(self, *endpoint_groups: str) -> DataFrame:
         """All landed answers, or those in the folders of the given endpoints."""
-        rows = self._read(self.answers_path, f"{RESPONSES.ddl}, endpoint_group string")
+        rows = self.read(RESPONSES)
         if endpoint_groups:
             rows = rows.where(F.col("endpoint_group").isin(*endpoint_groups))
-        return rows.select(*RESPONSES.columns)
+        return RESPONSES.conform(rows)
 
-    def _read(self, path: str, schema: str) -> DataFrame:
+    def read(self, table: Table) -> DataFrame:
+        """The lists or the answers with their folder columns; empty if none have landed yet."""
         if not folders.exists(self.spark, self.location):
             raise FileNotFoundError(f"no landing folder at {self.location}")
-        if not folders.exists(self.spark, path):
-            return folders.no_rows(self.spark, schema)
-        return self.spark.read.schema(schema).options(**_READ_OPTIONS).json(path)
+        if not self.has(table):
+            return folders.no_rows(self.spark, _SCHEMAS[table])
+        reader = self.spark.read.schema(_SCHEMAS[table]).options(**_READ_OPTIONS)
+        return reader.json(self.path(table))
+
+    def stream(self, table: Table) -> DataFrame:
+        """The lists or the answers as a stream of the files that land."""
+        reader = self.spark.readStream.options(**_READ_OPTIONS, **folders.STREAM_OPTIONS)
+        return table.conform(reader.schema(_SCHEMAS[table]).json(self.path(table)))
 
 
 def export_by_session(rows: DataFrame, folder: str, name: str) -> DataFrame:

@@ -14,6 +14,7 @@ from playledger.functions.times import utc_date
 from playledger.schemas import FAILURES, GAMES, PROFILES, SESSIONS, SNAPSHOTS, STORED_TABLES, Table
 from playledger.session import run_together
 from playledger.sources import folders
+from playledger.sources.json_lines import Landing
 
 # These grow with every run, so they are kept and replaced one session at a time.
 _BY_SESSION = (SNAPSHOTS, FAILURES)
@@ -26,7 +27,7 @@ def _rows_of(table: Table) -> property:
 
 
 class Tables:
-    """Read access to a folder that holds `<table>.parquet` files or folders, or is a `Store`."""
+    """Read access to a folder that is a `Store` or a `Landing`, holds `<table>.parquet`, or all."""
 
     inputs = _rows_of(schemas.INPUTS)
     responses = _rows_of(schemas.RESPONSES)
@@ -45,20 +46,25 @@ class Tables:
 
     def has(self, table: Table) -> bool:
         """Whether the folder holds the table."""
-        stored = Store(self.spark, self.location).has(table)
-        return stored or folders.exists(self.spark, self._plain_path(table))
+        return bool(self._keeper(table)) or folders.exists(self.spark, self._plain_path(table))
 
     def read(self, table: Table) -> DataFrame:
         """Scan the table with its fixed schema."""
-        store = Store(self.spark, self.location)
-        if store.has(table):
-            rows = store.read(table)
+        if keeper := self._keeper(table):
+            rows = keeper.read(table)
         else:
             rows = self.spark.read.schema(table.ddl).parquet(self._plain_path(table))
         return rows.selectExpr(*table.columns)
 
+    def read_if_any(self, table: Table) -> DataFrame:
+        """Like `read`, but a table that does not exist yet is empty."""
+        return self.read(table) if self.has(table) else folders.no_rows(self.spark, table.ddl)
+
     def stream(self, table: Table) -> DataFrame:
-        """Read `<table>.parquet` as a stream. Files may be added to it but never rewritten."""
+        """Read landed files or `<table>.parquet` as a stream. Files must never be rewritten."""
+        landing = Landing(self.spark, self.location)
+        if landing.has(table):
+            return landing.stream(table)
         path = self._plain_path(table)
         if not folders.is_folder(self.spark, path):
             # The file source takes a single file only in the form of a pattern.
@@ -75,13 +81,17 @@ class Tables:
         marks = folders.child_names(self.spark, self._marks_path(table))
         if marks:
             return max(map(int, marks))
-        ids = self.read(table).select("id")
+        ids = self.read_if_any(table).select("id")
         for child in STORED_TABLES:
             for column, parent in child.foreign_keys.items():
                 if parent is table and self.has(child):
                     ids = ids.union(self.read(child).select(column))
         return ids.agg(F.greatest(F.max("id"), F.lit(0))).first()[0]
 
+    def _keeper(self, table: Table) -> Landing | Store | None:
+        layouts = Landing(self.spark, self.location), Store(self.spark, self.location)
+        return next((layout for layout in layouts if layout.has(table)), None)
+
     def _plain_path(self, table: Table) -> str:
         return f"{self.location}/{table.name}.parquet"
 

@@ -11,12 +11,14 @@ from playledger import schemas
 from playledger.functions.measures import total_value
 from playledger.plans.audits import jobs as audits
 from playledger.plans.maintenance import jobs as maintenance
+from playledger.plans.streams.jobs import stream_incomplete_inputs
 from playledger.schemas import OBSERVATIONS, PROFILES, SESSIONS, SNAPSHOTS, STORED_TABLES
 from playledger.scratch import materialize, scratch_folder, tidy_scratch
 from playledger.sources.folders import VersionedTable, exists, publish
+from playledger.sources.json_lines import Landing
 from playledger.sources.store import Store, Tables
 from tests.awkward_tables import awkward_tables
-from tests.builders import add_files, day, frame
+from tests.builders import account, add_files, day, frame, landed_run
 from tests.comparison import files_in, rows_of
 
 
@@ -129,6 +131,18 @@ def test_merging_in_place_rewrites_only_touched_runs_and_can_be_repeated(spark,
     assert files_in(tmp_path / SNAPSHOTS.name / "session_id=1") == untouched
 
 
+def test_jobs_read_landed_files_and_start_the_game_tables_from_nothing(spark, tmp_path):
+    folder, run = str(tmp_path), landed_run(1, (1, "ann", "DE", 3, 2, 0), None)
+    Landing(spark, folder).land_answers(frame(spark, schemas.RESPONSES, run[schemas.RESPONSES]))
+    Landing(spark, folder).land_lists(frame(spark, schemas.INPUTS, run[schemas.INPUTS]))
+    Store(spark, folder).create_missing([PROFILES])
+
+    owned = maintenance.upsert_profile_games(spark, folder, folder)
+    assert rows_of(owned, "account_id", "app_id", "action") == [(account(1), 1, "inserted")]
+    assert rows_of(Tables(spark, folder).games, "id", "game_name") == [(1, "App 1")]
+    assert rows_of(stream_incomplete_inputs(spark, folder), "input_pos") == [(2,)]
+
+
 def test_an_import_keeps_ids_and_quarantines_what_validation_lists(spark, awkward, tmp_path):
     maintenance.import_snapshots(spark, awkward.location, str(tmp_path))
     keys = rows_of(Store(spark, tmp_path).snapshots, "id", "session_id", "profile_id")
