@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.operators.ordering import latest_rows
-from playledger.sources.folders import VersionedTable, no_rows
+from playledger.operators.ordering import SLICE, latest_rows, slice_by_range, with_preceding
+from playledger.sources.folders import VersionedTable
 from playledger.streaming.batches import Journal, catch_up, replace_keys
 
 _ORDER = ["parsed_at", "snapshot_id"]
+# What an alert shows of the reading before its own.
+_PREVIOUS = {"previous_snapshot_id": "snapshot_id", "previous_value": "inventory_value"}
 
 
 def track_inventory_drops(snapshots: DataFrame, folder: str) -> DataFrame:
@@ -37,7 +39,8 @@ def track_inventory_drops(snapshots: DataFrame, folder: str) -> DataFrame:
         newest_readings.write(newest, version=batch_id)
 
     catch_up(readings, folder, update)
-    return alerts.read(inventory_drops(no_rows(spark, readings.schema)).schema)
+    previous = {name: F.col(source) for name, source in _PREVIOUS.items()}
+    return alerts.read(readings.withColumns(previous).schema)
 
 
 def inventory_readings(snapshots: DataFrame) -> DataFrame:
@@ -49,15 +52,20 @@ def inventory_readings(snapshots: DataFrame) -> DataFrame:
 
 
 def inventory_drops(readings: DataFrame) -> DataFrame:
-    """The readings worth at most half the one before. A profile has one reading per run at most."""
-    history = Window.partitionBy("profile_id").orderBy(*_ORDER)
-    steps = readings.withColumns(
-        {
-            "previous_snapshot_id": F.lag("snapshot_id").over(history),
-            "previous_value": F.lag("inventory_value").over(history),
-        }
+    """The readings worth at most half the one before.
+
+    Unlike the store, a feed may hold any number of snapshots of a profile, so histories are sliced.
+    """
+    steps = with_preceding(
+        slice_by_range(readings, ["profile_id"], _ORDER),
+        keys=["profile_id"],
+        order=_ORDER,
+        slices=F.col(SLICE),
+        maxima={"previous": F.struct(*_ORDER, "inventory_value")},
     )
-    return steps.where(2 * F.col("inventory_value") <= F.col("previous_value"))
+    drops = steps.where(2 * F.col("inventory_value") <= F.col("previous.inventory_value"))
+    previous = [F.col("previous")[source].alias(name) for name, source in _PREVIOUS.items()]
+    return drops.select(*readings.columns, *previous)
 
 
 def _profiles_with_late_readings(fresh: DataFrame, newest: DataFrame) -> DataFrame:

@@ -126,6 +126,17 @@ def test_alerts_span_batches_and_a_late_snapshot_withdraws_one(spark, tmp_path):
     assert arrive((5, 15)) == [(4, 3)]
 
 
+def test_alerts_of_a_hot_profile_span_slices(spark, tmp_path, many_partitions):
+    draw = random.Random(5)
+    rows = [
+        {"id": n, "session_id": 1, "profile_id": draw.choice([0, n % 50]), "status": "success"}
+        | {"parsed_at": day(draw.randrange(3)), "inventory_value": 3 ** draw.randrange(12)}
+        for n in range(2000)
+    ]
+    source, job = add_files(tmp_path, {SNAPSHOTS: rows}), jobs.stream_inventory_drops
+    assert_matches_sql(job(spark, source), specification(job), source)
+
+
 def test_a_file_that_was_written_long_before_it_arrives_is_read(spark, tmp_path):
     def arrive(position, written_at):
         row = {"session_id": 1, "input_pos": position, "endpoint": "level", "fetched_at": day(1)}
