@@ -33,7 +33,11 @@ _NO_TOKEN = -1
 
 
 def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
-    """The packed ids of the whole text, without special tokens; none for a null or empty text."""
+    """The packed ids of the whole text, without special tokens; none for a null or empty text.
+
+    Letters are those that the `regex` package knows. Where its Unicode tables are newer than
+    tiktoken's, the letters added in between can split differently; they still decode exactly.
+    """
     splitter, pieces = regex.compile(pattern), _PieceIds(ranks)
 
     def encode_text(whole: str) -> bytes:

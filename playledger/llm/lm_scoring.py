@@ -23,7 +23,7 @@ from playledger.llm.unigrams import count_words, score_unigrams
 from playledger.llm.word_batches import Subwords, split_words
 
 # For each phase of training, its parts of the texts and its learning rate.
-SCHEDULE = ((1, 0.01), (7, 0.002))
+SCHEDULE = ((1, 0.03), (7, 0.008))
 # The least context, in tokens, that a scoring window gives the first token that it scores.
 OVERLAP = 4
 
