@@ -8,20 +8,23 @@ Each body is parsed as the first element of an array whose second is an end mark
 two flaws of Spark's variants:
 
 - The parser stops after the first value and overlooks what follows it. In such a body the mark is
-  not found in its place.
+  not found in its place. The mark is drawn at random, so no body can forge it.
 - Strings are decoded in the JVM's default charset, which before Java 18 follows the locale. Where
   the mark comes back garbled, text is read again from the body itself.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_END_WORDS = "playledger: end of body"
+from playledger.functions.json_pruning import pruned_json
+
+_END_WORDS = uuid.uuid4().hex
 _END_MARK = _END_WORDS + " ✓"
 # Any object converts to this type and nothing else does. Values that are only tested or counted
 # are read as it, because that neither copies them nor runs a cast that can fail slowly.
@@ -82,17 +85,19 @@ class Json:
         """A number in any notation."""
         return F.when(self._type().rlike("^(BIGINT|DECIMAL|DOUBLE)"), self._read("double"))
 
-    def explode(self, rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, dict[str, Json]]:
-        """Repeat `rows` for each element of the array here, with its `index` from 0.
+    def records(self, keys: Sequence[str], read: Callable[[dict[str, Json]], Column]) -> Column:
+        """An array of what `read` makes of the places of `keys` in each element of the array here.
 
-        Also returns the place of each of `keys` in the element. Picking them out of all elements
-        at once is about twice as fast as following a path into each.
+        Picking the keys out of all elements at once is about twice as fast as following a path into
+        each.
         """
         records = self._read(f"array<struct<{', '.join(f'{key}: variant' for key in keys)}>>")
-        rows = rows.withColumn("_sources", F.from_json(self._read_source(), "array<string>"))
-        elements = rows.select("*", F.posexplode(records).alias("index", "_record"))
-        source = F.get("_sources", "index")
-        return elements, {key: Json(F.col("_record")[key], source, f"$.{key}") for key in keys}
+        sources = F.from_json(self._read_source(), "array<string>")
+
+        def read_record(record: Column, source: Column) -> Column:
+            return read({key: Json(record[key], source, f"$.{key}") for key in keys})
+
+        return F.zip_with(records, F.coalesce(sources, F.array()), read_record)
 
     def _type(self) -> Column:
         return F.schema_of_variant(self._read("variant"))
@@ -109,15 +114,31 @@ class Json:
 def parse_bodies(answers: DataFrame) -> tuple[DataFrame, Json]:
     """Parse the `body` column once. Returns the extended rows and the root of their documents.
 
-    Nothing exists in a body that is not valid JSON.
+    Nothing exists in a body that is not valid JSON. Only a body that the variant parser refuses
+    and that looks like an object leaves the JVM, to be read by `pruned_json`. If even the values
+    that count are too large for the parser, the job fails rather than take the body for broken.
     """
-    enclosed = F.concat(F.lit("["), "body", F.lit(f',"{_END_MARK}"]'))
+    parsed = answers.withColumn("_first_try", F.try_parse_json(_enclosed("body")))
+    outline = F.btrim("body", F.lit(" \t\r\n"))
+    refused = F.col("_first_try").isNull() & outline.startswith("{") & outline.endswith("}")
+    parsed = parsed.withColumn("_pruned", pruned_json(F.when(refused, F.col("body"))))
+
     document = F.col("_document")
     mark = F.try_variant_get(document, "$[1]", "string")
-    parsed = answers.withColumn("_document", F.try_parse_json(enclosed)).withColumns(
+    complaint = F.concat(F.lit("a value is too large to decode in: "), F.left("body", F.lit(200)))
+    tries = F.coalesce(
+        "_first_try",
+        F.try_parse_json(_enclosed("_pruned")),
+        F.when(F.col("_pruned").isNotNull(), F.raise_error(complaint)),
+    )
+    parsed = parsed.withColumn("_document", tries).withColumns(
         {
             "_document": F.when(mark.startswith(_END_WORDS), document),
-            "_source": F.when(mark != _END_MARK, enclosed),
+            "_source": F.when(mark != _END_MARK, _enclosed(F.coalesce("_pruned", "body"))),
         }
     )
     return parsed, Json(document, F.col("_source"))[0]
+
+
+def _enclosed(body: Column | str) -> Column:
+    return F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]'))

@@ -1,7 +1,8 @@
 """The few values that matter in an answer of each endpoint.
 
 These run before answers are shuffled, so bodies never leave the task that read them. Only the
-player and inventory calls look at the HTTP status.
+player and inventory calls look at the HTTP status. A key that is read here must also be listed in
+`json_pruning`.
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from playledger.functions import accounts, payloads
 from playledger.functions.constraints import first_broken_rule, observation_rules
 from playledger.functions.formats import none_if_empty
-from playledger.functions.json_values import parse_bodies
+from playledger.functions.json_values import Json, parse_bodies
 from playledger.functions.measures import FALLBACK_LEVEL, or_zero
 from playledger.functions.times import whole_seconds
 from playledger.operators.ordering import latest_rows
@@ -127,40 +127,52 @@ def build_observations(
     )
 
 
-def latest_games_answers(responses: DataFrame) -> DataFrame:
-    """The time and body of the latest owned-games answer to each input."""
-    answers = responses.where(F.col("endpoint") == "games").select(*INPUT_KEY, "fetched_at", "body")
-    return latest_rows(answers, INPUT_KEY, ["fetched_at"])
-
-
-def listed_games(answers: DataFrame, **fields: str) -> DataFrame:
-    """One row per element of the game list in each `body`, with its `entry_no` and `app_id`.
+def game_lists(answers: DataFrame, **fields: str) -> DataFrame:
+    """The answers with `games` in place of `body`: its game list, or null if it has none.
 
-    `fields` asks for further columns by type, like `playtime_forever="int"`; a value that is not
-    of that type is null. The other columns of `answers` are kept.
+    Each game has an `app_id`. `fields` asks for more by type, like `playtime_forever="int"`; a
+    value that is not of its type is null.
     """
     fields = {"app_id": "bigint", **fields}
-    kept = [name for name in answers.columns if name != "body"]
+
+    def typed(game: dict[str, Json]) -> Column:
+        def read(name: str, kind: str) -> Column:
+            place = game[_GAME_KEYS[name]]
+            return (place.text() if kind == "string" else place.integer(kind)).alias(name)
+
+        return F.struct(*(read(*field) for field in fields.items()))
+
     parsed, body = parse_bodies(answers)
-    games, game = body["response"]["games"].explode(parsed, [_GAME_KEYS[name] for name in fields])
+    games = body["response"]["games"].records([_GAME_KEYS[name] for name in fields], typed)
+    return parsed.select(*answers.drop("body").columns, games.alias("games"))
 
-    def read(name: str, kind: str) -> Column:
-        place = game[_GAME_KEYS[name]]
-        return (place.text() if kind == "string" else place.integer(kind)).alias(name)
 
-    return games.select(
-        *kept, (F.col("index") + 1).alias("entry_no"), *(read(*field) for field in fields.items())
-    )
+def latest_game_lists(responses: DataFrame, **fields: str) -> DataFrame:
+    """The time and `game_lists` of each input's latest owned-games answer; no body is shuffled."""
+    answers = responses.where(F.col("endpoint") == "games").select(*INPUT_KEY, "fetched_at", "body")
+    return latest_rows(game_lists(answers, **fields), INPUT_KEY, ["fetched_at"])
+
 
+def listed_games(lists: DataFrame) -> DataFrame:
+    """One row per game of `game_lists`, with its `entry_no` from 1."""
+    kept = lists.drop("games").columns
+    games = lists.select(*kept, F.posexplode_outer("games").alias("index", "game"))
+    # A plain explode would add a filter on the list, for which Spark decodes every body again.
+    listed = games.where(F.col("index").isNotNull())
+    return listed.select(*kept, (F.col("index") + 1).alias("entry_no"), "game.*")
 
-def games_of_accounts(inputs: DataFrame, responses: DataFrame, **fields: str) -> DataFrame:
-    """The `listed_games` that have an `app_id`, with the `account_id` of their input.
 
-    The account is joined to whole answers, before they fan out into games.
+def games_of_accounts(
+    inputs: DataFrame, lookups: DataFrame, answers: DataFrame, **fields: str
+) -> DataFrame:
+    """The latest `listed_games` that have an `app_id`, with the `account_id` of their input.
+
+    `lookups` holds the vanity answers and `answers` those on games. The account is joined to whole
+    lists, before they fan out into games.
     """
-    owners = resolve_accounts(inputs, responses).select(*INPUT_KEY, "account_id").dropna()
-    answers = latest_games_answers(responses).join(owners, INPUT_KEY)
-    return listed_games(answers, **fields).where(F.col("app_id").isNotNull())
+    owners = resolve_accounts(inputs, lookups).select(*INPUT_KEY, "account_id").dropna()
+    lists = latest_game_lists(answers, **fields).join(owners, INPUT_KEY)
+    return listed_games(lists).where(F.col("app_id").isNotNull())
 
 
 def _answered(inputs: DataFrame, responses: DataFrame, *endpoints: str) -> DataFrame:

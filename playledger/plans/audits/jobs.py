@@ -86,7 +86,8 @@ def audit_session_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the accounts that a run lists more than once, which inflates its counters and report."""
     tables = Tables(spark, tables_dir)
-    return monitoring.repeated_accounts(decoding.resolve_accounts(tables.inputs, tables.responses))
+    resolved = decoding.resolve_accounts(tables.inputs, tables.answers("vanity"))
+    return monitoring.repeated_accounts(resolved)
 
 
 def failing_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:

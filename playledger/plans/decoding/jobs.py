@@ -16,39 +16,40 @@ def classify_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def resolve_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each list entry its account id, taking vanity names from their own lookup answers."""
     tables = Tables(spark, tables_dir)
-    return decoding.resolve_accounts(tables.inputs, tables.responses).drop("account_input")
+    return decoding.resolve_accounts(tables.inputs, tables.answers("vanity")).drop("account_input")
 
 
 def decode_players(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read each account's nickname, country and links, with placeholders where the call failed."""
     tables = Tables(spark, tables_dir)
-    return decoding.decode_players(tables.inputs, tables.responses)
+    return decoding.decode_players(tables.inputs, tables.answers("vanity", "player"))
 
 
 def decode_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read each account's level, and mark those that only got the fallback of 10."""
     tables = Tables(spark, tables_dir)
-    return decoding.decode_levels(tables.inputs, tables.responses)
+    return decoding.decode_levels(tables.inputs, tables.answers("level"))
 
 
 def decode_owned_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack the latest owned-games answer of each input into one typed row per listed game."""
-    answers = decoding.latest_games_answers(Tables(spark, tables_dir).responses).drop("fetched_at")
-    return decoding.listed_games(
+    answers = Tables(spark, tables_dir).answers("games")
+    lists = decoding.latest_game_lists(
         answers, game_name="string", playtime_forever="int", playtime_2weeks="int"
     )
+    return decoding.listed_games(lists.drop("fetched_at"))
 
 
 def value_libraries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Give each account its reported game count and 10 dollars for each game listed."""
     tables = Tables(spark, tables_dir)
-    return decoding.value_libraries(tables.inputs, tables.responses)
+    return decoding.value_libraries(tables.inputs, tables.answers("games"))
 
 
 def value_inventories(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Value each account's inventory at 5 dollars for each asset returned."""
     tables = Tables(spark, tables_dir)
-    return decoding.value_inventories(tables.inputs, tables.responses)
+    return decoding.value_inventories(tables.inputs, tables.answers("inventory"))
 
 
 def build_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -63,4 +64,4 @@ def vanity_alias_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     When a name changes hands, the list entry that uses it silently starts to track someone else.
     """
     tables = Tables(spark, tables_dir)
-    return aliases.alias_groups(decoding.resolve_accounts(tables.inputs, tables.responses))
+    return aliases.alias_groups(decoding.resolve_accounts(tables.inputs, tables.answers("vanity")))

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playledger.models import anomalies, levels, recommendations, segments
 from playledger.operators import decoding, similarity, sketches
@@ -31,8 +30,8 @@ def approx_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def approx_frequent_games(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the games behind at least 0.5% of all mentions in the raw answers, retries included."""
-    answers = Tables(spark, tables_dir).responses.where(F.col("endpoint") == "games")
-    return sketches.frequent_games(decoding.listed_games(answers.select("body")))
+    answers = Tables(spark, tables_dir).answers("games").select("body")
+    return sketches.frequent_games(decoding.listed_games(decoding.game_lists(answers)))
 
 
 def similar_libraries(spark: SparkSession, tables_dir: str, threshold: float = 0.8) -> DataFrame:

@@ -28,5 +28,7 @@ def games_owned_together(spark: SparkSession, tables_dir: str, limit: int = 10)
 def playtime_gains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Turn the lifetime playtimes in successive answers into minutes per game and week."""
     tables = Tables(spark, tables_dir)
-    owned = decoding.games_of_accounts(tables.inputs, tables.responses, playtime_forever="bigint")
+    owned = decoding.games_of_accounts(
+        tables.inputs, tables.answers("vanity"), tables.answers("games"), playtime_forever="bigint"
+    )
     return libraries.playtime_gains(owned)

@@ -147,9 +147,8 @@ def upsert_game_catalog(
 ) -> DataFrame:
     """Keep the catalogue current from the owned-games answers: add new games, take new names."""
     tables, store = Tables(spark, tables_dir), _store(spark, output)
-    answers = decoding.latest_games_answers(tables.responses)
-    listed = decoding.listed_games(answers, game_name="string")
-    names = materialize(merges.newest_game_names(listed))
+    lists = decoding.latest_game_lists(tables.answers("games"), game_name="string")
+    names = materialize(merges.newest_game_names(decoding.listed_games(lists)))
     new_ids = partial(store.reserve_ids, GAMES, source=tables)
     merged = merges.upsert_game_catalog(tables.read_if_any(GAMES), names, new_ids)
     store.write(GAMES, merged, "action")
@@ -166,7 +165,11 @@ def upsert_profile_games(
     """
     tables, store = Tables(spark, tables_dir), _store(spark, output)
     owned = decoding.games_of_accounts(
-        tables.inputs, tables.responses, playtime_forever="int", playtime_2weeks="int"
+        tables.inputs,
+        tables.answers("vanity"),
+        tables.answers("games"),
+        playtime_forever="int",
+        playtime_2weeks="int",
     )
     playtimes = materialize(merges.newest_playtimes(owned))
 

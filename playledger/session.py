@@ -18,8 +18,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # In a body that repeats a JSON key the last value counts; by default the body is refused.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

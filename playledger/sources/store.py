@@ -60,6 +60,12 @@ class Tables:
         """Like `read`, but a table that does not exist yet is empty."""
         return self.read(table) if self.has(table) else folders.no_rows(self.spark, table.ddl)
 
+    def answers(self, *endpoints: str) -> DataFrame:
+        """The answers of some endpoints. In a landing, the folders of the others are not read."""
+        landing = Landing(self.spark, self.location)
+        rows = landing.answers(*endpoints) if landing.has(schemas.RESPONSES) else self.responses
+        return rows.where(F.col("endpoint").isin(*endpoints))
+
     def stream(self, table: Table) -> DataFrame:
         """Read landed files or `<table>.parquet` as a stream. Files must never be rewritten."""
         landing = Landing(self.spark, self.location)

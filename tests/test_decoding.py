@@ -4,9 +4,11 @@ import json
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import PySparkException
 
 from playledger.operators import decoding
 from playledger.schemas import INPUTS, RESPONSES
+from tests.awkward_tables import awkward_tables
 from tests.builders import account, day, frame
 from tests.comparison import rows_of
 
@@ -137,6 +139,51 @@ def test_inventories_need_status_200_and_are_not_capped(check):
     check(decoding.value_inventories, "inventory", ["usable", "inventory_value"], cases)
 
 
+def test_extra_keys_beyond_the_limits_of_the_variant_parser_do_not_matter(check):
+    def level(extra):
+        return '{"x": %s, "response": {"player_level": 7}}' % extra
+
+    def nested(depth, core='"]"'):
+        return '[{"a":' * depth + core + "}]" * depth
+
+    valid = ['1, "x": 2', f'"{"p" * 21_000_000}"', "9" * 5000, nested(501), nested(50_000)]
+    broken = ["NaN", nested(50_000, "nul"), nested(50_000)[:-2], "1" + nested(50_000), "01"]
+    cases = [(200, level(extra), 7) for extra in valid] + [(200, level(x), 10) for x in broken]
+    cases += [
+        (200, '{"response": {"player_level": 1, "player_level": 7}}', 7),
+        (200, level(1) + ',"playledger: end of body ✓"]', 10),
+    ]
+    check(decoding.decode_levels, "level", ["account_level"], cases)
+
+
+def test_an_inventory_larger_than_a_variant_is_counted(check):
+    body = '{"assets": [%s]}' % ",".join(['{"assetid": "%s"}' % ("1" * 1000)] * 140_000)
+    check(decoding.value_inventories, "inventory", ["asset_count"], [(200, body, 140_000)])
+
+
+def test_a_value_that_counts_but_is_too_large_stops_the_job(check):
+    body = {"response": {"players": [{"personaname": "n" * 21_000_000}]}}
+    with pytest.raises(PySparkException, match="too large to decode"):
+        check(decoding.decode_players, "player", ["outcome"], [(200, body, "found")])
+
+
+def test_the_second_parser_decodes_like_the_first(spark):
+    def decoded(responses):
+        inputs, answers = frame(spark, INPUTS, tables[INPUTS]), frame(spark, RESPONSES, responses)
+        lists = decoding.latest_game_lists(
+            answers, game_name="string", playtime_forever="int", playtime_2weeks="bigint"
+        )
+        return rows_of(decoding.build_observations(inputs, answers)), rows_of(lists)
+
+    def with_repeated_key(body):
+        is_object = body and body.startswith("{") and '"' in body
+        return '{"x": 1, "x": 2,' + body[1:] if is_object else body
+
+    tables = awkward_tables(seed=7)
+    refused = [row | {"body": with_repeated_key(row["body"])} for row in tables[RESPONSES]]
+    assert decoded(refused) == decoded(tables[RESPONSES])
+
+
 def test_prices_are_parameters(spark):
     responses = frame(spark, RESPONSES, [answer(0, "inventory", {"assets": [{}] * 3})])
     observed = decoding.build_observations(
@@ -181,10 +228,8 @@ def test_observations_fail_with_the_first_error_that_applies(spark):
 def test_listed_games_keep_their_places_and_null_what_has_the_wrong_type(spark):
     games = [{"appid": 2**40, "name": 'a "é"', "playtime_forever": 2**31}, None, {"appid": "3"}]
     responses = frame(spark, RESPONSES, [answer(0, "games", {"response": {"games": games}})])
-    listed = decoding.listed_games(
-        responses.select("body"), game_name="string", playtime_forever="int"
-    )
-    assert rows_of(listed) == [
+    lists = decoding.game_lists(responses.select("body"), game_name="string", playtime_forever="int")
+    assert rows_of(decoding.listed_games(lists)) == [
         (1, 2**40, 'a "é"', None),
         (2, None, None, None),
         (3, None, None, None),
