@@ -56,16 +56,24 @@ class Windows(NamedTuple):
         start = borders[text] + number * stride
         return cls(text, start, start + overlap * (number > 0), borders[text + 1])
 
-    def batches(self, size: int, order: np.ndarray | None = None) -> Iterator[Windows]:
-        """The windows in groups of `size`, in the given `order` or as they are."""
-        order = np.arange(len(self.text)) if order is None else order
-        for first in range(0, len(order), size):
-            yield Windows(*(field[order[first : first + size]] for field in self))
-
-    def places(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """The place of each token of each window, and whether the window scores it."""
+    def shuffled(self, random: np.random.Generator) -> Windows:
+        """The windows in a random order."""
+        order = random.permutation(len(self.text))
+        return Windows(*(field[order] for field in self))
+
+    def batches(self, size: int) -> Iterator[Windows]:
+        """The windows in groups of `size`."""
+        for first in range(0, len(self.text), size):
+            yield Windows(*(field[first : first + size] for field in self))
+
+    def tokens(self, ids: np.ndarray, size: int) -> np.ndarray:
+        """For each window, the token before it and its own. The texts lie in a ring."""
+        return ids.take(self.start[:, None] + np.arange(-1, size), mode="wrap")
+
+    def scored(self, size: int) -> np.ndarray:
+        """For each token of each window, whether the window scores it."""
         places = self.start[:, None] + np.arange(size)
-        return places, (places >= self.scored_from[:, None]) & (places < self.end[:, None])
+        return (places >= self.scored_from[:, None]) & (places < self.end[:, None])
 
 
 class Network:
@@ -75,31 +83,32 @@ class Network:
         self.shape = shape
         self.parameters = np.array(parameters, np.float32)
         self._weights = _views(shape, self.parameters)
+        self._gradient = np.zeros_like(self.parameters)
+        self._slopes = _views(shape, self._gradient)
         self._causal = np.tri(shape.window, dtype=np.float32)
         self._embedding_cells = np.arange(self._weights.embedding.size).reshape(-1, shape.width)
 
     def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """For each place, the log10 probability of its target class after the inputs up to it."""
         *_, odds = self._forward(inputs)
-        chosen = odds[targets.ravel(), np.arange(targets.size)]
-        return np.log10(chosen / odds.sum(axis=0)).reshape(targets.shape)
+        return np.log10(odds.take(_cells(targets)) / odds.sum(axis=0)).reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
-        """The gradient of the mean cross-entropy of the `scored` places."""
-        weights, flat = self._weights, np.zeros_like(self.parameters)
-        slopes, width = _views(self.shape, flat), self.shape.width
+        """The gradient of the mean cross-entropy of the `scored` places, until the next call."""
+        weights, slopes, width = self._weights, self._slopes, self.shape.width
         states, queries, attention, mixed, hidden, d_logits = self._forward(inputs)
 
         share = scored.ravel() / np.float32(np.count_nonzero(scored))
         d_logits *= share / d_logits.sum(axis=0)
-        d_logits[targets.ravel(), np.arange(targets.size)] -= share
+        np.subtract.at(d_logits.ravel(), _cells(targets), share)
         slopes.output[:] = d_logits @ hidden
         slopes.bias[:] = d_logits.sum(axis=1, keepdims=True)
 
         d_hidden = d_logits.T @ weights.output
         slopes.value[:] = mixed.T @ d_hidden
         d_mixed = (d_hidden @ weights.value.T).reshape(states.shape)
-        d_scores = (d_mixed @ states.mT) * attention
+        d_scores = d_mixed @ states.mT
+        d_scores *= attention
         d_scores -= attention * _row_sums(d_scores)
         d_queries = (d_scores @ states).reshape(-1, width)
         slopes.query[:] = states.reshape(-1, width).T @ d_queries
@@ -109,8 +118,9 @@ class Network:
         d_states += d_scores.mT @ queries
         slopes.position[:] = d_states.sum(axis=0)
         cells = self._embedding_cells.take(inputs, axis=0)
+        slopes.embedding.fill(0)
         np.add.at(slopes.embedding.ravel(), cells.ravel(), d_states.ravel())
-        return flat
+        return self._gradient
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
         weights, width = self._weights, self.shape.width
@@ -148,6 +158,11 @@ def exponential(logits: np.ndarray) -> np.ndarray:
     return logits.astype(np.int32).view(np.float32)
 
 
+def _cells(targets: np.ndarray) -> np.ndarray:
+    """Where each place's target lies in a flattened array of classes by places."""
+    return targets.ravel() * targets.size + np.arange(targets.size)
+
+
 def _row_sums(squares: np.ndarray) -> np.ndarray:
     # NumPy sums short rows far slower than it multiplies them by ones.
     size = squares.shape[-1]

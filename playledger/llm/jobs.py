@@ -17,7 +17,7 @@ from playledger.llm import (
     simhash,
     url_filters,
 )
-from playledger.llm.rank_files import read_ranks
+from playledger.llm.rank_files import MULTILINGUAL_FILE, read_ranks
 from playledger.llm.rule_ensemble import RuleEnsemble
 from playledger.llm.tables import literal_table, read_documents, read_table
 from playledger.llm.texts import utf8_bytes
@@ -50,8 +50,8 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_language_model(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
     """Each document's log10 probability under word counts and under a self-attention model."""
-    docs = read_documents(spark, folder)
-    return lm_scoring.score_corpus(docs, is_held_out(LANGUAGE_MODEL_FOLDS), read_ranks(ranks_file))
+    docs, ranks = read_documents(spark, folder), read_ranks(ranks_file, MULTILINGUAL_FILE)
+    return lm_scoring.score_corpus(docs, is_held_out(LANGUAGE_MODEL_FOLDS), ranks)
 
 
 def tokenize_documents(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:

@@ -1,9 +1,10 @@
 """Training a causal self-attention language model on a corpus, and scoring texts with it.
 
-Training visits every token of every training text once. It runs in a few phases, each over its own
-share of the texts: all tasks start from the same parameters and take optimizer steps on their
-partition, and Spark averages what they reach (McMahan et al., 2017). Only things of the model's
-own size are collected, and no text is shuffled.
+The corpus is spelled in subword ids once, into a table in shared storage. Training then visits every
+token of every training text. It runs in a few phases, each over its own share of the texts: all
+tasks start from the same parameters and take optimizer steps on their partition, and Spark averages
+what they reach (McMahan et al., 2017). Only things of the model's own size are collected, and no
+text is shuffled.
 """
 
 from __future__ import annotations
@@ -19,15 +20,16 @@ from pyspark.sql import functions as F
 
 from playledger.llm.attention import Network, Shape, Windows, initial_parameters
 from playledger.llm.texts import valid_text
-from playledger.llm.unigrams import count_words, score_unigrams
+from playledger.llm.unigrams import TALLY, count_words, tally_words, with_base_scores
 from playledger.llm.word_batches import Subwords, split_words
+from playledger.scratch import materialize
 
 # For each phase of training, its parts of the texts and its learning rate.
 SCHEDULE = ((1, 0.03), (7, 0.008))
 # The least context, in tokens, that a scoring window gives the first token that it scores.
 OVERLAP = 4
 
-_BATCH_WINDOWS = 256
+_BATCH_WINDOWS = 512
 # A small partition is cut into smaller batches, so that it still gives about so many steps.
 _LEAST_STEPS = 100
 _MEMORY = 0.98
@@ -47,27 +49,21 @@ class LanguageModel:
     log10_in_class: np.ndarray
     parameters: np.ndarray
 
-    def log10_probabilities(self, texts: pa.Array, overlap: int) -> np.ndarray:
-        """The log10 probability of the subwords of each whole text, its end included."""
-        network, scores = Network(self.shape, self.parameters), []
-        for ids, borders in map(self.subwords.of_texts, split_words(texts)):
-            totals = np.add.reduceat(self.log10_in_class[ids], borders[:-1])
-            for windows in Windows.over(borders, self.shape.window, overlap).batches(_BATCH_WINDOWS):
-                inputs, targets, scored = self.examples(ids, windows)
-                logs = network.log10_probabilities(inputs, targets) * scored
-                np.add.at(totals, windows.text, logs.sum(axis=1, dtype=np.float64))
-            scores.append(totals)
-        return np.concatenate(scores)
-
-    def examples(self, ids: np.ndarray, windows: Windows) -> tuple[np.ndarray, ...]:
-        """The network's inputs and targets for the windows, and which places they score.
-
-        The input for a token is the one before it. Texts lie in a ring, so that is an end token
-        for the first of each text.
-        """
-        places, scored = windows.places(self.shape.window)
-        previous, current = ids.take(places - 1, mode="wrap"), ids.take(places, mode="wrap")
-        return self.embedding_of.take(previous), self.class_of.take(current), scored
+    def log10_probabilities(self, packed: pa.Array, overlap: int) -> np.ndarray:
+        """The log10 probability of all subwords of each packed text, its end included."""
+        network, size = Network(self.shape, self.parameters), self.shape.window
+        ids, borders = self.subwords.unpack(packed)
+        totals = np.zeros(len(packed))
+        for windows in Windows.over(borders, size, overlap).batches(_BATCH_WINDOWS):
+            tokens = windows.tokens(ids, size)
+            logs = self.log10_in_class.take(tokens[:, 1:])
+            logs += network.log10_probabilities(*self.examples(tokens))
+            np.add.at(totals, windows.text, (logs * windows.scored(size)) @ np.ones(size))
+        return totals
+
+    def examples(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The network's inputs and targets. A text's first input is the end token before it."""
+        return self.embedding_of.take(tokens[:, :-1]), self.class_of.take(tokens[:, 1:])
 
 
 def score_corpus(
@@ -75,16 +71,20 @@ def score_corpus(
 ) -> DataFrame:
     """Learn from the rows where `held_out` is false, then score the whole text of every row.
 
-    Returns `doc_id`, `held_out`, the columns of `score_unigrams`, the number of `train_tokens` and
-    the attention model's log10 probability as `score`. A null text is empty, and so has only its
-    end token. Repeated rows count and are returned each time; other columns are ignored. Without
-    training rows, all tokens are equally likely.
+    Returns `doc_id`, `held_out`, the word counts and `base_score` of the unigram model, and the
+    attention model's log10 probability as `score`. A null text is empty, and so has only its end
+    token. Repeated rows count and are returned each time; other columns are ignored. Without
+    training rows, all tokens are about equally likely.
     """
-    training = docs.where(~held_out)
-    unigrams = count_words(training)
-    model = train(training, unigrams.counts, ranks, shape)
-    kept = "doc_id", held_out.alias("held_out"), log10_probability("text", model).alias("score")
-    return score_unigrams(docs, unigrams, *kept).select(
+    subwords, unigrams = Subwords(ranks), count_words(docs.where(~held_out))
+    reading = _tally_and_spell(unigrams.frequent, subwords).alias("reading")
+    read = docs.select("doc_id", held_out.alias("held_out"), reading)
+    serial = F.monotonically_increasing_id().alias("serial")
+    corpus = materialize(read.select(serial, "doc_id", "held_out", "reading.*"))
+
+    model = train(corpus.where(~F.col("held_out")), unigrams.counts, subwords, shape)
+    scored = corpus.withColumn("score", log10_probability("subword_ids", model))
+    return with_base_scores(scored, unigrams).select(
         "doc_id",
         "held_out",
         "n_tokens",
@@ -95,26 +95,35 @@ def score_corpus(
     )
 
 
+def subword_ids(text: Column | str, subwords: Subwords) -> Column:
+    """The whole text as the packed ids that the model reads; a null text is empty."""
+
+    @F.arrow_udf("binary")
+    def spell(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([subwords.pack(words) for words in split_words(texts)])
+
+    return spell(valid_text(text))
+
+
 def train(
-    docs: DataFrame,
+    corpus: DataFrame,
     word_counts: DataFrame,
-    ranks: Mapping[bytes, int],
+    subwords: Subwords,
     shape: Shape = Shape(),
     schedule: Sequence[tuple[int, float]] = SCHEDULE,
     seed: int = 0,
 ) -> LanguageModel:
-    """Train on all of `docs`, whose `word_counts` come from `count_words`.
+    """Train on the `subword_ids` of every `doc_id` in `corpus`, given its `word_counts`.
 
     The result depends a little on how the rows are partitioned.
     """
-    subwords = Subwords(ranks)
     counts = _sum_vectors(word_counts, partial(_count_subwords, subwords), subwords.size)
     model = _untrained(subwords, counts, shape, seed)
 
     lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(sum(parts for parts, _ in schedule)))
     done = 0
     for parts, rate in schedule:
-        texts = docs.where(lot.between(done, done + parts - 1)).select(valid_text("text"))
+        texts = corpus.where(lot.between(done, done + parts - 1)).select("subword_ids")
         sums = _sum_vectors(texts, partial(_descend, model, rate, seed), len(model.parameters) + 1)
         if sums[-1]:
             model = replace(model, parameters=sums[:-1] / sums[-1])
@@ -122,16 +131,30 @@ def train(
     return model
 
 
-def log10_probability(text: Column | str, model: LanguageModel, overlap: int = OVERLAP) -> Column:
-    """The model's log10 probability of the whole text; a null text is empty."""
+def log10_probability(ids: Column | str, model: LanguageModel, overlap: int = OVERLAP) -> Column:
+    """The model's log10 probability of a whole text, given as `subword_ids`."""
     if not 0 <= overlap < model.shape.window:
         raise ValueError("the overlap must be shorter than the window")
 
     @F.arrow_udf("double")
-    def score_texts(texts: pa.Array) -> pa.Array:
-        return pa.array(model.log10_probabilities(texts, overlap))
+    def score_texts(packed: pa.Array) -> pa.Array:
+        return pa.array(model.log10_probabilities(packed, overlap))
+
+    return score_texts(ids)
+
+
+def _tally_and_spell(frequent: pa.Table, subwords: Subwords) -> Column:
+    """The unigram tally and the `subword_ids` of `text`, from one split into words."""
+
+    @F.arrow_udf(f"{TALLY}, subword_ids binary")
+    def read_texts(texts: pa.Array) -> pa.Array:
+        chunks = (
+            tally_words(words, frequent).append_column("subword_ids", subwords.pack(words))
+            for words in split_words(texts)
+        )
+        return pa.concat_arrays([chunk.to_struct_array() for chunk in chunks])
 
-    return score_texts(valid_text(text))
+    return read_texts(valid_text("text"))
 
 
 def _untrained(subwords: Subwords, counts: np.ndarray, shape: Shape, seed: int) -> LanguageModel:
@@ -171,20 +194,21 @@ def _descend(
 ) -> np.ndarray:
     """Run RMSProp over a partition. Returns the parameters times its tokens, then its tokens."""
     network, random = Network(model.shape, model.parameters), np.random.default_rng(seed)
+    size = model.shape.window
     squares, steps, tokens = np.zeros_like(network.parameters), 0, 0
     for batch in batches:
-        for ids, borders in map(model.subwords.of_texts, split_words(batch.column(0))):
-            windows = Windows.over(borders, model.shape.window, overlap=0)
-            order = random.permutation(len(windows.text))
-            for picked in windows.batches(min(_BATCH_WINDOWS, len(order) // _LEAST_STEPS + 4), order):
-                gradient = network.gradient(*model.examples(ids, picked))
-                steps += 1
-                # The floor also keeps the squares of unused embeddings from becoming denormal.
-                squares *= _MEMORY
-                squares += gradient * gradient + 1e-10
-                scale = rate * ((1 - _MEMORY**steps) / (1 - _MEMORY)) ** 0.5
-                network.parameters -= scale * gradient / np.sqrt(squares)
-            tokens += len(ids)
+        ids, borders = model.subwords.unpack(batch["subword_ids"])
+        windows = Windows.over(borders, size, overlap=0).shuffled(random)
+        for picked in windows.batches(min(_BATCH_WINDOWS, len(windows.text) // _LEAST_STEPS + 4)):
+            inputs, targets = model.examples(picked.tokens(ids, size))
+            gradient = network.gradient(inputs, targets, picked.scored(size))
+            steps += 1
+            # The floor also keeps the squares of unused embeddings from becoming denormal.
+            squares *= _MEMORY
+            squares += gradient * gradient + 1e-10
+            gradient *= rate * ((1 - _MEMORY**steps) / (1 - _MEMORY)) ** 0.5
+            network.parameters -= gradient / np.sqrt(squares)
+        tokens += len(ids)
     return np.append(network.parameters.astype(np.float64), 1) * tokens
 
 

@@ -6,15 +6,16 @@ import base64
 import os
 from pathlib import Path
 
-DEFAULT_FILE = "byte_bpe_50k.tiktoken"
+ENGLISH_FILE = "byte_bpe_50k.tiktoken"
+MULTILINGUAL_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
-def read_ranks(path: str | None = None) -> dict[bytes, int]:
+def read_ranks(path: str | None = None, default: str = ENGLISH_FILE) -> dict[bytes, int]:
     """Each token with its rank, which is also its id.
 
-    `path` is a file on the submitting machine, by default `DEFAULT_FILE` in `$TOKENIZER_DIR`.
+    `path` is a file on the submitting machine. Without one, it is `default` in `$TOKENIZER_DIR`.
     """
-    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+    file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], default)
     entries = (line.split(b" ") for line in file.read_bytes().splitlines() if line)
     ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
     if not all(bytes([byte]) in ranks for byte in range(256)):

@@ -14,7 +14,7 @@ from itertools import accumulate
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.llm.texts import valid_text
@@ -25,7 +25,7 @@ from playledger.scratch import materialize
 FREQUENT_WORDS = 2**18
 _FREQUENT_WORD_BYTES = 64
 
-_TALLY = "n_tokens long, n_known long, log_counts double, rare_words array<string>"
+TALLY = "n_tokens long, n_known long, log_counts double, rare_words array<string>"
 
 
 @dataclass(frozen=True)
@@ -60,29 +60,42 @@ def count_words(docs: DataFrame, frequent_words: int = FREQUENT_WORDS) -> Unigra
     )
 
 
-def score_unigrams(docs: DataFrame, model: UnigramModel, *keep: Column | str) -> DataFrame:
-    """The columns `keep` of every row, then `n_tokens`, `n_known` and `base_score`.
+def tally_words(words: Words, frequent: pa.Table) -> pa.RecordBatch:
+    """The `TALLY` of each text: what its frequent tokens add to the score, and its other tokens."""
+    found = pc.index_in(words.distinct, value_set=frequent["word"])
+    counts = frequent["count"].take(found).fill_null(0).to_numpy()
+    log_counts = np.log10(counts + 1)[words.places]
+    rare = np.flatnonzero(log_counts == 0)
+    rare_borders = np.searchsorted(rare, words.borders).astype(np.int32)
+    n_tokens = np.diff(words.borders).astype(np.int64)
+    return pa.record_batch(
+        {
+            "n_tokens": n_tokens,
+            "n_known": n_tokens - np.diff(rare_borders),
+            "log_counts": np.add.reduceat(log_counts, words.borders[:-1]),
+            "rare_words": pa.ListArray.from_arrays(
+                rare_borders, words.distinct.take(words.places[rare])
+            ),
+        }
+    )
+
+
+def with_base_scores(tallies: DataFrame, model: UnigramModel) -> DataFrame:
+    """Complete `n_known` and add `base_score` to rows with a `TALLY` and a unique `serial`.
 
     The score sums log10((c + 1) / (N + V + 1)) over the tokens of the text, where the model has
     counted a token c times among N tokens, V of them distinct. Known tokens have c > 0.
     """
-    tallied = docs.select(F.struct(*keep).alias("kept"), _tally(model.frequent).alias("tally"))
-    rows = materialize(
-        tallied.select(F.monotonically_increasing_id().alias("row"), "kept", "tally.*")
-    )
     rare = (
-        rows.select("row", F.explode("rare_words").alias("word"))
+        tallies.select("serial", F.explode("rare_words").alias("word"))
         .join(model.counts, "word")
-        .groupBy("row")
+        .groupBy("serial")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(F.col("count") + 1)).alias("rare_log"))
     )
     log_total = math.log10(model.tokens + model.distinct_tokens + 1)
     score = F.col("log_counts") + F.zeroifnull("rare_log") - F.col("n_tokens") * log_total
-    return rows.join(rare, "row", "left").select(
-        "kept.*",
-        "n_tokens",
-        (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
-        score.alias("base_score"),
+    return tallies.join(rare, "serial", "left").withColumns(
+        {"n_known": F.col("n_known") + F.zeroifnull("rare_known"), "base_score": score}
     )
 
 
@@ -90,30 +103,3 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for words in split_words(batch.column(0)):
             yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.places)})
-
-
-def _tally(frequent: pa.Table) -> Column:
-    @F.arrow_udf(_TALLY)
-    def tally_words(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([_tally_chunk(words, frequent) for words in split_words(texts)])
-
-    return tally_words(valid_text("text"))
-
-
-def _tally_chunk(words: Words, frequent: pa.Table) -> pa.StructArray:
-    """Per text, what its frequent tokens add to the score, and the list of its other tokens."""
-    found = pc.index_in(words.distinct, value_set=frequent["word"])
-    counts = frequent["count"].take(found).fill_null(0).to_numpy()
-    log_counts = np.log10(counts + 1)[words.places]
-    rare = np.flatnonzero(log_counts == 0)
-    rare_borders = np.searchsorted(rare, words.borders).astype(np.int32)
-    n_tokens = np.diff(words.borders).astype(np.int64)
-    fields = {
-        "n_tokens": n_tokens,
-        "n_known": n_tokens - np.diff(rare_borders),
-        "log_counts": np.add.reduceat(log_counts, words.borders[:-1]),
-        "rare_words": pa.ListArray.from_arrays(
-            rare_borders, words.distinct.take(words.places[rare])
-        ),
-    }
-    return pa.record_batch(fields).to_struct_array()

@@ -52,22 +52,32 @@ class Subwords:
         )
         self.end_id = max(ranks.values()) + 1
         self.size = self.end_id + 1
+        self._id_type = np.dtype("<u2" if self.size <= 2**16 else "<u4")
         self.opens_word = np.zeros(self.size, bool)
         self.opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
     def of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all `words` in a row, and the borders between the words."""
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
-        ids = self._encoding.encode_to_numpy(f" {joined}", disallowed_special=()).astype(np.int32)
+        ids = self._encoding.encode_to_numpy(f" {joined}", disallowed_special=())
+        ids = ids.astype(self._id_type)
         starts = np.flatnonzero(self.opens_word[ids])
         ids[starts[pc.binary_length(words).to_numpy() == 0]] = self.end_id
         return ids, np.append(starts, len(ids)).astype(np.int32)
 
-    def of_texts(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts in a row, and the borders between the texts."""
+    def pack(self, words: Words) -> pa.Array:
+        """The ids of each text as bytes."""
         spellings, borders = self.of_words(words.distinct)
         lengths = np.diff(borders)[words.places]
         starts = np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)
         sources = np.repeat(borders[words.places] - starts[:-1], lengths)
         sources += np.arange(len(sources), dtype=np.int32)
-        return spellings[sources], starts[words.borders]
+        buffers = starts[words.borders] * self._id_type.itemsize, spellings.take(sources)
+        texts = len(words.borders) - 1
+        return pa.Array.from_buffers(pa.binary(), texts, [None, *map(pa.py_buffer, buffers)])
+
+    def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all packed texts in a row, and the borders between the texts."""
+        sizes = pc.binary_length(packed).to_numpy() // self._id_type.itemsize
+        ids = np.frombuffer(b"".join(text.as_buffer() for text in packed), self._id_type)
+        return ids, np.cumulative_sum(sizes, include_initial=True)

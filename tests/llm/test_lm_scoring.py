@@ -5,11 +5,11 @@ import re
 import zlib
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from playledger.llm import attention, jobs, lm_scoring, unigrams, word_batches
 from playledger.llm.attention import Network, Shape, Windows
@@ -52,12 +52,22 @@ def random_network(shape=TINY):
     return Network(shape, np.random.default_rng(1).normal(0, 0.5, size))
 
 
+def trained(docs, ranks, **options):
+    subwords = word_batches.Subwords(ranks)
+    corpus = docs.withColumn("subword_ids", lm_scoring.subword_ids("text", subwords))
+    return lm_scoring.train(corpus, unigrams.count_words(docs).counts, subwords, **options)
+
+
+def packed(model, texts):
+    chunks = word_batches.split_words(pa.array(texts))
+    return pa.concat_arrays([model.subwords.pack(words) for words in chunks])
+
+
 @pytest.fixture(scope="module")
 def sample(spark, ranks):
     """A model of the sample documents, and the texts that it has not seen."""
     docs = read_table(spark, data_dir("sf0.01"), "documents").repartition(4)
-    training = docs.where(~jobs.is_held_out(7))
-    model = lm_scoring.train(training, unigrams.count_words(training).counts, ranks)
+    model = trained(docs.where(~jobs.is_held_out(7)), ranks)
     return model, [text for text, in rows_of(docs.where(jobs.is_held_out(7)), "text")]
 
 
@@ -73,21 +83,20 @@ def test_odd_and_empty_tables_are_scored(spark, ranks, docs):
     assert_base_scores(rows_of(scored), docs)
 
 
-def test_words_beyond_the_frequent_ones_are_joined_exactly(spark):
-    docs = frame(spark, [(at, prose(at, 200)) for at in range(20)])
-    training, results = docs.where("doc_id < 15"), []
-    for bound in (0, 30, 10**6):
-        model = unigrams.count_words(training, frequent_words=bound)
-        assert len(model.frequent) <= bound
-        results.append(np.array(rows_of(unigrams.score_unigrams(docs, model, "doc_id"))))
-    assert np.allclose(results[0], results[2]) and np.allclose(results[1], results[2])
+@pytest.mark.parametrize("bound", [0, 30])
+def test_words_beyond_the_frequent_ones_are_joined_exactly(spark, ranks, monkeypatch, bound):
+    docs = [(at, prose(at, 200)) for at in range(20)]
+    monkeypatch.setattr(lm_scoring, "count_words", partial(unigrams.count_words, frequent_words=bound))
+    assert len(lm_scoring.count_words(frame(spark, docs)).frequent) <= bound
+    scored = lm_scoring.score_corpus(frame(spark, docs), jobs.is_held_out(7), ranks)
+    assert_base_scores(rows_of(scored), docs)
 
 
 @pytest.mark.parametrize("overlap", [0, 2, 5])
 def test_windows_score_each_token_once_and_with_context(overlap):
     borders = np.cumsum([0, *range(1, 30)])
     windows = Windows.over(borders, 6, overlap)
-    places, scored = windows.places(6)
+    places, scored = windows.tokens(np.arange(1000), 6)[:, 1:], windows.scored(6)
     assert places[scored].tolist() == list(range(borders[-1]))
     context, available = places - windows.start[:, None], places - borders[windows.text][:, None]
     assert (context >= np.minimum(overlap, available))[scored].all()
@@ -123,19 +132,19 @@ def test_the_fast_exponential_stays_close():
 def test_a_text_scores_the_same_in_any_company(sample, monkeypatch):
     model, texts = sample
     texts = ["", *texts[:20], ""]
-    together = model.log10_probabilities(pa.array(texts), overlap=4)
-    alone = [model.log10_probabilities(pa.array([text]), overlap=4)[0] for text in texts]
+    together = model.log10_probabilities(packed(model, texts), overlap=4)
+    alone = [model.log10_probabilities(packed(model, [text]), overlap=4)[0] for text in texts]
     monkeypatch.setattr(word_batches, "_CHUNK_BYTES", 5000)
     assert np.allclose(together, alone)
-    assert np.allclose(together, model.log10_probabilities(pa.array(texts), overlap=4))
+    assert np.allclose(together, model.log10_probabilities(packed(model, texts), overlap=4))
 
 
 def test_training_makes_held_out_text_likelier_than_subword_counts_do(sample):
     model, texts = sample
-    ids = np.concatenate([model.subwords.of_texts(w)[0] for w in word_batches.split_words(pa.array(texts))])
+    ids, _ = model.subwords.unpack(packed(model, texts))
     shares = np.bincount(model.class_of[ids], minlength=model.shape.classes) / len(ids)
     untrained = replace(model, parameters=attention.initial_parameters(model.shape, shares, seed=0))
-    before, after = (m.log10_probabilities(pa.array(texts), 4).sum() for m in (untrained, model))
+    before, after = (m.log10_probabilities(packed(model, texts), 4).sum() for m in (untrained, model))
     assert after > 0.93 * before
     assert np.allclose(np.bincount(model.class_of, 10**model.log10_in_class)[shares > 0], 1)
 
@@ -143,8 +152,9 @@ def test_training_makes_held_out_text_likelier_than_subword_counts_do(sample):
 def test_attention_learns_what_the_previous_token_cannot_tell(spark, ranks):
     draw, animals = np.random.default_rng(3), ["cat", "dog", "fox", "owl"]
     docs = frame(spark, [(at, f"{draw.choice(animals)} and " * 7) for at in range(6000)])
-    model = lm_scoring.train(docs, unigrams.count_words(docs).counts, ranks, schedule=[(1, 0.02)] * 3)
+    model = trained(docs, ranks, schedule=[(1, 0.02)] * 3)
     texts = frame(spark, [(1, "cat and " * 7), (2, "cat and dog and fox and owl and " + "cat and " * 3)])
-    scores = texts.select("doc_id", lm_scoring.log10_probability(F.col("text"), model))
+    ids = lm_scoring.subword_ids("text", model.subwords)
+    scores = texts.select("doc_id", lm_scoring.log10_probability(ids, model))
     (_, steady), (_, changing) = rows_of(scores)
     assert steady > changing + 3
