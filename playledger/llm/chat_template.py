@@ -55,7 +55,9 @@ class ChatTemplate:
 
     def masked_text(self, formatted: Column, spans: Column | str) -> Column:
         """All text under the loss mask, unescaped, with nothing in between."""
-        pieces = F.transform(spans, lambda span: formatted.substr(span["start"] + 1, span["length"]))
+        pieces = F.transform(
+            spans, lambda span: formatted.substr(span["start"] + 1, span["length"])
+        )
         return F.array_join(F.transform(pieces, lambda piece: self.unescape(piece)), "")
 
     @property

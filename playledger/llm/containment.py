@@ -63,9 +63,8 @@ def containment_join(sets: DataFrame, templates: Sequence[Set[int]], threshold:
         candidates.join(F.broadcast(wanted.drop("needed")), "template")
         .withColumn("shared", F.array_intersect("held", "wanted"))
         .where((F.size("shared") >= F.col("needed")) & (F.array_min("shared") == F.col("rank")))
-        .select(
-            "row.*", "template", (F.size("shared") / F.size("wanted")).alias("containment"), "shared"
-        )
+        .withColumn("containment", F.size("shared") / F.size("wanted"))
+        .select("row.*", "template", "containment", "shared")
     )
 
 

@@ -4,8 +4,8 @@ A *seed* is the hash of `min_match` consecutive words. The steps lose no match:
 
 1. A bitmap of fixed size marks the seeds of the benchmark. One pass over the corpus keeps of each
    document only its *excerpt*, the words under marked seeds. No text is shuffled.
-2. A join on seeds pairs excerpts with items. Each item leaves out its most widespread seeds, as many
-   as cannot reach the threshold by themselves, so that stock phrases pair nothing.
+2. A join on seeds pairs excerpts with items. Each item leaves out its most widespread seeds, as
+   many as cannot reach the threshold by themselves, so that stock phrases pair nothing.
 3. Greedy string tiling measures how much of the item each pair really covers.
 """
 
@@ -49,7 +49,9 @@ def find_leaks(
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
-    read_item = arrow_function(partial(_read_item, min_match), "words array<long>, seeds array<long>")
+    read_item = arrow_function(
+        partial(_read_item, min_match), "words array<long>, seeds array<long>"
+    )
     items = _numbered(benchmark, "item", F.col("item_id"), read_item(valid_text("text")))
     item_seeds = items.select("item", F.posexplode("seeds").alias("start", "seed"))
 

@@ -48,13 +48,17 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def score_language_model(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+def score_language_model(
+    spark: SparkSession, folder: str, ranks_file: str | None = None
+) -> DataFrame:
     """Each document's log10 probability under word counts and under a self-attention model."""
     docs, ranks = read_documents(spark, folder), read_ranks(ranks_file, MULTILINGUAL_FILE)
     return lm_scoring.score_corpus(docs, is_held_out(LANGUAGE_MODEL_FOLDS), ranks)
 
 
-def tokenize_documents(spark: SparkSession, folder: str, ranks_file: str | None = None) -> DataFrame:
+def tokenize_documents(
+    spark: SparkSession, folder: str, ranks_file: str | None = None
+) -> DataFrame:
     """Each document's number of BPE tokens, with digests of its ids and of what they decode to."""
     return tokens_with_digests(read_documents(spark, folder), ranks_file).drop("token_ids")
 

@@ -44,6 +44,9 @@ TEMPLATES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         "software and associated documentation files, to deal in the Software without restriction",
     ),
-    ("mpl-2", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
+    (
+        "mpl-2",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ),
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )

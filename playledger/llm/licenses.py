@@ -54,13 +54,15 @@ def scan_licenses(
         read.select(F.monotonically_increasing_id().alias("serial"), "doc_id", "reading.*")
     )
 
-    matches = containment_join(rows.select("serial", F.inline("blocks")), reader.templates, threshold)
+    blocks = rows.select("serial", F.inline("blocks"))
     label = F.lit([label for label, _ in templates]).cast("array<string>")[F.col("template")]
+    all_notices = F.sort_array(F.flatten(F.collect_list(F.transform("found", _notice))))
     notices = (
-        matches.groupBy("serial", "first_word", "n_words")
+        containment_join(blocks, reader.templates, threshold)
+        .groupBy("serial", "first_word", "n_words")
         .agg(F.collect_list(F.struct(label.alias("label"), "containment", "shared")).alias("found"))
         .groupBy("serial")
-        .agg(F.sort_array(F.flatten(F.collect_list(F.transform("found", _notice)))).alias("notices"))
+        .agg(all_notices.alias("notices"))
     )
     scanned = rows.join(notices, "serial", "left").select(
         "doc_id", "n_words", "phrases", F.coalesce("notices", F.array()).alias("notices")

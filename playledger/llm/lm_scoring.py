@@ -1,10 +1,10 @@
 """Training a causal self-attention language model on a corpus, and scoring texts with it.
 
-The corpus is spelled in subword ids once, into a table in shared storage. Training then visits every
-token of every training text. It runs in a few phases, each over its own share of the texts: all
-tasks start from the same parameters and take optimizer steps on their partition, and Spark averages
-what they reach (McMahan et al., 2017). Only things of the model's own size are collected, and no
-text is shuffled.
+The corpus is spelled in subword ids once, into a table in shared storage. Training then visits
+every token of every training text. It runs in a few phases, each over its own share of the texts:
+all tasks start from the same parameters and take optimizer steps on their partition, and Spark
+averages what they reach (McMahan et al., 2017). Only things of the model's own size are collected,
+and no text is shuffled.
 """
 
 from __future__ import annotations

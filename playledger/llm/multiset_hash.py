@@ -52,7 +52,8 @@ def revise(lanes: Column | str, text: Column | str, new_text: Column | str) -> C
         return F.when(~paragraph.eqNullSafe(other), paragraph)
 
     old, new = paragraphs(text), paragraphs(new_text)
-    return insert(delete(lanes, F.zip_with(old, new, unless_equal)), F.zip_with(new, old, unless_equal))
+    removed, added = F.zip_with(old, new, unless_equal), F.zip_with(new, old, unless_equal)
+    return insert(delete(lanes, removed), added)
 
 
 def likeness(one: Column, other: Column) -> Column:

@@ -43,7 +43,9 @@ def quality_score(text: Column | str, model: RuleEnsemble) -> Column:
     return model.probability(text_statistics(text))
 
 
-def score_documents(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD) -> DataFrame:
+def score_documents(
+    docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD
+) -> DataFrame:
     """Each row's `doc_id`, `score` and `predicted` label, which is 1 from `threshold` on.
 
     Repeated rows stay repeated, and other columns are ignored.
@@ -52,6 +54,8 @@ def score_documents(docs: DataFrame, model: RuleEnsemble, threshold: float = THR
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
-def drop_low_quality(docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: RuleEnsemble, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows, with all their columns, whose text scores at least `threshold`."""
     return docs.where(quality_score("text", model) >= threshold)

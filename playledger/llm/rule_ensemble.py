@@ -82,7 +82,7 @@ def fit_rules(
 ) -> RuleEnsemble:
     """Fit to one row of `values` for each label of 0 or 1.
 
-    If all labels are 0 the model is certain of 0. If none is, or there are none, it is certain of 1.
+    If all labels are equal the model is certain of that label, and without any labels of 1.
     """
     if labels.all() or not labels.any():
         return RuleEnsemble(tuple(features), _CERTAIN if labels.all() else -_CERTAIN, {})

@@ -55,12 +55,12 @@ def assign_shards(
     )
     # The first row of a bucket draws the permutation and the others read it, so this work is
     # spread over the same tasks as the rows.
-    in_bucket = Window.partitionBy("bucket").orderBy("lot").rowsBetween(Window.unboundedPreceding, 0)
-    drawn = F.when(F.col("rank") == 1, fisher_yates(F.col("rows"), F.xxhash64(F.lit(seed), "bucket")))
+    in_bucket = Window.partitionBy("bucket").orderBy("lot")
+    deck = fisher_yates(F.col("rows"), F.xxhash64(F.lit(seed), "bucket"))
     placed = (
         scattered.join(materialize(extents), "bucket")
         .withColumn("rank", F.row_number().over(in_bucket))
-        .withColumn("deck", F.first(drawn).over(in_bucket))
+        .withColumn("deck", F.first(F.when(F.col("rank") == 1, deck)).over(in_bucket))
         .select("row", (F.col("offset") + F.element_at("deck", F.col("rank"))).alias("place"))
     )
     shard, slot = (F.col("place") % shards).cast("int"), F.expr(f"place div {shards}")

@@ -16,14 +16,10 @@ from playledger.llm.texts import ascii_lower, or_empty
 from playledger.scratch import materialize
 
 # Patterns of hosts and of paths that rarely lead to text worth training on.
-UNWANTED_HOSTS = (
-    "ads", "adserver", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam",
-    "viagra", "xxx",
-)
-UNWANTED_PATHS = (
-    "/cart", "/checkout", "/login", "/signup", "/wp-admin", "/search?*q=", "replytocom=",
-    "sessionid=", ".apk", ".exe", ".torrent",
-)
+UNWANTED_HOSTS = "ads adserver adult bets betting casino pills poker porn spam viagra xxx".split()
+UNWANTED_PATHS = """
+    /cart /checkout /login /signup /wp-admin /search?*q= replytocom= sessionid= .apk .exe .torrent
+""".split()
 
 _URL_PARTS = r"(?s)://([^/?#]*)(([^?#]*).*)"
 _TOKEN = "[a-z0-9]+"
@@ -65,7 +61,9 @@ def pattern_rules(rules: DataFrame) -> DataFrame:
     gap = F.when(F.col("part") == "host", "(?>[^/?#]*?").otherwise("(?>.*?")
     # Atomic groups take each stretch at its first place, so wildcards never backtrack.
     stretches = F.replace(_quoted("pattern"), F.lit(r"\*"), F.concat(F.lit(")"), gap))
-    expression = F.format_string(rf"(?is)\A%s%s{_TOKEN_BORDER}%s{_TOKEN_BORDER})", skip, gap, stretches)
+    expression = F.format_string(
+        rf"(?is)\A%s%s{_TOKEN_BORDER}%s{_TOKEN_BORDER})", skip, gap, stretches
+    )
     pattern = F.col("pattern")
     return _compiled(rules.where(pattern != ""), "pattern", pattern, expression, pattern)
 

@@ -17,16 +17,34 @@ EXCHANGE = [("user", "Hi"), ("assistant", "Hello")]
 LAYOUT_CASES = [
     ({"messages": [{"role": role, "content": text} for role, text in EXCHANGE]}, EXCHANGE),
     (
-        {"messages": [{"role": "user", "content": [{"text": "H"}, {"image": 1}, {"text": "i"}]}, {"role": "assistant", "content": "Hello"}]},
+        {
+            "messages": [
+                {"role": "user", "content": [{"text": "H"}, {"image": 1}, {"text": "i"}]},
+                {"role": "assistant", "content": "Hello"},
+            ]
+        },
         EXCHANGE,
     ),
     (
-        {"conversations": [{"from": "human", "value": "Hi"}, None, {"value": "Hello", "from": "gpt"}, {"from": "tool"}]},
+        {
+            "conversations": [
+                {"from": "human", "value": "Hi"},
+                None,
+                {"value": "Hello", "from": "gpt"},
+                {"from": "tool"},
+            ]
+        },
         [*EXCHANGE, ("tool", "")],
     ),
     ({"instruction": "Hi", "input": "", "output": "Hello", "text": "ignored"}, EXCHANGE),
-    ({"instruction": "Add", "input": "1, 2", "output": 3}, [("user", "Add\n\n1, 2"), ("assistant", "3")]),
-    ({"system": "Be brief", "prompt": "Hi", "completion": "Hello"}, [("system", "Be brief"), *EXCHANGE]),
+    (
+        {"instruction": "Add", "input": "1, 2", "output": 3},
+        [("user", "Add\n\n1, 2"), ("assistant", "3")],
+    ),
+    (
+        {"system": "Be brief", "prompt": "Hi", "completion": "Hello"},
+        [("system", "Be brief"), *EXCHANGE],
+    ),
     ({"prompt": "Hi", "response": "Hello", "meta": {"tags": [{"role": 1}]}}, EXCHANGE),
     ({"question": "Hi", "answer": "Hello"}, EXCHANGE),
     ({"role": None, "text": None}, [("", "")]),
@@ -49,11 +67,15 @@ def read_back(formatted, template):
 
 
 def test_each_layout_gives_its_turns(spark):
-    rows = [(at, 0, json.dumps(record, indent=at % 2)) for at, (record, _) in enumerate(LAYOUT_CASES)]
+    rows = [
+        (at, 0, json.dumps(record, indent=at % 2)) for at, (record, _) in enumerate(LAYOUT_CASES)
+    ]
     rows += [(90, 0, None), (91, 0, "{broken"), (92, 0, "[1]"), (93, 0, "")]
     turns = canonical_turns(with_clashes(frame(spark, rows, RECORDS)))
     assert rows_of(turns, "conv_id", "step", "role", "text") == [
-        (at, step, *turn) for at, (_, wanted) in enumerate(LAYOUT_CASES) for step, turn in enumerate(wanted)
+        (at, step, *turn) for at, (_, wanted) in enumerate(
+            LAYOUT_CASES
+        ) for step, turn in enumerate(wanted)
     ]
     assert "Python" not in physical_plan(format_conversations(turns))
 
@@ -66,7 +88,11 @@ def test_a_fingerprint_follows_the_paths_and_nothing_else(spark):
     ]
     census = schema_census(frame(spark, [(1, 0, record) for record in records], RECORDS))
     assert rows_of(census, "layout", "records", "paths") == [
-        ("messages", 2, ["$", "$.messages", "$.messages[]", "$.messages[].content", "$.messages[].role"]),
+        (
+            "messages",
+            2,
+            ["$", "$.messages", "$.messages[]", "$.messages[].content", "$.messages[].role"],
+        ),
         (None, 1, ["$", "$.messages", "$.messages.content", "$.messages.role"]),
     ]
 
@@ -89,17 +115,26 @@ def test_the_template_marks_turns_and_masks_answers(spark):
 @pytest.mark.parametrize("template", [ChatTemplate(), ChatTemplate("[$", "{*\n", "#end")])
 def test_texts_full_of_markers_read_back_exactly(spark, template):
     draw = random.Random(1)
-    pieces = [template.role_start, template.role_end, template.turn_end, *"\\\n<#$[é", "\\E", "turn>"]
+    pieces = [
+        template.role_start, template.role_end, template.turn_end, *"\\\n<#$[é", "\\E", "turn>"
+    ]
 
     def noise():
         return "".join(draw.choices(pieces, k=draw.randrange(6)))
 
-    chats = {at: [(draw.choice(["assistant", noise()]), noise()) for _ in range(at)] for at in range(1, 30)}
-    rows = [(at, place - 9, 0, *turn) for at, turns in chats.items() for place, turn in enumerate(turns)]
+    chats = {
+        at: [(draw.choice(["assistant", noise()]), noise()) for _ in range(at)]
+        for at in range(1, 30)
+    }
+    rows = [
+        (at, place - 9, 0, *turn) for at, turns in chats.items() for place, turn in enumerate(turns)
+    ]
     formatted = format_conversations(frame(spark, rows, TURNS), template, part_positions=4)
     assert formatted.where("conv_id = 29").count() == 8
     assert read_back(formatted, template) == {
-        at: (turns, "".join(text for role, text in turns if role == "assistant")) for at, turns in chats.items()
+        at: (
+            turns, "".join(text for role, text in turns if role == "assistant")
+        ) for at, turns in chats.items()
     }
 
 
@@ -114,8 +149,15 @@ def test_nulls_ties_and_repeats_have_a_fixed_order(spark):
         (None, 0, 0, "assistant", None),
     ]
     formatted = format_conversations(with_clashes(frame(spark, rows, TURNS)))
-    first = [("", ""), *(("user", text) for text in "aab"), ("assistant", "y" * 300_000), ("user", "last")]
-    assert read_back(formatted, ChatTemplate()) == {1: (first, "y" * 300_000), None: ([("assistant", "")], "")}
+    first = [
+        ("", ""),
+        *(("user", text) for text in "aab"),
+        ("assistant", "y" * 300_000),
+        ("user", "last"),
+    ]
+    assert read_back(formatted, ChatTemplate()) == {
+        1: (first, "y" * 300_000), None: ([("assistant", "")], "")
+    }
 
 
 def test_no_records_give_no_conversations(spark):

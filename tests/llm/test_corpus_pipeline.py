@@ -22,7 +22,9 @@ def write_tables(spark, folder, docs):
     labels = [(at, 1) for at, _ in CLEAN[:90]] + [(at, 0) for at, _ in JUNK[:30]]
     with_clashes(frame(spark, docs)).write.parquet(f"{folder}/documents.parquet")
     frame(spark, labels, "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
-    frame(spark, [(1, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    frame(spark, [(1, ITEM)], "item_id long, text string").write.parquet(
+        f"{folder}/benchmark.parquet"
+    )
     return str(folder)
 
 
@@ -36,7 +38,9 @@ def test_each_stage_removes_its_own_cases(spark, tmp_path):
         docs = kept
 
 
-@pytest.mark.parametrize("docs", [CLEAN + JUNK + COPIES + LEAKS + ODD_DOCUMENTS, []], ids=["odd", "none"])
+@pytest.mark.parametrize(
+    "docs", [CLEAN + JUNK + COPIES + LEAKS + ODD_DOCUMENTS, []], ids=["odd", "none"]
+)
 def test_a_run_ends_with_the_tokens_of_the_clean_documents(spark, tmp_path, docs):
     encoded = corpus_pipeline.run(spark, write_tables(spark, tmp_path, docs))
     assert rows_of(encoded.where("doc_id BETWEEN 100 AND 999"), "doc_id", "decoded_sha256") == [

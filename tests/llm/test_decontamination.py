@@ -26,7 +26,11 @@ def plain_tiles(item, text, min_length):
         return next(at for at, (a, b) in enumerate(pairs) if a is None or a != b)
 
     while True:
-        runs = ((-run(start, place), start, place) for start in range(len(item)) for place in range(len(text)))
+        runs = (
+            (-run(start, place), start, place)
+            for start in range(len(item))
+            for place in range(len(text))
+        )
         length, start, place = min(runs, default=(0, 0, 0))
         if -length < min_length:
             return tiles
@@ -35,7 +39,11 @@ def plain_tiles(item, text, min_length):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.integers(-1, 1), max_size=25), st.lists(st.integers(-1, 1), max_size=40), st.integers(1, 4))
+@given(
+    st.lists(st.integers(-1, 1), max_size=25),
+    st.lists(st.integers(-1, 1), max_size=40),
+    st.integers(1, 4),
+)
 def test_tiling_equals_the_cubic_search(item, text, min_length):
     tiles = greedy_tiles(np.array(item, np.int64), np.array(text, np.int64), min_length)
     assert tiles == plain_tiles(item, text, min_length)
@@ -52,14 +60,19 @@ def test_colliding_hashes_make_no_tile():
 def test_the_seed_join_loses_no_pair(spark, monkeypatch, bitmap_power):
     monkeypatch.setattr(decontamination, "MAX_BITMAP_POWER", bitmap_power)
     draw = random.Random(1)
-    docs, items = ([draw.choices("abcde", [8, 4, 2, 1, 1], k=draw.randrange(k)) for _ in range(n)] for k, n in [(30, 50), (16, 20)])
+    docs, items = (
+        [draw.choices("abcde", [8, 4, 2, 1, 1], k=draw.randrange(k)) for _ in range(n)]
+        for k, n in [(30, 50), (16, 20)]
+    )
     tables = [[(at, " ".join(words)) for at, words in enumerate(rows)] for rows in (docs, items)]
     leaks = find_leaks(frame(spark, tables[0]), frame(spark, tables[1], ITEMS), 3, 0.6)
     expected = [
         (doc_id, item_id, share, tiles)
         for doc_id, text in enumerate(docs)
         for item_id, item in enumerate(items)
-        if (tiles := plain_tiles(item, text, 3)) and (share := sum(t[2] for t in tiles) / len(item)) >= 0.6
+        if (tiles := plain_tiles(item, text, 3)) and (
+            share := sum(t[2] for t in tiles) / len(item)
+        ) >= 0.6
     ]
     found = rows_of(leaks, "doc_id", "item_id", "coverage", "tiles")
     assert len(expected) > 20
@@ -68,7 +81,9 @@ def test_the_seed_join_loses_no_pair(spark, monkeypatch, bitmap_power):
 
 def test_reordered_items_are_caught_and_stock_phrases_are_not(spark):
     stock, words = "Which of the following is true?", prose(50, 36).split()
-    items = [(1, f"{stock} {' '.join(words)}"), (2, f"{stock} {prose(51, 30)}"), (3, "One"), (None, None)]
+    items = [
+        (1, f"{stock} {' '.join(words)}"), (2, f"{stock} {prose(51, 30)}"), (3, "One"), (None, None)
+    ]
     reordered = " unrelated ".join(" ".join(words[at : at + 6]) for at in range(30, -1, -6))
     planted = [
         (20, f"{prose(52, 300)} “{items[0][1].upper()}” {prose(53, 300)}"),
@@ -96,7 +111,9 @@ def test_the_sample_documents_that_quote_an_item_are_flagged(spark):
 
     folder = data_dir("sf0.01")
     items = [text for _, text in spaced("benchmark", "item_id")]
-    expected = [(at, any(item in text for item in items)) for at, text in spaced("documents", "doc_id")]
+    expected = [
+        (at, any(item in text for item in items)) for at, text in spaced("documents", "doc_id")
+    ]
     assert any(quotes for _, quotes in expected)
     assert rows_of(jobs.flag_benchmark_leaks(spark, folder), "doc_id", "contaminated") == expected
 
@@ -104,4 +121,6 @@ def test_the_sample_documents_that_quote_an_item_are_flagged(spark):
 def test_empty_tables_leak_nothing(spark):
     docs, items = frame(spark, [(1, prose(1, 20))]), frame(spark, [(1, prose(1, 20))], ITEMS)
     assert find_leaks(docs.limit(0), items).isEmpty()
-    assert rows_of(flag_leaks(docs, find_leaks(docs, items.limit(0)))) == [(1, False, 0.0, None, None)]
+    assert rows_of(flag_leaks(docs, find_leaks(docs, items.limit(0)))) == [
+        (1, False, 0.0, None, None)
+    ]

@@ -30,17 +30,23 @@ def plain_base(doc_id, text):
         if words[at : at + phrase.count(" ") + 1] == phrase.split()
     ]
     starts, labels = [at for at, _ in found], ",".join(sorted({label for _, label in found}))
-    return doc_id, len(words), len(found), min(starts, default=None), max(starts, default=None), labels
+    return doc_id, len(words), len(found), min(starts, default=None), max(
+        starts, default=None
+    ), labels
 
 
-@pytest.mark.parametrize("rows", [None, ODD_DOCUMENTS + PHRASE_CASES, []], ids=["sample", "odd", "none"])
+@pytest.mark.parametrize(
+    "rows", [None, ODD_DOCUMENTS + PHRASE_CASES, []], ids=["sample", "odd", "none"]
+)
 def test_phrases_are_found_wherever_a_plain_search_finds_them(spark, tmp_path, rows):
     folder = data_dir("sf0.001") if rows is None else str(tmp_path)
     if rows is not None:
         with_clashes(frame(spark, rows)).write.parquet(f"{folder}/documents.parquet")
     docs = rows_of(read_table(spark, folder, "documents"), "doc_id", "text")
     scanned = rows_of(jobs.scan_licenses(spark, folder))
-    assert sorted((row[:6] for row in scanned), key=repr) == sorted((plain_base(*doc) for doc in docs), key=repr)
+    assert sorted((row[:6] for row in scanned), key=repr) == sorted(
+        (plain_base(*doc) for doc in docs), key=repr
+    )
     for *_, base_labels, labels, score in scanned:
         assert set(base_labels.split(",")) <= {"", *labels.split(",")}
         assert 0.9 <= score <= 1 if labels else score == 0
@@ -49,9 +55,13 @@ def test_phrases_are_found_wherever_a_plain_search_finds_them(spark, tmp_path, r
 @pytest.mark.parametrize("threshold", [0.3, 0.7, 1.0])
 def test_the_filters_lose_no_pair(spark, threshold):
     draw, weights = random.Random(1), [1 / (1 + token) for token in range(40)]
-    templates = [set(range(40)), set(), *({*draw.choices(range(40), weights, k=k)} for k in range(4, 24))]
+    templates = [
+        set(range(40)), set(), *({*draw.choices(range(40), weights, k=k)} for k in range(4, 24))
+    ]
     sets = [(at, list({*draw.choices(range(40), weights, k=at % 60)})) for at in range(300)]
-    matches = containment_join(frame(spark, sets, "id long, tokens array<int>"), templates, threshold)
+    matches = containment_join(
+        frame(spark, sets, "id long, tokens array<int>"), templates, threshold
+    )
     assert rows_of(matches, "id", "template", "containment") == [
         (at, number, share)
         for at, tokens in sets
@@ -70,7 +80,10 @@ def test_templates_find_reworded_and_wrapped_notices(spark):
         (f"{prose(1, 50)}\n{wrapped}\n{prose(2, 50)}", ["mit"]),
         ("Version 3 of the GNU General Public License applies.", ["gpl-3"]),
         ("GNU Lesser General Public License, version 3", ["lgpl-3"]),
-        ("Licensed under CC BY-NC 4.0.\r\nAll rights reserved.", ["all-rights-reserved", "cc-by-nc"]),
+        (
+            "Licensed under CC BY-NC 4.0.\r\nAll rights reserved.",
+            ["all-rights-reserved", "cc-by-nc"],
+        ),
         ("Licensed under CC BY-SA 4.0.\nLicensed under CC BY 4.0.", ["cc-by", "cc-by-sa"]),
         ("Released under the BSD License.", []),
         ("That is all.\nKnow your rights!\nThe seat is reserved.", []),

@@ -1,4 +1,4 @@
-"""The unigram base against plain counting, and the attention model by its laws and on held-out text."""
+"""The unigram base against plain counting, and the attention model by laws and held-out text."""
 
 import math
 import re
@@ -41,7 +41,9 @@ def assert_base_scores(scored, docs):
     def order(row):
         return row[0] is None, row[0], row[2], row[5]
 
-    for row, wanted in zip(sorted(scored, key=order), sorted(plain_base(docs), key=order), strict=True):
+    for row, wanted in zip(
+        sorted(scored, key=order), sorted(plain_base(docs), key=order), strict=True
+    ):
         assert row[:5] == wanted[:5]
         assert row[5] == pytest.approx(wanted[5], rel=1e-9, abs=1e-9)
         assert -math.inf < row[6] < 0
@@ -77,7 +79,9 @@ def test_the_sample_documents_get_the_scores_of_plain_counting(spark):
     assert_base_scores(rows_of(jobs.score_language_model(spark, folder)), docs)
 
 
-@pytest.mark.parametrize("docs", [ODD_DOCUMENTS, [], [(1, "only held out")]], ids=["odd", "none", "unseen"])
+@pytest.mark.parametrize(
+    "docs", [ODD_DOCUMENTS, [], [(1, "only held out")]], ids=["odd", "none", "unseen"]
+)
 def test_odd_and_empty_tables_are_scored(spark, ranks, docs):
     scored = lm_scoring.score_corpus(with_clashes(frame(spark, docs)), jobs.is_held_out(7), ranks)
     assert_base_scores(rows_of(scored), docs)
@@ -86,7 +90,9 @@ def test_odd_and_empty_tables_are_scored(spark, ranks, docs):
 @pytest.mark.parametrize("bound", [0, 30])
 def test_words_beyond_the_frequent_ones_are_joined_exactly(spark, ranks, monkeypatch, bound):
     docs = [(at, prose(at, 200)) for at in range(20)]
-    monkeypatch.setattr(lm_scoring, "count_words", partial(unigrams.count_words, frequent_words=bound))
+    monkeypatch.setattr(
+        lm_scoring, "count_words", partial(unigrams.count_words, frequent_words=bound)
+    )
     assert len(lm_scoring.count_words(frame(spark, docs)).frequent) <= bound
     scored = lm_scoring.score_corpus(frame(spark, docs), jobs.is_held_out(7), ranks)
     assert_base_scores(rows_of(scored), docs)
@@ -114,7 +120,9 @@ def test_the_network_is_causal_and_its_probabilities_add_up():
 def test_the_gradient_matches_finite_differences(monkeypatch):
     monkeypatch.setattr(attention, "exponential", np.exp)
     network, draw = random_network(), np.random.default_rng(2)
-    inputs, targets, scored = draw.integers(7, size=(3, 6)), draw.integers(5, size=(3, 6)), draw.random((3, 6)) < 0.8
+    inputs, targets, scored = draw.integers(7, size=(3, 6)), draw.integers(
+        5, size=(3, 6)
+    ), draw.random((3, 6)) < 0.8
 
     def loss(step):
         logs = Network(TINY, network.parameters + step).log10_probabilities(inputs, targets)
@@ -144,7 +152,9 @@ def test_training_makes_held_out_text_likelier_than_subword_counts_do(sample):
     ids, _ = model.subwords.unpack(packed(model, texts))
     shares = np.bincount(model.class_of[ids], minlength=model.shape.classes) / len(ids)
     untrained = replace(model, parameters=attention.initial_parameters(model.shape, shares, seed=0))
-    before, after = (m.log10_probabilities(packed(model, texts), 4).sum() for m in (untrained, model))
+    before, after = (
+        m.log10_probabilities(packed(model, texts), 4).sum() for m in (untrained, model)
+    )
     assert after > 0.93 * before
     assert np.allclose(np.bincount(model.class_of, 10**model.log10_in_class)[shares > 0], 1)
 
@@ -153,7 +163,9 @@ def test_attention_learns_what_the_previous_token_cannot_tell(spark, ranks):
     draw, animals = np.random.default_rng(3), ["cat", "dog", "fox", "owl"]
     docs = frame(spark, [(at, f"{draw.choice(animals)} and " * 7) for at in range(6000)])
     model = trained(docs, ranks, schedule=[(1, 0.02)] * 3)
-    texts = frame(spark, [(1, "cat and " * 7), (2, "cat and dog and fox and owl and " + "cat and " * 3)])
+    texts = frame(
+        spark, [(1, "cat and " * 7), (2, "cat and dog and fox and owl and " + "cat and " * 3)]
+    )
     ids = lm_scoring.subword_ids("text", model.subwords)
     scores = texts.select("doc_id", lm_scoring.log10_probability(ids, model))
     (_, steady), (_, changing) = rows_of(scores)

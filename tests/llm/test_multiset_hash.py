@@ -51,9 +51,13 @@ def test_paragraphs_are_inserted_and_deleted_without_the_text(spark):
 
 def test_a_revised_fingerprint_equals_a_fresh_one(spark):
     texts = [None, "", "a", "a\nb\nc", "a\nx\nc\nd\ne", "c\nb\na", prose(1, 500)]
-    edits = frame(spark, [(old, new) for old in texts for new in texts], "text string, edited_text string")
+    edits = frame(
+        spark, [(old, new) for old in texts for new in texts], "text string, edited_text string"
+    )
     compared = multiset_hash.compare_edits(multiset_hash.with_fingerprints(edits))
-    for old, new, lanes, near in rows_of(compared, "text", "edited_text", "edited_fingerprint", "near_edited"):
+    for old, new, lanes, near in rows_of(
+        compared, "text", "edited_text", "edited_fingerprint", "near_edited"
+    ):
         assert lanes == plain_lanes(new)
         assert 0 <= near <= 1
         assert (near == 1) == (lanes == plain_lanes(old))
@@ -63,7 +67,11 @@ def test_likeness_estimates_the_share_of_common_paragraphs(spark):
     def text(case, kept, name):
         return "\n".join(f"{case} {at} {name * (at >= kept)}" for at in range(20))
 
-    rows = [(kept, text(case, kept, "a"), text(case, kept, "b")) for kept in (0, 10, 15) for case in range(40)]
+    rows = [
+        (kept, text(case, kept, "a"), text(case, kept, "b"))
+        for kept in (0, 10, 15)
+        for case in range(40)
+    ]
     edits = frame(spark, rows, "kept int, text string, edited_text string")
     compared = multiset_hash.compare_edits(multiset_hash.with_fingerprints(edits))
     means = rows_of(compared.groupBy("kept").avg("near_edited"))

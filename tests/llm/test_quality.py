@@ -20,10 +20,14 @@ LABELS = "doc_id long, quality int"
 def labelled(spark):
     """Prose, and as every fourth text the same made into junk for the test."""
     texts = [prose(at, 20 + at) for at in range(200)]
-    docs = [(100 + at, text if at % 4 else text.replace(" ", "### ")) for at, text in enumerate(texts)]
+    docs = [
+        (100 + at, text if at % 4 else text.replace(" ", "### ")) for at, text in enumerate(texts)
+    ]
     labels = [(doc_id, int(doc_id % 4 > 0)) for doc_id, _ in docs]
     labels += [*labels[:5], (None, 0), (1, None), (2, 7), (9999, 0)]
-    return with_clashes(frame(spark, docs + ODD_DOCUMENTS)), with_clashes(frame(spark, labels, LABELS))
+    return with_clashes(frame(spark, docs + ODD_DOCUMENTS)), with_clashes(
+        frame(spark, labels, LABELS)
+    )
 
 
 def test_held_out_sample_documents_are_classified_well(spark):
@@ -35,7 +39,11 @@ def test_held_out_sample_documents_are_classified_well(spark):
         assert 0 <= score <= 1 and predicted == (score >= 0.7)
     labels = dict(rows_of(read_table(spark, folder, "labels"), "doc_id", "quality"))
     for label, least in [(0, 0.85), (1, 0.97)]:
-        hits = [predicted == label for at, held_out, _, predicted in scored if held_out and labels.get(at) == label]
+        hits = [
+            predicted == label
+            for at, held_out, _, predicted in scored
+            if held_out and labels.get(at) == label
+        ]
         assert np.mean(hits) >= least
 
 
@@ -57,7 +65,9 @@ def test_odd_rows_are_scored_and_junk_is_dropped(spark, labelled):
     assert physical_plan(kept).count("ArrowEvalPython") == 1
     assert kept.dtypes == docs.dtypes
     assert rows_of(kept, "doc_id") == [(at,) for at, _, predicted in scored if predicted]
-    assert rows_of(kept.where("doc_id BETWEEN 100 AND 300"), "doc_id") == [(at,) for at in range(100, 300) if at % 4]
+    assert rows_of(kept.where("doc_id BETWEEN 100 AND 300"), "doc_id") == [
+        (at,) for at in range(100, 300) if at % 4
+    ]
 
 
 def test_the_sample_is_bounded_and_ignores_the_partitioning(labelled, monkeypatch):
@@ -72,7 +82,9 @@ def test_without_both_labels_the_classifier_is_certain(spark, labelled):
     docs, labels = labelled
     for known, kept in [(labels.limit(0), docs.count()), (labels.where("quality = 0"), 0)]:
         assert quality.drop_low_quality(docs, quality.fit_classifier(docs, known)).count() == kept
-    assert quality.score_documents(docs.limit(0), quality.fit_classifier(docs.limit(0), labels)).isEmpty()
+    assert quality.score_documents(
+        docs.limit(0), quality.fit_classifier(docs.limit(0), labels)
+    ).isEmpty()
 
 
 def test_a_few_compiled_rules_recover_a_conjunction(spark):
@@ -89,7 +101,9 @@ def test_a_few_compiled_rules_recover_a_conjunction(spark):
 def test_the_lasso_reaches_its_optimum():
     draw = np.random.default_rng(2)
     matrix = np.column_stack([np.ones(500, bool), draw.random((500, 12)) < 0.4])
-    labels = (draw.random(500) < 1 / (1 + np.exp(1 - 3 * matrix[:, 1] + 2 * matrix[:, 2]))).astype(int)
+    labels = (
+        draw.random(500) < 1 / (1 + np.exp(1 - 3 * matrix[:, 1] + 2 * matrix[:, 2]))
+    ).astype(int)
     weights = fit_lasso(matrix, labels, penalty=0.02)
     gradient = (1 / (1 + np.exp(-(matrix @ weights))) - labels) @ matrix / 500
     assert abs(gradient[0]) < 1e-4 and (np.abs(gradient) < 0.0201).all()

@@ -31,7 +31,9 @@ def plain_groups(docs):
             group.update(dict.fromkeys(merged, merged))
 
     def first(members):
-        return min((at for at, value in prints if value in members and at is not None), default=None)
+        return min(
+            (at for at, value in prints if value in members and at is not None), default=None
+        )
 
     return [(doc_id, value, first(group[value])) for doc_id, value in prints]
 
@@ -65,23 +67,31 @@ def test_the_range_join_finds_exactly_the_close_pairs(spark, distance, segment_b
         values.append(draw.choice(values) ^ sum(1 << bit for bit in draw.sample(range(64), 2)))
         values.append(draw.choice(values) ^ 1 << draw.randrange(64))
     # Every segment of these has half its bits set, so they all crowd into one cell.
-    values += [0x5555555555555555 ^ sum(3 << 2 * at for at in range(6) if n >> at & 1) for n in range(64)]
+    values += [
+        0x5555555555555555 ^ sum(3 << 2 * at for at in range(6) if n >> at & 1) for n in range(64)
+    ]
     values = sorted({signed(value) for value in values})
 
     prints = frame(spark, [(value,) for value in values], "fingerprint long")
     pairs = simhash.close_pairs(prints, distance, segment_bits, capacity).distinct()
     assert rows_of(pairs) == [
-        pair for pair in combinations(values, 2) if ((pair[0] ^ pair[1]) % 2**64).bit_count() <= distance
+        pair for pair in combinations(values, 2) if (
+            (pair[0] ^ pair[1]) % 2**64
+        ).bit_count() <= distance
     ]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long_text = prose(7, 5000)
-    edited = [(20, long_text), (21, long_text.upper().replace("É", "é").replace("Ü", "ü") + " More")]
+    edited = [
+        (20, long_text), (21, long_text.upper().replace("É", "é").replace("Ü", "ü") + " More")
+    ]
     docs = with_clashes(frame(spark, ODD_DOCUMENTS + edited))
     kept = simhash.drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
-    assert [at for at, in rows_of(kept, "doc_id")] == [-(2**63), 1, 4, 5, 6, 8, 8, 20, 2**63 - 1, None]
+    assert [at for at, in rows_of(kept, "doc_id")] == [
+        -(2**63), 1, 4, 5, 6, 8, 8, 20, 2**63 - 1, None
+    ]
     assert kept.where(F.col("fingerprint") != "extra").isEmpty()
 
 

@@ -14,11 +14,27 @@ PAGES = "page_id long, url string"
 SITES = "verdict string, host string, path string"
 PATTERNS = "verdict string, part string, pattern string"
 ODD_URLS = [
-    None, "", "example.net/en/", "://", "http://net", "http://net/", "http://a.NET?x=/en/",
-    "http://EXAMPLE.net/en/", "http://example.net/EN/", "http://example.net/en", "http://myexample.net/en/",
-    "http://a.b.example.net/en/x#y", "http://planet/", "http://example.net:80/en/", "http://u@a.org/fr/",
-    "http://a.com/?to=http://example.com/de/", "http://É.org/fr/\n", "x://a.com/.org/fr/", "http://.net/",
-    "http://a.org#/fr/", "http://example.com/de/" + "a/" * 50_000,
+    None,
+    "",
+    "example.net/en/",
+    "://",
+    "http://net",
+    "http://net/",
+    "http://.net/",
+    "http://planet/",
+    "http://a.NET?x=/en/",
+    "http://EXAMPLE.net/en/",
+    "http://example.net/EN/",
+    "http://example.net/en",
+    "http://myexample.net/en/",
+    "http://a.b.example.net/en/x#y",
+    "http://example.net:80/en/",
+    "http://u@a.org/fr/",
+    "http://a.org#/fr/",
+    "http://É.org/fr/\n",
+    "x://a.com/.org/fr/",
+    "http://a.com/?to=http://example.com/de/",
+    "http://example.com/de/" + "a/" * 50_000,
 ]
 
 
@@ -54,11 +70,17 @@ def test_the_index_loses_no_site_rule(spark):
 
     def site():
         host = ".".join(draw.choices(["a", "b", "ab", "a-b", "é", "*"], k=draw.randint(1, 3)))
-        return host, "".join(draw.choices(["/", "/a", "/ab", "/A", "/b.", "/*"], k=draw.randint(0, 3)))
+        return host, "".join(
+            draw.choices(["/", "/a", "/ab", "/A", "/b.", "/*"], k=draw.randint(0, 3))
+        )
 
     rules = [*jobs.SITE_RULES, *((draw.choice(["allow", "block"]), *site()) for _ in range(200))]
-    urls = ODD_URLS + ["http://" + "".join(site()) + draw.choice(["", "b", "?a"]) for _ in range(1000)]
-    compiled = url_filters.site_rules(frame(spark, [*rules, (None, "a", ""), ("block", None, "/")], SITES))
+    urls = ODD_URLS + [
+        "http://" + "".join(site()) + draw.choice(["", "b", "?a"]) for _ in range(1000)
+    ]
+    compiled = url_filters.site_rules(
+        frame(spark, [*rules, (None, "a", ""), ("block", None, "/")], SITES)
+    )
     judged = url_filters.judge_urls(frame(spark, list(enumerate(urls)), PAGES), compiled)
     assert_judged(rows_of(judged, "page_id", "host", "path", "rule", "verdict"), urls, rules)
 
@@ -103,6 +125,10 @@ def test_rows_and_other_columns_pass_through(spark):
     pages = with_clashes(frame(spark, [(1, "http://casino.test/")] * 2 + [(None, None)], PAGES))
     rules = url_filters.unwanted_patterns(spark)
     judged = url_filters.judge_urls(pages.withColumn("verdict", F.lit(7)), rules)
-    assert rows_of(judged, "page_id", "address", "verdict") == [(at, "extra", "block") for at in (1, 1, None)]
+    assert rows_of(judged, "page_id", "address", "verdict") == [
+        (at, "extra", "block") for at in (1, 1, None)
+    ]
     assert url_filters.judge_urls(pages.limit(0), rules).isEmpty()
-    assert rows_of(url_filters.judge_urls(pages, rules.limit(0)), "verdict") == [("allow",), ("allow",), ("block",)]
+    assert rows_of(url_filters.judge_urls(pages, rules.limit(0)), "verdict") == [
+        ("allow",), ("allow",), ("block",)
+    ]
