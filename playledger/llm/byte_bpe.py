@@ -43,7 +43,8 @@ def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_
     def encode_text(whole: str) -> bytes:
         return b"".join(map(pieces.__getitem__, splitter.findall(whole, concurrent=False)))
 
-    return arrow_function(encode_text, "binary")(valid_text(text))
+    # Unless told that it may not, Spark encodes again for every Python function that reads the ids.
+    return arrow_function(encode_text, "binary").asNondeterministic()(valid_text(text))
 
 
 def decode(token_ids: Column | str, ranks: Mapping[bytes, int]) -> Column:

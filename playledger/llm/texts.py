@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
+from pyspark.sql.udf import UserDefinedFunction
 
 # Lower-cases A-Z and turns every other ASCII byte that is no letter or digit into a space.
 _WORD_BYTES = bytes(
@@ -54,7 +55,7 @@ def alphanumeric_words(text: bytes) -> list[bytes]:
     return text.translate(_WORD_BYTES).split()
 
 
-def arrow_function(function: Callable, returns: str) -> Callable[..., Column]:
+def arrow_function(function: Callable, returns: str) -> UserDefinedFunction:
     """Make a function of whole texts a column function whose values travel in Arrow batches.
 
     Only one row's arguments exist as Python objects at a time.

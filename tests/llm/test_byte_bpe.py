@@ -13,12 +13,14 @@ from playledger.llm import byte_bpe, jobs
 from playledger.llm.perfect_hash import PerfectHashTable
 from playledger.llm.tables import read_table
 from tests.comparison import data_dir, rows_of
-from tests.llm.corpora import ODD_DOCUMENTS, frame, with_clashes
+from tests.llm.corpora import ODD_DOCUMENTS, frame, physical_plan, with_clashes
 
 
 @pytest.fixture(scope="module")
 def expected_ids(ranks):
-    encoding = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -35,7 +37,10 @@ def test_the_sample_documents_get_the_digests_of_tiktoken(spark, expected_ids):
     folder, wanted = data_dir("sf0.001"), []
     for doc_id, text in rows_of(read_table(spark, folder, "documents"), "doc_id", "text"):
         ids = expected_ids(text)
-        digests = (hashlib.sha256(raw).hexdigest() for raw in (struct.pack(f"<{len(ids)}I", *ids), text.encode()))
+        digests = (
+            hashlib.sha256(raw).hexdigest()
+            for raw in (struct.pack(f"<{len(ids)}I", *ids), text.encode())
+        )
         wanted.append((doc_id, len(ids), *digests))
     assert rows_of(jobs.tokenize_documents(spark, folder)) == wanted
 
@@ -68,3 +73,9 @@ def test_the_perfect_hash_fills_each_slot_once_and_knows_strangers(ranks):
     assert all(table.get(token) == rank for token, rank in ranks.items())
     assert all(table.get(token + b"\xff\x00") is None for token in ranks)
     assert PerfectHashTable({}).get(b"") is None
+
+
+def test_ids_that_are_also_decoded_are_encoded_once(spark):
+    assert physical_plan(
+        jobs.tokens_with_digests(frame(spark, ODD_DOCUMENTS))
+    ).count("makeValid") == 1
