@@ -3,7 +3,8 @@
 Identical libraries are folded into one first, so a farm of cloned accounts is compared once.
 Two libraries then meet only if they agree on a MinHash band and also share one of their rarest
 games, and every such pair is checked exactly. Neither test is enough alone: a popular bundle makes
-many libraries agree on a band, and even a rare game gains owners as the accounts grow.
+many libraries agree on a band, and even a rare game gains owners as the accounts grow. Near copies
+share nearly all their rare games and would meet once for each, so they meet by band alone.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def similar_libraries(
         .groupBy("profile_id", "library", "games", page)
         .agg(F.collect_list("game_id").alias("owned"))
     )
-    near = _verified(_candidates(pages, threshold, tile_size), pages, threshold)
+    near = _verified(_meetings(pages, threshold, tile_size).distinct(), pages, threshold)
     identical = libraries.where(F.col("holders") > 1).select(
         "library",
         F.col("library").alias("other_library"),
@@ -89,7 +90,7 @@ def _shared_bands(games: DataFrame, threshold: float) -> DataFrame:
 
     bands = materialize(
         games.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(band_count(threshold)))))
-        .groupBy("profile_id", "band")
+        .groupBy("profile_id", "games", "band")
         .agg(F.xxhash64(*map(lowest_hash, range(HASHES_PER_BAND))).alias("digest"))
         .drop("band")
     )
@@ -108,19 +109,34 @@ def _rarest_games(games: DataFrame, threshold: float) -> DataFrame:
     return ranked.where(F.col("rest") >= threshold)
 
 
-def _candidates(pages: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """The pairs of libraries that share a band and a rare game and are close enough in size."""
-    games = pages.select("profile_id", "games", F.explode("owned").alias("game_id"))
+def _buckets(games: DataFrame, threshold: float) -> DataFrame:
+    """Each library in the buckets where it meets others.
+
+    The libraries that agree on a band are split by their rare games only if that makes fewer pairs
+    than leaving them together. So a band never makes more pairs than it has members to pair.
+    """
     bands = materialize(_shared_bands(games, threshold))
     rarest = _rarest_games(games.join(bands, "profile_id", "semi"), threshold)
-    bucket = F.xxhash64("digest", "game_id").alias("bucket")
-    buckets = materialize(bands.join(rarest, "profile_id").select("profile_id", "games", bucket))
+    by_game = materialize(bands.join(rarest.select("profile_id", "game_id"), "profile_id"))
+    places = by_game.unionByName(bands, allowMissingColumns=True)
+
+    is_split, pairs = F.col("game_id").isNotNull(), F.col("count") * (F.col("count") - 1.0)
+    saving = F.sum(F.when(is_split, -pairs).otherwise(pairs))
+    sizes = places.groupBy("digest", "game_id").count()
+    choices = materialize(sizes.groupBy("digest").agg((saving > 0).alias("split")))
+    chosen = places.join(choices, "digest").where(is_split == F.col("split"))
+    return chosen.select("profile_id", "games", F.xxhash64("digest", "game_id").alias("bucket"))
+
+
+def _meetings(pages: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """The pairs of libraries that are close enough in size, once for each bucket they share."""
+    games = pages.select("profile_id", "games", F.explode("owned").alias("game_id"))
+    buckets = materialize(_buckets(games, threshold))
     size_ratio = F.least("games", "other_games") / F.greatest("games", "other_games")
     return (
         _join_in_tiles(buckets, _as_other(buckets, shared="bucket"), "bucket", tile_size)
         .where((F.col("profile_id") < F.col("other_profile_id")) & (size_ratio >= threshold))
         .select("profile_id", "other_profile_id")
-        .distinct()
     )
 
 

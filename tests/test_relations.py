@@ -6,7 +6,7 @@ from itertools import combinations, permutations
 
 import pytest
 
-from playledger.operators import cooccurrence, stripes
+from playledger.operators import cooccurrence, similarity, stripes
 from playledger.operators.aliases import component_roots
 from playledger.operators.similarity import band_count, similar_libraries
 from playledger.schemas import OWNERSHIP
@@ -99,6 +99,15 @@ def test_pairs_right_on_the_threshold_are_rarely_missed(spark):
     assert similar_libraries(frame(spark, OWNERSHIP, libraries(owned))).count() >= 990
 
 
+@pytest.mark.parametrize("size", [100, 1000])
+def test_near_copies_meet_at_most_once_per_band(spark, monkeypatch, size):
+    draw, meet, met = random.Random(5), similarity._meetings, []
+    owned = {n: [*draw.sample(range(size), size - 2), size + n, 9 * size + n] for n in range(200)}
+    monkeypatch.setattr(similarity, "_meetings", lambda *given: met.append(meet(*given)) or met[0])
+    assert similar_libraries(frame(spark, OWNERSHIP, libraries(owned))).count() == 19_900
+    assert met[0].count() <= band_count(0.8) * 19_900
+
+
 def test_lower_thresholds_take_more_bands():
     assert band_count(1.0) < band_count(0.8) < band_count(0.6)
     with pytest.raises(ValueError):
