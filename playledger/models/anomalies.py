@@ -5,7 +5,9 @@ one is stripped, and a farmed one grows in bursts. Every step between two snapsh
 such signals, and the model is the distribution of each grade over all steps of all accounts. An
 account scores the sum over the signals of -ln(chance that a normal history of its length holds a
 step as extreme as its worst), after Li et al., "ECOD: Unsupervised Outlier Detection Using
-Empirical Cumulative Distribution Functions" (2022). That needs no labels and no thresholds.
+Empirical Cumulative Distribution Functions" (2022). That needs no labels and no thresholds. Rank
+alone cannot tell the largest ordinary step from a total loss, so each term also grows with the size
+of its step.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ SUSPICIONS = {
 _DAMPING = {"level": 5, "games": 5, "inventory": 25}
 # A step is a logarithm of at most 22, so a signal has no more than 1,100 different grades.
 _GRADES_PER_UNIT = 50
+# A 0 is a total loss, and no failed call, if it never recovers and so many snapshots show it.
+_LASTING_SNAPSHOTS = 3
 
 
 def unusual_histories(snapshots: DataFrame, sessions: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -58,7 +62,7 @@ def unusual_histories(snapshots: DataFrame, sessions: DataFrame, profiles: DataF
     scores = (
         worst.unpivot(["profile_id", "steps"], signals, "signal", "grade")
         .join(model, ["signal", "grade"])
-        .withColumn("surprise", -F.log(chance))
+        .withColumn("surprise", -F.log(chance) * (1 + F.col("grade") / _GRADES_PER_UNIT))
         .groupBy("profile_id", "steps")
         .agg(F.round(F.sum("surprise"), 9).alias("score"), strongest.alias("signal"))
         .join(names, "profile_id")
@@ -77,14 +81,14 @@ def unusual_histories(snapshots: DataFrame, sessions: DataFrame, profiles: DataF
 def _graded_steps(snapshots: DataFrame, sessions: DataFrame) -> DataFrame:
     """Each snapshot after a profile's first, with the relative loss and growth of each measure.
 
-    A failed call stores level 10 or a count of 0, so those readings are stepped over. Growth
-    counts for less the longer it took.
+    A failed call stores level 10 or a count of 0, so those readings are stepped over, unless the 0
+    lasts while other calls succeed. Growth counts for less the longer it took.
     """
     level, games, inventory = map(F.col, ["account_level", "games_count", "inventory_value"])
     readings = {
         "level": F.when((level >= 0) & (level != FALLBACK_LEVEL), level),
-        "games": F.when(games > 0, games),
-        "inventory": F.when(inventory > 0, inventory),
+        "games": F.when((games > 0) | _is_lasting_zero(games), games),
+        "inventory": F.when((inventory > 0) | _is_lasting_zero(inventory), inventory),
     }
     earlier = along_history().rowsBetween(Window.unboundedPreceding, -1)
     day = F.unix_micros("parse_time") / MICROS_PER_DAY
@@ -102,5 +106,12 @@ def _graded_steps(snapshots: DataFrame, sessions: DataFrame) -> DataFrame:
     return graded.where(F.col("visit") > 1).drop("visit")
 
 
+def _is_lasting_zero(measure: Column) -> Column:
+    positive_run = F.when(measure > 0, F.col("run_no"))
+    last_positive = F.max(positive_run).over(Window.partitionBy("profile_id"))
+    zeros = F.count_if(measure == 0).over(along_history().rowsBetween(0, _LASTING_SNAPSHOTS - 1))
+    return (F.col("run_no") > last_positive) & (zeros == _LASTING_SNAPSHOTS)
+
+
 def _grade(strength: Column) -> Column:
     return F.floor(F.greatest(strength, F.lit(0.0)) * _GRADES_PER_UNIT)

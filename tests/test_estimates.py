@@ -229,21 +229,35 @@ def test_recommendations_run_out_only_with_the_catalogue(spark):
     assert rows_of(counts) == [(1, 1), (2, 10), (3, 10)]
 
 
-def test_planted_histories_rank_first_and_outages_do_not(spark):
+@pytest.mark.parametrize(
+    "planted",
+    [
+        {0: (1, 1, 0.02), 1: (0.2, 0.1, 1), 2: (6, 9, 1)},
+        {0: (1, 1, 0), 1: (1, 0, 1), 2: (6, 9, 1)},
+    ],
+    ids=["most", "all"],
+)
+def test_planted_histories_rank_first_and_outages_do_not(spark, planted):
+    """`planted` says what becomes of (level, games, inventory) from the fifth run on."""
     draw, rows = random.Random(1), []
-    # What happens to (level, games, inventory) in the fifth run; profile 3 only hits an outage.
-    planted = {0: (1, 1, 0.02), 1: (0.2, 0.1, 1), 2: (6, 9, 1)}
+    # Which measures fall back, by profile and run.
+    failed_calls = {
+        (3, 5): {"account_level": 10, "games_count": 0, "inventory_value": 0},
+        (4, 8): {"inventory_value": 0},
+        **{(5, run): {"games_count": 0} for run in range(3, 7)},
+    }
     for profile in range(200):
         level, games, inventory = draw.randrange(20, 60), draw.randrange(30, 90), 300
         for run in range(1, 9):
             level, games = level + draw.randrange(2), games + draw.randrange(3)
             inventory += draw.choice([-5, 0, 5])
-            if run == 5 and profile in planted:
-                changed = zip((level, games, inventory), planted[profile])
-                level, games, inventory = (int(value * factor) for value, factor in changed)
-            measures = [10, 0, 0, 0] if (profile, run) == (3, 5) else [level, games, 0, inventory]
+            factors = planted[profile] if run >= 5 and profile in planted else (1, 1, 1)
+            seen = [
+                int(value * factor) for value, factor in zip((level, games, inventory), factors)
+            ]
+            measures = dict(zip(MEASURES, [*seen[:2], 0, seen[2]]))
             key = {"id": len(rows), "session_id": run, "profile_id": profile, "status": "success"}
-            rows.append(key | dict(zip(MEASURES, measures)))
+            rows.append(key | measures | failed_calls.get((profile, run), {}))
     ranked = anomalies.unusual_histories(
         frame(spark, SNAPSHOTS, rows),
         frame(spark, SESSIONS, [{"id": run, "parse_time": day(run)} for run in range(1, 9)]),
