@@ -9,12 +9,13 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from playledger import loading
+from playledger.erasing import delete_session
 from playledger.operators.monitoring import endpoint_health
-from playledger.operators.runs import in_sessions
-from playledger.plans.catalogue import all_jobs
+from playledger.operators.runs import in_sessions, outcome_counts
+from playledger.plans.catalogue import Job, all_jobs
 from playledger.schemas import INPUTS
 from playledger.scratch import tidy_scratch
 from playledger.session import cluster_session, local_session
@@ -24,7 +25,10 @@ from playledger.sources.fetching import fetch_and_land
 from playledger.sources.json_lines import Landing
 from playledger.sources.platform import ENDPOINT_URLS, Platform
 from playledger.sources.store import Store
+from playledger.sql import SqlStore
+from playledger.streaming.batches import compact_stream
 from playledger.streaming.ingest import load_landed_runs
+from playledger.watching import run_watch_list
 
 # Secrets come from the environment, where process listings do not show them.
 API_KEY_VARIABLE = "PLAYLEDGER_API_KEY"
@@ -51,33 +55,48 @@ def _list_jobs() -> None:
 def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one job over a store or a folder of tables."""
     job = all_jobs()[options.job]
-    parameters = dict(options.set)
+    parameters = {name: _typed(job, name, value) for name, value in options.set}
     if options.output:
         parameters["output"] = options.output
     try:
         inspect.signature(job).bind(spark, options.tables, **parameters)
     except TypeError as error:
         raise SystemExit(f"{options.job}: {error}") from error
-    result = job(spark, options.tables, **parameters)
+    _deliver(job(spark, options.tables, **parameters), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
         result.show(options.rows, truncate=60)
 
 
-def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Call the platform for every account in a text file, and land the run."""
-    now = datetime.now(timezone.utc)
-    session_id = int(now.timestamp()) if options.session_id is None else options.session_id
-    platform = Platform(
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Carry out a whole run over the accounts in a text file: fetch, store and report."""
+    now, store = datetime.now(timezone.utc), Store(spark, options.store)
+    entries = read_account_file(spark, options.accounts, 0, now)
+    landing = Landing(spark, options.landing or store.location)
+    _, observations = run_watch_list(store, landing, entries, now, _platform(options))
+    outcome_counts(observations).show()
+
+
+def _platform(options: argparse.Namespace) -> Platform:
+    return Platform(
         api_key=os.environ.get(API_KEY_VARIABLE, ""),
         urls={**ENDPOINT_URLS, **dict(options.url)},
         calls_per_second=options.calls_per_second,
         connections=options.connections,
     )
+
+
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Call the platform for every account in a text file, and land the run."""
+    now = datetime.now(timezone.utc)
+    session_id = int(now.timestamp()) if options.session_id is None else options.session_id
     inputs = read_account_file(spark, options.accounts, session_id, now)
     landing = Landing(spark, options.landing)
-    fetch_and_land(inputs, platform, landing)
+    fetch_and_land(inputs, _platform(options), landing)
     # Failed calls are loaded as placeholders, so this is the moment to notice them.
     endpoint_health(landing.answers().where(in_sessions([session_id]))).orderBy("endpoint").show()
     print(f"landed run {session_id}")
@@ -97,6 +116,29 @@ def _catch_up(spark: SparkSession, options: argparse.Namespace) -> None:
     load_landed_runs(Store(spark, options.store), landing.stream(INPUTS), landing.answers)
 
 
+def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a SQL query over the tables of a store and the view session_summary."""
+    _deliver(SqlStore(spark, options.store).sql(options.query), options)
+
+
+def _delete_session(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Take one run with its snapshots, failed inputs and report out of a store."""
+    found = delete_session(Store(spark, options.store), options.session_id)
+    print(f"deleted run {options.session_id}" if found else f"no run {options.session_id}")
+
+
+def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the folders of a store that are no longer read and may be removed."""
+    for folder in Store(spark, options.store).superseded_folders():
+        print(folder)
+
+
+def _compact_stream(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Compact the journal of a stopped stream, and list the folders that may then be removed."""
+    for folder in compact_stream(spark, options.folder):
+        print(folder)
+
+
 def _copy_database(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy sessions, profiles and snapshots from a relational database into a new store."""
     login = {"user": options.user, "password": os.environ.get(PASSWORD_VARIABLE)}
@@ -117,12 +159,14 @@ def _assignment(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _number_assignment(text: str) -> tuple[str, int | float]:
-    name, value = _assignment(text)
+def _typed(job: Job, name: str, value: str) -> str | int | float:
+    """The value as text if the job's parameter takes text, and else as a number."""
+    if "str" in inspect.get_annotations(job).get(name, "").split(" | "):
+        return value
     try:
-        return name, float(value) if "." in value else int(value)
+        return float(value) if "." in value else int(value)
     except ValueError:
-        raise argparse.ArgumentTypeError(f"{name} must be a number, not {value!r}") from None
+        raise SystemExit(f"{name} must be a number, not {value!r}") from None
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -130,7 +174,6 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--local", action="store_true", help="use settings for one machine")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     assignments = {"type": _assignment, "action": "append", "default": []}
-    numbers = {**assignments, "type": _number_assignment}
 
     def add(name: str, command: Callable[..., None]) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
@@ -143,17 +186,25 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=all_jobs(), metavar="job")
     run.add_argument("tables", help="a store, or a folder of <table>.parquet")
     run.add_argument("--output", help="the folder for what the job writes")
-    run.add_argument("--set", **numbers, metavar="NAME=NUMBER", help="a job parameter")
-    run.add_argument("--save", metavar="PATH", help="write the result as Parquet")
-    run.add_argument("--rows", type=int, default=20, help="rows to show without --save")
-
-    fetch = add("fetch", _fetch)
-    fetch.add_argument("accounts", help="a text file with one id or profile link per line")
+    run.add_argument("--set", **assignments, metavar="NAME=VALUE", help="a job parameter")
+
+    sql = add("sql", _sql)
+    sql.add_argument("store")
+    sql.add_argument("query")
+    for query in (run, sql):
+        query.add_argument("--save", metavar="PATH", help="write the result as Parquet")
+        query.add_argument("--rows", type=int, default=20, help="rows to show without --save")
+
+    watch, fetch = add("watch", _watch), add("fetch", _fetch)
+    for caller in (watch, fetch):
+        caller.add_argument("accounts", help="a text file with one id or profile link per line")
+        caller.add_argument("--url", **assignments, metavar="ENDPOINT=TEMPLATE")
+        caller.add_argument("--calls-per-second", type=float, default=Platform.calls_per_second)
+        caller.add_argument("--connections", type=int, default=Platform.connections)
+    watch.add_argument("store")
+    watch.add_argument("--landing", help="the folder for the raw answers; by default the store")
     fetch.add_argument("landing")
     fetch.add_argument("--session-id", type=int, help="by default the current Unix time")
-    fetch.add_argument("--url", **assignments, metavar="ENDPOINT=TEMPLATE")
-    fetch.add_argument("--calls-per-second", type=float, default=Platform.calls_per_second)
-    fetch.add_argument("--connections", type=int, default=Platform.connections)
 
     ingest, catch_up = add("ingest", _ingest), add("catch-up", _catch_up)
     for loader in (ingest, catch_up):
@@ -161,6 +212,12 @@ def _parser() -> argparse.ArgumentParser:
         loader.add_argument("store")
     ingest.add_argument("--again", action="store_true", help="load finished runs again too")
 
+    delete = add("delete-session", _delete_session)
+    delete.add_argument("store")
+    delete.add_argument("session_id", type=int)
+    add("superseded", _superseded).add_argument("store")
+    add("compact-stream", _compact_stream).add_argument("folder", help="holds its checkpoint")
+
     copy = add("copy-database", _copy_database)
     copy.add_argument("url", help="a JDBC address that the executors can reach")
     copy.add_argument("store")

@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.schemas import GAMES, PROFILES, SESSIONS, STORED_TABLES, Table
+from playledger.schemas import GAMES, PROFILES, SESSIONS, Table
 
 # The column of a delete request that names a row of each table.
 TARGET_COLUMNS = {SESSIONS: "session_id", PROFILES: "profile_id", GAMES: "game_id"}
@@ -19,11 +19,6 @@ def targets(requests: DataFrame, parent: Table, name: str) -> DataFrame:
     return named.where(F.col(name).isNotNull()).distinct()
 
 
-def affected_tables(parents: Collection[Table]) -> list[Table]:
-    """The tables that can lose rows when rows of `parents` are erased."""
-    return [table for table in STORED_TABLES if _links(table, parents)]
-
-
 def survivors(
     table: Table, rows: DataFrame, requests: DataFrame, parents: Collection[Table]
 ) -> DataFrame:

@@ -67,6 +67,23 @@ def number_rows(
     return sliced.join(shifts, [*keys, SLICE], "left").select(*rows.columns, place.alias(name))
 
 
+def number_some_rows(
+    rows: DataFrame, chosen: Column, order: Sequence[str], name: str
+) -> tuple[DataFrame, int]:
+    """Add `name`, which numbers the `chosen` rows from 0 and is null for the others.
+
+    Also returns how many were chosen. One row per slice is collected, so the result needs no join.
+    """
+    sliced = slice_by_range(rows, [], [chosen, *order])
+    slices = sliced.where(chosen).groupBy(SLICE).agg(F.min("_serial"), F.count("*")).collect()
+    shifts, total = {}, 0
+    for number, first_serial, size in sorted(slices):
+        shifts[number], total = total - first_serial, total + size
+    literals = ", ".join(f"{shifts.get(at, 0)}L" for at in range(max(shifts, default=0) + 1))
+    place = F.when(chosen, F.expr(f"_serial + array({literals})[{SLICE}]"))
+    return sliced.select(*rows.columns, place.alias(name)), total
+
+
 def number_inputs(rows: DataFrame, name: str, *sections: Column) -> DataFrame:
     """Add `name`, which numbers the distinct inputs of each session from 1 in list order.
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playledger.functions.measures import total_value
@@ -72,11 +72,22 @@ def close_sessions(sessions: DataFrame, counts: DataFrame) -> DataFrame:
     return SESSIONS.conform(merged.withColumn("closed", closed), "closed")
 
 
+def narrow_counters() -> dict[str, Column]:
+    """The counters as the 32-bit numbers of the dashboard's tables; the store keeps 64 bits."""
+    return {name: F.col(name).cast("int") for name in COUNTERS}
+
+
 def session_ids(rows: DataFrame, column: str = "session_id") -> list[int]:
     """The runs that occur in `rows`."""
     return sorted(row[0] for row in rows.select(column).distinct().collect())
 
 
+def session_table(spark: SparkSession, ids: Collection[int]) -> DataFrame:
+    """The inverse of `session_ids`."""
+    listed = F.lit(list(ids)).cast("array<bigint>")
+    return spark.range(1, numPartitions=1).select(F.explode(listed).alias("session_id"))
+
+
 def in_sessions(ids: Collection[int], column: str = "session_id") -> Column:
     """A filter that reaches the scan, where it skips the folders and row groups of other runs."""
     literals = ", ".join(f"{number:d}L" for number in ids)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,7 +12,13 @@ from playledger.functions.formats import fill_template, level_text, money_text
 from playledger.functions.measures import MONEY_SUM, exact_mean, money_sum, or_zero, total_value
 from playledger.functions.times import utc_date
 from playledger.operators import erasure
-from playledger.operators.runs import COUNTERS, in_sessions, newest_first, session_ids
+from playledger.operators.runs import (
+    COUNTERS,
+    in_sessions,
+    newest_first,
+    session_ids,
+    session_table,
+)
 from playledger.schemas import PROFILES, SESSIONS
 
 DIGEST_LENGTH = 5
@@ -165,6 +174,22 @@ def profile_totals(sessions: DataFrame, snapshots: DataFrame, profiles: DataFram
     return described.join(totals, "profile_id", "left").fillna(0, ["snapshots", "total_value"])
 
 
+def run_inventory(
+    sessions: DataFrame, snapshots: DataFrame, failures: DataFrame, reported: Collection[int]
+) -> DataFrame:
+    """What there is of each run: session, snapshots, failed inputs and, if `reported`, report."""
+    parts = [
+        sessions.select(F.col("id").alias("session_id"), F.lit(True).alias("stored")),
+        snapshots.groupBy("session_id").agg(
+            F.count("*").alias("snapshots"), money_sum(total_value()).alias("total_value")
+        ),
+        failures.groupBy("session_id").agg(F.count("*").alias("failed_inputs")),
+        session_table(sessions.sparkSession, reported).withColumn("has_report", F.lit(True)),
+    ]
+    joined = reduce(lambda rows, part: rows.join(part, "session_id", "full"), parts)
+    return joined.fillna(False).fillna(0)
+
+
 def refresh_summary(
     summary: DataFrame,
     sessions: DataFrame,

@@ -7,12 +7,13 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators import decoding, monitoring, quality
+from playledger.operators import decoding, monitoring, quality, summaries
 from playledger.schemas import CORE_TABLES, IMPORTS, INPUT_KEY, OBSERVATIONS, STORED_TABLES, Table
 from playledger.scratch import materialize, scratch_folder
 from playledger.session import run_together
-from playledger.sources.folders import publish
-from playledger.sources.store import Tables
+from playledger.sources.reports import report_folders
+from playledger.sources.store import Store, Tables
+from playledger.sources.versions import publish
 
 
 def validate_imports(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,6 +84,13 @@ def audit_session_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.audit_counters(tables.sessions, tables.snapshots)
 
 
+def run_inventory(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List what the store holds of each run: session, snapshots, failed inputs and report."""
+    tables, failures = Tables(spark, tables_dir), Store(spark, tables_dir).failed_inputs
+    reported = report_folders(spark, tables.location).current()
+    return summaries.run_inventory(tables.sessions, tables.snapshots, failures, reported)
+
+
 def repeated_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Find the accounts that a run lists more than once, which inflates its counters and report."""
     tables = Tables(spark, tables_dir)

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playledger.operators import histories, members, runs, summaries
+from playledger.operators import histories, lookups, members, runs, summaries
 from playledger.schemas import MEASURES
 from playledger.scratch import scratch_folder
 from playledger.session import run_together
-from playledger.sources.folders import publish
 from playledger.sources.store import Tables
+from playledger.sources.versions import publish
 
 START_PAGE_RUNS = 50
 OVERVIEW_RUNS = 100
@@ -20,14 +20,13 @@ OVERVIEW_RUNS = 100
 
 def session_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The central view: per run, its counters, countries, games, average level and values."""
-    tables = Tables(spark, tables_dir)
-    return summaries.session_summary(tables.sessions, tables.snapshots, tables.profiles)
+    return _summary(Tables(spark, tables_dir)).withColumns(runs.narrow_counters())
 
 
 def session_by_id(spark: SparkSession, tables_dir: str, session_id: int | None = None) -> DataFrame:
     """The summary of one run, by default the successful one with the highest id."""
-    chosen = _chosen_session(Tables(spark, tables_dir), session_id)
-    return session_summary(spark, tables_dir).where(F.col("session_id") == chosen)
+    tables = Tables(spark, tables_dir)
+    return _summary(tables).where(F.col("session_id") == _chosen_session(tables, session_id))
 
 
 def session_header(
@@ -36,7 +35,9 @@ def session_header(
     """The figures at the top of one run's page; the run is chosen as in `session_by_id`."""
     tables = Tables(spark, tables_dir)
     headers = summaries.session_headers(summaries.session_totals(tables.sessions, tables.snapshots))
-    return headers.where(F.col("session_id") == _chosen_session(tables, session_id))
+    header = headers.where(F.col("session_id") == _chosen_session(tables, session_id))
+    narrow = runs.narrow_counters()
+    return header.select(*(narrow.get(name, name) for name in header.columns))
 
 
 def recent_sessions(spark: SparkSession, tables_dir: str, limit: int = OVERVIEW_RUNS) -> DataFrame:
@@ -51,7 +52,8 @@ def sessions_overview(
     spark: SparkSession, tables_dir: str, limit: int = OVERVIEW_RUNS
 ) -> DataFrame:
     """The table of the newest runs, with level and value formatted for display."""
-    return summaries.sessions_overview(_newest_totals(Tables(spark, tables_dir), limit))
+    overview = summaries.sessions_overview(_newest_totals(Tables(spark, tables_dir), limit))
+    return overview.withColumns(runs.narrow_counters())
 
 
 def value_trend(spark: SparkSession, tables_dir: str, limit: int = OVERVIEW_RUNS) -> DataFrame:
@@ -89,15 +91,39 @@ def account_metrics(
     return members.account_metrics(_members(Tables(spark, tables_dir), session_id))
 
 
+def find_profiles_by_account(
+    spark: SparkSession, tables_dir: str, account_id: str | DataFrame | None = None
+) -> DataFrame:
+    """Look up profiles by the platform's account id, with their attributes and latest snapshot.
+
+    Give one id or a table with the column `account_id`; by default, all the staged ones.
+    """
+    tables = Tables(spark, tables_dir)
+    asked, profiles = account_id, tables.profiles
+    if account_id is None:
+        asked = tables.observations
+    elif isinstance(account_id, str):
+        asked = spark.range(1, numPartitions=1).select(F.lit(account_id).alias("account_id"))
+        profiles = profiles.where(F.col("account_id") == account_id)
+    return lookups.find_profiles(asked, profiles, tables.snapshots, tables.sessions)
+
+
 def profile_history(
     spark: SparkSession,
     tables_dir: str,
     profile_id: int | None = None,
     limit: int = histories.HISTORY_LENGTH,
+    account_id: str | None = None,
 ) -> DataFrame:
-    """The newest snapshots of one profile, by default the one that has the most."""
+    """The newest snapshots of one profile, by default the one that has the most.
+
+    Name it by the store's `profile_id` or by the platform's `account_id`.
+    """
     tables = Tables(spark, tables_dir)
-    if profile_id is None:
+    if account_id is not None:
+        holders = tables.profiles.where(F.col("account_id") == account_id)
+        profile_id = holders.agg(F.min("id")).first()[0]
+    elif profile_id is None:
         visits = tables.snapshots.groupBy("profile_id").count()
         busiest = visits.orderBy(F.desc("count"), "profile_id").first()
         profile_id = busiest and busiest.profile_id
@@ -189,6 +215,10 @@ def refresh_session_summary(
     return publish(refreshed, folder, "session_summary").select("session_id", "refreshed", *figures)
 
 
+def _summary(tables: Tables) -> DataFrame:
+    return summaries.session_summary(tables.sessions, tables.snapshots, tables.profiles)
+
+
 def _chosen_session(tables: Tables, session_id: int | None) -> int | None:
     if session_id is not None:
         return session_id

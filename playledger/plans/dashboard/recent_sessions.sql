@@ -1,3 +1,3 @@
-SELECT * FROM {{session_summary}}
+SELECT * FROM {{summary_view}}
 ORDER BY parse_time DESC NULLS FIRST, session_id DESC
 LIMIT 100

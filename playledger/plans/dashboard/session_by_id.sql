@@ -1,2 +1,2 @@
-SELECT * FROM {{session_summary}}
+SELECT * FROM {{summary_view}}
 WHERE session_id = (SELECT max(id) FROM parse_sessions WHERE status = 'success')

@@ -1,11 +1,6 @@
-SELECT
-    id AS session_id, parse_time, parse_time::DATE AS parse_date, parse_time_display,
-    total_profiles, successful_profiles, failed_profiles, status,
-    coalesce(countries_count, 0) AS countries_count,
-    coalesce(total_games, 0) AS total_games,
-    coalesce(avg_level, 0) AS avg_level,
-    coalesce(total_library_value, 0) AS total_library_value,
-    coalesce(total_inventory_value, 0) AS total_inventory_value,
-    coalesce(grand_total_value, 0) AS grand_total_value
-FROM parse_sessions
-LEFT JOIN {{snapshot_figures}} AS figures ON figures.session_id = id
+SELECT * REPLACE (
+    total_profiles::INTEGER AS total_profiles,
+    successful_profiles::INTEGER AS successful_profiles,
+    failed_profiles::INTEGER AS failed_profiles
+)
+FROM {{summary_view}}

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from playledger.models import anomalies, levels, recommendations, segments
 from playledger.operators import decoding, similarity, sketches
 from playledger.scratch import scratch_folder
-from playledger.sources.folders import publish
 from playledger.sources.store import Tables
+from playledger.sources.versions import publish
 
 
 def approx_tracked_profiles(

@@ -13,6 +13,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playledger.erasing import erase_into
 from playledger.functions.measures import money_sum
 from playledger.operators import decoding, erasure, merges, quality, runs
 from playledger.schemas import (
@@ -29,8 +30,8 @@ from playledger.schemas import (
 )
 from playledger.scratch import materialize, scratch_folder
 from playledger.session import run_together
-from playledger.sources.folders import publish
 from playledger.sources.store import Store, Tables
+from playledger.sources.versions import publish
 
 _SNAPSHOT_STATE = ["parsed_at", "status", "error_message"]
 
@@ -67,7 +68,7 @@ def open_sessions(spark: SparkSession, tables_dir: str, output: str | None = Non
         "parse_date",
         "parse_time_display",
         "timestamp_str",
-        *runs.COUNTERS,
+        *runs.narrow_counters().values(),
         "status",
     )
 
@@ -77,9 +78,8 @@ def close_sessions(spark: SparkSession, tables_dir: str, output: str | None = No
     tables, store = Tables(spark, tables_dir), _store(spark, output)
     counts = runs.outcome_counts(tables.observations.dropDuplicates(INPUT_KEY))
     store.write(SESSIONS, runs.close_sessions(tables.sessions, counts), "closed")
-    counters = [F.col(name).cast("bigint") for name in runs.COUNTERS]
     sessions = store.read(SESSIONS, "closed boolean")
-    return sessions.select("id", "closed", *counters, "status", "updated_at")
+    return sessions.select("id", "closed", *runs.COUNTERS, "status", "updated_at")
 
 
 def split_outcomes(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
@@ -148,10 +148,8 @@ def upsert_game_catalog(
     """Keep the catalogue current from the owned-games answers: add new games, take new names."""
     tables, store = Tables(spark, tables_dir), _store(spark, output)
     lists = decoding.latest_game_lists(tables.answers("games"), game_name="string")
-    names = materialize(merges.newest_game_names(decoding.listed_games(lists)))
-    new_ids = partial(store.reserve_ids, GAMES, source=tables)
-    merged = merges.upsert_game_catalog(tables.read_if_any(GAMES), names, new_ids)
-    store.write(GAMES, merged, "action")
+    names = merges.newest_game_names(decoding.listed_games(lists))
+    _merge(tables, store, GAMES, merges.upsert_game_catalog, names)
     games = store.read(GAMES, "action string")
     return games.select("app_id", "id", "game_name", "created_at", "action")
 
@@ -172,17 +170,11 @@ def upsert_profile_games(
         playtime_2weeks="int",
     )
     playtimes = materialize(merges.newest_playtimes(owned))
-
-    def add_owners() -> None:
-        new_ids = partial(store.reserve_ids, PROFILES, source=tables)
-        store.write(PROFILES, merges.add_owners(tables.profiles, playtimes, new_ids), "action")
-
-    def add_games() -> None:
-        new_ids = partial(store.reserve_ids, GAMES, source=tables)
-        catalogue = merges.add_owned_games(tables.read_if_any(GAMES), playtimes, new_ids)
-        store.write(GAMES, catalogue, "action")
-
-    run_together(spark, add_owners, add_games)
+    run_together(
+        spark,
+        partial(_merge, tables, store, PROFILES, merges.add_owners, playtimes),
+        partial(_merge, tables, store, GAMES, merges.add_owned_games, playtimes),
+    )
     profiles, games = store.profiles, store.games
     merged = merges.upsert_ownership(tables.read_if_any(OWNERSHIP), playtimes, profiles, games)
     store.write(OWNERSHIP, merged, "action")
@@ -195,7 +187,7 @@ def upsert_profile_games(
 
 
 def delete_sessions(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
-    """Write sessions and snapshots without the requested runs, and show each run that remains."""
+    """Write a new store without the requested runs, and show each run that remains."""
     store = _erase(Tables(spark, tables_dir), output, [SESSIONS])
     totals = store.snapshots.groupBy("session_id").agg(
         F.count("*").alias("snapshots"), money_sum("total_value").alias("total_value")
@@ -206,16 +198,17 @@ def delete_sessions(spark: SparkSession, tables_dir: str, output: str | None = N
 def delete_profiles_and_games(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Write the tables without the requested profiles and games or any row that points at them.
+    """Write a new store without the requested profiles and games or any row that points at them.
 
     Shows what remains of each profile.
     """
     store = _erase(Tables(spark, tables_dir), output, [PROFILES, GAMES])
+    ownership = store.read_if_any(OWNERSHIP)
     return _remaining(
         store.profiles,
         "profile_id",
         store.snapshots.groupBy("profile_id").agg(F.count("*").alias("snapshots")),
-        store.ownership.groupBy("profile_id").agg(F.count("*").alias("owned_games")),
+        ownership.groupBy("profile_id").agg(F.count("*").alias("owned_games")),
     )
 
 
@@ -243,12 +236,18 @@ def _store(spark: SparkSession, output: str | None) -> Store:
     return Store(spark, output or scratch_folder(spark, "store"))
 
 
-def _merge_profiles(tables: Tables, store: Store) -> None:
-    def merge() -> None:
-        updates = quality.storable(tables.observations)
-        new_ids = partial(store.reserve_ids, PROFILES, source=tables)
-        store.write(PROFILES, merges.upsert_profiles(tables.profiles, updates, new_ids), "action")
+def _merge(
+    tables: Tables, store: Store, table: Table, merge: Callable[..., DataFrame], updates: DataFrame
+) -> None:
+    """Write the whole of `table` after the upsert `merge`, with the `action` of each row."""
+    stored = tables.read_if_any(table)
+    touched = merge(stored, updates, partial(store.reserve_ids, table, source=tables))
+    store.write(table, merges.next_state(stored, touched), "action")
+
 
+def _merge_profiles(tables: Tables, store: Store) -> None:
+    updates = quality.storable(tables.observations)
+    merge = partial(_merge, tables, store, PROFILES, merges.upsert_profiles, updates)
     refused = quality.unstorable(tables.observations)
     set_aside = partial(publish, refused, store.location, "unstorable_observations")
     run_together(tables.spark, merge, set_aside)
@@ -260,7 +259,8 @@ def _merge_snapshots(
     """Merge `updates` into the runs that they touch; other runs are copied only to a new store."""
     touched = runs.in_sessions(runs.session_ids(updates))
     new_ids = partial(store.reserve_ids, SNAPSHOTS, source=tables)
-    merged = merge(tables.snapshots.where(touched), updates, new_ids=new_ids)
+    earlier = tables.snapshots.where(touched)
+    merged = merges.next_state(earlier, merge(earlier, updates, new_ids=new_ids))
     if not (store.location == tables.location and store.has(SNAPSHOTS)):
         merged = merged.unionByName(tables.snapshots.where(~touched), allowMissingColumns=True)
     store.write(SNAPSHOTS, merged, "action")
@@ -269,13 +269,8 @@ def _merge_snapshots(
 
 
 def _erase(tables: Tables, output: str | None, parents: Collection[Table]) -> Store:
-    """Write the surviving rows to a location without older versions that would keep the rest."""
     store = _store(tables.spark, output)
-    affected = [table for table in erasure.affected_tables(parents) if tables.has(table)]
-    if any(store.has(table) for table in affected):
-        raise FileExistsError(f"{store.location} holds earlier tables; erase into a new location")
-    keep = partial(erasure.survivors, requests=tables.delete_requests, parents=parents)
-    store.copy_missing(tables, affected, keep)
+    erase_into(store, tables, parents)
     return store
 
 

@@ -1,6 +1,10 @@
 SELECT
     id, false AS opened, parse_time, parse_time::DATE AS parse_date, parse_time_display,
-    timestamp_str, total_profiles, successful_profiles, failed_profiles, status
+    timestamp_str,
+    total_profiles::INTEGER AS total_profiles,
+    successful_profiles::INTEGER AS successful_profiles,
+    failed_profiles::INTEGER AS failed_profiles,
+    status
 FROM parse_sessions
 UNION ALL
 SELECT

@@ -37,10 +37,11 @@ def write_session_reports(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Write a text report for each staged run with a success, and read their entries back."""
-    folder = output or scratch_folder(spark, "reports")
+    tables, folder = Tables(spark, tables_dir), output or scratch_folder(spark, "reports")
     successes = materialize(_observations(spark, tables_dir).where("success"))
-    heads = reporting.report_heads(successes, Tables(spark, tables_dir).sessions)
-    write_reports(heads, reporting.report_details(successes), folder)
+    heads = reporting.report_heads(successes, tables.sessions)
+    staged_runs = runs.session_ids(tables.observations)
+    write_reports(heads, reporting.report_details(successes), folder, staged_runs)
     return read_reports(spark, folder)
 
 

@@ -6,7 +6,7 @@ WITH starts AS (
         session_id, 0,
         ['date', 'accounts', 'total_games', 'average_level', 'total_level', 'total_value'],
         [
-            coalesce(parse_time_display, strftime(first_success, '%d.%m.%Y %H:%M:%S')),
+            if(id IS NULL, strftime(first_success, '%d.%m.%Y %H:%M:%S'), parse_time_display),
             accounts::VARCHAR, total_games::VARCHAR, printf('%.1f', average_level),
             total_level::VARCHAR, format('${:,.2f}', total_value::DOUBLE)
         ]

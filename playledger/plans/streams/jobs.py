@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playledger.schemas import INPUTS, OBSERVATIONS, RESPONSES, SNAPSHOTS
+from playledger.schemas import INPUTS, OBSERVATIONS, RESPONSES
 from playledger.scratch import scratch_folder
 from playledger.sources.store import Tables
 from playledger.streaming.account_state import track_accounts
@@ -23,7 +23,7 @@ def stream_session_summary(
 ) -> DataFrame:
     """Keep each run's summary figures current while its snapshots arrive."""
     tables, folder = Tables(spark, tables_dir), _folder(spark, output, "session_summary")
-    return track_session_summary(tables.stream(SNAPSHOTS), tables.profiles, folder)
+    return track_session_summary(tables, folder)
 
 
 def stream_account_state(
@@ -54,8 +54,8 @@ def stream_inventory_drops(
     spark: SparkSession, tables_dir: str, output: str | None = None
 ) -> DataFrame:
     """Keep an alert for each snapshot in which an inventory lost half its value or more."""
-    snapshots = Tables(spark, tables_dir).stream(SNAPSHOTS)
-    return track_inventory_drops(snapshots, _folder(spark, output, "inventory_drops"))
+    tables, folder = Tables(spark, tables_dir), _folder(spark, output, "inventory_drops")
+    return track_inventory_drops(tables, folder)
 
 
 def _folder(spark: SparkSession, output: str | None, name: str) -> str:

@@ -75,6 +75,19 @@ RESPONSES = Table(
     },
 )
 
+RECORDINGS = Table(
+    "platform_recordings",
+    {
+        "recording_id": "bigint",
+        "endpoint": "string",
+        "lookup_key": "string",
+        "recorded_at": "timestamp",
+        "latency_ms": "int",
+        "http_status": "int",
+        "body": "string",
+    },
+)
+
 OBSERVATIONS = Table(
     "staged_observations",
     {
@@ -130,9 +143,9 @@ SESSIONS = Table(
         "parse_time": "timestamp",
         "parse_time_display": "string",
         "timestamp_str": "string",
-        "total_profiles": "int",
-        "successful_profiles": "int",
-        "failed_profiles": "int",
+        "total_profiles": "bigint",
+        "successful_profiles": "bigint",
+        "failed_profiles": "bigint",
         "status": "string",
         "created_at": "timestamp",
         "updated_at": "timestamp",
@@ -211,6 +224,7 @@ FAILURES = Table(
         "account_input": "string",
         "error_code": "string",
     },
+    foreign_keys={"session_id": SESSIONS},
 )
 
 # The tables that a run fills, and all tables of a complete store.

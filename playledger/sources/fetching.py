@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import Protocol
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,25 +13,32 @@ from playledger.operators.runs import session_ids
 from playledger.schemas import ENDPOINTS, INPUT_KEY, RESPONSES
 from playledger.scratch import materialize
 from playledger.sources.json_lines import Landing
-from playledger.sources.platform import Platform
 
 ACCOUNT_ENDPOINTS = [endpoint for endpoint in ENDPOINTS if endpoint != "vanity"]
 
 
-def fetch_responses(inputs: DataFrame, platform: Platform) -> DataFrame:
+class Caller(Protocol):
+    """The live `Platform` or a `RecordedPlatform`."""
+
+    def call(self, calls: DataFrame) -> DataFrame:
+        """The attempts at `calls`: `session_id`, its `parse_time`, `subject` and `endpoint`."""
+
+
+def fetch_responses(inputs: DataFrame, platform: Caller) -> DataFrame:
     """Every attempt made for each list entry: its vanity lookup, then four calls per account.
 
     An entry that resolves to no account gets no further calls.
     """
     name = accounts.vanity_name(accounts.link_token(F.col("account_input")))
     names = inputs.select(*INPUT_KEY, name.alias("subject")).dropna().distinct()
-    lookups = _ask(platform, names, ["vanity"])
+    starts = materialize(inputs.groupBy("session_id").agg(F.min("parse_time").alias("parse_time")))
+    lookups = _ask(platform, starts, names, ["vanity"])
     resolved = resolve_accounts(inputs, lookups).withColumnRenamed("account_id", "subject")
     ids = materialize(resolved.select(*INPUT_KEY, "subject").dropna())
-    return lookups.unionByName(_ask(platform, ids, ACCOUNT_ENDPOINTS))
+    return lookups.unionByName(_ask(platform, starts, ids, ACCOUNT_ENDPOINTS))
 
 
-def fetch_and_land(inputs: DataFrame, platform: Platform, landing: Landing) -> None:
+def fetch_and_land(inputs: DataFrame, platform: Caller, landing: Landing) -> None:
     """Fetch and land the answers, then the lists.
 
     A landed list tells the loaders that its run is complete; a run loaded before its answers
@@ -43,8 +52,10 @@ def fetch_and_land(inputs: DataFrame, platform: Platform, landing: Landing) -> N
     landing.land_lists(inputs)
 
 
-def _ask(platform: Platform, entries: DataFrame, endpoints: list[str]) -> DataFrame:
+def _ask(
+    platform: Caller, starts: DataFrame, entries: DataFrame, endpoints: list[str]
+) -> DataFrame:
     """Ask about each `subject` once per run, and give the answers to all entries that name it."""
     subjects = entries.select("session_id", "subject").distinct()
-    calls = subjects.withColumn("endpoint", F.explode(F.lit(endpoints)))
+    calls = subjects.join(starts, "session_id").withColumn("endpoint", F.explode(F.lit(endpoints)))
     return RESPONSES.conform(entries.join(materialize(platform.call(calls)), subjects.columns))

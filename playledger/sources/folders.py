@@ -1,13 +1,11 @@
-"""Folders of Parquet files on any file system that Spark can reach."""
+"""Files and folders on any file system that Spark can reach."""
 
 from __future__ import annotations
 
 import re
-import uuid
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,7 +13,6 @@ from pyspark.sql.types import StructType
 STREAM_OPTIONS = {"maxFileAge": "36500d", "maxBytesPerTrigger": str(2**40)}
 
 _SESSION_NAME = re.compile(r"session_id=(-?\d+)")
-_VERSION_NAME = re.compile(r"v(\d+)-[0-9a-f]+")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -48,12 +45,30 @@ def touch(spark: SparkSession, path: str) -> None:
     files.createNewFile(place)
 
 
+def announce(spark: SparkSession, folder: str, name: str) -> None:
+    """Add a file to `folder` that is called `name` and says so. It appears whole or not at all."""
+    files, draft = locate(spark, f"{folder}/_{name}")
+    stream = files.create(draft, False)
+    try:
+        stream.writeBytes(name)
+    finally:
+        stream.close()
+    if not files.rename(draft, locate(spark, f"{folder}/{name}")[1]):
+        raise OSError(f"cannot add {name} to {folder}")
+
+
 def child_names(spark: SparkSession, path: str) -> list[str]:
     """The names of the entries of a folder; none if it does not exist."""
     files, place = locate(spark, path)
     if not files.exists(place):
         return []
-    return sorted(entry.getPath().getName() for entry in files.listStatus(place))
+    return sorted(path.rpartition("/")[2] for path in _paths(spark, files.listStatus(place)))
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
+    files, place = locate(spark, pattern)
+    return _paths(spark, files.globStatus(place))
 
 
 def session_folders(spark: SparkSession, path: str) -> dict[int, str]:
@@ -77,73 +92,18 @@ def session_writer(rows: DataFrame, folders: Sequence[str] = ("session_id",)) ->
     return rows.hint("rebalance", *folders).sortWithinPartitions(*order).write.partitionBy(*folders)
 
 
-def replacing_sessions(writer: DataFrameWriter) -> DataFrameWriter:
-    """Make `writer` replace the folders of the sessions that it writes and keep all others."""
-    return writer.mode("overwrite").option("partitionOverwriteMode", "DYNAMIC")
-
-
-@dataclass(frozen=True)
-class VersionedTable:
-    """A table whose every state is a new numbered folder.
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """Hadoop's file system and path objects; PySpark has no public way to list a folder."""
+    place = _jvm_class(spark, "org.apache.hadoop.fs.Path")(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
 
-    A version counts once it is marked complete. Readers therefore never see half a write,
-    a failed job leaves the previous state in force, and a job can read the state that it is
-    replacing. Old versions are left for the owner of the location to expire.
-    """
 
-    spark: SparkSession
-    path: str
-
-    def versions(self, before: int | None = None) -> Iterator[tuple[int, str]]:
-        """The number and folder of each complete version, or each below `before`, newest first."""
-        matches = filter(None, map(_VERSION_NAME.fullmatch, child_names(self.spark, self.path)))
-        started = [(int(match[1]), f"{self.path}/{match[0]}") for match in matches]
-        for number, folder in sorted(started, reverse=True):
-            if (before is None or number < before) and is_complete(self.spark, folder):
-                yield number, folder
-
-    def read(self, schema: StructType | None = None, before: int | None = None) -> DataFrame:
-        """The newest version, or the newest one below `before`.
-
-        Given a `schema`, a table without such a version reads as empty.
-        """
-        _, folder = next(self.versions(before), (None, None))
-        if folder:
-            return self._read_folder(folder, schema)
-        if schema is None:
-            raise FileNotFoundError(f"no complete version in {self.path}")
-        return no_rows(self.spark, schema)
-
-    def write(
-        self, rows: DataFrame, *, version: int | None = None, by_session: bool = False
-    ) -> DataFrame:
-        """Write `rows` as the next version and return them read back.
-
-        If the given `version` is the newest already, it is kept, which makes a replay harmless.
-        """
-        newest, folder = next(self.versions(), (-1, None))
-        number = newest + 1 if version is None else version
-        if number < newest:
-            raise ValueError(f"{self.path} is at version {newest}, past {number}")
-        if number > newest:
-            folder = f"{self.path}/v{number:06d}-{uuid.uuid4().hex[:12]}"
-            writer = session_writer(rows) if by_session else rows.write
-            writer.parquet(folder)
-            mark_complete(self.spark, folder)
-        return self._read_folder(folder, rows.schema)
-
-    def _read_folder(self, folder: str, schema: StructType | None) -> DataFrame:
-        if schema is None:
-            return self.spark.read.parquet(folder)
-        return self.spark.read.schema(schema).parquet(folder).selectExpr(*schema.names)
-
-
-def publish(rows: DataFrame, folder: str, name: str, *, by_session: bool = False) -> DataFrame:
-    """Write `rows` as the newest version of the table `name` in `folder`, and read them back."""
-    return VersionedTable(rows.sparkSession, f"{folder}/{name}").write(rows, by_session=by_session)
+def _paths(spark: SparkSession, statuses: JavaObject) -> list[str]:
+    """The paths of a listing, fetched from the JVM in one call and not in several for each."""
+    paths = _jvm_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    joined = _jvm_class(spark, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return joined.split("\0") if joined else []
 
 
-def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    """Hadoop's file system and path objects; PySpark has no public way to list a folder."""
-    place = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return place.getFileSystem(spark._jsc.hadoopConfiguration()), place
+def _jvm_class(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from playledger.schemas import ENDPOINTS, INPUTS, RESPONSES, Table
 from playledger.sources import folders
+from playledger.sources.versions import VersionedTable
 
 _TIMES = {"timeZone": "UTC"}
 _WRITE_OPTIONS = {
@@ -64,6 +65,10 @@ class Landing:
         """The runs whose list has landed."""
         return set(folders.session_folders(self.spark, self.path(INPUTS)))
 
+    def used_runs(self) -> set[int]:
+        """The runs of which anything has landed."""
+        return self.listed_runs().union(folders.session_folders(self.spark, self.path(RESPONSES)))
+
     def lists(self) -> DataFrame:
         """All landed list entries."""
         return INPUTS.conform(self.read(INPUTS))
@@ -91,13 +96,13 @@ class Landing:
 
 
 def export_by_session(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write `rows` as the export `name` in `folder`, in place of the last one, and read it back.
+    """Write `rows` as the newest version of the export `name` in `folder`, and read it back.
 
     Spark leaves a folder's column out of the lines. The folders are therefore named after a copy,
     `session=<id>`, and each line stays complete for tools that know nothing of folders.
     """
-    path = f"{folder}/{name}.jsonl"
     writer = folders.session_writer(rows.withColumn("session", F.col("session_id")), ["session"])
-    writer.options(**_WRITE_OPTIONS, partitionOverwriteMode="STATIC").json(path, mode="overwrite")
+    exports = VersionedTable(rows.sparkSession, f"{folder}/{name}.jsonl")
+    newest = exports.add(writer.options(**_WRITE_OPTIONS).json)
     reader = rows.sparkSession.read.schema(rows.schema).options(**_READ_OPTIONS)
-    return reader.json(path).select(rows.columns)
+    return reader.json(newest.folder).select(rows.columns)

@@ -10,20 +10,21 @@
       1.1 Nickname: ann
       ...
 
-A report is the folder `session_id=<id>`. It holds one file unless the run is very large; then the
+A report is one of the `report_folders`. It holds one file unless the run is very large; then the
 files are consecutive parts in name order. Every entry is numbered, so it can be read back, or
 referred to, without knowing what stands before it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from playledger.functions.formats import fill_template
-from playledger.sources.folders import no_rows, replacing_sessions, session_folders
+from playledger.sources.versions import SessionFolders
 
 ACCOUNTS_PER_PART = 50_000
 
@@ -46,10 +47,22 @@ _ACCOUNT_FIELDS = {
 _INDENT = "  "
 
 
+def report_folders(spark: SparkSession, folder: str) -> SessionFolders:
+    """The reports in a store or other output folder."""
+    return SessionFolders(spark, f"{folder}/reports")
+
+
 def write_reports(
-    heads: DataFrame, details: DataFrame, folder: str, accounts_per_part: int = ACCOUNTS_PER_PART
+    heads: DataFrame,
+    details: DataFrame,
+    folder: str,
+    sessions: Iterable[int] = (),
+    accounts_per_part: int = ACCOUNTS_PER_PART,
 ) -> None:
-    """Write the reports of the runs in `report_heads` and `report_details`, replacing theirs."""
+    """Write the reports of the runs in `report_heads` and `report_details`, replacing theirs.
+
+    Those of `sessions` that are not among them are left without a report.
+    """
     summaries = heads.select(
         "session_id",
         F.lit(0).alias("account_no"),
@@ -66,22 +79,33 @@ def write_reports(
             _entries(F.col("account_no"), _ACCOUNT_FIELDS),
         ).alias("text"),
     )
-    in_order = (
-        summaries.unionByName(blocks)
-        .repartitionByRange("session_id", F.floor(F.col("account_no") / accounts_per_part))
-        .sortWithinPartitions("session_id", "account_no")
-        .select("session_id", "text")
+    _write_blocks(summaries.unionByName(blocks), folder, sessions, accounts_per_part)
+
+
+def copy_reports(
+    source: str, target: str, without_runs: DataFrame, without_accounts: DataFrame
+) -> None:
+    """Copy the reports, but not those of some `session_id` nor the blocks of some `account_id`."""
+    paragraphs = _read_texts(without_runs.sparkSession, source, separator="\n\n")
+    text = F.btrim("line", F.lit("\n"))
+    is_title = text.startswith("Account report")
+    number = F.regexp_extract(text, r"\AAccount (\d+)", 1).try_cast("bigint")
+    blocks = paragraphs.select(
+        "session_id",
+        F.when(is_title, -1).otherwise(F.zeroifnull(number)).alias("account_no"),
+        F.when(is_title, text).otherwise(F.concat(F.lit("\n"), text)).alias("text"),
+        F.when(
+            number > 0, F.regexp_extract(text, r"\n +[\d.]+ Account id: ([^\n]*)", 1)
+        ).alias("shown_id"),
     )
-    replacing_sessions(in_order.write.partitionBy("session_id")).text(_reports_path(folder))
+    erased = without_accounts.select(_in_one_line(F.col("account_id")).alias("shown_id"))
+    kept = blocks.join(without_runs, "session_id", "anti").join(erased, "shown_id", "anti")
+    _write_blocks(kept, target, (), ACCOUNTS_PER_PART)
 
 
 def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of every report as `field` and `value`, with its `line_no` within the report."""
-    path, schema = _reports_path(folder), "line string, session_id bigint"
-    if session_folders(spark, path):
-        lines = spark.read.schema(schema).text(path)
-    else:
-        lines = no_rows(spark, schema)
+    lines = _read_texts(spark, folder, separator="\n")
     caption = F.substring_index("line", ": ", 1)
     number = F.substring_index(F.ltrim(caption), " ", 1)
     entries = lines.where(F.col("line").startswith(_INDENT)).select(
@@ -104,8 +128,29 @@ def read_reports(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _reports_path(folder: str) -> str:
-    return f"{folder}/reports"
+def _write_blocks(
+    blocks: DataFrame, folder: str, sessions: Iterable[int], accounts_per_part: int
+) -> None:
+    part = F.expr(f"account_no div {accounts_per_part}")
+    in_order = (
+        blocks.repartitionByRange("session_id", part)
+        .sortWithinPartitions("session_id", "account_no")
+        .select("session_id", "text")
+    )
+    writer = in_order.write.partitionBy("session_id")
+    report_folders(blocks.sparkSession, folder).replace(writer.text, sessions)
+
+
+def _read_texts(spark: SparkSession, folder: str, separator: str) -> DataFrame:
+    reports = report_folders(spark, folder)
+    schema = StructType.fromDDL("line string, session_id bigint")
+    return reports.scan(reports.current().values(), schema, "text", lineSep=separator)
+
+
+def _in_one_line(value: Column) -> Column:
+    for line_break in "\r\n":
+        value = F.replace(value, F.lit(line_break), F.lit(" "))
+    return value
 
 
 def _entries(block: Column, fields: Mapping[str, str]) -> Column:
@@ -113,8 +158,5 @@ def _entries(block: Column, fields: Mapping[str, str]) -> Column:
     template, parts = "", []
     for item, (field, column) in enumerate(fields.items(), start=1):
         template += f"\n{_INDENT}{{}}.{item} {field.replace('_', ' ').capitalize()}: {{}}"
-        value = F.col(column).cast("string")
-        for line_break in "\r\n":
-            value = F.replace(value, F.lit(line_break), F.lit(" "))
-        parts += [block, value]
+        parts += [block, _in_one_line(F.col(column).cast("string"))]
     return fill_template(template, *parts)

@@ -15,6 +15,8 @@ from playledger.schemas import FAILURES, GAMES, PROFILES, SESSIONS, SNAPSHOTS, S
 from playledger.session import run_together
 from playledger.sources import folders
 from playledger.sources.json_lines import Landing
+from playledger.sources.reports import report_folders
+from playledger.sources.versions import SessionFolders, VersionedTable
 
 # These grow with every run, so they are kept and replaced one session at a time.
 _BY_SESSION = (SNAPSHOTS, FAILURES)
@@ -31,6 +33,7 @@ class Tables:
 
     inputs = _rows_of(schemas.INPUTS)
     responses = _rows_of(schemas.RESPONSES)
+    recordings = _rows_of(schemas.RECORDINGS)
     observations = _rows_of(schemas.OBSERVATIONS)
     imports = _rows_of(schemas.IMPORTS)
     delete_requests = _rows_of(schemas.DELETE_REQUESTS)
@@ -109,14 +112,14 @@ class Store(Tables):
     """Tables that jobs change, one writer at a time.
 
     Snapshots and failed inputs have a folder per session, and a write replaces only the sessions
-    in it. Every other table is written whole, as a new version. Sessions gain `parse_date` and
-    snapshots `total_value` on the way in.
+    in it. Every other table is written whole or as its changed rows. Sessions gain `parse_date`
+    and snapshots `total_value` on the way in.
     """
 
     def has(self, table: Table) -> bool:
         if table in _BY_SESSION:
-            return folders.is_complete(self.spark, self.path(table))
-        return any(self._versioned(table).versions())
+            return bool(self.session_folders(table).writes())
+        return table in STORED_TABLES and any(self._versioned(table).versions())
 
     def read(self, table: Table, *extra: str, sessions: Iterable[int] | None = None) -> DataFrame:
         """Scan the table with its fixed schema, derived columns included.
@@ -126,26 +129,31 @@ class Store(Tables):
         """
         if not self.has(table):
             raise FileNotFoundError(f"no table {table.name} in {self.location}")
-        empty = _derive(table, folders.no_rows(self.spark, ", ".join([table.ddl, *extra])))
+        schema = _derive(table, folders.no_rows(self.spark, ", ".join([table.ddl, *extra]))).schema
         if table not in _BY_SESSION:
-            return self._versioned(table).read(empty.schema)
-        root = self.path(table)
-        paths = [root]
-        if sessions is not None:
-            stored = folders.session_folders(self.spark, root)
-            paths = [stored[session] for session in sorted(stored.keys() & sessions)]
-        reader = self.spark.read.schema(empty.schema).option("basePath", root)
-        return reader.parquet(*paths).select(empty.columns) if paths else empty
-
-    def write(self, table: Table, rows: DataFrame, *extra: str) -> None:
-        """Make `rows` the state of the table, or of their sessions, keeping the `extra` columns."""
+            return self._versioned(table).read(schema)
+        stored = self.session_folders(table)
+        paths = stored.current()
+        wanted = paths.keys() if sessions is None else paths.keys() & sessions
+        return stored.scan((paths[session] for session in wanted), schema)
+
+    def write(
+        self, table: Table, rows: DataFrame, *extra: str, sessions: Iterable[int] = ()
+    ) -> None:
+        """Make `rows` the state of the table, or of their sessions, keeping the `extra` columns.
+
+        Of a table kept by session, the further `sessions` are left without rows.
+        """
         stored = _derive(table, table.conform(rows, *extra))
         if table in _BY_SESSION:
-            folders.replacing_sessions(folders.session_writer(stored)).parquet(self.path(table))
-            folders.mark_complete(self.spark, self.path(table))
+            self.session_folders(table).replace(folders.session_writer(stored).parquet, sessions)
         else:
             self._versioned(table).write(stored)
 
+    def update(self, table: Table, rows: DataFrame) -> None:
+        """Write only the new and changed `rows` of a table that is not kept by session."""
+        self._versioned(table).update(_derive(table, table.conform(rows)))
+
     def reserve_ids(self, table: Table, count: int, source: Tables | None = None) -> int:
         """Set aside `count` consecutive ids of the table for good, and return the first.
 
@@ -183,20 +191,38 @@ class Store(Tables):
 
     @property
     def failed_inputs(self) -> DataFrame:
-        """The inputs that failed in the latest load of each run.
+        """The inputs that failed in the latest load of each run."""
+        return self.read_if_any(FAILURES)
 
-        A run that is loaded again without a failure writes nothing over its earlier failures, so
-        the session's counter decides whether its folder still counts.
+    def note_deleted(self, session_id: int) -> None:
+        """Remember that a run was deleted, so that its landed files do not bring it back."""
+        folders.touch(self.spark, f"{self.location}/_deleted_sessions/{session_id}")
+
+    def deleted_sessions(self) -> set[int]:
+        """The runs of `note_deleted`."""
+        return set(map(int, folders.child_names(self.spark, f"{self.location}/_deleted_sessions")))
+
+    def superseded_folders(self) -> list[str]:
+        """The folders of tables and reports that are no longer read. Ask while no job is writing.
+
+        They hold replaced and deleted rows, and the owner of the store may remove them.
         """
-        failing = self.sessions.where(F.col("failed_profiles") > 0).selectExpr("id AS session_id")
-        return self.read(FAILURES).join(failing, "session_id", "semi")
+        holders = [self._versioned(table) for table in STORED_TABLES if table not in _BY_SESSION]
+        holders += [
+            *map(self.session_folders, _BY_SESSION), report_folders(self.spark, self.location)
+        ]
+        return [folder for holder in holders for folder in holder.superseded()]
+
+    def session_folders(self, table: Table) -> SessionFolders:
+        """The folders of a table that is kept by session."""
+        return SessionFolders(self.spark, self.path(table))
 
     def path(self, table: Table) -> str:
         """The folder of the table."""
         return f"{self.location}/{table.name}"
 
-    def _versioned(self, table: Table) -> folders.VersionedTable:
-        return folders.VersionedTable(self.spark, self.path(table))
+    def _versioned(self, table: Table) -> VersionedTable:
+        return VersionedTable(self.spark, self.path(table), key=table.unique_keys[0])
 
 
 def _derive(table: Table, rows: DataFrame) -> DataFrame:

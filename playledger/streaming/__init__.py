@@ -1,6 +1,6 @@
 """Structured Streaming jobs that handle what has arrived since their last start, then end.
 
-Rows can arrive months late and still count, so no watermark can bound Spark's state store. Only
-state that is small by nature is kept there. Whatever grows with the rows goes into a Parquet
-`Journal`, of which a micro-batch reads just the part that it touches.
+Rows can arrive months late and still count, so no watermark could bound Spark's state store. What a
+stream remembers lies in Parquet instead: a `Journal`, of which a micro-batch reads just the part
+that it touches, and tables of which it writes just the keys that it changes.
 """

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playledger.functions.measures import total_value
 from playledger.schemas import INPUT_KEY, OBSERVATION_ORDER
-from playledger.sources.folders import VersionedTable
+from playledger.sources.versions import VersionedTable
 from playledger.streaming.batches import Journal, catch_up
 
 _LATEST_FIELDS = ["nickname", "account_level", "games_count", "total_value"]
@@ -16,7 +16,8 @@ _LATEST_FIELDS = ["nickname", "account_level", "games_count", "total_value"]
 def track_accounts(observations: DataFrame, folder: str) -> DataFrame:
     """Fold the new rows of the stream `observations` into the state in `folder`, and return it."""
     spark = observations.sparkSession
-    journal, state = Journal(spark, folder), VersionedTable(spark, f"{folder}/account_state")
+    journal = Journal(spark, folder)
+    state = VersionedTable(spark, f"{folder}/account_state", key=["account_id"])
     successes = (
         observations.where(F.col("success") & F.col("account_id").isNotNull())
         .withColumn("total_value", total_value())
@@ -26,8 +27,8 @@ def track_accounts(observations: DataFrame, folder: str) -> DataFrame:
 
     def update(batch: DataFrame, batch_id: int) -> None:
         fresh = journal.append(journal.unseen(batch, batch_id, INPUT_KEY), batch_id)
-        states = state.read(schema, before=batch_id).unionByName(_as_state(fresh))
-        state.write(_combine(states), version=batch_id)
+        touched = state.read(schema, before=batch_id).join(fresh, "account_id", "semi")
+        state.update(_combine(touched.unionByName(_as_state(fresh))), version=batch_id)
 
     catch_up(successes, folder, update)
     return state.read(schema).select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.schemas import CALL_KEY
-from playledger.sources.folders import VersionedTable
+from playledger.sources.versions import VersionedTable
 from playledger.streaming.batches import Journal, catch_up
 
 WINDOW = "10 minutes"
@@ -20,15 +20,17 @@ def track_endpoint_errors(responses: DataFrame, folder: str) -> DataFrame:
     A late attempt corrects its own window, which can raise or lift an outage.
     """
     spark = responses.sparkSession
-    journal, windows = Journal(spark, folder), VersionedTable(spark, f"{folder}/endpoint_errors")
+    journal = Journal(spark, folder)
+    windows = VersionedTable(spark, f"{folder}/endpoint_errors", key=["window_start", "endpoint"])
     attempt_key = [*CALL_KEY, "fetched_at"]
     attempts = responses.select(*attempt_key, "http_status")
     schema = _add_up(_count(attempts)).schema
 
     def update(batch: DataFrame, batch_id: int) -> None:
         fresh = journal.append(journal.unseen(batch, batch_id, attempt_key), batch_id)
-        earlier = windows.read(schema, before=batch_id).drop("outage")
-        windows.write(_add_up(earlier.unionByName(_count(fresh))), version=batch_id)
+        counts = _count(fresh)
+        touched = windows.read(schema, before=batch_id).join(counts, windows.key, "semi")
+        windows.update(_add_up(touched.drop("outage").unionByName(counts)), version=batch_id)
 
     catch_up(attempts, folder, update)
     return windows.read(schema)

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from playledger.functions.times import MICROS_PER_HOUR, micros_between
 from playledger.operators.runs import in_sessions, session_ids
 from playledger.schemas import CALL_KEY, INPUT_KEY
-from playledger.sources.folders import VersionedTable, no_rows
-from playledger.streaming.batches import Journal, catch_up, replace_keys
+from playledger.sources.folders import no_rows
+from playledger.sources.versions import VersionedTable
+from playledger.streaming.batches import Journal, catch_up
 
 EXPECTED_ENDPOINTS = ["games", "inventory", "level", "player"]
 # An answer counts from the start of its run until this long after it.
@@ -25,7 +26,8 @@ def track_incomplete_inputs(inputs: DataFrame, responses: DataFrame, folder: str
     Both sides go into one journal instead, and each batch judges anew the inputs that it touches.
     """
     spark = inputs.sparkSession
-    journal, incomplete = Journal(spark, folder), VersionedTable(spark, f"{folder}/incomplete")
+    journal = Journal(spark, folder)
+    incomplete = VersionedTable(spark, f"{folder}/incomplete", key=INPUT_KEY)
     completed = F.col("http_status").isNotNull() & F.col("endpoint").isin(EXPECTED_ENDPOINTS)
     answers = responses.where(completed).select(*CALL_KEY, "fetched_at")
     events = inputs.unionByName(answers, allowMissingColumns=True)
@@ -35,7 +37,8 @@ def track_incomplete_inputs(inputs: DataFrame, responses: DataFrame, folder: str
         touched = fresh.select(INPUT_KEY).distinct()
         earlier = journal.before(batch_id, fresh.schema).where(in_sessions(session_ids(fresh)))
         judged = _incomplete(fresh.unionByName(earlier.join(touched, INPUT_KEY, "semi")))
-        replace_keys(incomplete, touched, judged, batch_id)
+        outdated = incomplete.read(judged.schema, before=batch_id).join(touched, INPUT_KEY, "semi")
+        incomplete.update(judged, gone=outdated, version=batch_id)
 
     catch_up(events, folder, update)
     return incomplete.read(_incomplete(no_rows(spark, events.schema)).schema)

@@ -6,41 +6,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators.ordering import SLICE, latest_rows, slice_by_range, with_preceding
-from playledger.sources.folders import VersionedTable
-from playledger.streaming.batches import Journal, catch_up, replace_keys
+from playledger.schemas import SNAPSHOTS
+from playledger.scratch import materialize
+from playledger.sources.folders import no_rows
+from playledger.sources.store import Tables
+from playledger.sources.versions import VersionedTable
+from playledger.streaming.snapshot_feed import Arrival, follow_snapshots
 
 _ORDER = ["parsed_at", "snapshot_id"]
 # What an alert shows of the reading before its own.
 _PREVIOUS = {"previous_snapshot_id": "snapshot_id", "previous_value": "inventory_value"}
 
 
-def track_inventory_drops(snapshots: DataFrame, folder: str) -> DataFrame:
-    """Bring the alerts in `folder` up to date with the stream `snapshots`, and return them.
+def track_inventory_drops(tables: Tables, folder: str) -> DataFrame:
+    """Bring the alerts in `folder` up to date with the snapshots of `tables`, and return them.
 
-    Snapshots that arrive in order are compared with their profile's newest reading alone. A late
-    one takes its place in the history and can raise or withdraw an alert, so the alerts of its
-    profile, and only those, are worked out again from the journal.
+    Snapshots that arrive in order are compared with their profile's newest reading alone. One that
+    is late, replaced or deleted can raise or withdraw an alert, so the alerts of its profile, and
+    only those, are worked out again from the journal.
     """
-    spark = snapshots.sparkSession
-    journal, alerts = Journal(spark, folder), VersionedTable(spark, f"{folder}/inventory_drops")
-    newest_readings = VersionedTable(spark, f"{folder}/newest_readings")
-    readings = inventory_readings(snapshots)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        fresh = journal.append(batch, batch_id)
-        newest = newest_readings.read(fresh.schema, before=batch_id)
-        late = _profiles_with_late_readings(fresh, newest)
-        context = fresh.unionByName(newest.join(late, "profile_id", "anti"))
-        if not late.isEmpty():
-            history = journal.before(batch_id, fresh.schema).join(late, "profile_id", "semi")
-            context = context.unionByName(history)
-        replace_keys(alerts, late, inventory_drops(context), batch_id)
-        newest = latest_rows(newest.unionByName(fresh), ["profile_id"], _ORDER)
-        newest_readings.write(newest, version=batch_id)
-
-    catch_up(readings, folder, update)
+    spark = tables.spark
+    alerts = VersionedTable(spark, f"{folder}/inventory_drops", key=["snapshot_id"])
+    newest_readings = VersionedTable(spark, f"{folder}/newest_readings", key=["profile_id"])
     previous = {name: F.col(source) for name, source in _PREVIOUS.items()}
-    return alerts.read(readings.withColumns(previous).schema)
+    schema = inventory_readings(no_rows(spark, SNAPSHOTS.ddl)).withColumns(previous).schema
+
+    def update(arrival: Arrival) -> None:
+        batch_id, fresh, withdrawn, standing = arrival
+        known = newest_readings.read(fresh.schema, before=batch_id)
+        newest = known.join(fresh, "profile_id", "semi")
+        redone = _profiles_with_late_readings(fresh, newest).union(withdrawn.select("profile_id"))
+        context = fresh
+        if batch_id:
+            redone = materialize(redone.distinct())
+            context = fresh.unionByName(newest.join(redone, "profile_id", "anti"))
+            if not redone.isEmpty():
+                context = context.unionByName(standing.join(redone, "profile_id", "semi"))
+            context = materialize(context)
+        outdated = alerts.read(schema, before=batch_id).join(redone, "profile_id", "semi")
+        alerts.update(inventory_drops(context), gone=outdated, version=batch_id)
+        latest = latest_rows(context, ["profile_id"], _ORDER)
+        newest_readings.update(latest, gone=redone, version=batch_id)
+
+    follow_snapshots(tables, folder, inventory_readings, update)
+    return alerts.read(schema)
 
 
 def inventory_readings(snapshots: DataFrame) -> DataFrame:
@@ -71,4 +80,4 @@ def inventory_drops(readings: DataFrame) -> DataFrame:
 def _profiles_with_late_readings(fresh: DataFrame, newest: DataFrame) -> DataFrame:
     marks = newest.select("profile_id", F.struct(*_ORDER).alias("newest"))
     late = fresh.join(marks, "profile_id").where(F.struct(*_ORDER) < F.col("newest"))
-    return late.select("profile_id").distinct()
+    return late.select("profile_id")

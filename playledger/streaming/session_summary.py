@@ -5,37 +5,70 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playledger.functions.measures import exact_mean, money_sum, or_zero, total_value
-from playledger.sources.folders import VersionedTable
-from playledger.streaming.batches import catch_up
+from playledger.functions.measures import MONEY_SUM, exact_mean, money_sum, or_zero, total_value
+from playledger.sources.folders import no_rows
+from playledger.sources.store import Tables
+from playledger.sources.versions import VersionedTable
+from playledger.streaming.snapshot_feed import Arrival, follow_snapshots
 
+_COUNTS = ["snapshots", "games", "level_sum", "levels"]
+_SUMS = f"session_id bigint, country string, {' bigint, '.join(_COUNTS)} bigint, value {MONEY_SUM}"
 
-def track_session_summary(snapshots: DataFrame, profiles: DataFrame, folder: str) -> DataFrame:
-    """Fold the new rows of the stream `snapshots` into the summary in `folder`, and return it.
 
-    A stream cannot count distinct values, so the state is one row of sums per run and country,
-    which each batch rolls up. A snapshot counts for the country its profile had when it arrived.
+def track_session_summary(tables: Tables, folder: str) -> DataFrame:
+    """Fold the new snapshots of `tables` into the summary in `folder`, and return it.
+
+    A stream cannot count distinct values, so the state is one row of sums per run and country. A
+    batch adds its snapshots and subtracts those that it replaces. If one of its profiles has moved
+    to another country, that profile's earlier snapshots move along.
     """
-    countries = profiles.select(F.col("id").alias("profile_id"), "country")
-    sums = (
-        snapshots.join(countries, "profile_id", "left")
-        .groupBy("session_id", "country")
-        .agg(
-            F.count("*").alias("snapshots"),
-            F.sum("games_count").alias("games"),
-            F.sum("account_level").alias("level_sum"),
-            F.count("account_level").alias("levels"),
-            F.sum(total_value()).alias("value"),
-        )
+    spark = tables.spark
+    sums = VersionedTable(spark, f"{folder}/sums")
+    summary = VersionedTable(spark, f"{folder}/session_summary")
+    countries = VersionedTable(spark, f"{folder}/countries", key=["profile_id"])
+
+    def update(arrival: Arrival) -> None:
+        batch_id, fresh, withdrawn, standing = arrival
+        current = tables.profiles.select(F.col("id").alias("profile_id"), "country")
+        earlier = countries.read(current.schema, before=batch_id)
+        visited = fresh.select("profile_id").distinct().join(current, "profile_id", "left")
+        visited = countries.update(visited, version=batch_id)
+
+        pairs = visited.join(earlier.withColumnRenamed("country", "earlier"), "profile_id")
+        movers = pairs.where(~F.col("country").eqNullSafe(F.col("earlier")))
+        if batch_id and not movers.isEmpty():
+            moving = standing.join(movers, "profile_id", "semi")
+            fresh, withdrawn = fresh.unionByName(moving), withdrawn.unionByName(moving)
+        terms = _terms(fresh, visited, 1).unionByName(_terms(withdrawn, earlier, -1))
+        state = _add_up(sums.read(terms.schema, before=batch_id).unionByName(terms))
+        summary.write(_roll_up(sums.write(state, version=batch_id)), version=batch_id)
+
+    follow_snapshots(tables, folder, _measures, update)
+    return summary.read(_roll_up(no_rows(spark, _SUMS)).schema)
+
+
+def _measures(snapshots: DataFrame) -> DataFrame:
+    value = total_value().alias("value")
+    return snapshots.select("session_id", "profile_id", "account_level", "games_count", value)
+
+
+def _terms(measures: DataFrame, countries: DataFrame, sign: int) -> DataFrame:
+    """What each snapshot adds to, or takes from, the sums of its run and country."""
+    level, times = F.col("account_level"), F.lit(sign).cast("bigint")
+    counts = F.lit(1), F.col("games_count"), level, level.isNotNull().cast("int")
+    return measures.join(countries, "profile_id", "left").select(
+        "session_id",
+        "country",
+        *((times * count).alias(name) for name, count in zip(_COUNTS, counts)),
+        (sign * F.col("value")).cast(MONEY_SUM).alias("value"),
     )
-    summary = VersionedTable(snapshots.sparkSession, f"{folder}/session_summary")
 
-    def update(state: DataFrame, batch_id: int) -> None:
-        # Spark only commits the state if the batch is evaluated, so a replay writes again.
-        summary.write(_roll_up(state))
 
-    catch_up(sums, folder, update, mode="complete")
-    return summary.read(_roll_up(sums).schema)
+def _add_up(terms: DataFrame) -> DataFrame:
+    totals = terms.groupBy("session_id", "country").agg(
+        *(F.sum(name).alias(name) for name in _COUNTS), money_sum("value").alias("value")
+    )
+    return totals.where(F.col("snapshots") > 0)
 
 
 def _roll_up(sums: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ _ODD_JSON = [_ABSENT, None, True, "7", 7.0, 1.5, 2**31, 2**70, -3, [], {}, [1],
 
 
 def awkward_tables(seed: int) -> dict[Table, list[dict]]:
-    """Rows for all ten tables that keep their keys and not-null columns and little else."""
+    """Rows for all given tables that keep their keys and not-null columns and little else."""
     draw = _Draw(seed)
     inputs = draw.inputs()
     return {
@@ -68,6 +68,7 @@ def awkward_tables(seed: int) -> dict[Table, list[dict]]:
         schemas.SNAPSHOTS: draw.snapshots(),
         schemas.GAMES: draw.games(),
         schemas.OWNERSHIP: draw.ownership(),
+        schemas.RECORDINGS: draw.with_copies(draw.recordings()),
     }
 
 
@@ -224,6 +225,20 @@ class _Draw(random.Random):
             for delay in self.sample(_DELAYS, self.choice([0, 1, 1, 1, 2, 3]))
         ]
 
+    def recordings(self) -> list[dict]:
+        return [
+            self.row(
+                recording_id=number,
+                endpoint=endpoint,
+                lookup_key=[f"name_{n}" for n in range(7)] if endpoint == "vanity" else _ACCOUNTS,
+                recorded_at=self.choice(_INSTANTS[-5:]) + self.choice(_DELAYS[:3] + _DELAYS[-1:]),
+                latency_ms=[None, *[80] * 5, 10_000, 10_001, 15_001],
+                http_status=[None, 429, *[200] * 9],
+                body=self.body(endpoint),
+            )
+            for number, endpoint in enumerate([*schemas.ENDPOINTS, "Level"] * 40)
+        ]
+
     def body(self, endpoint: str) -> str | None:
         text = json.dumps(
             self.document(endpoint), indent=self.choice([None, 1]), ensure_ascii=self.random() < 0.5

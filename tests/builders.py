@@ -19,6 +19,7 @@ from playledger.schemas import Table
 GIVEN_TABLES = (
     schemas.INPUTS,
     schemas.RESPONSES,
+    schemas.RECORDINGS,
     schemas.OBSERVATIONS,
     schemas.IMPORTS,
     schemas.DELETE_REQUESTS,

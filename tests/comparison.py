@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame
 
 def data_dir(name: str) -> str:
     """One of the folders of sample tables under `TEST_DATA_DIR`."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise LookupError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 

@@ -228,7 +228,9 @@ def test_observations_fail_with_the_first_error_that_applies(spark):
 def test_listed_games_keep_their_places_and_null_what_has_the_wrong_type(spark):
     games = [{"appid": 2**40, "name": 'a "é"', "playtime_forever": 2**31}, None, {"appid": "3"}]
     responses = frame(spark, RESPONSES, [answer(0, "games", {"response": {"games": games}})])
-    lists = decoding.game_lists(responses.select("body"), game_name="string", playtime_forever="int")
+    lists = decoding.game_lists(
+        responses.select("body"), game_name="string", playtime_forever="int"
+    )
     assert rows_of(decoding.listed_games(lists)) == [
         (1, 2**40, 'a "é"', None),
         (2, None, None, None),

@@ -48,7 +48,7 @@ def test_an_export_is_plain_json_and_replaces_the_previous_one(spark, tmp_path):
     for rows in (old, new):
         exported = export_by_session(frame(spark, SNAPSHOTS, rows), str(tmp_path), "snapshots")
     assert rows_of(exported) == rows_of(frame(spark, SNAPSHOTS, new))
-    (path,) = tmp_path.rglob("*.json")
+    (path,) = max(tmp_path.glob("snapshots.jsonl/v*")).rglob("*.json")
     line = json.loads(path.read_text(encoding="utf-8"))
     assert list(line) == list(SNAPSHOTS.columns)
     assert (line["parsed_at"], line["status"]) == ("2024-01-01T10:00:00.000001Z", None)
@@ -69,7 +69,7 @@ def report(spark, folder, accounts_by_session, **options):
 
 def test_the_parts_of_a_large_report_join_up_in_name_order(spark, tmp_path, many_partitions):
     report(spark, tmp_path, {1: 200, 2: 3}, accounts_per_part=25)
-    large, small = (sorted(tmp_path.glob(f"reports/session_id={n}/*.txt")) for n in (1, 2))
+    large, small = (sorted(tmp_path.glob(f"reports/*/session_id={n}/*.txt")) for n in (1, 2))
     assert len(large) > 1 and len(small) == 1
     lines = "".join(path.read_text(encoding="utf-8") for path in large).splitlines()
     assert lines[:3] == ["Account report for run 1", "", "Summary"]
@@ -85,6 +85,15 @@ def test_writing_again_replaces_that_report_alone(spark, tmp_path):
     assert rows_of(lengths) == [(1, 6 + 9), (2, 6 + 2 * 9)]
 
 
+def test_a_stored_session_without_a_display_time_leaves_the_report_undated(spark):
+    rows = [{"session_id": run, "success": True, "parsed_at": day(1)} for run in (1, 2, 3)]
+    sessions = frame(spark, SESSIONS, [{"id": 1, "parse_time_display": "noon"}, {"id": 2}])
+    heads = reporting.report_heads(frame(spark, OBSERVATIONS, rows), sessions)
+    assert rows_of(heads, "session_id", "date") == [
+        (1, "noon"), (2, None), (3, "01.01.2024 10:00:00")
+    ]
+
+
 def test_an_account_file_keeps_its_order_when_read_in_blocks(spark, tmp_path):
     lines = [f"entry {number % 90}" for number in range(300)]
     path = tmp_path / "accounts.txt"

@@ -9,17 +9,19 @@ from pyspark.sql import functions as F
 
 from playledger import schemas
 from playledger.functions.measures import total_value
+from playledger.operators import runs
 from playledger.plans.audits import jobs as audits
 from playledger.plans.maintenance import jobs as maintenance
 from playledger.plans.streams.jobs import stream_incomplete_inputs
 from playledger.schemas import OBSERVATIONS, PROFILES, SESSIONS, SNAPSHOTS, STORED_TABLES
 from playledger.scratch import materialize, scratch_folder, tidy_scratch
-from playledger.sources.folders import VersionedTable, exists, publish
+from playledger.sources.folders import exists
 from playledger.sources.json_lines import Landing
 from playledger.sources.store import Store, Tables
+from playledger.sources.versions import VersionedTable, publish
 from tests.awkward_tables import awkward_tables
 from tests.builders import account, add_files, day, frame, landed_run
-from tests.comparison import files_in, rows_of
+from tests.comparison import rows_of
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +74,28 @@ def test_a_failed_write_leaves_the_previous_version_in_force(spark, tmp_path):
     assert rows_of(table.read()) == [(1,)]
 
 
+def test_changes_replace_their_keys_and_are_compacted_in_time(spark, tmp_path):
+    table, expected = VersionedTable(spark, str(tmp_path), key=["id"], max_changes=2), {}
+    for step in range(5):
+        earlier = sorted(expected.items())
+        rows = spark.range(step, step + 3).withColumn("step", F.lit(step))
+        table.update(rows, gone=spark.range(step - 2, step + 1, 2))
+        expected.pop(step - 2, None)
+        expected |= dict.fromkeys(range(step, step + 3), step)
+        assert rows_of(table.read()) == sorted(expected.items())
+        assert rows_of(table.read(rows.schema, before=step)) == earlier
+    assert [version[:2] for version in table.versions()] == [(4, False), (3, False), (2, True)]
+    assert len(table.superseded()) == 3
+
+
+def test_a_run_may_count_more_entries_than_32_bits_hold(spark, tmp_path):
+    store, sessions = Store(spark, tmp_path), frame(spark, SESSIONS, [{"id": 1}])
+    counts = runs.outcome_counts(frame(spark, OBSERVATIONS, [success(1, "a")]))
+    counts = counts.withColumns(dict.fromkeys(runs.COUNTERS[:2], F.lit(3_000_000_000)))
+    store.write(SESSIONS, runs.close_sessions(sessions, counts))
+    assert rows_of(store.sessions, *runs.COUNTERS) == [(3_000_000_000, 3_000_000_000, 0)]
+
+
 def test_a_missing_table_is_an_error_and_not_an_empty_one(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         Store(spark, tmp_path).read(PROFILES)
@@ -117,7 +141,7 @@ def test_merging_in_place_rewrites_only_touched_runs_and_can_be_repeated(spark,
     store.write(SNAPSHOTS, frame(spark, SNAPSHOTS, snapshots((1, 1, 1), (2, 2, 1), (3, 2, 5))))
     staged = [success(2, "a", games_count=4), success(3, "b"), success(4, "c", country="x" * 11)]
     add_files(tmp_path, {OBSERVATIONS: staged})
-    untouched = files_in(tmp_path / SNAPSHOTS.name / "session_id=1")
+    untouched = store.read(SNAPSHOTS, sessions=[1]).inputFiles()
 
     merged = maintenance.upsert_snapshots(spark, store.location, store.location)
     assert rows_of(merged, "id", "action") == [(1, "kept"), (2, "updated"), (4, "inserted")]
@@ -128,7 +152,7 @@ def test_merging_in_place_rewrites_only_touched_runs_and_can_be_repeated(spark,
 
     maintenance.upsert_snapshots(spark, store.location, store.location)
     assert rows_of(store.snapshots) == stored
-    assert files_in(tmp_path / SNAPSHOTS.name / "session_id=1") == untouched
+    assert store.read(SNAPSHOTS, sessions=[1]).inputFiles() == untouched
 
 
 def test_jobs_read_landed_files_and_start_the_game_tables_from_nothing(spark, tmp_path):

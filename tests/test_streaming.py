@@ -2,10 +2,14 @@
 
 import os
 import random
+import shutil
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from playledger.erasing import delete_session
+from playledger.loading import load_runs
 from playledger.plans.ingestion.jobs import ingest_runs, ingest_runs_stream
 from playledger.plans.specifications import specification
 from playledger.plans.streams import jobs
@@ -13,13 +17,14 @@ from playledger.schemas import CORE_TABLES, INPUTS, OBSERVATIONS, RESPONSES, SNA
 from playledger.sources import folders
 from playledger.sources.reports import read_reports
 from playledger.sources.store import Store
+from playledger.streaming.batches import compact_stream
 from tests.awkward_tables import awkward_tables
-from tests.builders import add_files, day, landed_run
+from tests.builders import add_files, day, frame, landed_run
 from tests.comparison import assert_matches_sql, rows_of
 
 # Each job with the tables that it streams and the number of tables that one batch writes.
 STREAMS = [
-    (jobs.stream_session_summary, [SNAPSHOTS], 1),
+    (jobs.stream_session_summary, [SNAPSHOTS], 4),
     (jobs.stream_account_state, [OBSERVATIONS], 2),
     (jobs.stream_endpoint_errors, [RESPONSES], 2),
     (jobs.stream_incomplete_inputs, [INPUTS, RESPONSES], 2),
@@ -69,6 +74,56 @@ def test_late_rows_copies_and_crashes_do_not_change_the_result(
     assert_matches_sql(start(), specification(job), str(source))
 
 
+def test_snapshot_streams_follow_a_store_through_loads_reloads_and_deletions(spark, tmp_path):
+    store = Store(spark, tmp_path / "store")
+
+    def load(run):
+        load_runs(store, frame(spark, INPUTS, run[INPUTS]), frame(spark, RESPONSES, run[RESPONSES]))
+
+    def alerts_after_streaming(name):
+        tables = {
+            table: store.read(table).select(*table.columns).toArrow().to_pylist()
+            for table in CORE_TABLES
+        }
+        plain = add_files(tmp_path / name, tables)
+        for job in (jobs.stream_session_summary, jobs.stream_inventory_drops):
+            result = job(spark, store.location, str(tmp_path / "output")).toArrow()
+            assert_matches_sql(result, specification(job), plain)
+        return rows_of(result, "session_id", "profile_id")
+
+    load(landed_run(1, (1, "ann", "DE", 5, 1, 40), (2, "bob", "DE", 6, 2, 40)))
+    load(landed_run(2, (1, "ann", "DE", 5, 1, 10), (2, "bob", "DE", 6, 2, 30)))
+    assert alerts_after_streaming("loaded") == [(2, 1)]
+    # The second run comes again with other values, and one account has moved.
+    load(landed_run(2, (1, "ann", "FR", 7, 3, 30), (2, "bob", "DE", 6, 2, 5)))
+    assert alerts_after_streaming("reloaded") == [(2, 2)]
+    load(landed_run(3, (1, "ann", "FR", 7, 3, 20)))
+    delete_session(store, 2)
+    assert alerts_after_streaming("deleted") == [(3, 1)]
+
+
+def test_a_small_batch_writes_its_own_keys_and_a_journal_can_be_compacted(spark, tmp_path):
+    folder = tmp_path / "output" / "account_state_stream"
+
+    def arrive(session_id, accounts):
+        common = {"session_id": session_id, "success": True, "parsed_at": day(session_id)}
+        rows = [common | {"input_pos": n, "account_id": str(n)} for n in range(accounts)]
+        source = add_files(tmp_path / "tables", {OBSERVATIONS: rows})
+        state = jobs.stream_account_state(spark, source, str(folder.parent))
+        assert_matches_sql(state, specification(jobs.stream_account_state), source)
+
+    arrive(1, accounts=500)
+    arrive(2, accounts=3)
+    arrive(3, accounts=2)
+    newest = max(folder.glob("account_state/v*"))
+    assert sum(pq.ParquetFile(path).metadata.num_rows for path in newest.glob("*.parquet")) == 2
+
+    for superseded in compact_stream(spark, str(folder)):
+        shutil.rmtree(superseded)
+    assert len(list(folder.glob("journal/v*"))) == 2
+    arrive(2, accounts=4)
+
+
 def test_a_stream_refuses_tables_whose_checkpoint_is_gone(spark, tmp_path):
     source = add_files(tmp_path / "tables", {RESPONSES: []})
     (tmp_path / "output" / "endpoint_errors_stream" / "journal").mkdir(parents=True)
@@ -87,7 +142,7 @@ def test_lists_that_arrive_in_pieces_are_stored_like_whole_ones(spark, tmp_path)
     add_files(source, first)
     start()
     add_files(source, second)
-    crash_after(4, start)
+    crash_after(3, start)
     assert_matches_sql(start(), specification(ingest_runs_stream), str(source))
 
     ingest_runs(spark, str(source), whole.location)
