@@ -5,4 +5,4 @@ package decodes the answers, keeps one profile per account and one snapshot per
 and builds summaries, rankings, histories and reports from them.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

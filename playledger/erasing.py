@@ -5,9 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import partial
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playledger.operators import erasure
+from playledger.operators.runs import session_ids
 from playledger.schemas import FAILURES, PROFILES, SESSIONS, SNAPSHOTS, STORED_TABLES, Table
 from playledger.sources.reports import copy_reports, report_folders
 from playledger.sources.store import Store, Tables
@@ -45,25 +47,18 @@ def erase_into(store: Store, source: Tables, parents: Collection[Table]) -> None
     tables = [table for table in (*STORED_TABLES, FAILURES) if source.has(table)]
     if any(store.has(table) for table in tables):
         raise FileExistsError(f"{store.location} holds earlier tables; erase into a new location")
-    requests = source.delete_requests
-    store.copy_missing(
-        source, tables, partial(erasure.survivors, requests=requests, parents=parents)
-    )
+    keep = partial(erasure.survivors, requests=source.delete_requests, parents=parents)
+    store.copy_missing(source, tables, keep)
 
-    deleted = Store(source.spark, source.location).deleted_sessions()
-    if SESSIONS in parents:
-        targets = erasure.targets(requests, SESSIONS, "id")
-        deleted |= {
-            row.id for row in source.sessions.join(targets, "id", "semi").select("id").collect()
-        }
-    for session_id in deleted:
-        store.note_deleted(session_id)
+    def targets(parent: Table, name: str) -> DataFrame:
+        return erasure.targets(source.delete_requests, parent, name).where(F.lit(parent in parents))
+
+    def erased(parent: Table) -> DataFrame:
+        return source.read_if_any(parent).join(targets(parent, "id"), "id", "semi")
 
+    deleted_earlier = Store(source.spark, source.location).deleted_sessions()
+    for session_id in deleted_earlier.union(session_ids(erased(SESSIONS), "id")):
+        store.note_deleted(session_id)
     if report_folders(source.spark, source.location).current():
-        named = {
-            parent: requests.where(F.lit(parent in parents)) for parent in (SESSIONS, PROFILES)
-        }
-        runs = erasure.targets(named[SESSIONS], SESSIONS, "session_id")
-        profiles = erasure.targets(named[PROFILES], PROFILES, "id")
-        accounts = source.read_if_any(PROFILES).join(profiles, "id", "semi")
-        copy_reports(source.location, store.location, without_runs=runs, without_accounts=accounts)
+        runs = targets(SESSIONS, "session_id")
+        copy_reports(source.location, store.location, runs, without_accounts=erased(PROFILES))

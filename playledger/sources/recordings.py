@@ -32,14 +32,12 @@ class RecordedPlatform:
         limits = F.map_from_arrays(F.lit(list(TIMEOUTS)), F.lit(list(TIMEOUTS.values())))
         limit_ms = limits[F.col("endpoint")] * 1000
         latency_ms = F.greatest("latency_ms", F.lit(0))
-        waited_ms = F.least(latency_ms, limit_ms).cast("bigint")
+        in_time, waited_ms = latency_ms <= limit_ms, F.least(latency_ms, limit_ms).cast("bigint")
         return _in_force(calls, recordings).join(replies, "recording_id", "left").select(
             "session_id",
             *_KEY,
-            *(
-                F.when(latency_ms <= limit_ms, F.col(name)).alias(name)
-                for name in ("http_status", "body")
-            ),
+            F.when(in_time, F.col("http_status")).alias("http_status"),
+            F.when(in_time, F.col("body")).alias("body"),
             F.timestamp_micros(F.unix_micros("parse_time") + 1000 * waited_ms).alias("fetched_at"),
         )
 
@@ -50,9 +48,8 @@ def _in_force(calls: DataFrame, recordings: DataFrame) -> DataFrame:
     Recordings are first cut down to the last one before each start of a run, so the window over a
     subject is bounded by the number of runs however often it was recorded.
     """
-    starts = sorted(
-        row[0] for row in calls.select(F.unix_micros("parse_time")).distinct().collect()
-    )
+    start_times = calls.select(F.unix_micros("parse_time")).distinct()
+    starts = sorted(row[0] for row in start_times.collect())
     newest = (
         recordings.withColumn("parse_time", _next_start(F.unix_micros("recorded_at"), starts))
         .groupBy(*_KEY, "parse_time")

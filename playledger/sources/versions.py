@@ -65,7 +65,10 @@ class VersionedTable:
         if schema is None:
             if not versions:
                 raise FileNotFoundError(f"no complete version in {self.path}")
-            schema = self.spark.read.parquet(versions[0].folder).drop("_version", "_gone").schema
+            newest = self.spark.read.parquet(versions[0].folder)
+            if "_gone" in newest.columns and not self.key:
+                raise ValueError(f"{self.path} holds changed rows, so reading it takes its key")
+            schema = newest.drop("_version", "_gone").schema
         if not self.key or all(version.is_whole for version in versions):
             return self._scan(versions, schema)
 
