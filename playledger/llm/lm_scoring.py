@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from playledger.llm.attention import Network, Shape, Windows, initial_parameters
 from playledger.llm.texts import valid_text
 from playledger.llm.unigrams import TALLY, count_words, tally_words, with_base_scores
-from playledger.llm.word_batches import Subwords, split_words
+from playledger.llm.word_batches import Subwords, split_words, unpack
 from playledger.scratch import materialize
 
 # For each phase of training, its parts of the texts and its learning rate.
@@ -42,7 +42,7 @@ class LanguageModel:
     The three tables are indexed by subword id. The rarest subwords share the last embedding.
     """
 
-    subwords: Subwords
+    id_type: np.dtype
     shape: Shape
     embedding_of: np.ndarray
     class_of: np.ndarray
@@ -52,7 +52,7 @@ class LanguageModel:
     def log10_probabilities(self, packed: pa.Array, overlap: int) -> np.ndarray:
         """The log10 probability of all subwords of each packed text, its end included."""
         network, size = Network(self.shape, self.parameters), self.shape.window
-        ids, borders = self.subwords.unpack(packed)
+        ids, borders = unpack(packed, self.id_type)
         totals = np.zeros(len(packed))
         for windows in Windows.over(borders, size, overlap).batches(_BATCH_WINDOWS):
             tokens = windows.tokens(ids, size)
@@ -171,7 +171,7 @@ def _untrained(subwords: Subwords, counts: np.ndarray, shape: Shape, seed: int)
     class_shares = np.bincount(class_of, shares, shape.classes)
     frequency_rank = np.argsort(np.argsort(-shares, kind="stable"))
     return LanguageModel(
-        subwords,
+        subwords.id_type,
         shape,
         embedding_of=np.minimum(frequency_rank, shape.embeddings - 1),
         class_of=class_of,
@@ -197,7 +197,7 @@ def _descend(
     size = model.shape.window
     squares, steps, tokens = np.zeros_like(network.parameters), 0, 0
     for batch in batches:
-        ids, borders = model.subwords.unpack(batch["subword_ids"])
+        ids, borders = unpack(batch["subword_ids"], model.id_type)
         windows = Windows.over(borders, size, overlap=0).shuffled(random)
         for picked in windows.batches(min(_BATCH_WINDOWS, len(windows.text) // _LEAST_STEPS + 4)):
             inputs, targets = model.examples(picked.tokens(ids, size))

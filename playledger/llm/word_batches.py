@@ -35,12 +35,10 @@ def split_words(texts: pa.Array) -> Iterator[Words]:
     chunks = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _CHUNK_BYTES
     _, firsts, sizes = np.unique(chunks, return_index=True, return_counts=True)
     for first, size in zip(firsts, sizes):
-        chunk = pc.ascii_trim_whitespace(pc.ascii_lower(texts.slice(first, size).cast(pa.string())))
-        # A trailing space splits off one empty token, which an empty text has already.
-        chunk = pc.if_else(pc.equal(chunk, ""), END, pc.binary_join_element_wise(chunk, END, " "))
-        tokens = pc.ascii_split_whitespace(chunk)
-        encoded = tokens.flatten().dictionary_encode()
-        yield Words(encoded.dictionary, encoded.indices.to_numpy(), tokens.offsets.to_numpy())
+        words = _split_chunk(texts.slice(first, size))
+        # Arrow would keep its freed buffers, also while the worker sits idle between tasks.
+        pa.default_memory_pool().release_unused()
+        yield words
 
 
 class Subwords:
@@ -52,7 +50,7 @@ class Subwords:
         )
         self.end_id = max(ranks.values()) + 1
         self.size = self.end_id + 1
-        self._id_type = np.dtype("<u2" if self.size <= 2**16 else "<u4")
+        self.id_type = np.dtype("<u2" if self.size <= 2**16 else "<u4")
         self.opens_word = np.zeros(self.size, bool)
         self.opens_word[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
@@ -60,7 +58,7 @@ class Subwords:
         """The ids of all `words` in a row, and the borders between the words."""
         joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")[0].as_py()
         ids = self._encoding.encode_to_numpy(f" {joined}", disallowed_special=())
-        ids = ids.astype(self._id_type)
+        ids = ids.astype(self.id_type)
         starts = np.flatnonzero(self.opens_word[ids])
         ids[starts[pc.binary_length(words).to_numpy() == 0]] = self.end_id
         return ids, np.append(starts, len(ids)).astype(np.int32)
@@ -72,12 +70,22 @@ class Subwords:
         starts = np.cumulative_sum(lengths, dtype=np.int32, include_initial=True)
         sources = np.repeat(borders[words.places] - starts[:-1], lengths)
         sources += np.arange(len(sources), dtype=np.int32)
-        buffers = starts[words.borders] * self._id_type.itemsize, spellings.take(sources)
+        buffers = starts[words.borders] * self.id_type.itemsize, spellings.take(sources)
         texts = len(words.borders) - 1
         return pa.Array.from_buffers(pa.binary(), texts, [None, *map(pa.py_buffer, buffers)])
 
-    def unpack(self, packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all packed texts in a row, and the borders between the texts."""
-        sizes = pc.binary_length(packed).to_numpy() // self._id_type.itemsize
-        ids = np.frombuffer(b"".join(text.as_buffer() for text in packed), self._id_type)
-        return ids, np.cumulative_sum(sizes, include_initial=True)
+
+def unpack(packed: pa.Array, id_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts from `Subwords.pack` in a row, and the borders between the texts."""
+    sizes = pc.binary_length(packed).to_numpy() // id_type.itemsize
+    ids = np.frombuffer(b"".join(text.as_buffer() for text in packed), id_type)
+    return ids, np.cumulative_sum(sizes, include_initial=True)
+
+
+def _split_chunk(texts: pa.Array) -> Words:
+    texts = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
+    # A trailing space splits off one empty token, which an empty text has already.
+    texts = pc.binary_join_element_wise(texts, END, pc.if_else(pc.equal(texts, ""), "", " "))
+    tokens = pc.ascii_split_whitespace(texts)
+    encoded = tokens.flatten().dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), tokens.offsets.to_numpy())

@@ -54,22 +54,26 @@ def random_network(shape=TINY):
     return Network(shape, np.random.default_rng(1).normal(0, 0.5, size))
 
 
-def trained(docs, ranks, **options):
-    subwords = word_batches.Subwords(ranks)
+def trained(docs, subwords, **options):
     corpus = docs.withColumn("subword_ids", lm_scoring.subword_ids("text", subwords))
     return lm_scoring.train(corpus, unigrams.count_words(docs).counts, subwords, **options)
 
 
-def packed(model, texts):
+def packed(subwords, texts):
     chunks = word_batches.split_words(pa.array(texts))
-    return pa.concat_arrays([model.subwords.pack(words) for words in chunks])
+    return pa.concat_arrays([subwords.pack(words) for words in chunks])
 
 
 @pytest.fixture(scope="module")
-def sample(spark, ranks):
+def subwords(ranks):
+    return word_batches.Subwords(ranks)
+
+
+@pytest.fixture(scope="module")
+def sample(spark, subwords):
     """A model of the sample documents, and the texts that it has not seen."""
     docs = read_table(spark, data_dir("sf0.01"), "documents").repartition(4)
-    model = trained(docs.where(~jobs.is_held_out(7)), ranks)
+    model = trained(docs.where(~jobs.is_held_out(7)), subwords)
     return model, [text for text, in rows_of(docs.where(jobs.is_held_out(7)), "text")]
 
 
@@ -137,36 +141,36 @@ def test_the_fast_exponential_stays_close():
     assert np.allclose(attention.exponential(logits.copy()), np.exp(logits), rtol=0.065, atol=0)
 
 
-def test_a_text_scores_the_same_in_any_company(sample, monkeypatch):
+def test_a_text_scores_the_same_in_any_company(sample, subwords, monkeypatch):
     model, texts = sample
     texts = ["", *texts[:20], ""]
-    together = model.log10_probabilities(packed(model, texts), overlap=4)
-    alone = [model.log10_probabilities(packed(model, [text]), overlap=4)[0] for text in texts]
+    together = model.log10_probabilities(packed(subwords, texts), overlap=4)
+    alone = [model.log10_probabilities(packed(subwords, [text]), overlap=4)[0] for text in texts]
     monkeypatch.setattr(word_batches, "_CHUNK_BYTES", 5000)
     assert np.allclose(together, alone)
-    assert np.allclose(together, model.log10_probabilities(packed(model, texts), overlap=4))
+    assert np.allclose(together, model.log10_probabilities(packed(subwords, texts), overlap=4))
 
 
-def test_training_makes_held_out_text_likelier_than_subword_counts_do(sample):
+def test_training_makes_held_out_text_likelier_than_subword_counts_do(sample, subwords):
     model, texts = sample
-    ids, _ = model.subwords.unpack(packed(model, texts))
+    ids, _ = word_batches.unpack(packed(subwords, texts), subwords.id_type)
     shares = np.bincount(model.class_of[ids], minlength=model.shape.classes) / len(ids)
     untrained = replace(model, parameters=attention.initial_parameters(model.shape, shares, seed=0))
     before, after = (
-        m.log10_probabilities(packed(model, texts), 4).sum() for m in (untrained, model)
+        m.log10_probabilities(packed(subwords, texts), 4).sum() for m in (untrained, model)
     )
     assert after > 0.93 * before
     assert np.allclose(np.bincount(model.class_of, 10**model.log10_in_class)[shares > 0], 1)
 
 
-def test_attention_learns_what_the_previous_token_cannot_tell(spark, ranks):
+def test_attention_learns_what_the_previous_token_cannot_tell(spark, subwords):
     draw, animals = np.random.default_rng(3), ["cat", "dog", "fox", "owl"]
     docs = frame(spark, [(at, f"{draw.choice(animals)} and " * 7) for at in range(6000)])
-    model = trained(docs, ranks, schedule=[(1, 0.02)] * 3)
+    model = trained(docs, subwords, schedule=[(1, 0.02)] * 3)
     texts = frame(
         spark, [(1, "cat and " * 7), (2, "cat and dog and fox and owl and " + "cat and " * 3)]
     )
-    ids = lm_scoring.subword_ids("text", model.subwords)
+    ids = lm_scoring.subword_ids("text", subwords)
     scores = texts.select("doc_id", lm_scoring.log10_probability(ids, model))
     (_, steady), (_, changing) = rows_of(scores)
     assert steady > changing + 3
