@@ -39,41 +39,42 @@ class Weights(NamedTuple):
 
 
 class Windows(NamedTuple):
-    """Context windows over a row of tokens. Each scores those from `scored_from` up to `end`."""
+    """Context windows over a row of tokens, each with the number and the end of its text."""
 
     text: np.ndarray
     start: np.ndarray
-    scored_from: np.ndarray
     end: np.ndarray
 
     @classmethod
-    def over(cls, borders: np.ndarray, size: int, overlap: int) -> Windows:
-        """Windows that score every token once, after at least `overlap` tokens of its own text."""
+    def over(cls, borders: np.ndarray, size: int, overlap: int) -> dict[int, Windows]:
+        """Windows that score every token once, by how many of their tokens are only context.
+
+        The first window of a text has none, and each later one shares `overlap` with the last.
+        """
         stride = size - overlap
         counts = np.maximum(1, -(-(np.diff(borders) - overlap) // stride))
         text = np.repeat(np.arange(len(counts)), counts)
         number = np.arange(len(text)) - np.repeat(np.cumsum(counts) - counts, counts)
-        start = borders[text] + number * stride
-        return cls(text, start, start + overlap * (number > 0), borders[text + 1])
+        windows = cls(text, borders[text] + number * stride, borders[text + 1])
+        if not overlap:
+            return {0: windows}
+        return {0: windows.pick(number == 0), overlap: windows.pick(number > 0)}
 
-    def shuffled(self, random: np.random.Generator) -> Windows:
-        """The windows in a random order."""
-        order = random.permutation(len(self.text))
-        return Windows(*(field[order] for field in self))
+    def pick(self, index: np.ndarray | slice) -> Windows:
+        """Some of the windows, or all in another order."""
+        return Windows(*(field[index] for field in self))
 
     def batches(self, size: int) -> Iterator[Windows]:
         """The windows in groups of `size`."""
-        for first in range(0, len(self.text), size):
-            yield Windows(*(field[first : first + size] for field in self))
+        return (self.pick(slice(first, first + size)) for first in range(0, len(self.text), size))
 
     def tokens(self, ids: np.ndarray, size: int) -> np.ndarray:
         """For each window, the token before it and its own. The texts lie in a ring."""
         return ids.take(self.start[:, None] + np.arange(-1, size), mode="wrap")
 
-    def scored(self, size: int) -> np.ndarray:
-        """For each token of each window, whether the window scores it."""
-        places = self.start[:, None] + np.arange(size)
-        return (places >= self.scored_from[:, None]) & (places < self.end[:, None])
+    def inside(self, size: int) -> np.ndarray:
+        """For each token of each window, whether it still belongs to the window's text."""
+        return np.arange(size) < (self.end - self.start)[:, None]
 
 
 class Network:
@@ -89,8 +90,11 @@ class Network:
         self._embedding_cells = np.arange(self._weights.embedding.size).reshape(-1, shape.width)
 
     def log10_probabilities(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """For each place, the log10 probability of its target class after the inputs up to it."""
-        *_, odds = self._forward(inputs)
+        """For each place, the log10 probability of its target class after the inputs up to it.
+
+        With fewer targets than inputs, the first places serve only as context.
+        """
+        *_, odds = self._forward(inputs, context=inputs.shape[1] - targets.shape[1])
         return np.log10(odds.take(_cells(targets)) / odds.sum(axis=0)).reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
@@ -122,17 +126,18 @@ class Network:
         np.add.at(slopes.embedding.ravel(), cells.ravel(), d_states.ravel())
         return self._gradient
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+    def _forward(self, inputs: np.ndarray, context: int = 0) -> tuple[np.ndarray, ...]:
         weights, width = self._weights, self.shape.width
         states = weights.embedding.take(inputs, axis=0)
         states += weights.position
-        queries = (states.reshape(-1, width) @ weights.query).reshape(states.shape)
+        asking = states[:, context:].reshape(-1, width)
+        queries = (asking @ weights.query).reshape(len(states), -1, width)
         attention = exponential(queries @ states.mT)
-        attention *= self._causal
+        attention *= self._causal[context:]
         attention *= 1 / _row_sums(attention)
         mixed = (attention @ states).reshape(-1, width)
         hidden = mixed @ weights.value
-        hidden += states.reshape(-1, width)
+        hidden += asking
         logits = weights.output @ hidden.T
         logits += weights.bias
         return states, queries, attention, mixed, hidden, exponential(logits)
@@ -163,10 +168,10 @@ def _cells(targets: np.ndarray) -> np.ndarray:
     return targets.ravel() * targets.size + np.arange(targets.size)
 
 
-def _row_sums(squares: np.ndarray) -> np.ndarray:
+def _row_sums(scores: np.ndarray) -> np.ndarray:
     # NumPy sums short rows far slower than it multiplies them by ones.
-    size = squares.shape[-1]
-    return (squares.reshape(-1, size) @ np.ones(size, np.float32)).reshape(-1, size, 1)
+    windows, rows, size = scores.shape
+    return (scores.reshape(-1, size) @ np.ones(size, np.float32)).reshape(windows, rows, 1)
 
 
 def _layout(shape: Shape) -> list[tuple[int, int]]:

@@ -54,11 +54,14 @@ class LanguageModel:
         network, size = Network(self.shape, self.parameters), self.shape.window
         ids, borders = unpack(packed, self.id_type)
         totals = np.zeros(len(packed))
-        for windows in Windows.over(borders, size, overlap).batches(_BATCH_WINDOWS):
-            tokens = windows.tokens(ids, size)
-            logs = self.log10_in_class.take(tokens[:, 1:])
-            logs += network.log10_probabilities(*self.examples(tokens))
-            np.add.at(totals, windows.text, (logs * windows.scored(size)) @ np.ones(size))
+        for context, windows in Windows.over(borders, size, overlap).items():
+            for batch in windows.batches(_BATCH_WINDOWS):
+                tokens = batch.tokens(ids, size)
+                inputs, targets = self.examples(tokens)
+                logs = self.log10_in_class.take(tokens[:, 1 + context :])
+                logs += network.log10_probabilities(inputs, targets[:, context:])
+                logs *= batch.inside(size)[:, context:]
+                np.add.at(totals, batch.text, logs @ np.ones(size - context))
         return totals
 
     def examples(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -198,10 +201,11 @@ def _descend(
     squares, steps, tokens = np.zeros_like(network.parameters), 0, 0
     for batch in batches:
         ids, borders = unpack(batch["subword_ids"], model.id_type)
-        windows = Windows.over(borders, size, overlap=0).shuffled(random)
+        (windows,) = Windows.over(borders, size, overlap=0).values()
+        windows = windows.pick(random.permutation(len(windows.text)))
         for picked in windows.batches(min(_BATCH_WINDOWS, len(windows.text) // _LEAST_STEPS + 4)):
             inputs, targets = model.examples(picked.tokens(ids, size))
-            gradient = network.gradient(inputs, targets, picked.scored(size))
+            gradient = network.gradient(inputs, targets, picked.inside(size))
             steps += 1
             # The floor also keeps the squares of unused embeddings from becoming denormal.
             squares *= _MEMORY

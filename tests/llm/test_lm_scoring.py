@@ -104,13 +104,13 @@ def test_words_beyond_the_frequent_ones_are_joined_exactly(spark, ranks, monkeyp
 
 @pytest.mark.parametrize("overlap", [0, 2, 5])
 def test_windows_score_each_token_once_and_with_context(overlap):
-    borders = np.cumsum([0, *range(1, 30)])
-    windows = Windows.over(borders, 6, overlap)
-    places, scored = windows.tokens(np.arange(1000), 6)[:, 1:], windows.scored(6)
-    assert places[scored].tolist() == list(range(borders[-1]))
-    context, available = places - windows.start[:, None], places - borders[windows.text][:, None]
-    assert (context >= np.minimum(overlap, available))[scored].all()
-    assert (context <= available).all()
+    borders, scored = np.cumsum([0, *range(1, 30)]), []
+    for context, windows in Windows.over(borders, 6, overlap).items():
+        places = windows.tokens(np.arange(1000), 6)[:, 1 + context :]
+        scored += places[windows.inside(6)[:, context:]].tolist()
+        assert (windows.start >= borders[windows.text]).all()
+        assert context == overlap or (windows.start == borders[windows.text]).all()
+    assert sorted(scored) == list(range(borders[-1]))
 
 
 def test_the_network_is_causal_and_its_probabilities_add_up():
@@ -119,6 +119,7 @@ def test_the_network_is_causal_and_its_probabilities_add_up():
     assert np.allclose((10**logs).sum(axis=0), 1)
     assert np.allclose(logs[:, 0, :3], logs[:, 1, :3])
     assert not np.allclose(logs[:, 0, 5], logs[:, 1, 5])
+    assert np.allclose(network.log10_probabilities(inputs, np.full((2, 4), 1)), logs[1, :, 2:])
 
 
 def test_the_gradient_matches_finite_differences(monkeypatch):
