@@ -16,7 +16,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.perfect_hash import PerfectHashTable
@@ -26,7 +26,7 @@ from playledger.llm.texts import arrow_function, valid_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _ID_TYPE = np.dtype("<u4")
-# A task remembers the ids of at most so many pre-tokens, each of at most so many characters.
+# A worker remembers the ids of at most so many pre-tokens, each of at most so many characters.
 _MEMO_ENTRIES = 600_000
 _MEMO_LENGTH = 32
 _NO_TOKEN = -1
@@ -38,10 +38,14 @@ def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_
     Letters are those that the `regex` package knows. Where its Unicode tables are newer than
     tiktoken's, the letters added in between can split differently; they still decode exactly.
     """
-    splitter, pieces = regex.compile(pattern), _PieceIds(ranks)
+    splitter = regex.compile(pattern)
+    # A Python worker keeps its copy of a broadcast from task to task, and so keeps its memo.
+    memos = SparkSession.active().sparkContext.broadcast([])
 
     def encode_text(whole: str) -> bytes:
-        return b"".join(map(pieces.__getitem__, splitter.findall(whole, concurrent=False)))
+        if not memos.value:
+            memos.value.append(_PieceIds(ranks))
+        return b"".join(map(memos.value[0].__getitem__, splitter.findall(whole, concurrent=False)))
 
     # Unless told that it may not, Spark encodes again for every Python function that reads the ids.
     return arrow_function(encode_text, "binary").asNondeterministic()(valid_text(text))
@@ -117,29 +121,30 @@ class _PieceIds(dict):
     def _merge(self, raw: bytes) -> list[int]:
         """Merge the neighbours of lowest rank, leftmost first, in O(n log n) for n bytes.
 
-        The bytes form a doubly linked list. A heap entry is stale once either of its ends has been
-        merged with something else, and is skipped when it comes up.
+        The bytes form a doubly linked list, and `pending` has the rank that each token would get
+        with its right neighbour. A heap entry is a rank and a place in one number. It is stale once
+        either token has been merged with something else, and is skipped when it comes up.
         """
-        merges = self._merges
+        merges, size = self._merges, len(raw)
         ids = [*map(self._byte_ids.__getitem__, raw), _NO_TOKEN]
-        preceding = list(range(-1, len(ids)))
+        pending = [*map(dict.get, map(merges.__getitem__, ids), ids[1:]), None]
+        preceding = list(range(-1, size + 1))
         following = preceding[2:]
-        heap = [
-            (rank, left)
-            for left in range(len(raw))
-            if (rank := merges[ids[left]].get(ids[left + 1])) is not None
-        ]
+        heap = [rank * size + left for left, rank in enumerate(pending) if rank is not None]
         heapify(heap)
         while heap:
-            rank, left = heappop(heap)
-            right = following[left]
-            if merges[ids[left]].get(ids[right]) != rank:
+            entry = heappop(heap)
+            rank, left = entry // size, entry % size
+            if pending[left] != rank:
                 continue
-            ids[left], ids[right] = rank, _NO_TOKEN
-            before, after = preceding[left], following[right]
-            following[left], preceding[after] = after, left
-            if (merged := merges[ids[before]].get(rank)) is not None:
-                heappush(heap, (merged, before))
-            if (merged := merges[rank].get(ids[after])) is not None:
-                heappush(heap, (merged, left))
+            before, right = preceding[left], following[left]
+            after = following[left] = following[right]
+            preceding[after] = left
+            ids[left], ids[right], pending[right] = rank, _NO_TOKEN, None
+            merged = pending[before] = merges[ids[before]].get(rank)
+            if merged is not None:
+                heappush(heap, merged * size + before)
+            merged = pending[left] = merges[rank].get(ids[after])
+            if merged is not None:
+                heappush(heap, merged * size + left)
         return [token for token in ids if token != _NO_TOKEN]
