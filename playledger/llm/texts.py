@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,7 @@ from pyspark.sql.udf import UserDefinedFunction
 _WORD_BYTES = bytes(
     byte if byte > 0x7F or chr(byte).isalnum() else ord(" ") for byte in range(256)
 ).lower()
+_ROWS_PER_SLICE = 256
 
 
 def or_empty(text: Column | str) -> Column:
@@ -58,13 +60,19 @@ def alphanumeric_words(text: bytes) -> list[bytes]:
 def arrow_function(function: Callable, returns: str) -> UserDefinedFunction:
     """Make a function of whole texts a column function whose values travel in Arrow batches.
 
-    Only one row's arguments exist as Python objects at a time.
+    Only one row's arguments and a few rows' results exist as Python objects at a time.
     """
     spark_type = DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
+    def over_slices(columns: Sequence[pa.Array]) -> Iterator[pa.Array]:
+        results = (function(*(value.as_py() for value in row)) for row in zip(*columns))
+        while some := list(islice(results, _ROWS_PER_SLICE)):
+            yield pa.array(some, arrow_type)
+
     def over_batch(*columns: pa.Array) -> pa.Array:
-        results = [function(*(value.as_py() for value in row)) for row in zip(*columns)]
-        return pa.array(results, arrow_type)
+        # Arrow would keep the freed buffers of earlier batches.
+        pa.default_memory_pool().release_unused()
+        return pa.chunked_array(list(over_slices(columns)), arrow_type).combine_chunks()
 
     return F.arrow_udf(over_batch, spark_type)
