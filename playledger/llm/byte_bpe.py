@@ -15,11 +15,11 @@ from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playledger.llm.perfect_hash import PerfectHashTable
+from playledger.llm.pre_tokens import Splitter
 from playledger.llm.texts import arrow_function, valid_text
 
 # The pre-tokens of the GPT-2 family of vocabularies.
@@ -33,19 +33,15 @@ _NO_TOKEN = -1
 
 
 def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
-    """The packed ids of the whole text, without special tokens; none for a null or empty text.
-
-    Letters are those that the `regex` package knows. Where its Unicode tables are newer than
-    tiktoken's, the letters added in between can split differently; they still decode exactly.
-    """
-    splitter = regex.compile(pattern)
+    """The packed ids of the whole text, without special tokens; none for a null or empty text."""
+    splitter = Splitter(pattern)
     # A Python worker keeps its copy of a broadcast from task to task, and so keeps its memo.
     memos = SparkSession.active().sparkContext.broadcast([])
 
     def encode_text(whole: str) -> bytes:
         if not memos.value:
             memos.value.append(_PieceIds(ranks))
-        return b"".join(map(memos.value[0].__getitem__, splitter.findall(whole, concurrent=False)))
+        return b"".join(map(memos.value[0].__getitem__, splitter.split(whole)))
 
     # Unless told that it may not, Spark encodes again for every Python function that reads the ids.
     return arrow_function(encode_text, "binary").asNondeterministic()(valid_text(text))

@@ -3,7 +3,6 @@
 import hashlib
 import random
 import struct
-import unicodedata
 
 import pytest
 import tiktoken
@@ -53,8 +52,8 @@ def test_odd_texts_encode_like_tiktoken_and_decode_exactly(spark, ranks, expecte
     assert_round_trip(spark, [], ranks, expected_ids)
 
 
-def test_every_assigned_code_point_splits_like_tiktoken(spark, ranks, expected_ids):
-    points = [at for at in range(0x34000) if unicodedata.category(chr(at)) not in ("Cn", "Cs")]
+def test_code_points_of_any_unicode_version_split_like_tiktoken(spark, ranks, expected_ids):
+    points = [at for at in range(0x34000) if not 0xD800 <= at < 0xE000]
     blocks = [(at, points[at : at + 2048]) for at in range(0, len(points), 2048)]
     docs = [(at, "".join(f"{chr(point)}'s\n\n" for point in block)) for at, block in blocks]
     assert_round_trip(spark, docs, ranks, expected_ids)
