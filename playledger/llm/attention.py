@@ -95,7 +95,7 @@ class Network:
         With fewer targets than inputs, the first places serve only as context.
         """
         *_, odds = self._forward(inputs, context=inputs.shape[1] - targets.shape[1])
-        return np.log10(odds.take(_cells(targets)) / odds.sum(axis=0)).reshape(targets.shape)
+        return np.log10(odds.take(_cells(targets)) / _column_sums(odds)).reshape(targets.shape)
 
     def gradient(self, inputs: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """The gradient of the mean cross-entropy of the `scored` places, until the next call."""
@@ -103,10 +103,10 @@ class Network:
         states, queries, attention, mixed, hidden, d_logits = self._forward(inputs)
 
         share = scored.ravel() / np.float32(np.count_nonzero(scored))
-        d_logits *= share / d_logits.sum(axis=0)
+        d_logits *= share / _column_sums(d_logits)
         np.subtract.at(d_logits.ravel(), _cells(targets), share)
         slopes.output[:] = d_logits @ hidden
-        slopes.bias[:] = d_logits.sum(axis=1, keepdims=True)
+        slopes.bias[:, 0] = _column_sums(d_logits.T)
 
         d_hidden = d_logits.T @ weights.output
         slopes.value[:] = mixed.T @ d_hidden
@@ -174,6 +174,10 @@ def _row_sums(scores: np.ndarray) -> np.ndarray:
     return (scores.reshape(-1, size) @ np.ones(size, np.float32)).reshape(windows, rows, 1)
 
 
+def _column_sums(matrix: np.ndarray) -> np.ndarray:
+    return np.ones(len(matrix), np.float32) @ matrix
+
+
 def _layout(shape: Shape) -> list[tuple[int, int]]:
     rows = shape.embeddings, shape.window, shape.width, shape.width, shape.classes
     return [*((count, shape.width) for count in rows), (shape.classes, 1)]

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from playledger.llm.attention import Network, Shape, Windows, initial_parameters
 from playledger.llm.texts import valid_text
+from playledger.llm.token_classes import NEIGHBOUR_BUCKETS, assign_classes, count_neighbours
 from playledger.llm.unigrams import TALLY, count_words, tally_words, with_base_scores
 from playledger.llm.word_batches import Subwords, split_words, unpack
 from playledger.scratch import materialize
@@ -33,6 +34,8 @@ _BATCH_WINDOWS = 512
 # A small partition is cut into smaller batches, so that it still gives about so many steps.
 _LEAST_STEPS = 100
 _MEMORY = 0.98
+# Beyond about so many steps of a task, its learning rate falls with the root of their number.
+_STEADY_STEPS = 100
 
 
 @dataclass(frozen=True)
@@ -120,8 +123,9 @@ def train(
 
     The result depends a little on how the rows are partitioned.
     """
-    counts = _sum_vectors(word_counts, partial(_count_subwords, subwords), subwords.size)
-    model = _untrained(subwords, counts, shape, seed)
+    cells = subwords.size * NEIGHBOUR_BUCKETS
+    neighbours = _sum_vectors(word_counts, partial(count_neighbours, subwords), cells)
+    model = _untrained(subwords, neighbours.reshape(subwords.size, -1), shape, seed)
 
     lot = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(sum(parts for parts, _ in schedule)))
     done = 0
@@ -160,17 +164,13 @@ def _tally_and_spell(frequent: pa.Table, subwords: Subwords) -> Column:
     return read_texts(valid_text("text"))
 
 
-def _untrained(subwords: Subwords, counts: np.ndarray, shape: Shape, seed: int) -> LanguageModel:
-    """A model that knows only how frequent each subword is.
-
-    Classes have about equal shares of the tokens, and keep apart the subwords that open a word.
-    """
-    smoothed = counts + 0.01
+def _untrained(
+    subwords: Subwords, neighbours: np.ndarray, shape: Shape, seed: int
+) -> LanguageModel:
+    """A model that has its classes, and knows only how frequent each subword is."""
+    smoothed = neighbours.sum(axis=1) + 0.01
     shares = smoothed / smoothed.sum()
-    order = np.lexsort((-shares, subwords.opens_word))
-    class_of = np.empty(subwords.size, np.intp)
-    class_of[order] = (np.cumsum(shares[order]) - shares[order] / 2) * shape.classes
-    class_of = np.minimum(class_of, shape.classes - 1)
+    class_of = assign_classes(neighbours, subwords.opens_word, shape.classes)
     class_shares = np.bincount(class_of, shares, shape.classes)
     frequency_rank = np.argsort(np.argsort(-shares, kind="stable"))
     return LanguageModel(
@@ -183,15 +183,6 @@ def _untrained(subwords: Subwords, counts: np.ndarray, shape: Shape, seed: int)
     )
 
 
-def _count_subwords(subwords: Subwords, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-    counts = np.zeros(subwords.size)
-    for batch in batches:
-        ids, borders = subwords.of_words(batch["word"].cast(pa.string()))
-        weights = np.repeat(batch["count"].to_numpy(), np.diff(borders))
-        counts += np.bincount(ids, weights, subwords.size)
-    return counts
-
-
 def _descend(
     model: LanguageModel, rate: float, seed: int, batches: Iterator[pa.RecordBatch]
 ) -> np.ndarray:
@@ -210,7 +201,8 @@ def _descend(
             # The floor also keeps the squares of unused embeddings from becoming denormal.
             squares *= _MEMORY
             squares += gradient * gradient + 1e-10
-            gradient *= rate * ((1 - _MEMORY**steps) / (1 - _MEMORY)) ** 0.5
+            remembered = (1 - _MEMORY**steps) / (1 - _MEMORY)
+            gradient *= rate * (remembered / (1 + steps / _STEADY_STEPS)) ** 0.5
             network.parameters -= gradient / np.sqrt(squares)
         tokens += len(ids)
     return np.append(network.parameters.astype(np.float64), 1) * tokens
