@@ -11,7 +11,7 @@ as they are. `unpack_ids` and `pack_ids` convert to and from an array column.
 from __future__ import annotations
 
 import struct
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -30,36 +30,37 @@ _ID_TYPE = np.dtype("<u4")
 _MEMO_ENTRIES = 600_000
 _MEMO_LENGTH = 32
 _NO_TOKEN = -1
+# Joining bytes takes some 80 bytes for each piece, so a long text is joined in stretches.
+_JOINED_PIECES = 2**14
 
 
 def encode(text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> Column:
     """The packed ids of the whole text, without special tokens; none for a null or empty text."""
-    splitter = Splitter(pattern)
-    # A Python worker keeps its copy of a broadcast from task to task, and so keeps its memo.
-    memos = SparkSession.active().sparkContext.broadcast([])
-
-    def encode_text(whole: str) -> bytes:
-        if not memos.value:
-            memos.value.append(_PieceIds(ranks))
-        return b"".join(map(memos.value[0].__getitem__, splitter.split(whole)))
-
     # Unless told that it may not, Spark encodes again for every Python function that reads the ids.
-    return arrow_function(encode_text, "binary").asNondeterministic()(valid_text(text))
+    encode_text = arrow_function(_encoder(ranks, pattern), "binary").asNondeterministic()
+    return encode_text(valid_text(text))
 
 
 def decode(token_ids: Column | str, ranks: Mapping[bytes, int]) -> Column:
     """The bytes that packed ids stand for; null for null, a cut id or one not in `ranks`."""
-    tokens = {rank: token for token, rank in ranks.items()}
+    return arrow_function(_decoder(ranks), "binary")(token_ids)
 
-    def decode_ids(packed: bytes | None) -> bytes | None:
-        if packed is None or len(packed) % _ID_TYPE.itemsize:
-            return None
-        try:
-            return b"".join(map(tokens.__getitem__, np.frombuffer(packed, _ID_TYPE).tolist()))
-        except KeyError:
-            return None
 
-    return arrow_function(decode_ids, "binary")(token_ids)
+def round_trip(
+    text: Column | str, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN
+) -> Column:
+    """A struct of the `token_ids` from `encode`, `n_tokens`, and the bytes `decoded` from the ids.
+
+    Unlike `decode` after `encode`, it keeps one Python worker in memory for each task, not two.
+    """
+    encode_text, decode_ids = _encoder(ranks, pattern), _decoder(ranks)
+
+    def there_and_back(whole: str) -> tuple[bytes, int, bytes | None]:
+        packed = encode_text(whole)
+        return packed, len(packed) // _ID_TYPE.itemsize, decode_ids(packed)
+
+    fields = "token_ids binary, n_tokens long, decoded binary"
+    return arrow_function(there_and_back, fields).asNondeterministic()(valid_text(text))
 
 
 def encode_documents(
@@ -88,6 +89,40 @@ def pack_ids(ids: Column | str) -> Column:
     return arrow_function(pack, "binary")(F.array_compact(ids))
 
 
+def _encoder(ranks: Mapping[bytes, int], pattern: str) -> Callable[[str], bytes]:
+    splitter = Splitter(pattern)
+    # A Python worker keeps its copy of a broadcast from task to task, and so keeps its memo.
+    memos = SparkSession.active().sparkContext.broadcast([])
+
+    def encode_text(whole: str) -> bytes:
+        if not memos.value:
+            memos.value.append(_PieceIds(ranks))
+        pieces, ids_of = splitter.split(whole), memos.value[0].__getitem__
+        return b"".join(b"".join(map(ids_of, pieces[some])) for some in _stretches(len(pieces)))
+
+    return encode_text
+
+
+def _decoder(ranks: Mapping[bytes, int]) -> Callable[[bytes | None], bytes | None]:
+    tokens = {rank: token for token, rank in ranks.items()}
+
+    def decode_ids(packed: bytes | None) -> bytes | None:
+        if packed is None or len(packed) % _ID_TYPE.itemsize:
+            return None
+        ids = np.frombuffer(packed, _ID_TYPE)
+        stretches = (ids[some].tolist() for some in _stretches(len(ids)))
+        try:
+            return b"".join(b"".join(map(tokens.__getitem__, stretch)) for stretch in stretches)
+        except KeyError:
+            return None
+
+    return decode_ids
+
+
+def _stretches(size: int) -> list[slice]:
+    return [slice(first, first + _JOINED_PIECES) for first in range(0, size, _JOINED_PIECES)]
+
+
 class _PieceIds(dict):
     """The packed ids of pre-tokens, worked out at first sight and remembered within a bound."""
 

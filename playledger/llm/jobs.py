@@ -141,11 +141,12 @@ def quality_model(spark: SparkSession, folder: str) -> RuleEnsemble:
 
 def tokens_with_digests(docs: DataFrame, ranks_file: str | None = None) -> DataFrame:
     """The packed BPE ids of each row, with the SHA-256 of them and of the bytes they decode to."""
-    ranks = read_ranks(ranks_file)
-    return byte_bpe.encode_documents(docs, ranks).select(
+    tokens = byte_bpe.round_trip("text", read_ranks(ranks_file)).alias("tokens")
+    encoded = docs.select("doc_id", tokens).select("doc_id", "tokens.*")
+    return encoded.select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(byte_bpe.decode("token_ids", ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )

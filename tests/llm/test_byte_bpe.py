@@ -78,3 +78,12 @@ def test_ids_that_are_also_decoded_are_encoded_once(spark):
     assert physical_plan(
         jobs.tokens_with_digests(frame(spark, ODD_DOCUMENTS))
     ).count("makeValid") == 1
+
+
+def test_a_round_trip_takes_one_python_step_and_restores_odd_texts(spark, expected_ids):
+    tokens = jobs.tokens_with_digests(with_clashes(frame(spark, ODD_DOCUMENTS)))
+    assert physical_plan(tokens).count("ArrowEvalPython") == 1
+    assert rows_of(tokens, "n_tokens", "decoded_sha256") == sorted(
+        (len(expected_ids(text)), hashlib.sha256((text or "").encode()).hexdigest())
+        for _, text in ODD_DOCUMENTS
+    )
