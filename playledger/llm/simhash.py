@@ -151,6 +151,7 @@ def _around(placed: DataFrame, radius: int, segment_bits: int) -> DataFrame:
 
 
 def _verified_pairs(near: DataFrame, far: DataFrame, max_distance: int) -> DataFrame:
-    lows, highs = near.toDF("cell", "low"), far.toDF("cell", "high")
+    # Spark estimates a side as if each fingerprint lay in one cell, and so would broadcast it.
+    lows, highs = near.toDF("cell", "low"), far.toDF("cell", "high").hint("merge")
     close = F.bit_count(F.col("low").bitwiseXOR(F.col("high"))) <= max_distance
     return lows.join(highs, "cell").where((F.col("low") < F.col("high")) & close).drop("cell")

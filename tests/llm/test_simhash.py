@@ -10,6 +10,7 @@ from xxhash import xxh64_intdigest
 
 from playledger.llm import jobs, simhash
 from playledger.llm.tables import read_table
+from playledger.scratch import materialize
 from tests.comparison import data_dir, rows_of
 from tests.llm.corpora import ODD_DOCUMENTS, frame, prose, with_clashes
 
@@ -98,3 +99,10 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
 def test_an_empty_table_has_no_groups(spark):
     assert simhash.near_duplicate_groups(frame(spark, [])).isEmpty()
     assert simhash.drop_near_duplicates(frame(spark, [])).isEmpty()
+
+
+@pytest.mark.parametrize("capacity", [16, 0], ids=["sparse", "crowded"])
+def test_the_cells_of_a_small_file_of_fingerprints_are_not_broadcast(spark, capsys, capacity):
+    prints = materialize(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
+    simhash.close_pairs(prints, cell_capacity=capacity).explain()
+    assert set(re.findall(r"(\w+Join) .*Inner", capsys.readouterr().out)) == {"SortMergeJoin"}
