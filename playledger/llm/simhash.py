@@ -52,8 +52,10 @@ def near_duplicate_groups(
     prints = materialize(docs.select("doc_id", simhash("text", shingle_words).alias("fingerprint")))
     members = _group_members(prints, "doc_id", max_distance)
     groups = materialize(members.groupBy("root").agg(F.min("first").alias("component_id")))
-    components = members.join(groups, "root").select("fingerprint", "component_id")
-    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    # These tables have about a row per document, and take far more memory than their files suggest.
+    components = members.join(groups.hint("merge"), "root").select("fingerprint", "component_id")
+    grouped = prints.join(components.hint("merge"), "fingerprint")
+    return grouped.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

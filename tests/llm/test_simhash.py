@@ -106,3 +106,8 @@ def test_the_cells_of_a_small_file_of_fingerprints_are_not_broadcast(spark, caps
     prints = materialize(spark.range(100).select(F.xxhash64("id").alias("fingerprint")))
     simhash.close_pairs(prints, cell_capacity=capacity).explain()
     assert set(re.findall(r"(\w+Join) .*Inner", capsys.readouterr().out)) == {"SortMergeJoin"}
+
+
+def test_documents_get_their_groups_without_a_broadcast(spark, capsys):
+    simhash.near_duplicate_groups(frame(spark, ODD_DOCUMENTS)).explain()
+    assert set(re.findall(r"(\w+Join) .*Inner", capsys.readouterr().out)) == {"SortMergeJoin"}
