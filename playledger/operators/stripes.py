@@ -2,7 +2,7 @@
 
 A game's *stripe* lists the games owned together with it and how often (Lin and Dyer,
 "Data-Intensive Text Processing with MapReduce", 2010). It is no longer than the catalogue, and
-each task sends one per game, so the most owned game has no more stripes than any other.
+each chunk of rows gives one per game, so the most owned game has no more stripes than any other.
 """
 
 from __future__ import annotations
@@ -26,8 +26,9 @@ PARTNERS = pa.schema(
     {"game_id": pa.int64(), "others": pa.list_(pa.int64()), "counts": pa.list_(pa.int64())}
 )
 
-# How many ownership rows a task combines at once, and how many games it hands over at once.
-ROWS_PER_CHUNK = 4_000_000
+# How many ownership rows a task combines at once. Each takes about 100 bytes meanwhile.
+ROWS_PER_CHUNK = 500_000
+# How many stripes or lists of partners exist as Python objects at once.
 _GAMES_PER_BATCH = 64
 
 
@@ -41,8 +42,7 @@ def merge(
     leaders: pa.Table, limit: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """The `limit` best partners of each game, from stripes sorted by game."""
-    stripes = (stripe for batch in batches for stripe in batch.to_pylist())
-    by_game = groupby(stripes, key=itemgetter("game_id"))
+    by_game = groupby(_as_rows(batches), key=itemgetter("game_id"))
     return _as_batches((_best_of(game, own, leaders, limit) for game, own in by_game), PARTNERS)
 
 
@@ -109,6 +109,12 @@ def _run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[True], changes, [True]]))
 
 
+def _as_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _GAMES_PER_BATCH):
+            yield from batch.slice(start, _GAMES_PER_BATCH).to_pylist()
+
+
 def _as_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while some := list(islice(rows, _GAMES_PER_BATCH)):
         yield pa.RecordBatch.from_pylist(some, schema)

@@ -1,9 +1,12 @@
 """Components, co-ownership and similar libraries against brute force."""
 
 import random
+import tracemalloc
 from collections import Counter
 from itertools import combinations, permutations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from playledger.operators import cooccurrence, similarity, stripes
@@ -112,3 +115,37 @@ def test_lower_thresholds_take_more_bands():
     assert band_count(1.0) < band_count(0.8) < band_count(0.6)
     with pytest.raises(ValueError):
         band_count(0)
+
+
+def peak_bytes(batches):
+    """The most memory that Python and numpy hold while the batches are made."""
+    tracemalloc.start()
+    try:
+        assert sum(map(len, batches))
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_counting_stripes_takes_no_more_memory_for_more_libraries():
+    def ownership(rows):
+        for start in range(0, rows, 10_000):
+            at = np.arange(start, start + 10_000)
+            zeros = np.zeros(len(at), np.int8)
+            games = {"game_id": at % 50, "mark": zeros, "counted": zeros == 0}
+            yield pa.record_batch({"profile_id": at // 4, "part": zeros, **games})
+
+    few, many = (peak_bytes(stripes.count(ownership(rows))) for rows in (1_000_000, 3_000_000))
+    assert many < 1.2 * few
+
+
+def test_merging_stripes_does_not_copy_a_whole_batch():
+    stripe = {
+        "others": np.arange(1000).tobytes(),
+        "marks": bytes(1000),
+        "counts": np.ones(1000, np.int32).tobytes(),
+    }
+    rows = [{"game_id": at // 20, **stripe} for at in range(2000)]
+    batch = pa.RecordBatch.from_pylist(rows, stripes.STRIPE)
+    leaders = pa.schema({"game_id": pa.int64(), "mark": pa.int8()}).empty_table()
+    assert peak_bytes(stripes.merge(leaders, 5, [batch])) < batch.nbytes / 4
