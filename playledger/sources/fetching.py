@@ -39,7 +39,7 @@ def fetch_responses(inputs: DataFrame, platform: Caller) -> DataFrame:
 
 
 def fetch_and_land(inputs: DataFrame, platform: Caller, landing: Landing) -> None:
-    """Fetch and land the answers, then the lists.
+    """Fetch the answers and land them as gzipped JSON lines, then land the lists.
 
     A landed list tells the loaders that its run is complete; a run loaded before its answers
     would be stored as placeholders. A run that has landed already is refused, as the entries of
@@ -48,7 +48,7 @@ def fetch_and_land(inputs: DataFrame, platform: Caller, landing: Landing) -> Non
     taken = landing.listed_runs().intersection(session_ids(inputs))
     if taken:
         raise FileExistsError(f"runs {sorted(taken)} have landed in {landing.location} already")
-    landing.land_answers(fetch_responses(inputs, platform))
+    landing.land_answers(fetch_responses(inputs, platform), compression="gzip")
     landing.land_lists(inputs)
 
 
@@ -58,4 +58,6 @@ def _ask(
     """Ask about each `subject` once per run, and give the answers to all entries that name it."""
     subjects = entries.select("session_id", "subject").distinct()
     calls = subjects.join(starts, "session_id").withColumn("endpoint", F.explode(F.lit(endpoints)))
-    return RESPONSES.conform(entries.join(materialize(platform.call(calls)), subjects.columns))
+    # Both sides grow with the lists, and compress so well that Spark would broadcast large ones.
+    answers = materialize(platform.call(calls)).hint("merge")
+    return RESPONSES.conform(entries.join(answers, subjects.columns))

@@ -26,14 +26,18 @@ class RecordedPlatform:
 
     def call(self, calls: DataFrame) -> DataFrame:
         """One attempt for each (`session_id`, `subject`, `endpoint`) with a `parse_time`."""
+        starts, endpoints = calls.agg(
+            F.sort_array(F.collect_set(F.unix_micros("parse_time"))), F.collect_set("endpoint")
+        ).first()
         recordings = self.recordings.withColumnRenamed("lookup_key", "subject")
+        recordings = recordings.where(F.col("endpoint").isin(endpoints))
         replies = recordings.select("recording_id", "latency_ms", "http_status", "body")
         replies = top_rows(replies, ["recording_id"], ["latency_ms"], 1)
         limits = F.map_from_arrays(F.lit(list(TIMEOUTS)), F.lit(list(TIMEOUTS.values())))
         limit_ms = limits[F.col("endpoint")] * 1000
         latency_ms = F.greatest("latency_ms", F.lit(0))
         in_time, waited_ms = latency_ms <= limit_ms, F.least(latency_ms, limit_ms).cast("bigint")
-        return _in_force(calls, recordings).join(replies, "recording_id", "left").select(
+        return _in_force(calls, recordings, starts).join(replies, "recording_id", "left").select(
             "session_id",
             *_KEY,
             F.when(in_time, F.col("http_status")).alias("http_status"),
@@ -42,14 +46,12 @@ class RecordedPlatform:
         )
 
 
-def _in_force(calls: DataFrame, recordings: DataFrame) -> DataFrame:
+def _in_force(calls: DataFrame, recordings: DataFrame, starts: list[int]) -> DataFrame:
     """Each call with the `recording_id` that holds at its `parse_time`, if any.
 
-    Recordings are first cut down to the last one before each start of a run, so the window over a
-    subject is bounded by the number of runs however often it was recorded.
+    Recordings are first cut down to the last one before each of the runs' sorted `starts`, so the
+    window over a subject is bounded by the number of runs however often it was recorded.
     """
-    start_times = calls.select(F.unix_micros("parse_time")).distinct()
-    starts = sorted(row[0] for row in start_times.collect())
     newest = (
         recordings.withColumn("parse_time", _next_start(F.unix_micros("recorded_at"), starts))
         .groupBy(*_KEY, "parse_time")

@@ -1,5 +1,6 @@
 """Calling the platform, with made-up answers and a made-up key in place of the network."""
 
+import gzip
 import io
 import json
 import math
@@ -7,13 +8,16 @@ from collections import Counter
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.sql import functions as F
 
 from playledger.operators.decoding import build_observations
-from playledger.schemas import ENDPOINTS, INPUTS
+from playledger.schemas import ENDPOINTS, INPUTS, RECORDINGS, RESPONSES
+from playledger.scratch import materialize
 from playledger.sources import platform
 from playledger.sources.fetching import ACCOUNT_ENDPOINTS, fetch_and_land
 from playledger.sources.json_lines import Landing
 from playledger.sources.platform import Platform
+from playledger.sources.recordings import RecordedPlatform
 from tests.builders import day, frame
 from tests.comparison import rows_of
 
@@ -115,3 +119,36 @@ def test_an_account_is_called_once_per_run_and_every_entry_gets_the_answers(spar
 
     with pytest.raises(FileExistsError):
         fetch_and_land(frame(spark, INPUTS, rows[:1]), fast, landing)
+
+
+def recordings(spark, **bodies):
+    """One recording of account 7 for each of the named endpoints."""
+    reply = {"lookup_key": "7", "recorded_at": day(1), "latency_ms": 5, "http_status": 200}
+    rows = [
+        {"recording_id": number, "endpoint": endpoint, "body": body, **reply}
+        for number, (endpoint, body) in enumerate(bodies.items())
+    ]
+    return frame(spark, RECORDINGS, rows)
+
+
+def test_fetched_answers_land_compressed_and_are_read_along_with_plain_ones(spark, tmp_path):
+    body = json.dumps([{"appid": app, "name": "Spaß"} for app in range(500)], ensure_ascii=False)
+    landing = Landing(spark, str(tmp_path))
+    plain = {"session_id": 1, "input_pos": 0, "endpoint": "games", "fetched_at": day(1)}
+    landing.land_answers(frame(spark, RESPONSES, [{**plain, "body": "{}"}]))
+    entry = {"session_id": 2, "parse_time": day(2), "input_pos": 0, "account_input": "7"}
+    replay = RecordedPlatform(recordings(spark, games=body))
+    fetch_and_land(frame(spark, INPUTS, [entry]), replay, landing)
+
+    (file,) = tmp_path.glob("api_responses/session_id=2/endpoint_group=games/part-*")
+    assert file.stat().st_size < len(body) / 4
+    assert json.loads(gzip.decompress(file.read_bytes()))["body"] == body
+    assert rows_of(landing.answers("games"), "session_id", "body") == [(1, "{}"), (2, body)]
+
+
+def test_a_replay_leaves_the_bodies_of_other_endpoints_alone(spark):
+    guarded = F.when(F.col("endpoint") == "level", F.col("body")).otherwise(F.raise_error("read"))
+    recorded = materialize(recordings(spark, level="3", games="[]")).withColumn("body", guarded)
+    schema = "session_id long, parse_time timestamp, subject string, endpoint string"
+    asked = spark.createDataFrame([(1, day(2), "7", "level")], schema)
+    assert rows_of(RecordedPlatform(recorded).call(asked), "endpoint", "body") == [("level", "3")]
