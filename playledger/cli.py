@@ -219,7 +219,7 @@ def _parser() -> argparse.ArgumentParser:
     add("compact-stream", _compact_stream).add_argument("folder", help="holds its checkpoint")
 
     copy = add("copy-database", _copy_database)
-    copy.add_argument("url", help="a JDBC address that the executors can reach")
+    copy.add_argument("url", help="a JDBC address or sqlite:PATH that the executors can reach")
     copy.add_argument("store")
     copy.add_argument("--user")
     copy.add_argument("--rename", **assignments, metavar="THEIRS=OURS", help="a column's names")

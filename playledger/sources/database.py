@@ -1,4 +1,4 @@
-"""The tables of an installation that keeps them in a relational database, read over JDBC."""
+"""The tables of an installation that keeps them in a relational database."""
 
 from __future__ import annotations
 
@@ -7,13 +7,17 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from playledger.functions.times import parse_instant
 from playledger.schemas import CORE_TABLES, Table
+from playledger.sources.sqlite_files import read_as_text
 from playledger.sources.store import Store
 
+SQLITE = "sqlite:"
+
 
 @dataclass(frozen=True)
 class Database:
-    """A database at a JDBC `url` that every executor can reach.
+    """A database at a `url` that every executor can reach: a JDBC address or `sqlite:<path>`.
 
     `options` are further JDBC options, such as `user` and `password`. `renames` maps the
     database's column names to this package's where they differ. Each connection is its own
@@ -27,10 +31,27 @@ class Database:
     connections: int = 8
 
     def read(self, table: Table) -> DataFrame:
-        """The table with its fixed schema, read in ranges of its primary key side by side.
+        """The table with its fixed schema, read in up to `connections` ranges side by side."""
+        scan = self._scan_sqlite if self.url.startswith(SQLITE) else self._scan_jdbc
+        rows = scan(table)
+        unmapped = set(rows.columns) - set(table.columns) - {"parse_date", "total_value"}
+        absent = set(table.columns) - set(rows.columns)
+        if unmapped and absent:
+            raise ValueError(
+                f"{table.name} has {sorted(unmapped)} but lacks {sorted(absent)}; "
+                "say with `renames` which is which"
+            )
+        return table.conform(rows)
 
-        The outer ranges are open-ended, so the bounds only balance the work and lose no row.
-        """
+    def _scan_sqlite(self, table: Table) -> DataFrame:
+        """SQLite has no type for times, so they must be ISO text, as its own functions write it."""
+        rows = read_as_text(self.spark, self.url.removeprefix(SQLITE), table.name, self.connections)
+        rows = rows.withColumnsRenamed(dict(self.renames))
+        times = [name for name in rows.columns if table.columns.get(name) == "timestamp"]
+        return rows.withColumns({name: parse_instant(rows[name]) for name in times})
+
+    def _scan_jdbc(self, table: Table) -> DataFrame:
+        """The outer key ranges are open, so the bounds only balance the work and lose no row."""
         key = table.unique_keys[0][0]
         key = next((theirs for theirs, ours in self.renames.items() if ours == key), key)
         bounds = f'SELECT MIN("{key}") AS lowest, MAX("{key}") AS highest FROM {table.name}'
@@ -43,15 +64,7 @@ class Database:
                 upperBound=highest,
                 numPartitions=self.connections,
             )
-        rows = reader.load().withColumnsRenamed(dict(self.renames))
-        unmapped = set(rows.columns) - set(table.columns) - {"parse_date", "total_value"}
-        absent = set(table.columns) - set(rows.columns)
-        if unmapped and absent:
-            raise ValueError(
-                f"{table.name} has {sorted(unmapped)} but lacks {sorted(absent)}; "
-                "say with `renames` which is which"
-            )
-        return table.conform(rows)
+        return reader.load().withColumnsRenamed(dict(self.renames))
 
     def _reader(self) -> DataFrameReader:
         # Without a fetch size, some databases send a whole range into the task's memory at once.

@@ -2,7 +2,9 @@
 
 import json
 import os
+import sqlite3
 import uuid
+from contextlib import closing
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -13,6 +15,7 @@ from playledger.sources.account_files import read_account_file
 from playledger.sources.database import Database, copy_database
 from playledger.sources.json_lines import OTHER_ENDPOINTS, Landing, export_by_session
 from playledger.sources.reports import read_reports, write_reports
+from playledger.sources.sqlite_files import ROWS_PER_BATCH
 from playledger.sources.store import Store, Tables
 from tests.awkward_tables import awkward_tables
 from tests.builders import day, frame
@@ -131,3 +134,48 @@ def test_database_columns_with_other_names_must_be_mapped(spark, database_url):
         Database(spark, database_url).read(PROFILES)
     mapped = Database(spark, database_url, renames={"platform_id": "account_id"})
     assert rows_of(mapped.read(PROFILES)) == rows_of(profiles)
+
+
+def sqlite_profiles(folder, columns, rows):
+    path = folder / "an installation?#%20.db"
+    with closing(sqlite3.connect(path)) as database, database:
+        database.execute(f"CREATE TABLE profiles ({', '.join(columns)})")
+        database.executemany(f"INSERT INTO profiles VALUES ({', '.join('?' * len(columns))})", rows)
+    return f"sqlite:{path}"
+
+
+@pytest.mark.parametrize("connections", [1, 7])
+@pytest.mark.parametrize(
+    "ids", [[], [-(2**63)], [-(2**63), -1, 0, 2**63 - 1], range(ROWS_PER_BATCH + 1)]
+)
+def test_every_sqlite_row_arrives_once(spark, tmp_path, ids, connections):
+    rows = [(number,) for number in ids]
+    url = sqlite_profiles(tmp_path, ["id INTEGER PRIMARY KEY"], rows)
+    assert rows_of(Database(spark, url, connections=connections).read(PROFILES), "id") == rows
+
+
+def test_sqlite_times_are_in_utc_unless_they_have_an_offset(spark, tmp_path):
+    times = {
+        "2024-01-01 10:00:00.000001": day(1, 0.000001),
+        "2024-01-02T10:00:00Z": day(2),
+        "2024-01-03 12:00:00+02:00": day(3),
+        "2024-01-04 07:00:00-03:00": day(4),
+        "2024-01-05": day(5, -10 * 3600),
+        None: None,
+    }
+    url = sqlite_profiles(tmp_path, ["id", "changed"], enumerate(times))
+    profiles = Database(spark, url, renames={"changed": "last_updated"}).read(PROFILES)
+    assert rows_of(profiles, "id", "last_updated") == list(enumerate(times.values()))
+
+
+def test_a_missing_sqlite_file_is_not_created(spark, tmp_path):
+    with pytest.raises(sqlite3.OperationalError, match="unable to open"):
+        Database(spark, f"sqlite:{tmp_path}/missing.db").read(PROFILES)
+    assert not list(tmp_path.iterdir())
+
+
+@pytest.mark.parametrize("connections", [0, -1])
+def test_an_sqlite_file_needs_a_connection(spark, tmp_path, connections):
+    url = sqlite_profiles(tmp_path, ["id"], [(1,)])
+    with pytest.raises(ValueError, match="connections"):
+        Database(spark, url, connections=connections).read(PROFILES)
